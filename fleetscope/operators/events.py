@@ -21,6 +21,11 @@ def once(events: DataFrame, *columns: Column | str) -> DataFrame:
     return events.select("seq", *columns).distinct()
 
 
+def once_with_maps(events: DataFrame) -> DataFrame:
+    """Like ``once`` on all columns, for rows that hold maps, which cannot be compared."""
+    return events.groupBy("seq").agg(*(F.any_value(name).alias(name) for name in events.columns if name != "seq"))
+
+
 def latest_value(value: Column | str, among: Column | None = None) -> Column:
     """Aggregate: the value of the last row in time order, optionally ``among`` the rows that meet a condition."""
     order = F.struct(*TIME_ORDER)
@@ -44,10 +49,14 @@ def latest_and_rejected(events: DataFrame, keys: Sequence[str], accepted: Column
     )
 
 
-def increments(events: DataFrame, after_seq: int | None, count: int) -> list[tuple[DataFrame, int]]:
-    """The events that arrived after ``after_seq``, as up to ``count`` pairs of ``(events, last seq covered)``."""
-    pending = events if after_seq is None else events.where(F.col("seq") > after_seq)
-    low, high = pending.agg(F.min("seq"), F.max("seq")).first()
+def arrived_after(events: DataFrame, seq: int | None) -> DataFrame:
+    """The events that arrived after ``seq``; all of them for None."""
+    return events if seq is None else events.where(F.col("seq") > seq)
+
+
+def increments(events: DataFrame, count: int) -> list[tuple[DataFrame, int]]:
+    """The events in arrival order, as up to ``count`` pairs of ``(events, last seq covered)``."""
+    low, high = events.agg(F.min("seq"), F.max("seq")).first()
     if low is None:
         return []
     width = (high - low) // count + 1

@@ -39,9 +39,9 @@ class Ordering:
     def _sorted(self, names: Sequence[str]) -> list[Column | str]:
         return [F.desc(name) if self.descending else name for name in names]
 
-    def inside_chunk(self) -> WindowSpec:
+    def inside_chunk(self, *first_by: Column) -> WindowSpec:
         """The window over the rows of one chunk, which is in the column ``_chunk``."""
-        return Window.partitionBy(*self.keys, "_chunk").orderBy(*self._sorted(self.order))
+        return Window.partitionBy(*self.keys, "_chunk").orderBy(*first_by, *self._sorted(self.order))
 
     def across_chunks(self, *then: str) -> WindowSpec:
         """The window over the few rows that stand for each chunk of a key."""
@@ -53,15 +53,20 @@ def with_previous(rows: DataFrame, ordering: Ordering, columns: Sequence[str], n
 
     The order must have no ties within a key.
     """
-    value = F.lag(F.struct(*columns))
+
+    def row_before(window: WindowSpec) -> Column:
+        values = F.struct(*(F.lag(column).over(window).alias(column) for column in columns))
+        return F.when(F.lag("_chunk").over(window).isNotNull(), values)
+
     inside = ordering.inside_chunk()
     local = rows.withColumn("_chunk", ordering.chunk).withColumns(
-        {"_local": value.over(inside), "_closes": F.lead("_chunk").over(inside).isNull()}
+        {"_local": row_before(inside), "_closes": F.lead("_chunk").over(inside).isNull()}
     )
+    # Both branches read the same shuffle. A chunk's first row finds its predecessor among the last rows.
     followers = local.where("_local IS NOT NULL").withColumn(name, F.col("_local"))
     openers = (
         local.where("_local IS NULL OR _closes")
-        .withColumn(name, value.over(ordering.across_chunks(*ordering.order)))
+        .withColumn(name, row_before(ordering.across_chunks(*ordering.order)))
         .where("_local IS NULL")
     )
     return followers.unionByName(openers).drop("_chunk", "_local", "_closes")
@@ -89,7 +94,7 @@ def with_running(
         )
         .where("_value IS NOT NULL")
     )
-    seed_first = ordering.inside_chunk().orderBy(F.desc("_seed"), *ordering._sorted(ordering.order))
+    seed_first = ordering.inside_chunk(F.desc("_seed"))
     return (
         valued.unionByName(seeds, allowMissingColumns=True)
         .withColumn(name, aggregate("_value").over(seed_first.rowsBetween(*_SO_FAR)))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.functions.times import utc_day
-from fleetscope.operators.events import increments
+from fleetscope.operators.events import arrived_after, increments
 from fleetscope.operators.graph import nearest_origin
 from fleetscope.operators.joins import with_presence
 from fleetscope.operators.ordered import Ordering, with_next
@@ -79,8 +79,8 @@ def resource_ancestry(spark: SparkSession, source: Source) -> DataFrame:
 
 def _sightings(listings: DataFrame) -> DataFrame:
     """Readable listings as rows of the stored inventory: one per resource, and one for the listing itself."""
-    readable = listings.where(is_readable())
-    rows = resource_rows(readable).unionByName(readable.select("seq", "ts", "model", "kind"), allowMissingColumns=True)
+    ids = F.expr("explode(IF(pos = 0, array(resource_id, NULL), array(resource_id)))")
+    rows = resource_rows(listings.where(is_readable()), keep_empty=True).withColumn("resource_id", ids)
     return rows.selectExpr(
         *_RESOURCE, "res_name", "detail", "ts AS first_seen", "ts AS last_seen", "seq AS last_seq", "pos"
     )
@@ -116,8 +116,8 @@ def resource_inventory_sync(
     )
     quarantine = EventStore(spark, outputs.path("unreadable_listings"), f"{SCHEMAS['listings']}, day date", ["day"])
 
-    listings = read_table(spark, source, "listings")
-    for increment, last_seq in increments(listings, inventory.progress.get("seq"), increment_count):
-        quarantine.append(increment.where(~is_readable()).withColumn("day", utc_day("ts")))
+    pending = arrived_after(read_table(spark, source, "listings"), inventory.progress.get("seq"))
+    quarantine.append(pending.where(~is_readable()).withColumn("day", utc_day("ts")))
+    for increment, last_seq in increments(pending, increment_count):
         inventory.merge(_sightings(increment), seq=last_seq)
     return inventory.read().where("resource_id IS NOT NULL").drop("last_seq", "pos")

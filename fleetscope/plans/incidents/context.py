@@ -12,7 +12,7 @@ from fleetscope.operators.ordered import Ordering, as_of_join, with_previous
 from fleetscope.operators.spans import span_totals
 from fleetscope.sources.actions import failed_results
 from fleetscope.sources.logs import tagged_records
-from fleetscope.sources.status import app_history, app_of, failing_apps, parse_readable, readable_docs, unit_rows
+from fleetscope.sources.status import app_of, failing_apps, parse_readable, readable_docs, unit_rows, workload_history
 from fleetscope.sources.tables import Source, read_tables
 from fleetscope.storage import checkpointed
 
@@ -21,7 +21,7 @@ CONTEXT_SECONDS = 300
 
 def error_onsets(status_docs: DataFrame) -> DataFrame:
     """``(seq, app, model, ts)`` of each document in which an app has a unit in error after one in which it had none."""
-    polls = once(app_history(status_docs), "ts", "model", failing_apps().alias("failing"))
+    polls = once(workload_history(status_docs), "ts", "model", failing_apps().alias("failing"))
     return with_previous(polls, Ordering.by_time("model"), ["failing"]).selectExpr(
         "seq", "explode(array_except(failing, nvl(previous.failing, array()))) AS app", "model", "ts"
     )

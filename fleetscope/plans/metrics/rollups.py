@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.functions.times import HOUR, MINUTE, seconds_between, shifted, slot, slot_start, utc_day
-from fleetscope.operators.events import increments, latest_value, once
+from fleetscope.operators.events import arrived_after, increments, latest_value, once
 from fleetscope.operators.ordered import Ordering, with_previous
 from fleetscope.operators.statistics import STATISTICS, as_statistics, combine_statistics, reported_statistics
 from fleetscope.sinks.merged_table import MergedTable
@@ -52,8 +52,8 @@ def metric_rollup(spark: SparkSession, source: Source, out_dir: str | None = Non
         partial(combine_statistics, keys=_BUCKET),
         layout={"resolution": F.col("step_seconds"), "day": utc_day("bucket_start")},
     )
-    samples = read_table(spark, source, "metric_samples")
-    for increment, last_seq in increments(samples, rollups.progress.get("seq"), increment_count):
+    pending = arrived_after(read_table(spark, source, "metric_samples"), rollups.progress.get("seq"))
+    for increment, last_seq in increments(pending, increment_count):
         rollups.merge(_bucket_statistics(increment), seq=last_seq)
     return reported_statistics(rollups.read(), _BUCKET)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetscope.functions.text import non_empty
 from fleetscope.functions.times import MINUTE, whole_seconds_between
-from fleetscope.operators.events import increments, latest, once
+from fleetscope.operators.events import arrived_after, increments, latest, once
 from fleetscope.operators.ordered import Ordering, as_of_join
 from fleetscope.sinks.merged_table import MergedTable
 from fleetscope.sinks.outputs import Outputs
@@ -49,8 +49,8 @@ def state_store_upsert(
     """
     path = Outputs(spark, out_dir, "state_store_upsert").path("state")
     state = MergedTable(spark, path, _STATE, _current_state, shard_by=_KEY)
-    kv_log = read_table(spark, source, "kv_log")
-    for increment, last_seq in increments(kv_log, state.progress.get("seq"), increment_count):
+    pending = arrived_after(read_table(spark, source, "kv_log"), state.progress.get("seq"))
+    for increment, last_seq in increments(pending, increment_count):
         state.merge(_writes(increment), seq=last_seq)
     return state.read()
 

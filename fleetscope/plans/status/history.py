@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.functions.times import DAY, whole_seconds_between
-from fleetscope.operators.events import once
+from fleetscope.operators.events import once, once_with_maps
 from fleetscope.operators.ordered import Ordering, collapse_runs, with_next, with_previous
 from fleetscope.operators.quantiles import nearest_rank, values_at_ranks
-from fleetscope.sources.status import app_history, unit_rows, workloads
+from fleetscope.sources.status import app_history, workload_history, workload_rows, workloads
 from fleetscope.sources.tables import Source, read_table, read_tables
 from fleetscope.storage import checkpointed
 
@@ -26,8 +26,8 @@ _CHANGES = """
 
 
 def unit_runs(status_docs: DataFrame, state: Column, name: str) -> DataFrame:
-    """Each unit's history as runs of an unchanged ``state``, which is an expression on ``unit_rows``."""
-    observations = unit_rows(app_history(status_docs).dropDuplicates(["seq"])).withColumn(name, state)
+    """Each unit's history as runs of an unchanged ``state``, which is an expression on ``workload_status``."""
+    observations = workload_rows(once_with_maps(workload_history(status_docs))).withColumn(name, state)
     return collapse_runs(observations, Ordering.by_time("model", "app", "unit"), name)
 
 
@@ -80,7 +80,7 @@ def status_change_feed(spark: SparkSession, source: Source) -> DataFrame:
     Each document meets its predecessor in one row, so units that did not change are never exploded.
     """
     history = app_history(read_table(spark, source, "status_docs"))
-    snapshots = history.selectExpr("seq", "ts", "model", f"{_PLACES} AS places").dropDuplicates(["seq"])
+    snapshots = once_with_maps(history.selectExpr("seq", "ts", "model", f"{_PLACES} AS places"))
     changed_units = F.map_zip_with(
         F.expr("coalesce(previous.places, map())"),
         F.expr("coalesce(places, map())"),
@@ -103,7 +103,7 @@ def app_availability(spark: SparkSession, source: Source) -> DataFrame:
     """
     staffed = F.map_filter(workloads(), lambda _, states: F.size(states) > 0)
     all_active = F.transform_values(staffed, lambda _, states: F.forall(states, lambda s: s.eqNullSafe("active")))
-    history = app_history(read_table(spark, source, "status_docs"))
+    history = workload_history(read_table(spark, source, "status_docs"))
     polls = once(history, "ts", "model", F.map_entries(all_active).alias("apps"))
     return (
         with_next(polls, Ordering.by_time("model"), ["ts"])

@@ -10,7 +10,7 @@ from fleetscope.operators.events import latest
 from fleetscope.operators.quantiles import nearest_rank, values_at_ranks
 from fleetscope.operators.waits import sequential_wait
 from fleetscope.sources.catalog import required_apps
-from fleetscope.sources.status import app_history, apps_led_by, machine_history, machines_in
+from fleetscope.sources.status import apps_led_by, machine_history, machines_in, workload_history
 from fleetscope.sources.tables import Source, read_table, read_tables
 from fleetscope.storage import checkpointed
 
@@ -24,7 +24,7 @@ def time_to_ready(spark: SparkSession, source: Source) -> DataFrame:
     awaited = required_apps(deployments, recipes).select(
         "model", "created_at", F.posexplode("required_apps").alias("pos", "app")
     )
-    active = app_history(status_docs).select("model", "ts", F.explode(apps_led_by("active")).alias("app"))
+    active = workload_history(status_docs).select("model", "ts", F.explode(apps_led_by("active")).alias("app"))
     passed = sequential_wait(active.join(awaited, ["model", "app"]), ["model"])
     return awaited.join(passed, ["model", "pos"], "left").select(
         "model",
@@ -57,7 +57,7 @@ def ready_time_percentiles(spark: SparkSession, source: Source) -> DataFrame:
     A deployment is ready at the first poll in which unit 0 of every required app is active at once.
     """
     status_docs, deployments, recipes = read_tables(spark, source, "status_docs", "deployments", "recipes")
-    states = app_history(status_docs).groupBy("model", apps_led_by("active").alias("active")).agg(F.min("ts").alias("ts"))
+    states = workload_history(status_docs).groupBy("model", apps_led_by("active").alias("active")).agg(F.min("ts").alias("ts"))
     all_active = F.expr("size(array_except(required_apps, coalesce(active, array()))) = 0")
     waits = checkpointed(
         required_apps(deployments, recipes)

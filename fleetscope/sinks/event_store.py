@@ -36,20 +36,27 @@ class EventStore:
         reader = self._spark.read.schema(self._nothing.schema).option("basePath", self._folder.path)
         return reader.parquet(*(f"{self._folder.path}/{name}" for name in folders)).select(self._nothing.columns)
 
+    def copies_of(self, events: DataFrame) -> DataFrame:
+        """Few stored events that are sure to include every copy of the given ones."""
+        if not self._day_folders():
+            return self._nothing
+        extents = events.groupBy(self._day).agg(F.min("seq"), F.max("seq")).collect()
+        if not extents:
+            return self._nothing
+        days, lows, highs = zip(*extents)
+        # Files cover narrow ranges of seq, so their statistics rule most of them out.
+        return self.read(days).where(F.col("seq").between(min(lows), max(highs)))
+
     def append(self, events: DataFrame) -> None:
         """Add the events that are not stored yet. Suits frequent small batches: nothing is rewritten."""
-        events = events.select(self._nothing.columns)
-        if self._day_folders():
-            days, low, high = events.agg(F.collect_set(self._day), F.min("seq"), F.max("seq")).first()
-            # Files cover narrow ranges of seq, so their statistics rule most of them out.
-            events = events.join(self.read(days).where(F.col("seq").between(low, high)), "seq", "left_anti")
-        self._writer(events).parquet(self._folder.path, mode="append")
+        unseen = events.join(self.copies_of(events), "seq", "left_anti")
+        self._writer(unseen).parquet(self._folder.path, mode="append")
 
     def reload(self, events: DataFrame) -> None:
         """Rewrite the days that the events fall on, as what they held plus the events. Also compacts them."""
-        events = events.select(self._nothing.columns)
         if self._day_folders():
-            events = events.unionByName(self.read(events.agg(F.collect_set(self._day)).first()[0]))
+            days = [day for (day,) in events.select(self._day).distinct().collect()]
+            events = events.unionByName(self.read(days))
         self._writer(events).option("partitionOverwriteMode", "dynamic").parquet(self._folder.path, mode="overwrite")
 
     def _day_folders(self) -> list[str]:
@@ -57,4 +64,5 @@ class EventStore:
 
     def _writer(self, events: DataFrame) -> DataFrameWriter:
         # Rebalancing gives a quiet folder one file and spreads a flooded one over many tasks.
-        return events.distinct().hint("rebalance", *self._layout).write.partitionBy(*self._layout)
+        placed = events.select(self._nothing.columns).distinct().hint("rebalance", *self._layout)
+        return placed.write.partitionBy(*self._layout)

@@ -86,10 +86,14 @@ def is_readable() -> Column:
     return F.when(F.col("layout") == "json", is_array).otherwise(F.coalesce(has_id, F.lit(False)))
 
 
-def resource_rows(readable_listings: DataFrame) -> DataFrame:
-    """One row per entry that has an id, numbered from 0 in ``pos``. Empty cells are null."""
+def resource_rows(readable_listings: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """One row per entry that has an id, numbered from 0 in ``pos``. Empty cells are null.
+
+    With ``keep_empty``, a listing without resources gives one row with a null id.
+    """
+    explode = F.posexplode_outer if keep_empty else F.posexplode
     identified = F.filter(_entries(), lambda cells: cells[0] != "")
-    listed = readable_listings.select("seq", "model", "kind", "ts", F.posexplode(identified).alias("pos", "cells"))
+    listed = readable_listings.select("seq", "model", "kind", "ts", explode(identified).alias("pos", "cells"))
     values = (f"nullif(cells[{at}], '') AS {name}" for at, name in enumerate(_COLUMNS.values()))
     return listed.selectExpr("seq", "pos", "model", "kind", "ts", *values)
 

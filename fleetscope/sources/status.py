@@ -21,6 +21,7 @@ _STATE = "struct<current: string>"
 _UNIT = f"struct<{_WORKLOAD}: {_STATE}, {_AGENT}: {_STATE}, machine: string, `public-address`: string>"
 _MACHINES = f"machines: map<string, struct<{_AGENT}: {_STATE}, hardware: string>>"
 _APPS = f"applications: map<string, struct<charm: string, units: map<string, {_UNIT}>>>"
+_WORKLOADS = f"applications: map<string, struct<units: map<string, struct<{_WORKLOAD}: {_STATE}>>>>"
 _APPS_UNREAD = "applications: struct<>"
 
 
@@ -52,6 +53,11 @@ def app_history(status_docs: DataFrame) -> DataFrame:
     return _history(status_docs, f"struct<{_APPS}>")
 
 
+def workload_history(status_docs: DataFrame) -> DataFrame:
+    """Like ``app_history``, but cheaper: of each unit, only the workload status is read."""
+    return _history(status_docs, f"struct<{_WORKLOADS}>")
+
+
 def machine_history(status_docs: DataFrame) -> DataFrame:
     """``(seq, ts, model, machines)`` for every delivery of a readable document."""
     return _history(status_docs, f"struct<{_MACHINES}, {_APPS_UNREAD}>").drop("applications")
@@ -96,6 +102,15 @@ def unit_rows(status: DataFrame, keep_empty: bool = False) -> DataFrame:
     )
 
 
+def workload_rows(status: DataFrame) -> DataFrame:
+    """``(seq, ts, model, app, unit, workload_status)``: the part of ``unit_rows`` that ``workload_history`` has."""
+    return (
+        status.selectExpr("seq", "ts", "model", "explode(applications) AS (app, listing)")
+        .selectExpr("* EXCEPT (listing)", "explode(listing.units) AS (unit, content)")
+        .selectExpr("* EXCEPT (content)", f"content.{_WORKLOAD}.current AS workload_status")
+    )
+
+
 def machine_rows(status: DataFrame) -> DataFrame:
     """One row per document and machine; ``pos`` is its place in document order."""
     return status.selectExpr("seq", "ts", "model", "posexplode(machines) AS (pos, machine, content)").selectExpr(

@@ -18,7 +18,7 @@ from fleetscope.storage import Folder, escape_glob
 
 Source = str | Mapping[str, DataFrame]
 
-_FORMATS = {"parquet": "parquet", "jsonl": "json", "yaml": "text"}
+_FORMATS = {"parquet": "parquet", "jsonl": "json", "yaml": "binaryFile"}
 _BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
 _BUNDLE_FILE = r"\A(-?[0-9]+)\.(-?[0-9]+)\.(.*)\z"
 
@@ -34,7 +34,7 @@ def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
         return source[name]
     folder = Folder(spark, source)
     entry, file_format = _locate(folder, name)
-    if file_format == "text":
+    if file_format == "binaryFile":
         return read_bundle_files(spark, f"{folder.path}/{entry}")
     rows = spark.read.load(f"{folder.path}/{entry}", file_format, SCHEMAS[name])
     if name in _DENSE_TABLES:
@@ -77,15 +77,17 @@ def read_bundle_files(spark: SparkSession, path: str) -> DataFrame:
 
     Spark never lists a file of zero bytes, so an empty upload must be stored as a line break.
     """
-    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    # Left alone, Spark would start a task for every few dozen of these tiny files.
+    files = files.coalesce(spark.sparkContext.defaultParallelism * 2)
     # The name arrives as part of a URI, which quotes it a second time.
     name = F.url_decode("_metadata.file_name")
     return files.select(
         F.regexp_extract(name, _BUNDLE_FILE, 2).try_cast("bigint").alias("doc_id"),
         F.regexp_extract(name, _BUNDLE_FILE, 1).try_cast("bigint").alias("bundle_id"),
         F.try_url_decode(F.regexp_extract(name, _BUNDLE_FILE, 3)).alias("file_name"),
-        F.col("value").alias("body"),
-    ).dropna()
+        F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
+    ).dropna(subset=["doc_id", "bundle_id", "file_name"])
 
 
 def _locate(folder: Folder, name: str) -> tuple[str, str]:

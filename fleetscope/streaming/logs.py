@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetscope.functions.times import MINUTE, shifted, slot, slot_start, utc_day
+from fleetscope.functions.times import DAY, MINUTE, shifted, slot_start, utc_day
 from fleetscope.operators.events import latest
 from fleetscope.operators.spans import span_totals
 from fleetscope.plans.logs.store import log_store
@@ -70,7 +71,7 @@ def stream_log_bursts(
     are then summed again from those counts, so a flood costs no more to follow than a trickle.
     """
     outputs = Outputs(spark, out_dir, "stream_log_bursts")
-    deliveries = FirstDeliveries(spark, outputs.path("lines"), "seq bigint, ts timestamp, host string, origin string")
+    deliveries = FirstDeliveries(spark, outputs.path("deliveries"))
     minutes = MergedTable(
         spark,
         outputs.path("minutes"),
@@ -90,22 +91,19 @@ def stream_log_bursts(
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         lines = deliveries.of(batch, batch_id).withColumn("minute", slot_start("ts", MINUTE))
+        counted = lines.selectExpr("*", "1L AS n_lines", "bigint(origin = 'container') AS container_lines")
+        added = checkpointed(_summed(counted, "minute"))
         if batch_id > minutes.progress.get("batch_id", -1):
-            counted = lines.selectExpr("*", "1L AS n_lines", "bigint(origin = 'container') AS container_lines")
-            minutes.merge(_summed(counted, "minute"), batch_id=batch_id)
+            minutes.merge(added, batch_id=batch_id)
         reach = (BURST_MINUTES - 1) * MINUTE
-        extremes = lines.select(F.explode(F.array(shifted("minute", -reach), shifted("minute", reach))).alias("minute"))
-        nearby = minutes.read(near=extremes).join(lines.select("host").distinct(), "host")
+        extremes = added.select(F.explode(F.array(shifted("minute", -reach), shifted("minute", reach))).alias("minute"))
+        nearby = minutes.read(near=extremes).join(added.select("host").distinct(), "host")
         bursts.merge(_summed(_in_windows(nearby), "window_start").where(F.col("n_lines") >= min_lines))
 
     run_batches(read_stream(spark, source, "log_lines").where("host IS NOT NULL").drop("line"), on_batch, outputs, every)
     return bursts.read()
 
 
-def _with_adjacent_days(days: list[dt.date]) -> set[dt.date]:
-    return {day + dt.timedelta(shift) for day in days for shift in (-1, 0, 1)}
-
-
 def stream_failure_logs(
     spark: SparkSession,
     source: Source,
@@ -131,28 +129,30 @@ def stream_failure_logs(
         layout={"day": utc_day("ts")},
         backlog=BACKLOG,
     )
-    own_slot = slot("ts", seconds)
+    own_slot = slot_start("ts", seconds)
+    reach = math.ceil(seconds / DAY)
 
-    def in_slots_of(stored: DataFrame, others: DataFrame, shift: int) -> DataFrame:
-        """The stored events in the time slot of one of the ``others``, or ``shift`` slots from it."""
-        slots = others.select("model", F.explode(F.array(own_slot, own_slot + shift)).alias("slot")).distinct()
-        return stored.withColumn("slot", own_slot).join(slots, ["model", "slot"]).drop("slot", "day")
+    def slots_of(events: DataFrame, shift: int) -> DataFrame:
+        """Each model's time slots that hold one of the events, or lie ``shift`` seconds from one."""
+        starts = F.array(own_slot, shifted(own_slot, shift))
+        return events.select("model", F.explode(starts).alias("slot")).distinct()
+
+    def stored_in(store: EventStore, slots: DataFrame, days: set[dt.date]) -> DataFrame:
+        return store.read(days).withColumn("slot", own_slot).join(slots, ["model", "slot"]).drop("slot", "day")
 
     def on_batch(batch: DataFrame, _: int) -> None:
-        *_, days = side_by_side(
+        *_, touched = side_by_side(
             spark,
             lambda: failures.append(batch.where("is_failure")),
             lambda: lines.append(batch.where("NOT is_failure")),
-            lambda: _with_adjacent_days(days_of(batch)),
+            lambda: checkpointed(slots_of(batch, seconds)),
         )
-        affected = checkpointed(in_slots_of(failures.read(days), batch, 1))
+        days = {day + dt.timedelta(shift) for day in days_of(touched, "slot") for shift in range(-reach, reach + 1)}
+        affected = checkpointed(stored_in(failures, touched, days))
         spans = affected.withColumns({"span_start": shifted("ts", -seconds), "span_end": F.col("ts")})
-        totals = span_totals(spans, in_slots_of(lines.read(days), affected, -1), ["model"], seconds)
-        matches.merge(
-            totals.where("n_events > 0").selectExpr(
-                *affected.columns, "n_events AS n_lines", "last_event.seq AS last_line_seq", "last_event.message AS last_message"
-            )
-        )
+        totals = span_totals(spans, stored_in(lines, slots_of(affected, -seconds), days), ["model"], seconds)
+        last_line = ("last_event.seq AS last_line_seq", "last_event.message AS last_message")
+        matches.merge(totals.where("n_events > 0").selectExpr(*affected.columns, "n_events AS n_lines", *last_line))
 
     failed = failed_results(read_stream(spark, source, "action_results"))
     tagged = tagged_records(read_stream(spark, source, "log_lines"))

@@ -16,7 +16,6 @@ from fleetscope.sinks.event_store import EventStore
 from fleetscope.sinks.merged_table import MergedTable
 from fleetscope.sinks.outputs import Outputs, side_by_side
 from fleetscope.sources.metrics import CPU, SCRAPE_SECONDS, finite_samples
-from fleetscope.sources.schemas import SCHEMAS
 from fleetscope.sources.tables import Source, read_stream, read_table
 from fleetscope.storage import checkpointed
 from fleetscope.streaming.runner import BACKLOG, FirstDeliveries, days_of, run_batches
@@ -46,7 +45,7 @@ def stream_metric_windows(
     targets are left out. A batch adds only its own statistics, so a late sample corrects its window.
     """
     outputs = Outputs(spark, out_dir, "stream_metric_windows")
-    deliveries = FirstDeliveries(spark, outputs.path("samples"), SCHEMAS["metric_samples"])
+    deliveries = FirstDeliveries(spark, outputs.path("deliveries"))
     combine = partial(combine_statistics, keys=_WINDOW)
     windows = MergedTable(
         spark,

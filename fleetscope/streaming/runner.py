@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,18 +30,20 @@ def run_batches(
     run(stream.writeStream.foreachBatch(on_batch), outputs, every)
 
 
-def days_of(rows: DataFrame, ts: str = "ts") -> list:
+def days_of(rows: DataFrame, ts: str = "ts") -> list[dt.date]:
     """The UTC days that the rows fall on."""
-    return rows.agg(F.collect_set(utc_day(ts))).first()[0]
+    return [day for (day,) in rows.select(utc_day(ts)).distinct().collect()]
 
 
 class FirstDeliveries:
-    """Records which batch first delivered each event, so that sums count every event exactly once."""
+    """Records which batch first delivered each ``seq``, so that sums count every event exactly once."""
 
-    def __init__(self, spark: SparkSession, path: str, event_schema: str):
-        self._store = EventStore(spark, path, f"{event_schema}, day date, batch_id bigint", ["day"])
+    def __init__(self, spark: SparkSession, path: str):
+        self._store = EventStore(spark, path, "seq bigint, day date, batch_id bigint", ["day"])
 
     def of(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The batch's events that no earlier batch had, once each. A replayed batch gets the same answer."""
-        self._store.append(batch.withColumns({"day": utc_day("ts"), "batch_id": F.lit(batch_id).cast("bigint")}))
-        return self._store.read(days_of(batch)).where(F.col("batch_id") == batch_id).drop("day", "batch_id")
+        arrivals = batch.select("seq", utc_day("ts").alias("day"), F.lit(batch_id).cast("bigint").alias("batch_id"))
+        earlier = self._store.copies_of(arrivals).where(F.col("batch_id") < batch_id)
+        self._store.append(arrivals)
+        return batch.join(earlier, "seq", "left_anti").distinct()
