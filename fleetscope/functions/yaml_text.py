@@ -7,6 +7,7 @@ Spark has no YAML codec, so these run in Python on Arrow batches. Scalars are ne
 import functools
 import json
 import sys
+from collections.abc import Iterator
 
 import pyarrow as pa
 import yaml
@@ -24,15 +25,19 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _LOADER = getattr(yaml, "CBaseLoader", yaml.BaseLoader)
 _DUMPER = getattr(yaml, "CBaseDumper", yaml.BaseDumper)
 _UNFOLDED = 2**30
+# Lists and mappings per character of text. Only aliases of aliases can exceed even one.
+_MAX_EXPANSION = 100
 
 
-def _plain(node: yaml.Node):
-    """A node as nested dicts, lists and strings."""
+def _plain(node: yaml.Node, allowance: Iterator):
+    """A node as nested dicts, lists and strings. Each list and mapping uses up one item of ``allowance``."""
     if isinstance(node, yaml.ScalarNode):
         return node.value
+    if next(allowance, None) is None:
+        raise OverflowError
     if isinstance(node, yaml.SequenceNode):
-        return [_plain(item) for item in node.value]
-    return {key.value: _plain(value) for key, value in node.value}
+        return [_plain(item, allowance) for item in node.value]
+    return {key.value: _plain(value, allowance) for key, value in node.value}
 
 
 def _node(value) -> yaml.Node:
@@ -54,10 +59,13 @@ def load_mapping(text: str | None) -> tuple[dict | None, str | None]:
         return None, "no_body"
     try:
         root = yaml.compose(text, Loader=_LOADER)
-        return (_plain(root), None) if isinstance(root, yaml.MappingNode) else (None, "not_a_mapping")
+        if not isinstance(root, yaml.MappingNode):
+            return None, "not_a_mapping"
+        return _plain(root, iter(range(_MAX_EXPANSION * len(text)))), None
     except yaml.YAMLError:
         return None, "broken_yaml"
-    except (TypeError, RecursionError):
+    except (TypeError, RecursionError, OverflowError):
+        # A key that is not a scalar, or aliases that loop or multiply without end.
         return None, "unsupported_yaml"
 
 

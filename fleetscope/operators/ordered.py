@@ -146,9 +146,12 @@ def collapse_runs(rows: DataFrame, ordering: Ordering, value: str) -> DataFrame:
         F.max_by("next_ts", "last_ts").alias("next_ts"),
         F.sum("observations").alias("observations"),
     )
+    # Joining on a struct makes null keys equal, as they are in the windows.
+    chunk_id = F.struct(*keys, "_chunk").alias("_chunk_id")
     enclosed = (
         pieces.where(~at_edge)
-        .join(edges.where("_piece = 0").select(*keys, "_chunk", "run_no"), [*keys, "_chunk"])
+        .select("*", chunk_id)
+        .join(edges.where("_piece = 0").select(chunk_id, "run_no"), "_chunk_id")
         .withColumn("run_no", F.expr("run_no + _piece"))
     )
     return stitched.unionByName(enclosed.select(stitched.columns)).withColumn("run_no", F.col("run_no").cast("int"))

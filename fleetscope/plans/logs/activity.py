@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetscope.functions.times import seconds_between, slot
 from fleetscope.operators.events import once
+from fleetscope.sinks.merged_table import MergedTable
 from fleetscope.sinks.outputs import Outputs
 from fleetscope.sources.logs import log_records, tagged_records
 from fleetscope.sources.tables import Source, read_table
@@ -16,6 +17,7 @@ from fleetscope.storage import checkpointed
 
 SESSION_GAP_SECONDS = 300
 _WEEK_DAYS = 7
+_SOURCES = ("hosts", "models")
 # Theta sketches of 2**14 entries: exact up to that many sources, with a standard error of 0.8% beyond.
 _SKETCH_BITS = 14
 
@@ -73,16 +75,27 @@ def _distinct(sketches: Column | str) -> Column:
     return F.theta_sketch_estimate(F.theta_union_agg(sketches, _SKETCH_BITS))
 
 
-def sources_between(daily_sources: DataFrame, first_day: dt.date, last_day: dt.date) -> DataFrame:
-    """One row of distinct ``hosts`` and ``models`` over a range of days, from the stored ``daily_sources``."""
-    days = daily_sources.where(F.col("log_day").between(first_day, last_day))
-    return days.agg(_distinct("hosts").alias("hosts"), _distinct("models").alias("models"))
+def _merged_sketches(daily: DataFrame) -> DataFrame:
+    return daily.groupBy("log_day").agg(*(F.theta_union_agg(name, _SKETCH_BITS).alias(name) for name in _SOURCES))
+
+
+def daily_sources(spark: SparkSession, path: str) -> MergedTable:
+    """The stored sketches of each day's hosts and models."""
+    schema = "log_day date, hosts binary, models binary"
+    return MergedTable(spark, path, schema, _merged_sketches, layout={"year": F.year("log_day")})
+
+
+def sources_between(spark: SparkSession, path: str, first_day: dt.date, last_day: dt.date) -> DataFrame:
+    """One row of distinct ``hosts`` and ``models`` over a range of days, from the sketches stored at ``path``."""
+    days = daily_sources(spark, path).read().where(F.col("log_day").between(first_day, last_day))
+    return days.agg(*(_distinct(name).alias(name) for name in _SOURCES))
 
 
 def active_log_sources(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """Estimates of the distinct hosts and deployments that logged on each day and in the week ending on it.
 
-    Writes ``daily_sources``, a pair of mergeable sketches per day, for ``sources_between``.
+    The lines are merged into ``daily_sources``, a pair of sketches per day, and the estimates cover all
+    stored days. So a run needs only new lines, and lines that it sees again change nothing.
     """
 
     def sketch(name: str) -> Column:
@@ -90,17 +103,17 @@ def active_log_sources(spark: SparkSession, source: Source, out_dir: str | None
         return F.theta_sketch_agg(F.concat(F.lit(":"), name), _SKETCH_BITS)
 
     records = log_records(read_table(spark, source, "log_lines"))
-    daily = Outputs(spark, out_dir, "active_log_sources").table(
-        "daily_sources", records.groupBy("log_day").agg(sketch("host").alias("hosts"), sketch("model").alias("models"))
-    )
+    daily = daily_sources(spark, Outputs(spark, out_dir, "active_log_sources").path("daily_sources"))
+    daily.merge(records.groupBy("log_day").agg(sketch("host").alias("hosts"), sketch("model").alias("models")))
     same_day = F.col("days_later") == 0
     return (
-        daily.selectExpr("*", f"explode(sequence(0, {_WEEK_DAYS - 1})) AS days_later")
+        daily.read()
+        .selectExpr("*", f"explode(sequence(0, {_WEEK_DAYS - 1})) AS days_later")
         .groupBy(F.date_add("log_day", "days_later").alias("log_day"))
         .agg(
             F.bool_or(same_day).alias("has_lines"),
-            *(_distinct(F.when(same_day, F.col(name))).alias(f"{name}_day") for name in ("hosts", "models")),
-            *(_distinct(name).alias(f"{name}_week") for name in ("hosts", "models")),
+            *(_distinct(F.when(same_day, F.col(name))).alias(f"{name}_day") for name in _SOURCES),
+            *(_distinct(name).alias(f"{name}_week") for name in _SOURCES),
         )
         .where("has_lines")
         .drop("has_lines")

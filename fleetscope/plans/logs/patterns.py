@@ -31,31 +31,47 @@ def _words(text: str) -> Column:
     return F.regexp_extract_all(text, F.lit(_WORD), 0)
 
 
-def _generalised(shapes: DataFrame, min_variety: int) -> DataFrame:
-    """Turn into a field, in each template, the word that varies most among otherwise equal templates.
+def _pieces() -> Column:
+    """The column ``template`` cut into its words and the breaks between them."""
+    return F.regexp_extract_all("template", F.lit(f"{_WORD}|[{_BREAKS}]+"), 0)
+
+
+def _is_constant(piece: Column) -> Column:
+    return piece.rlike(_WORD) & (piece != FIELD)
+
 
-    A word's *context* is its template with that word blanked out. A template's hash is the XOR of
-    the hashes of its pieces, so each context's hash follows from it without building its text.
+def _word_contexts(templates: DataFrame) -> DataFrame:
+    """``(template_id, word, context, constants)`` for each distinct word of each template, fields included.
+
+    A word's *context* is its template with that word turned into a field. A template is hashed as the
+    XOR of the hashes of its pieces, so the hash of each context follows without building its text.
     """
-    pieces = F.regexp_extract_all("template", F.lit(f"{_WORD}|[{_BREAKS}]+"), 0)
-    contexts = checkpointed(
-        shapes.select("template")
-        .distinct()
-        .select(pieces.alias("pieces"), F.xxhash64("template").alias("template_id"))
-        .withColumn("constants", F.size(F.array_except(F.filter("pieces", lambda p: p.rlike(_WORD)), F.lit([FIELD]))))
-        .where("constants > 1")
+    return (
+        templates.select(F.xxhash64("template").alias("template_id"), _pieces().alias("pieces"))
+        .withColumn("constants", F.size(F.array_distinct(F.filter("pieces", _is_constant))))
         .withColumn("whole", F.expr("aggregate(transform(pieces, (p, at) -> xxhash64(at, p)), 0L, (x, h) -> x ^ h)"))
-        .select("template_id", "whole", F.posexplode("pieces").alias("at", "word"))
-        .where(F.col("word").rlike(_WORD) & (F.col("word") != FIELD))
-        .groupBy("template_id", "whole", "word")
+        .select("template_id", "constants", "whole", F.posexplode("pieces").alias("at", "word"))
+        .where(F.col("word").rlike(_WORD))
+        .groupBy("template_id", "constants", "whole", "word")
         .agg(F.expr(f"whole ^ bit_xor(xxhash64(at, word) ^ xxhash64(at, '{FIELD}')) AS context"))
     )
+
+
+def _generalised(shapes: DataFrame, min_variety: int) -> DataFrame:
+    """Turn into a field, in each template, the word that varies most among otherwise equal templates."""
+    words = checkpointed(_word_contexts(shapes.select("template").distinct()))
+    varying = (
+        words.groupBy("context")
+        .agg(F.count("*").alias("variety"), F.bool_or(F.col("word") == FIELD).alias("is_template"))
+        .where((F.col("variety") >= min_variety) | F.expr("is_template AND variety > 1"))
+    )
     fields = (
-        contexts.join(contexts.groupBy("context").count().where(F.col("count") >= min_variety), "context")
+        words.where((F.col("word") != FIELD) & (F.col("constants") > 1))
+        .join(varying, "context")
         .groupBy("template_id")
-        .agg(F.expr("max_by(word, struct(count, context)) AS word"))
+        .agg(F.expr("max_by(word, struct(variety, context)) AS word"))
     )
-    blanked = F.transform(pieces, lambda piece: F.when(piece == F.col("word"), FIELD).otherwise(piece))
+    blanked = F.transform(_pieces(), lambda piece: F.when(piece == F.col("word"), FIELD).otherwise(piece))
     return (
         shapes.withColumn("template_id", F.xxhash64("template"))
         .join(fields, "template_id", "left")
@@ -66,23 +82,38 @@ def _generalised(shapes: DataFrame, min_variety: int) -> DataFrame:
 def log_template_mining(
     spark: SparkSession, source: Source, out_dir: str | None = None, min_variety: int = 4, passes: int = 2
 ) -> DataFrame:
-    """Assign every line to a learned template such as ``polling <*>: not settled``, with its ``fields`` as JSON.
+    """Assign every log line to a learned template such as ``polling <*>: not settled``, with its ``fields`` as JSON.
 
     Words that hold a digit are fields from the start, which reduces the log to its distinct shapes.
-    In each of ``passes``, a word becomes a field too if ``min_variety`` different words occur in its
-    place with all else equal. Putting the fields back into the template gives the exact message; a
-    null message counts as empty. Writes ``templates``, with the number of lines of each.
+    In each of ``passes``, a word becomes a field too if, with all else equal, ``min_variety``
+    different words or a field occur in its place. A template keeps its last constant word.
+
+    A message of several lines, such as a trace, is mined line by line: the first gives the template,
+    and ``continuation`` lists the template and fields of the others. Putting the fields back gives the
+    exact message; a null one counts as empty. Writes ``templates``, with the number of lines of each.
     """
     records = log_records(read_table(spark, source, "log_lines")).fillna("", "message")
-    lines = checkpointed(once(records, "message").withColumn("shape", F.regexp_replace("message", _WORD_WITH_DIGIT, FIELD)))
+    lines = checkpointed(
+        once(records, "message")
+        .select("seq", F.posexplode(F.split("message", "\n")).alias("line_no", "text"))
+        .withColumn("shape", F.regexp_replace("text", _WORD_WITH_DIGIT, FIELD))
+    )
     shapes = lines.groupBy("shape").agg(F.count("*").alias("n_lines")).withColumn("template", F.col("shape"))
     for _ in range(passes):
         shapes = _generalised(checkpointed(shapes), min_variety)
     shapes = broadcast_if_small(shapes.withColumn("template_id", F.xxhash64("template")))
-
     templates = shapes.groupBy("template_id", "template").agg(F.sum("n_lines").alias("n_lines"))
     Outputs(spark, out_dir, "log_template_mining").table("templates", templates)
-    fields = F.zip_with(_words("template"), _words("message"), lambda slot, word: F.when(slot == FIELD, word))
-    return lines.join(shapes, "shape").select(
-        "seq", "template_id", "template", F.to_json(F.array_compact(fields)).alias("fields")
+
+    fields = F.zip_with(_words("template"), _words("text"), lambda slot, word: F.when(slot == FIELD, word))
+    assigned = lines.join(shapes, "shape").withColumn("fields", F.array_compact(fields))
+    continuations = (
+        assigned.where("line_no > 0")
+        .groupBy("seq")
+        .agg(F.expr("to_json(sort_array(collect_list(struct(line_no, template_id, fields)))) AS continuation"))
+    )
+    return (
+        assigned.where("line_no = 0")
+        .selectExpr("seq", "template_id", "template", "to_json(fields) AS fields")
+        .join(continuations, "seq", "left")
     )

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,10 +27,18 @@ _TOKEN = f"[^{_TOKEN_BREAKS}]+"
 
 
 def log_store(spark: SparkSession, path: str) -> EventStore:
-    """The store of log records at ``path``. A filter on ``log_day`` or ``level`` reads only their folders."""
+    """The store of log records at ``path``, in folders by day and level."""
     return EventStore(spark, path, RECORD_SCHEMA, ["log_day", "level"])
 
 
+def read_log_store(
+    spark: SparkSession, path: str, days: Iterable[dt.date] | None = None, levels: Iterable[str] | None = None
+) -> DataFrame:
+    """The stored records of some days and levels, or of all. Other folders are not read."""
+    records = log_store(spark, path).read(days)
+    return records if levels is None else records.where(F.col("level").isin(*levels))
+
+
 def parsed_log_lines(spark: SparkSession, source: Source) -> DataFrame:
     """Every log line once as a typed record, for use without a store. Lines of no known form stay, flagged."""
     return log_records(read_table(spark, source, "log_lines").distinct())
@@ -39,9 +50,9 @@ def log_store_load(spark: SparkSession, source: Source, out_dir: str | None = No
     Only the days that the lines fall on are rewritten, so a day can be loaded again, whole or just
     its late lines, without repeating a row.
     """
-    store = log_store(spark, Outputs(spark, out_dir, "log_store_load").path("store"))
-    store.reload(log_records(read_table(spark, source, "log_lines")))
-    return store.read()
+    path = Outputs(spark, out_dir, "log_store_load").path("store")
+    log_store(spark, path).reload(log_records(read_table(spark, source, "log_lines")))
+    return read_log_store(spark, path)
 
 
 def log_search(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetscope.functions.times import HOUR, seconds_between
 from fleetscope.operators.quantiles import exact_median
-from fleetscope.sinks.outputs import Outputs
+from fleetscope.sinks.outputs import Outputs, side_by_side
 from fleetscope.sources.metrics import CPU, DISK, MEMORY, finite_samples, series_points
 from fleetscope.sources.tables import Source, read_table, read_tables
 from fleetscope.storage import checkpointed
@@ -21,7 +23,7 @@ MIN_SERIES_POINTS = 20
 TASK_SAMPLES = 500_000
 
 _SERIES = ["target_id", "metric"]
-_CLUSTERING_SEEDS = range(5)
+_CLUSTERING_STARTS = 4
 
 
 def disk_full_forecast(
@@ -107,16 +109,19 @@ def assign_profiles(usage: DataFrame, centres: DataFrame) -> DataFrame:
 
 
 def _fit_centres(usage: DataFrame, profiles: int) -> list[tuple[float, float]]:
-    """k-means centres. A start that leaves a cluster empty is followed by another."""
-    wanted = usage.select("cpu_mean", "mem_mean").distinct().limit(profiles).count()
-    if wanted < 2:
+    """The best k-means centres of several starts: the most clusters in use, then the least squared distance."""
+    if profiles < 2 or usage.isEmpty():
         return [(0.0, 0.0)]
     features = usage.select(array_to_vector(F.array("cpu_mean", "mem_mean")).alias("features"))
-    for seed in _CLUSTERING_SEEDS:
-        model = KMeans(k=wanted, seed=seed, initSteps=2 + 2 * seed, maxIter=100).fit(features)
-        if sum(size > 0 for size in model.summary.clusterSizes) == wanted:
-            break
-    return [(float(cpu), float(mem)) for cpu, mem in model.clusterCenters()]
+
+    def fit(seed: int) -> tuple:
+        model = KMeans(k=profiles, seed=seed, initSteps=2 + seed, maxIter=100).fit(features)
+        in_use = sum(size > 0 for size in model.summary.clusterSizes)
+        # Sums run in no fixed order, so the cost is compared without its last digits.
+        return -in_use, float(f"{model.summary.trainingCost:.9g}"), seed, model.clusterCenters()
+
+    *_, centres = min(side_by_side(usage.sparkSession, *(partial(fit, seed) for seed in range(_CLUSTERING_STARTS))))
+    return [(float(cpu), float(mem)) for cpu, mem in centres]
 
 
 def node_usage_clusters(spark: SparkSession, source: Source, out_dir: str | None = None, profiles: int = 4) -> DataFrame:

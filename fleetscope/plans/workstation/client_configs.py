@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetscope.functions.columns import computed_once
 from fleetscope.functions.lists import pairs_text
 from fleetscope.functions.times import utc_text
-from fleetscope.functions.yaml_text import json_to_yaml, yaml_to_json
+from fleetscope.functions.yaml_text import json_to_yaml
 from fleetscope.operators.events import latest, latest_value
 from fleetscope.operators.ordered import Ordering, with_rank
 from fleetscope.sinks.outputs import Outputs
 from fleetscope.sources.tables import Source, read_table
+from fleetscope.sources.yaml_files import with_yaml_content
 from fleetscope.storage import checkpointed
 
 BACKUP_PREFIX = "config.backup."
@@ -34,7 +34,8 @@ _SCALAR_SETTINGS = """
 def _named_entries(section: str) -> Column:
     """The ``(name, settings)`` of a section's entries that have a name."""
     member = _SECTIONS[section]
-    entries = f"transform(nvl({section}, array()), text -> from_json(text, 'name string, {member} map<string,variant>'))"
+    listed = f"array<struct<name: string, {member}: map<string, variant>>>"
+    entries = f"nvl(try_variant_get(content, '$.{section}', '{listed}'), array())"
     return F.expr(
         f"""transform(filter({entries}, entry -> entry.name != ''),
                       entry -> named_struct('name', entry.name, 'settings', nvl(entry.{member}, map())))"""
@@ -43,16 +44,16 @@ def _named_entries(section: str) -> Column:
 
 def config_layers(config_files: DataFrame) -> DataFrame:
     """Each host's current config and current fetched configs, parsed; ``reason`` is set for unusable ones."""
-    candidates = config_files.where("IF(model IS NULL, 'config', 'config.new') = file_name")
-    members = ", ".join(f"{section} array<string>" for section in _SECTIONS)
+    candidates = config_files.where(
+        "(file_name = 'config' AND model IS NULL) OR (file_name = 'config.new' AND model IS NOT NULL)"
+    )
     parsed = (
-        latest(candidates.where("file_name IN ('config', 'config.new')"), ["host", "model"])
-        .withColumn("converted", computed_once(yaml_to_json("body")))
-        .select("*", F.inline(F.array(F.from_json("converted.json", f"`current-context` string, {members}"))))
+        with_yaml_content(latest(candidates, ["host", "model"]))
+        .withColumn("own_context", F.try_variant_get("content", "$['current-context']", "string"))
         .withColumns({section: _named_entries(section) for section in _SECTIONS})
     )
     incomplete = F.isnotnull("model") & (F.least(*map(F.size, _SECTIONS)) == 0)
-    return parsed.withColumn("reason", F.coalesce("converted.reason", F.when(incomplete, "incomplete"))).drop("converted")
+    return parsed.withColumn("reason", F.coalesce("reason", F.when(incomplete, "incomplete"))).drop("content")
 
 
 def merged_entries(layers: DataFrame) -> DataFrame:
@@ -106,7 +107,7 @@ def client_config_merge(
     usable = layers.where("reason IS NULL")
     entries = merged_entries(usable)
     hosts = usable.groupBy("host").agg(
-        F.expr(f"max_by(nvl(model, `current-context`), struct({_LAYER_RANK})) AS current_context"),
+        F.expr(f"max_by(nvl(model, own_context), struct({_LAYER_RANK})) AS current_context"),
         F.expr("max(ts) FILTER (WHERE model IS NOT NULL) AS fetched_at"),
         F.sum(sum(map(F.size, _SECTIONS))).alias("entry_count"),
     )

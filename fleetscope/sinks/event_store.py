@@ -20,6 +20,7 @@ class EventStore:
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, layout: Sequence[str]):
+        self.path = path
         self._spark = spark
         self._folder = Folder(spark, path)
         self._nothing = empty_table(spark, schema)
@@ -33,8 +34,8 @@ class EventStore:
             folders = sorted({f"{self._day}={day}" for day in days}.intersection(folders))
         if not folders:
             return self._nothing
-        reader = self._spark.read.schema(self._nothing.schema).option("basePath", self._folder.path)
-        return reader.parquet(*(f"{self._folder.path}/{name}" for name in folders)).select(self._nothing.columns)
+        reader = self._spark.read.schema(self._nothing.schema).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{name}" for name in folders)).select(self._nothing.columns)
 
     def copies_of(self, events: DataFrame) -> DataFrame:
         """Few stored events that are sure to include every copy of the given ones."""
@@ -50,14 +51,14 @@ class EventStore:
     def append(self, events: DataFrame) -> None:
         """Add the events that are not stored yet. Suits frequent small batches: nothing is rewritten."""
         unseen = events.join(self.copies_of(events), "seq", "left_anti")
-        self._writer(unseen).parquet(self._folder.path, mode="append")
+        self._writer(unseen).parquet(self.path, mode="append")
 
     def reload(self, events: DataFrame) -> None:
         """Rewrite the days that the events fall on, as what they held plus the events. Also compacts them."""
         if self._day_folders():
             days = [day for (day,) in events.select(self._day).distinct().collect()]
             events = events.unionByName(self.read(days))
-        self._writer(events).option("partitionOverwriteMode", "dynamic").parquet(self._folder.path, mode="overwrite")
+        self._writer(events).option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
 
     def _day_folders(self) -> list[str]:
         return self._folder.glob(f"{self._day}=*")

@@ -39,6 +39,7 @@ class MergedTable:
         shard_by: Sequence[str] = (),
         backlog: int = 0,
     ):
+        self.path = path
         self._spark = spark
         self._folder = Folder(spark, path)
         self._nothing = empty_table(spark, schema)
@@ -82,7 +83,7 @@ class MergedTable:
     def superseded_folders(self) -> list[str]:
         """Folders that the last commit no longer lists. They can be deleted once their readers are done."""
         live = set(self._paths(self._commit["partitions"]))
-        written = (f"{self._folder.path}/{name}" for name in self._folder.glob(f"data/*/{self._partition_glob()}"))
+        written = (f"{self.path}/{name}" for name in self._folder.glob(f"data/*/{self._partition_glob()}"))
         return [path for path in written if path not in live]
 
     def _last_commit(self) -> dict:
@@ -104,7 +105,7 @@ class MergedTable:
 
     def _paths(self, partitions: Iterable[str]) -> list[str]:
         live = self._commit["partitions"]
-        return [f"{self._folder.path}/{folder}/{name}" for name in partitions for folder in live[name]]
+        return [f"{self.path}/{folder}/{name}" for name in partitions for folder in live[name]]
 
     def _scan(self, partitions: Iterable[str]) -> DataFrame:
         paths = self._paths(partitions)
@@ -113,5 +114,5 @@ class MergedTable:
     def _write(self, rows: DataFrame, folder: str) -> list[str]:
         """Write the rows under ``folder`` and return the partitions that they made."""
         placed = rows.select(self._nothing.columns).withColumns(dict(self._layout)).hint("rebalance", *self._layout)
-        placed.write.partitionBy(*self._layout).parquet(f"{self._folder.path}/{folder}")
+        placed.write.partitionBy(*self._layout).parquet(f"{self.path}/{folder}")
         return [name.removeprefix(f"{folder}/") for name in self._folder.glob(f"{folder}/{self._partition_glob()}")]

@@ -23,8 +23,8 @@ SILENCE_HOURS = 24
 
 _VERDICTS = "model string, verdict string, blocking_app string, as_of timestamp, timed_out boolean, seq bigint"
 _UNITS = """
-    model string, app string, unit string, first_seen timestamp,
-    last struct<ts: timestamp, seq: bigint, workload_status: string, machine: string, public_address: string>"""
+    model string, app string, unit string, first_seen timestamp, last_seen timestamp,
+    workload_status string, machine string, public_address string, removed boolean, last_seq bigint"""
 
 
 def _changed_verdicts(stored: DataFrame, arrived: DataFrame, silent_before: int) -> DataFrame:
@@ -77,40 +77,33 @@ def stream_readiness(
     return verdicts.read().drop("seq")
 
 
-def _combine_units(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("model", "app", "unit").agg(F.min("first_seen").alias("first_seen"), F.max("last").alias("last"))
+def _last_sightings(sightings: DataFrame) -> DataFrame:
+    last = F.max(F.struct("last_seen", "last_seq", "workload_status", "machine", "public_address"))
+    per_unit = sightings.groupBy("model", "app", "unit").agg(F.min("first_seen").alias("first_seen"), last.alias("last"))
+    return per_unit.select("model", "app", "unit", "first_seen", "last.*")
 
 
-def stream_unit_table(spark: SparkSession, source: Source, out_dir: str | None = None, every: str | None = None) -> DataFrame:
+def _combine_units(sightings: DataFrame) -> DataFrame:
+    """One row per unit, ``removed`` unless the model's latest document is the last one to list it."""
+    units = checkpointed(_last_sightings(sightings))
+    newest = units.groupBy("model").agg(F.expr("max_by(last_seq, struct(last_seen, last_seq)) AS newest_seq"))
+    return units.join(newest, "model").withColumn("removed", F.expr("last_seq != newest_seq"))
+
+
+def stream_unit_table(
+    spark: SparkSession, source: Source, out_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Every unit that the status stream ever listed, with its latest state and whether it has been removed.
 
-    The table ``units`` keeps only minima and maxima, so late and replayed documents do no harm. A
+    The table ``units`` is made of minima and maxima, so late and replayed documents do no harm. A
     document without units leaves a row with a null unit, which lets it mark the others as removed.
     """
     outputs = Outputs(spark, out_dir, "stream_unit_table")
-    units = MergedTable(spark, outputs.path("units"), _UNITS, _combine_units, shard_by=["model", "unit"], backlog=BACKLOG)
-    sightings = unit_rows(app_history(read_stream(spark, source, "status_docs")), keep_empty=True).selectExpr(
-        "model", "app", "unit", "ts AS first_seen", "struct(ts, seq, workload_status, machine, public_address) AS last"
-    )
-    run_batches(sightings, lambda batch, _: units.merge(_combine_units(batch)), outputs, every)
-
-    stored = units.read()
-    newest = stored.groupBy("model").agg(F.expr("max_by(last.seq, struct(last.ts, last.seq)) AS newest_seq"))
-    return (
-        stored.where("unit IS NOT NULL")
-        .join(newest, "model")
-        .selectExpr(
-            "model",
-            "app",
-            "unit",
-            "first_seen",
-            "last.ts AS last_seen",
-            "last.workload_status",
-            "last.machine",
-            "last.public_address",
-            "last.seq != newest_seq AS removed",
-        )
-    )
+    units = MergedTable(spark, outputs.path("units"), _UNITS, _combine_units, shard_by=["model"])
+    listed = unit_rows(app_history(read_stream(spark, source, "status_docs")), keep_empty=True)
+    sightings = listed.selectExpr("*", "ts AS first_seen", "ts AS last_seen", "seq AS last_seq")
+    run_batches(sightings, lambda batch, _: units.merge(_last_sightings(batch)), outputs, every)
+    return units.read().where("unit IS NOT NULL").drop("last_seq")
 
 
 def stream_once_per_session(

@@ -114,6 +114,16 @@ RECIPES = [
 ]
 
 
+# A request that passes every check with every add-on, which chance alone seldom produces.
+_FULL_REQUEST = {
+    "recipe": "grid",
+    "addons": ["artifacts", "metricstack"],
+    "cloud": "sky",
+    "answers": {"NAME": "a", "NAME_LONG": "b", "NET": "full"},
+    "app_options": {},
+}
+
+
 class _Maker(random.Random):
     def pick(self, *values):
         return self.choice(values)
@@ -323,7 +333,7 @@ class _Maker(random.Random):
         relations = [[endpoint() for _ in range(self.pick(*[2] * 9, 1, 3))] for _ in range(self.randint(0, 14))]
         sections = {
             self.pick("applications", "services"): {name: app() for name in self.some(APPS, 10)},
-            "relations": [*relations, *(ends[::-1] for ends in relations[:2]), "stray"],
+            "relations": [*relations, *(ends[::-1] for ends in relations[:2]), "stray", ["web", ["db", "Db"]]],
             "machines": {name: self.partly({"series": self.pick("ash", "elm")}) for name in self.some([0, 1, 2, 3], 3)},
         }
         return self.yaml_file(self.partly(sections, 0.9))
@@ -364,7 +374,7 @@ class _Maker(random.Random):
         return {"target_id": target_id, "model": self.model(8), "job": job, "labels": self.pick(*[self.partly(labels, 0.9)] * 9, None)}
 
     def samples(self):
-        for target_id in [0] * 8 + [*range(1, 14), 99]:
+        for target_id in [0] * 8 + [*range(1, 26), 99]:
             model, seconds = self.model(3), self.pick(3600, 7200, 86_400) - self.randint(0, 900)
             for step in range(self.randint(1, 50)):
                 seconds += self.pick(*[30] * 20, 0, 29.5, 45, 44.999999, 120, 120.000001, 300, 4000)
@@ -389,7 +399,7 @@ def awkward_fleet(seed: int) -> dict[str, list[dict]]:
     flood = [{**make.log_line(), "host": "h1", "ts": at(86_400 + make.randint(-200, 200))} for _ in range(120)]
     return {
         "recipes": RECIPES,
-        "deployments": [make.deployment(model) for model in MODELS],
+        "deployments": [{**make.deployment(BUSY_MODEL), **_FULL_REQUEST}, *map(make.deployment, MODELS[1:])],
         "bundle_docs": [
             {"doc_id": doc_id, "bundle_id": bundle_id, "file_name": name, "body": make.bundle()}
             for doc_id, (bundle_id, name) in enumerate(make.sample(uploads, len(uploads)))

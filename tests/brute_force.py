@@ -72,8 +72,8 @@ class Topology:
                 del app["num_units"]
             if app.get("expose", "true").lower() not in ("true", "false"):
                 del app["expose"]
-        pairs = [ends for ends in content.get("relations", []) if isinstance(ends, list) and len(ends) == 2]
-        self.relations = {tuple(sorted(ends)) for ends in pairs}
+        pairs = [ends for ends in content.get("relations", []) if isinstance(ends, list)]
+        self.relations = {tuple(sorted(ends)) for ends in pairs if list(map(type, ends)) == [str, str]}
         self.machines = {name: dict(given) for name, given in content.get("machines", {}).items()}
 
     def add(self, overlay: Topology) -> None:

@@ -75,6 +75,11 @@ def records(folder: str, name: str) -> list[dict]:
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist(maps_as_pydicts="strict")
 
 
+def files_under(folder: str) -> list[str]:
+    """The data and commit files at any depth of a folder."""
+    return sorted(str(path) for path in Path(folder).rglob("[!._]*") if path.is_file())
+
+
 def sql_connection(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view of each input table."""
     connection = duckdb.connect()
