@@ -53,6 +53,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         activity.log_rollup,
         activity.log_sessions,
         feeds.feed_quality_audit,
+        feeds.telemetry_gaps,
         patterns.frequent_log_patterns,
         patterns.log_template_mining,
         log_store.log_search,
@@ -71,8 +72,10 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         state_store.kv_as_of,
         state_store.state_store_upsert,
         state_store.step_funnel,
+        state_store.step_results,
         commands.first_nameserver,
         commands.package_install_outcome,
+        commands.retry_budget,
         commands.unit_leaders,
         current.app_address,
         current.application_units,
@@ -88,6 +91,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         history.status_change_feed,
         history.unit_status_runs,
         placement.fleet_capacity_cube,
+        placement.idle_machines,
         placement.model_zones,
         placement.zone_exposure,
         waits.machine_start_wait,
@@ -101,14 +105,18 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         conformance.topology_drift,
         overlays.deployment_plan,
         overlays.overlay_apply,
+        overlays.overlay_conflicts,
         reach.error_blast_radius,
         reach.topology_components,
         client_configs.client_config_merge,
+        client_configs.client_config_lint,
         client_configs.retention_purge,
         release_values.release_values_merge,
+        release_values.release_upgrade_diff,
         log_streams.stream_failure_logs,
         log_streams.stream_log_bursts,
         log_streams.stream_log_fanin,
+        log_streams.stream_error_rates,
         metric_streams.stream_metric_alerts,
         metric_streams.stream_metric_windows,
         status_streams.stream_once_per_session,

@@ -5,4 +5,5 @@ FROM (SELECT DISTINCT model, step_no, effect, file_name
       JOIN deployments USING (model)
       LEFT JOIN model_answers USING (model, input_key)
       WHERE step_no IS NOT NULL AND file_name IS NOT NULL AND effect IN ('add', 'remove')
-        AND (rules.cloud IS NULL OR rules.cloud = deployments.cloud) AND (rules.input_key IS NULL OR answer = input_value))
+        AND (rules.cloud IS NULL OR rules.cloud = deployments.cloud)
+            AND (rules.input_key IS NULL OR answer = input_value))

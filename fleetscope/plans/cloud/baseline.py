@@ -24,7 +24,8 @@ BASELINE_RULES = [
 ]
 
 # The system image that each kind of virtualisation needs on each architecture.
-_IMAGE_FIELDS = "image_virt string, arch string, image_arch string, image_type string, disk_format string, firmware string"
+_IMAGE_FIELDS = """
+    image_virt string, arch string, image_arch string, image_type string, disk_format string, firmware string"""
 IMAGE_VARIANTS = [
     ("kvm", "x86_64", "amd64", "disk1.img", "raw", "bios"),
     ("kvm", "aarch64", "arm64", "uefi1.img", "qcow2", "uefi"),
@@ -61,7 +62,9 @@ def cloud_baseline_setup(
 
 def security_rule_plan(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """Whether each security group has to 'create' or can 'reuse' the ping and SSH rules. Writes ``rules_to_create``."""
-    inventory = checkpointed(current_inventory(read_table(spark, source, "listings"), "security_group", "security_rule"))
+    inventory = checkpointed(
+        current_inventory(read_table(spark, source, "listings"), "security_group", "security_rule")
+    )
     wanted = (
         inventory.where("kind = 'security_group'")
         .groupBy("model", F.col("resource_id").alias("group_id"))
@@ -87,8 +90,10 @@ def image_import_plan(spark: SparkSession, source: Source, out_dir: str | None =
     """
     deployments, recipes, listings = read_tables(spark, source, "deployments", "recipes", "listings")
     inventory = checkpointed(current_inventory(listings, "hypervisor", "image"))
-    hypervisors = inventory.where("kind = 'hypervisor'").select(
-        "model", "resource_id", "res_name", "detail", parse_whole_json("detail", "struct<arch: string>").arch.alias("arch")
+    hypervisors = (
+        inventory.where("kind = 'hypervisor'")
+        .select("model", "resource_id", "res_name", "detail")
+        .withColumn("arch", parse_whole_json("detail", "struct<arch: string>")["arch"])
     )
     images = (
         recipes.select("recipe", "virt", F.explode(F.array_distinct(elements("image_series"))).alias("series"))

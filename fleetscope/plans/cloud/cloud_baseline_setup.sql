@@ -1,6 +1,7 @@
 -- uses: current_resources, first_named_resources
 SELECT model, kind, res_name, coalesce(copies, 0) AS existing, id AS existing_id, (id IS NULL)::INT AS to_create
-FROM (SELECT DISTINCT model, want.* FROM (SELECT model, unnest(wanted) AS want FROM deployments JOIN recipes USING (recipe)))
+FROM (SELECT DISTINCT model, want.*
+      FROM (SELECT model, unnest(wanted) AS want FROM deployments JOIN recipes USING (recipe)))
 LEFT JOIN first_named_resources USING (model, kind, res_name)
 WHERE kind <> 'floating_ip' AND res_name IS NOT NULL
 UNION ALL

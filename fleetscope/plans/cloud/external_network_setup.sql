@@ -11,7 +11,8 @@ WITH named AS (
     UNION ALL
     SELECT model, net_name, is_first, 'gateway', NULL,
            (SELECT arg_min(resource_id, pos) FROM current_resources AS port
-            WHERE port.model = named.model AND port.kind = 'port' AND detail = 'network:router_gateway' AND parent_id = id)
+            WHERE port.model = named.model AND port.kind = 'port' AND detail = 'network:router_gateway'
+                AND parent_id = id)
     FROM named WHERE kind = 'network'
 )
 SELECT model, net_name, kind AS item, res_name,

@@ -51,9 +51,8 @@ def _write_plan(spark: SparkSession, source: Source, outputs: Outputs, external:
     current, unreadable = current_and_unreadable(listings, "network", "subnet", "router", "port")
 
     # A model's first external request brings the provider router, so tenant requests can count on it.
-    providers = (
-        requests.where("is_external AND problem IS NULL").groupBy("model").agg(F.min("net_name").alias("first_external"))
-    )
+    valid_external = requests.where("is_external AND problem IS NULL")
+    providers = valid_external.groupBy("model").agg(F.min("net_name").alias("first_external"))
     ours = requests.where(F.col("is_external") == external)
     valid = ours.where("problem IS NULL").join(providers, "model", "left")
     if external:

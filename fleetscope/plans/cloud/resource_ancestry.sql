@@ -13,7 +13,8 @@ WITH RECURSIVE nodes AS (
     WHERE NOT looped
 )
 SELECT model, kind, resource_id,
-       CASE WHEN looped THEN 'cyclic' WHEN parent_kind IS NULL OR parent_id IS NULL THEN 'rooted' ELSE 'orphaned' END AS lineage,
+       CASE WHEN looped THEN 'cyclic' WHEN parent_kind IS NULL OR parent_id IS NULL THEN 'rooted'
+           ELSE 'orphaned' END AS lineage,
        CASE WHEN NOT looped THEN at_kind END AS top_kind, CASE WHEN NOT looped THEN at_id END AS top_id,
        CASE WHEN NOT looped THEN len(path) - 1 END::INT AS depth
 FROM climb

@@ -1,7 +1,8 @@
 -- uses: network_requests
 WITH dotted AS (
     SELECT *, list_transform([first_address, first_address + 1, first_address + 2, last_address - 1],
-                             lambda n: concat_ws('.', n // 16777216, n // 65536 % 256, n // 256 % 256, n % 256)) AS texts
+                             lambda n: concat_ws('.', n // 16777216, n // 65536 % 256, n // 256 % 256,
+                                                 n % 256)) AS texts
     FROM network_requests WHERE problem IS NULL
 )
 SELECT model, net_name, problem, net_name || '_subnet' AS subnet_name, texts[1] || '/' || prefix_length AS block,
@@ -14,7 +15,8 @@ SELECT model, net_name, problem, net_name || '_subnet' AS subnet_name, texts[1]
        coalesce(network_type, 'gre') AS network_type,
        CASE WHEN network_type = 'vxlan' THEN CASE WHEN is_external THEN 1234 ELSE 1233 END
             WHEN NOT is_external THEN 5 WHEN network_type = 'flat' THEN NULL ELSE 2 END AS segment_id,
-       CASE WHEN network_type = 'vlan' OR (is_external AND network_type = 'flat') THEN 'physnet1' END AS physical_network
+       CASE WHEN network_type = 'vlan' OR (is_external AND network_type = 'flat')
+           THEN 'physnet1' END AS physical_network
 FROM dotted
 UNION ALL BY NAME
 SELECT model, net_name, problem FROM network_requests WHERE problem IS NOT NULL

@@ -13,13 +13,12 @@ from pyspark.sql import functions as F
 
 from fleetscope.operators.events import once
 from fleetscope.plans.incidents.context import error_onsets
-from fleetscope.plans.logs.store import HARMLESS, TROUBLE
 from fleetscope.plans.topology.conformance import drift, shortfalls
 from fleetscope.plans.topology.overlays import apply_overlays, vetted_requests
 from fleetscope.sinks.outputs import Outputs, side_by_side
 from fleetscope.sources.actions import failed_results
 from fleetscope.sources.bundles import app_links
-from fleetscope.sources.logs import tagged_records
+from fleetscope.sources.logs import reports_trouble, tagged_records
 from fleetscope.sources.metrics import USAGE_METRICS, finite_samples
 from fleetscope.sources.status import current_status, machine_rows, unit_rows
 from fleetscope.sources.tables import Source, read_table, read_tables
@@ -74,15 +73,16 @@ def _event_signs(spark: SparkSession, source: Source, status: DataFrame) -> list
         spark, source, "status_docs", "action_results", "log_lines", "metric_samples"
     )
     failures = once(failed_results(results), "ts", "model", "unit", "command")
-    message = F.col("message")
-    complaints = tagged_records(log_lines).where(message.rlike(f"(?i){TROUBLE}") & ~message.rlike(f"(?i){HARMLESS}"))
+    complaints = tagged_records(log_lines).where(reports_trouble("message"))
     blamed = (
         once(complaints, "ts", "model", "message")
         .join(status.selectExpr("model", "map_keys(applications) AS apps"), "model")
         .selectExpr("model", "ts", r"explode(array_intersect(apps, split(message, r'[^\p{L}\p{N}_-]+'))) AS app")
     )
     saturated = F.col("metric").isin(*USAGE_METRICS) & (F.col("reading") > SATURATED_PERCENT)
-    strained = once(finite_samples(samples).where(saturated | F.expr("metric = 'up' AND reading = 0")), "ts", "model", "metric")
+    strained = once(
+        finite_samples(samples).where(saturated | F.expr("metric = 'up' AND reading = 0")), "ts", "model", "metric"
+    )
     return [
         _signs(error_onsets(status_docs), "'app'", "app", "'fell_into_error'"),
         _signs(

@@ -9,5 +9,6 @@ WITH failing AS (
 SELECT i.*, count(*) FILTER (l.ts <= i.ts) AS lines_before, count(*) FILTER (l.ts > i.ts) AS lines_after,
        count(*) FILTER (contains(message, app)) AS app_mentions,
        last(message ORDER BY l.ts, l.seq) FILTER (l.ts <= i.ts) AS last_message
-FROM incidents AS i LEFT JOIN parsed_log_lines AS l ON l.model = i.model AND abs(epoch_us(l.ts) - epoch_us(i.ts)) <= 300e6
+FROM incidents AS i LEFT JOIN parsed_log_lines AS l ON l.model = i.model
+    AND abs(epoch_us(l.ts) - epoch_us(i.ts)) <= 300e6
 GROUP BY i.seq, app, i.model, i.ts

@@ -42,7 +42,9 @@ def request_traits(deployments: DataFrame, recipes: DataFrame) -> DataFrame:
     requests = deployments.select(
         "model", "recipe", "addons", "cloud", "region", "answers", "app_options", "failed", split.alias("split")
     )
-    return model_profiles(requests, recipes).selectExpr("model", "split", "double(failed) AS label", f"{_TRAITS} AS traits")
+    return model_profiles(requests, recipes).selectExpr(
+        "model", "split", "double(failed) AS label", f"{_TRAITS} AS traits"
+    )
 
 
 def train_risk_model(train: DataFrame) -> PipelineModel:

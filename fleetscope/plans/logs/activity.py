@@ -47,7 +47,9 @@ def log_sessions(spark: SparkSession, source: Source, gap_seconds: int = SESSION
     lines = once(tagged_records(read_table(spark, source, "log_lines")), "ts", *group, "host", "message")
     host_slots = checkpointed(
         lines.groupBy(*group, slot("ts", gap_seconds).alias("slot"), "host").agg(
-            F.count("*").alias("n_lines"), F.min("ts").alias("first_ts"), F.expr("max(struct(ts, seq, message)) AS last")
+            F.count("*").alias("n_lines"),
+            F.min("ts").alias("first_ts"),
+            F.max(F.struct("ts", "seq", "message")).alias("last"),
         )
     )
     in_order = Window.partitionBy(*group).orderBy("slot")

@@ -8,9 +8,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetscope.functions.times import seconds_between, utc_day
+from fleetscope.functions.times import HOUR, seconds_between, utc_day
 from fleetscope.operators.ordered import Ordering, with_running
-from fleetscope.sources.tables import Source, read_table
+from fleetscope.sources.logs import tagged_records
+from fleetscope.sources.status import readable_docs
+from fleetscope.sources.tables import Source, read_table, read_tables
 
 FEEDS = ("status_docs", "log_lines", "metric_samples")
 LATE_SECONDS = 120
@@ -42,3 +44,22 @@ def feed_quality_audit(
             F.floor(F.max(lag)).alias("max_lag_seconds"),
         )
     )
+
+
+def telemetry_gaps(spark: SparkSession, source: Source, silent_seconds: int = HOUR) -> DataFrame:
+    """Deployments that answer status polls but whose 'logs' or 'metrics' never came, or stopped coming.
+
+    A feed has stopped if it ended more than ``silent_seconds`` before the model's last readable poll.
+    """
+    status_docs, log_lines, samples = read_tables(spark, source, "status_docs", "log_lines", "metric_samples")
+
+    def last_heard(events: DataFrame, name: str) -> DataFrame:
+        return events.groupBy("model").agg(F.max("ts").alias(name))
+
+    return (
+        last_heard(readable_docs(status_docs), "polled_at")
+        .join(last_heard(tagged_records(log_lines), "logs"), "model", "left")
+        .join(last_heard(samples, "metrics"), "model", "left")
+        .unpivot(["model", "polled_at"], ["logs", "metrics"], "feed", "last_heard_at")
+        .where(F.isnull("last_heard_at") | (seconds_between("last_heard_at", "polled_at") > silent_seconds))
+    )

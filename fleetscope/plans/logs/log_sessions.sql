@@ -6,5 +6,6 @@ WITH marked AS (
 )
 SELECT controller, model, session_no, min(ts) AS started_at, max(ts) AS ended_at, count(*) AS n_lines,
        count(DISTINCT host)::INT AS hosts, last(message ORDER BY ts, seq) AS last_message
-FROM (SELECT *, (sum(starts::INT) OVER (PARTITION BY controller, model ORDER BY ts, seq))::INT AS session_no FROM marked)
+FROM (SELECT *, (sum(starts::INT) OVER (PARTITION BY controller, model ORDER BY ts, seq))::INT AS session_no
+      FROM marked)
 GROUP BY controller, model, session_no

@@ -15,11 +15,9 @@ from fleetscope.operators.joins import semi_join_skewed
 from fleetscope.sinks.event_store import EventStore
 from fleetscope.sinks.outputs import Outputs
 from fleetscope.sources.catalog import model_profiles
-from fleetscope.sources.logs import RECORD_SCHEMA, log_records
+from fleetscope.sources.logs import HARMLESS, RECORD_SCHEMA, TROUBLE, log_records
 from fleetscope.sources.tables import Source, read_table, read_tables
 
-TROUBLE = "error|fail(ed|ure)?|timeout"
-HARMLESS = "ignored"
 MASK = "***"
 
 _TOKEN_BREAKS = r""" \t\r\n=,'\""""

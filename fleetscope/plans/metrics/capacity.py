@@ -86,7 +86,8 @@ def metric_anomalies(spark: SparkSession, source: Source, task_samples: int = TA
             _levels_by_selection(points.join(long_series, _SERIES, "left_semi"))
         )
     score = F.try_divide(MAD_SCALE * F.expr("reading - baseline"), "spread")
-    return levelled.select(*_SERIES, "ts", "reading", "baseline", score.alias("score")).where(F.abs("score") > OUTLIER_SCORE)
+    scored = levelled.select(*_SERIES, "ts", "reading", "baseline", score.alias("score"))
+    return scored.where(F.abs("score") > OUTLIER_SCORE)
 
 
 def node_usage(samples: DataFrame, targets: DataFrame) -> DataFrame:
@@ -105,7 +106,8 @@ def _nearest(centres: list[tuple[float, float]]) -> Column:
 
 def assign_profiles(usage: DataFrame, centres: DataFrame) -> DataFrame:
     """Add ``cluster_no`` to the ``node_usage`` of new nodes, from the few saved ``centres``."""
-    return usage.withColumn("cluster_no", _nearest(centres.sort("cluster_no").select("cpu_centre", "mem_centre").collect()))
+    in_order = centres.sort("cluster_no").select("cpu_centre", "mem_centre").collect()
+    return usage.withColumn("cluster_no", _nearest(in_order))
 
 
 def _fit_centres(usage: DataFrame, profiles: int) -> list[tuple[float, float]]:
@@ -124,7 +126,9 @@ def _fit_centres(usage: DataFrame, profiles: int) -> list[tuple[float, float]]:
     return [(float(cpu), float(mem)) for cpu, mem in centres]
 
 
-def node_usage_clusters(spark: SparkSession, source: Source, out_dir: str | None = None, profiles: int = 4) -> DataFrame:
+def node_usage_clusters(
+    spark: SparkSession, source: Source, out_dir: str | None = None, profiles: int = 4
+) -> DataFrame:
     """Group the nodes into usage ``profiles`` by mean CPU and memory load, numbered by rising CPU load.
 
     Writes ``centres``, with which ``assign_profiles`` places new nodes.

@@ -38,7 +38,9 @@ def _bucket_statistics(samples: DataFrame) -> DataFrame:
     )
 
 
-def metric_rollup(spark: SparkSession, source: Source, out_dir: str | None = None, increment_count: int = 2) -> DataFrame:
+def metric_rollup(
+    spark: SparkSession, source: Source, out_dir: str | None = None, increment_count: int = 2
+) -> DataFrame:
     """Count, minimum, maximum, sum, mean and latest reading per model and metric, at each of ``RESOLUTIONS``.
 
     Samples that arrived since the last run are merged into the table ``rollups`` in
@@ -102,6 +104,8 @@ def metric_percentiles(spark: SparkSession, source: Source, metrics: Sequence[st
     events = once(finite_samples(read_table(spark, source, "metric_samples"), *metrics), "ts", "metric", "reading")
     return (
         events.groupBy("metric", utc_day("ts").alias("sample_day"))
-        .agg(F.count("*").alias("n"), F.percentile_approx("reading", [0.5, 0.95, 0.99], _PERCENTILE_ACCURACY).alias("p"))
+        .agg(
+            F.count("*").alias("n"), F.percentile_approx("reading", [0.5, 0.95, 0.99], _PERCENTILE_ACCURACY).alias("p")
+        )
         .selectExpr("metric", "sample_day", "n", "p[0] AS p50", "p[1] AS p95", "p[2] AS p99")
     )

@@ -15,7 +15,8 @@ WITH kept AS (
     SELECT target_id, '__address__', endpoint, 2 FROM kept JOIN balancer_addresses USING (model)
     WHERE job IN ('nodes', 'containers') AND endpoint IS NOT NULL
     UNION ALL
-    SELECT target_id, '__metrics_path__', '/api/v1/nodes/' || text || '/proxy/metrics' || if(job = 'containers', '/cadvisor', ''), 3
+    SELECT target_id, '__metrics_path__',
+           '/api/v1/nodes/' || text || '/proxy/metrics' || if(job = 'containers', '/cadvisor', ''), 3
     FROM originals WHERE job IN ('nodes', 'containers') AND name = '__meta_kubernetes_node_name' AND text <> ''
 )
 SELECT target_id, name AS label_name, arg_max(text, step) AS label_value, model, job

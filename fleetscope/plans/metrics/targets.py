@@ -47,7 +47,9 @@ def scrape_target_relabel(
     relabelled = relabel(discovered, rules)
     stored = Outputs(spark, out_dir, "scrape_target_relabel").tables(
         targets=relabelled.where("labels IS NOT NULL").select(targets.columns),
-        dropped_targets=relabelled.where("labels IS NULL").selectExpr("target_id", "model", "job", "discovered AS labels"),
+        dropped_targets=relabelled.where("labels IS NULL").selectExpr(
+            "target_id", "model", "job", "discovered AS labels"
+        ),
     )
     return stored["targets"].selectExpr("target_id", "explode(labels) AS (label_name, label_value)", "model", "job")
 

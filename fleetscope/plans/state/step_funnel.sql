@@ -6,7 +6,8 @@ WITH finishes AS (
     GROUP BY ALL
 ), steps AS (
     SELECT *, step = max(step) OVER (PARTITION BY model) AS is_last,
-           greatest((epoch_us(finished_at) - epoch_us(lag(finished_at, 1, created_at) OVER (PARTITION BY model ORDER BY step)))
+           greatest((epoch_us(finished_at) - epoch_us(lag(finished_at, 1, created_at)
+                                                          OVER (PARTITION BY model ORDER BY step)))
                     // 1000000, 0) AS seconds
     FROM finishes
 )

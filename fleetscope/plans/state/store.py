@@ -17,6 +17,7 @@ _KEY = ("model", "state_key")
 _STEP = r"[0-9]{2}_[^.]*"
 _KEY_PARTS = rf"(?s)\Adeploy\.([^.]+)\.(?=.)(?:({_STEP})\.)?(.*)\z"
 _STEP_RESULT = rf"(?s)\Adeploy\.(.*)\.({_STEP})\.after-deploy\.result\z"
+_RESULT_SUFFIX = ".result"
 _STATE = """
     model string, state_key string, recipe string, step string, short_key string,
     state_value string, ts timestamp, seq bigint"""
@@ -100,3 +101,16 @@ def step_funnel(spark: SparkSession, source: Source) -> DataFrame:
         .withColumn("finish_rate", F.col("finished") / F.col("count"))
         .select("recipe", "step", "finished", "stopped_here", "finish_rate", "mean_seconds", "max_seconds")
     )
+
+
+def step_results(spark: SparkSession, source: Source) -> DataFrame:
+    """What each phase of each installer step last reported, as shown to the owner, and how often it ran."""
+    results = _writes(read_table(spark, source, "kv_log")).where(F.col("state_key").endswith(_RESULT_SUFFIX))
+    runs = results.groupBy(*_KEY).agg(F.count_distinct("seq").alias("runs"))
+    return (
+        _current_state(results)
+        .where(F.isnotnull("step") & F.col("short_key").endswith(_RESULT_SUFFIX))
+        .join(runs, list(_KEY))
+        .withColumn("phase", F.left("short_key", F.length("short_key") - len(_RESULT_SUFFIX)))
+        .selectExpr("model", "recipe", "step", "phase", "state_value AS result", "ts AS reported_at", "runs")
+    )

@@ -8,7 +8,8 @@ WITH spans AS (
 )
 SELECT model, app, DATE '1970-01-01' + day::INT AS status_day, sum(seconds)::BIGINT AS observed_seconds,
        sum(seconds * active::INT)::BIGINT AS active_seconds, active_seconds / observed_seconds AS availability
-FROM (SELECT seq, model, app, bool_and(workload_status IS NOT DISTINCT FROM 'active') AS active FROM polled_units GROUP BY ALL)
+FROM (SELECT seq, model, app, bool_and(workload_status IS NOT DISTINCT FROM 'active') AS active
+      FROM polled_units GROUP BY ALL)
 JOIN days USING (seq)
 WHERE seconds > 0
 GROUP BY model, app, day

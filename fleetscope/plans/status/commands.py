@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetscope.functions.columns import computed_once
@@ -13,6 +13,7 @@ from fleetscope.sources.actions import INSTALL_COMMANDS, latest_outputs
 from fleetscope.sources.catalog import model_profiles
 from fleetscope.sources.status import app_of
 from fleetscope.sources.tables import Source, read_table, read_tables
+from fleetscope.storage import checkpointed
 
 _NAMESERVER_LINE = r"\Anameserver[ \t]+([^ \t\r\n]*)"
 
@@ -43,6 +44,11 @@ def first_nameserver(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def _install_attempts(action_results: DataFrame) -> DataFrame:
+    installs = action_results.where(F.col("command").isin(*INSTALL_COMMANDS) & F.isnotnull("session_id"))
+    return once(installs, "ts", "model", "session_id", "command", F.expr("exit_code <=> 0 AS succeeded"))
+
+
 def package_install_outcome(spark: SparkSession, source: Source) -> DataFrame:
     """Whether each session's package manager install 'succeeded', 'exhausted' its retries or is 'pending'.
 
@@ -57,12 +63,7 @@ def package_install_outcome(spark: SparkSession, source: Source) -> DataFrame:
         F.when(F.col("command") == command, F.when(F.col("forced"), FORCED_RETRY_LIMITS[command]).otherwise(usual))
         for command, usual in RETRY_LIMITS.items()
     ]
-    installs = results.where(F.col("command").isin(*INSTALL_COMMANDS) & F.isnotnull("session_id"))
-    attempts = (
-        once(installs, "ts", "model", "session_id", "command", F.expr("exit_code <=> 0 AS succeeded"))
-        .join(forced, "model", "left")
-        .withColumn("retries", F.coalesce(*limits))
-    )
+    attempts = _install_attempts(results).join(forced, "model", "left").withColumn("retries", F.coalesce(*limits))
     stages = retry_outcome(attempts, ["model", "session_id", "command"], max(FORCED_RETRY_LIMITS.values()))
     result = F.struct("outcome", "attempts", "decided_at")
     sessions = stages.groupBy("model", "session_id").agg(
@@ -78,3 +79,24 @@ def package_install_outcome(spark: SparkSession, source: Source) -> DataFrame:
         "IF(set_up, nvl(wait.attempts, 0), 0) AS wait_attempts",
         "IF(set_up, wait.decided_at, init.decided_at) AS decided_at",
     )
+
+
+def retry_budget(spark: SparkSession, source: Source) -> DataFrame:
+    """How many retries each install stage really needs, for choosing its limit.
+
+    Per command and number of ``retries``: the ``sessions`` that first succeeded after exactly that
+    many, and the share of all sessions that a limit of that many would see through.
+    """
+    task = ["model", "session_id", "command"]
+    attempts = checkpointed(_install_attempts(read_table(spark, source, "action_results")))
+    successes = attempts.groupBy(*task).agg(F.expr("min(struct(ts, seq)) FILTER (WHERE succeeded) AS success"))
+    needed = (
+        attempts.join(successes, task)
+        .groupBy(*task)
+        .agg(F.expr("sum(int(struct(ts, seq) < success)) AS retries"))
+        .groupBy("command", "retries")
+        .agg(F.count("*").alias("sessions"))
+    )
+    same_command = Window.partitionBy("command")
+    seen_through = F.sum("sessions").over(same_command.orderBy(F.asc_nulls_last("retries")))
+    return needed.withColumn("success_share", seen_through / F.sum("sessions").over(same_command)).dropna()

@@ -5,6 +5,8 @@ WITH blockers AS (
     FROM (SELECT *, app || '/0' AS unit FROM awaited_apps) AS awaited LEFT JOIN status_units USING (model, app, unit)
     GROUP BY model
 )
-SELECT model, CASE WHEN broken IS NOT NULL THEN 'error' WHEN waiting IS NOT NULL THEN 'pending' ELSE 'ready' END AS verdict,
-       coalesce(broken, waiting) AS blocking_app, (broken IS NOT NULL)::INT AS return_code, waiting IS NULL AS is_complete
+SELECT model, CASE WHEN broken IS NOT NULL THEN 'error' WHEN waiting IS NOT NULL THEN 'pending'
+           ELSE 'ready' END AS verdict,
+       coalesce(broken, waiting) AS blocking_app, (broken IS NOT NULL)::INT AS return_code,
+       waiting IS NULL AS is_complete
 FROM deployments JOIN recipes USING (recipe) LEFT JOIN blockers USING (model)

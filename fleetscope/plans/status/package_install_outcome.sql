@@ -6,7 +6,8 @@ WITH tried AS (
     WHERE command IN ('pkg-init', 'pod-wait') AND session_id IS NOT NULL GROUP BY ALL
 ), stages AS (
     SELECT model, session_id, command,
-           1 + CASE WHEN answer = 'true' THEN if(command = 'pkg-init', 30, 120) ELSE if(command = 'pkg-init', 5, 10) END AS allowed,
+           1 + CASE WHEN answer = 'true' THEN if(command = 'pkg-init', 30, 120)
+               ELSE if(command = 'pkg-init', 5, 10) END AS allowed,
            CASE WHEN list_position(results, true) <= allowed THEN 'succeeded'
                 WHEN len(results) >= allowed THEN 'exhausted' ELSE 'pending' END AS state,
            least(list_position(results, true), len(results), allowed)::INT AS attempts,
@@ -15,7 +16,8 @@ WITH tried AS (
 )
 SELECT model, session_id, if(init.state = 'succeeded', 'pod-wait', 'pkg-init') AS stage,
        coalesce(if(stage = 'pod-wait', pod.state, init.state), 'pending') AS outcome,
-       coalesce(init.attempts, 0) AS init_attempts, if(stage = 'pod-wait', coalesce(pod.attempts, 0), 0) AS wait_attempts,
+       coalesce(init.attempts, 0) AS init_attempts,
+       if(stage = 'pod-wait', coalesce(pod.attempts, 0), 0) AS wait_attempts,
        if(stage = 'pod-wait', pod.decided_at, init.decided_at) AS decided_at
 FROM (SELECT * FROM stages WHERE command = 'pkg-init') AS init
 FULL JOIN (SELECT * FROM stages WHERE command = 'pod-wait') AS pod USING (model, session_id)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.functions.hardware import capacities, hardware_value, zone
-from fleetscope.sources.status import current_status, host_of, machine_rows, unit_rows
+from fleetscope.sources.status import app_history, current_status, host_of, machine_rows, unit_rows
 from fleetscope.sources.tables import Source, read_table, read_tables
 
 
@@ -77,3 +77,25 @@ def fleet_capacity_cube(spark: SparkSession, source: Source) -> DataFrame:
         )
         .select("left_out", "cloud", "region", "arch", "machines", "models", "cores", "mem_mb")
     )
+
+
+def idle_machines(spark: SparkSession, source: Source) -> DataFrame:
+    """Started machines that host no unit, directly or in a container: capacity that could be given back.
+
+    ``last_used_at`` is the last poll that showed a unit on the machine, and null if none ever did.
+    """
+    status_docs = read_table(spark, source, "status_docs")
+    last_uses = (
+        unit_rows(app_history(status_docs))
+        .groupBy("model", host_of("machine").alias("machine"))
+        .agg(F.max(F.struct("ts", "seq")).alias("last_use"))
+    )
+    sizes = capacities("hardware")
+    return (
+        machine_rows(current_status(status_docs))
+        .where("agent_status = 'started'")
+        .join(last_uses, ["model", "machine"], "left")
+        .where("last_use.seq IS DISTINCT FROM seq")
+        .withColumns({"cores": sizes["cores"], "mem_mb": sizes["mem"]})
+        .selectExpr("model", "machine", "cores", "mem_mb", "last_use.ts AS last_used_at")
+    )

@@ -9,5 +9,6 @@ WITH RECURSIVE sightings AS (
     SELECT next.model, next.pos, list_min(list_filter(times, lambda seen: seen >= passed_at))
     FROM passed JOIN sightings AS next ON next.model = passed.model AND next.pos = passed.pos + 1
 )
-SELECT model, pos, app, passed_at, floor((epoch_us(passed_at) - epoch_us(created_at)) / 1e6)::BIGINT AS seconds_after_start
+SELECT model, pos, app, passed_at,
+       floor((epoch_us(passed_at) - epoch_us(created_at)) / 1e6)::BIGINT AS seconds_after_start
 FROM awaited_apps JOIN deployments USING (model) LEFT JOIN passed USING (model, pos)

@@ -1,6 +1,7 @@
 -- uses: polled_units
 WITH marked AS (
-    SELECT *, row_number() OVER history = 1 OR workload_status IS DISTINCT FROM lag(workload_status) OVER history AS starts
+    SELECT *, row_number() OVER history = 1 OR workload_status IS DISTINCT
+    FROM lag(workload_status) OVER history AS starts
     FROM polled_units WINDOW history AS (PARTITION BY model, app, unit ORDER BY ts, seq)
 ), numbered AS (
     SELECT *, (sum(starts::INT) OVER (PARTITION BY model, app, unit ORDER BY ts, seq))::INT AS run_no FROM marked

@@ -57,7 +57,8 @@ def ready_time_percentiles(spark: SparkSession, source: Source) -> DataFrame:
     A deployment is ready at the first poll in which unit 0 of every required app is active at once.
     """
     status_docs, deployments, recipes = read_tables(spark, source, "status_docs", "deployments", "recipes")
-    states = workload_history(status_docs).groupBy("model", apps_led_by("active").alias("active")).agg(F.min("ts").alias("ts"))
+    history = workload_history(status_docs).withColumn("active", apps_led_by("active"))
+    states = history.groupBy("model", "active").agg(F.min("ts").alias("ts"))
     all_active = F.expr("size(array_except(required_apps, coalesce(active, array()))) = 0")
     waits = checkpointed(
         required_apps(deployments, recipes)

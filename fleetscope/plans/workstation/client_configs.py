@@ -76,11 +76,21 @@ def merged_entries(layers: DataFrame) -> DataFrame:
     )
 
 
+def _hosts(layers: DataFrame) -> DataFrame:
+    """Per host, the ``current_context`` after the merge, the time of the newest fetch and the number of entries."""
+    return layers.groupBy("host").agg(
+        F.expr(f"max_by(nvl(model, own_context), struct({_LAYER_RANK})) AS current_context"),
+        F.expr("max(ts) FILTER (WHERE model IS NOT NULL) AS fetched_at"),
+        F.sum(sum(map(F.size, _SECTIONS))).alias("entry_count"),
+    )
+
+
 def _config_documents(hosts: DataFrame, entries: DataFrame, entries_per_file: int) -> DataFrame:
     """``(host, part, body)``: the merged configs as YAML. Every part is a complete config of its own."""
     lists = (
         f"""array_sort(
-                collect_list(named_struct('name', entry_name, '{member}', settings)) FILTER (WHERE section = '{section}'),
+                collect_list(named_struct('name', entry_name, '{member}', settings))
+                    FILTER (WHERE section = '{section}'),
                 (one, other) -> IF(one.name < other.name, -1, 1)) AS {section}"""
         for section, member in _SECTIONS.items()
     )
@@ -106,11 +116,7 @@ def client_config_merge(
     layers = checkpointed(config_layers(read_table(spark, source, "config_files")))
     usable = layers.where("reason IS NULL")
     entries = merged_entries(usable)
-    hosts = usable.groupBy("host").agg(
-        F.expr(f"max_by(nvl(model, own_context), struct({_LAYER_RANK})) AS current_context"),
-        F.expr("max(ts) FILTER (WHERE model IS NOT NULL) AS fetched_at"),
-        F.sum(sum(map(F.size, _SECTIONS))).alias("entry_count"),
-    )
+    hosts = _hosts(usable)
     backups = (
         layers.where("model IS NULL")
         .join(hosts.where("fetched_at IS NOT NULL"), "host")
@@ -131,6 +137,25 @@ def client_config_merge(
     )
 
 
+def client_config_lint(spark: SparkSession, source: Source) -> DataFrame:
+    """Loose ends in each workstation's merged config.
+
+    An entry is 'missing' if a context, or the current-context setting, names it but it does not
+    exist. A user or cluster is 'unused' if no context names it: a credential that could be revoked.
+    """
+    layers = checkpointed(config_layers(read_table(spark, source, "config_files")).where("reason IS NULL").drop("body"))
+    entries = merged_entries(layers)
+    pointers = "stack(2, 'users', string(settings['user']), 'clusters', string(settings['cluster']))"
+    by_contexts = entries.where("section = 'contexts'").selectExpr("host", f"{pointers} AS (section, entry_name)")
+    as_current = _hosts(layers).selectExpr("host", "'contexts' AS section", "current_context AS entry_name")
+    named = by_contexts.unionByName(as_current).dropna().distinct()
+    return (
+        entries.join(named.withColumn("is_named", F.lit(True)), named.columns, "full")
+        .where("settings IS NULL OR (is_named IS NULL AND section != 'contexts')")
+        .selectExpr(*named.columns, "IF(is_named, 'missing', 'unused') AS problem")
+    )
+
+
 def retention_purge(spark: SparkSession, source: Source, keep: int = BACKUPS_KEPT) -> DataFrame:
     """The config backups to delete so that each workstation keeps the ``keep`` whose names sort last."""
     backups = (

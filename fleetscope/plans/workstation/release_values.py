@@ -11,8 +11,8 @@ from fleetscope.sinks.outputs import Outputs
 from fleetscope.sources.tables import Source, read_table
 from fleetscope.storage import checkpointed
 
-OVERRIDES = "values.set"
-LAYERS = ["values-old.yaml", "values-new.yaml", OVERRIDES]
+# The files of a release, in the order in which they apply.
+OLD_VALUES, NEW_VALUES, OVERRIDES = LAYERS = ["values-old.yaml", "values-new.yaml", "values.set"]
 
 _RELEASE = ("host", "model")
 _OVERRIDE_ASSIGNMENTS = """
@@ -67,6 +67,13 @@ def surviving_assignments(layers: DataFrame) -> DataFrame:
     )
 
 
+def _settings(assignments: DataFrame) -> DataFrame:
+    """One row per scalar of each assignment, under its dotted path."""
+    return assignments.select("*", F.inline("scalars")).selectExpr(
+        *_RELEASE, "array_join(keys, '.') || suffix AS setting_path", "text AS setting", "layer"
+    )
+
+
 def release_values_merge(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """Every scalar setting of each release after its old values, new values and overrides, and which supplied it.
 
@@ -84,6 +91,16 @@ def release_values_merge(spark: SparkSession, source: Source, out_dir: str | Non
         merged_values=merged.select(*_RELEASE, assignments_to_yaml("assignments").alias("body")),
         unreadable_layers=layers.where("reason IS NOT NULL").drop("assignments"),
     )
-    return surviving.select("*", F.inline("scalars")).selectExpr(
-        *_RELEASE, "array_join(keys, '.') || suffix AS setting_path", "text AS setting", "layer"
-    )
+    return _settings(surviving)
+
+
+def release_upgrade_diff(spark: SparkSession, source: Source) -> DataFrame:
+    """The settings that each upgrade will have 'added', 'changed' or 'dropped', to review before it is applied."""
+    layers = checkpointed(value_layers(read_table(spark, source, "config_files")))
+    old = layers.where(F.col("layer") == OLD_VALUES).select(*_RELEASE, "layer", F.inline("assignments"))
+    place = [*_RELEASE, "setting_path"]
+    before = _settings(old).selectExpr(*place, "setting AS old_setting")
+    after = _settings(surviving_assignments(layers)).selectExpr(*place, "setting AS new_setting")
+    change = F.when(F.isnull("old_setting"), "added").when(F.isnull("new_setting"), "dropped").otherwise("changed")
+    differing = before.join(after, place, "full").where("old_setting IS DISTINCT FROM new_setting")
+    return differing.select(*place, change.alias("change"), "old_setting", "new_setting")

@@ -9,10 +9,10 @@ Once colour codes are removed, a line has one of three forms:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetscope.functions.columns import computed_once
+from fleetscope.functions.columns import ColumnOrName, as_column, computed_once
 from fleetscope.functions.text import without_colours
 from fleetscope.functions.times import utc_day
 
@@ -20,6 +20,10 @@ RECORD_SCHEMA = """
     seq bigint, ts timestamp, log_day date, host string, origin string, level string,
     recipe string, controller string, model string, message string, parsed boolean"""
 
+# Words by which a line reports trouble, unless it also says that the trouble is harmless.
+TROUBLE = "error|fail(ed|ure)?|timeout"
+HARMLESS = "ignored"
+
 _NAME = r"[^ \t\r\n:()]++"
 _PREFIX = rf"\A(?:deploy/{_NAME}: \[(?:DEBUG|INFO)\] \({_NAME}:{_NAME}\)|\[info\]|\[test\]) "
 
@@ -51,3 +55,9 @@ def log_records(log_lines: DataFrame) -> DataFrame:
 def tagged_records(log_lines: DataFrame) -> DataFrame:
     """The records of the lines that name a model."""
     return log_records(log_lines).where("model IS NOT NULL")
+
+
+def reports_trouble(message: ColumnOrName) -> Column:
+    """Whether a message matches ``TROUBLE`` and not ``HARMLESS``, in any letter case."""
+    message = as_column(message)
+    return message.rlike(f"(?i){TROUBLE}") & ~message.rlike(f"(?i){HARMLESS}")

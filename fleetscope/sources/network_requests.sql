@@ -1,7 +1,8 @@
 -- The current network requests with their addresses as numbers and their problem, if any.
 WITH newest AS (
     SELECT * REPLACE (nullif(network_type, '') AS network_type, nullif(gateway, '') AS gateway,
-                      nullif(floating_range, '') AS floating_range, nullif(dns, '') AS dns, nullif(router, '') AS router),
+                      nullif(floating_range, '') AS floating_range, nullif(dns, '') AS dns,
+                      nullif(router, '') AS router),
            string_split(cidr, '/') AS halves, string_split(floating_range, ':') AS ends
     FROM subnet_requests
     WHERE net_name <> ''
@@ -12,7 +13,8 @@ WITH newest AS (
                 THEN halves[2]::INT END AS prefix_length,
            list_transform([halves[1], gateway, ends[1], ends[2]], lambda text:
                CASE WHEN regexp_full_match(text || '.', '((25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])\.){4}')
-                    THEN list_reduce(string_split(text, '.')::BIGINT[], lambda high, low: high * 256 + low) END) AS numbers
+                    THEN list_reduce(string_split(text, '.')::BIGINT[], lambda high,
+                                     low: high * 256 + low) END) AS numbers
     FROM newest
 ), blocks AS (
     SELECT *, 1::BIGINT << (32 - prefix_length) AS block_size, numbers[1] // block_size * block_size AS first_address,
@@ -23,6 +25,7 @@ SELECT *, CASE WHEN first_address IS NULL THEN 'bad_cidr'
                WHEN gateway IS NOT NULL AND NOT coalesce(numbers[2] BETWEEN first_address AND last_address, false)
                     THEN 'bad_gateway'
                WHEN floating_range IS NOT NULL AND NOT coalesce(
-                    len(ends) = 2 AND range_start BETWEEN first_address AND range_end AND range_end <= last_address, false)
+                    len(ends) = 2 AND range_start BETWEEN first_address AND range_end AND range_end <= last_address,
+                    false)
                     THEN 'bad_range' END AS problem
 FROM blocks

@@ -17,19 +17,23 @@ from fleetscope.sinks.event_store import EventStore
 from fleetscope.sinks.merged_table import MergedTable
 from fleetscope.sinks.outputs import Outputs, side_by_side
 from fleetscope.sources.actions import failed_results
-from fleetscope.sources.logs import log_records, tagged_records
+from fleetscope.sources.logs import log_records, reports_trouble, tagged_records
 from fleetscope.sources.tables import Source, read_stream
 from fleetscope.storage import checkpointed
-from fleetscope.streaming.runner import BACKLOG, FirstDeliveries, days_of, run_batches
+from fleetscope.streaming.runner import BACKLOG, FirstDeliveries, days_of, run, run_batches
 
 BURST_LINES = 50
 BURST_MINUTES = 5
 LOOK_BACK_SECONDS = 120
 
 _COUNTS = "n_lines bigint, container_lines bigint"
+_MATCHES = """
+    seq bigint, ts timestamp, model string, command string, n_lines bigint, last_line_seq bigint, last_message string"""
 
 
-def stream_log_fanin(spark: SparkSession, source: Source, out_dir: str | None = None, every: str | None = None) -> DataFrame:
+def stream_log_fanin(
+    spark: SparkSession, source: Source, out_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Merge the system and container log streams into ``store``, each line once, and summarise the store.
 
     The store has the layout of ``log_store_load``. Late lines go to their own day, and lines of no
@@ -63,7 +67,11 @@ def _in_windows(minutes: DataFrame) -> DataFrame:
 
 
 def stream_log_bursts(
-    spark: SparkSession, source: Source, out_dir: str | None = None, every: str | None = None, min_lines: int = BURST_LINES
+    spark: SparkSession,
+    source: Source,
+    out_dir: str | None = None,
+    every: str | None = None,
+    min_lines: int = BURST_LINES,
 ) -> DataFrame:
     """The sliding five-minute windows in which a host wrote at least ``min_lines`` lines, kept in ``bursts``.
 
@@ -100,7 +108,8 @@ def stream_log_bursts(
         nearby = minutes.read(near=extremes).join(added.select("host").distinct(), "host")
         bursts.merge(_summed(_in_windows(nearby), "window_start").where(F.col("n_lines") >= min_lines))
 
-    run_batches(read_stream(spark, source, "log_lines").where("host IS NOT NULL").drop("line"), on_batch, outputs, every)
+    with_hosts = read_stream(spark, source, "log_lines").where("host IS NOT NULL").drop("line")
+    run_batches(with_hosts, on_batch, outputs, every)
     return bursts.read()
 
 
@@ -124,7 +133,7 @@ def stream_failure_logs(
     matches = MergedTable(
         spark,
         outputs.path("matches"),
-        "seq bigint, ts timestamp, model string, command string, n_lines bigint, last_line_seq bigint, last_message string",
+        _MATCHES,
         partial(latest, keys=["seq"], order=["n_lines"]),
         layout={"day": utc_day("ts")},
         backlog=BACKLOG,
@@ -161,3 +170,38 @@ def stream_failure_logs(
     )
     run_batches(both.withColumn("day", utc_day("ts")), on_batch, outputs, every)
     return matches.read().drop("ts")
+
+
+def stream_error_rates(
+    spark: SparkSession,
+    source: Source,
+    out_dir: str | None = None,
+    every: str | None = None,
+    max_lateness: str = "30 days",
+) -> DataFrame:
+    """Per model and five-minute window, the share of log lines that report trouble, kept in ``error_rates``.
+
+    This dashboard feed keeps its counts in Spark's state store, so a batch reads nothing back from
+    storage. In return it has a watermark: lines later than ``max_lateness`` are ignored, and a
+    shorter one holds less state. ``feed_quality_audit`` shows how short it can be.
+    """
+    outputs = Outputs(spark, out_dir, "stream_error_rates")
+    rates = MergedTable(
+        spark,
+        outputs.path("error_rates"),
+        "model string, window_start timestamp, n_lines bigint, trouble_lines bigint",
+        partial(latest, keys=["model", "window_start"], order=["n_lines"]),
+        layout={"day": utc_day("window_start")},
+        backlog=BACKLOG,
+    )
+    counts = (
+        tagged_records(read_stream(spark, source, "log_lines"))
+        .select("seq", "ts", "model", reports_trouble("message").alias("trouble"))
+        .withWatermark("ts", max_lateness)
+        .dropDuplicates(["seq", "ts"])
+        .groupBy("model", F.window("ts", "5 minutes"))
+        .agg(F.count("*").alias("n_lines"), F.count_if("trouble").alias("trouble_lines"))
+        .selectExpr("model", "window.start AS window_start", "n_lines", "trouble_lines")
+    )
+    run(counts.writeStream.outputMode("update").foreachBatch(lambda batch, _: rates.merge(batch)), outputs, every)
+    return rates.read().withColumn("trouble_share", F.expr("trouble_lines / n_lines"))

@@ -161,7 +161,9 @@ def stream_metric_alerts(
         lambda rows: latest(rows, ["target_id", "hour"], ["batch_id"]).where("size(pieces) > 0"),
         shard_by=["target_id"],
     )
-    alerts = MergedTable(spark, outputs.path("alerts"), f"{_ALERT}, batch_id bigint", _newest_alerts, shard_by=["target_id"])
+    alerts = MergedTable(
+        spark, outputs.path("alerts"), f"{_ALERT}, batch_id bigint", _newest_alerts, shard_by=["target_id"]
+    )
     hour = slot_start("ts", HOUR)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:

@@ -66,7 +66,8 @@ def stream_readiness(
             return
         clock = max(clock, verdicts.progress.get("clock", clock))
         awaited = required_apps(*read_tables(spark, source, "deployments", "recipes"))
-        arrived = with_verdict(awaited.join(lead_states(current_status(batch)), "model")).withColumnRenamed("ts", "as_of")
+        states = lead_states(current_status(batch)).withColumnRenamed("ts", "as_of")
+        arrived = with_verdict(awaited.join(states, "model"))
         silent_before = clock - silence_hours * HOUR * MICROS_PER_SECOND
         changes = checkpointed(_changed_verdicts(verdicts.read(), arrived, silent_before))
         # Notices come first and have a folder per batch: a replay writes the same ones to the same place.
@@ -79,8 +80,11 @@ def stream_readiness(
 
 def _last_sightings(sightings: DataFrame) -> DataFrame:
     last = F.max(F.struct("last_seen", "last_seq", "workload_status", "machine", "public_address"))
-    per_unit = sightings.groupBy("model", "app", "unit").agg(F.min("first_seen").alias("first_seen"), last.alias("last"))
-    return per_unit.select("model", "app", "unit", "first_seen", "last.*")
+    return (
+        sightings.groupBy("model", "app", "unit")
+        .agg(F.min("first_seen").alias("first_seen"), last.alias("last"))
+        .select("model", "app", "unit", "first_seen", "last.*")
+    )
 
 
 def _combine_units(sightings: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 WITH targets AS (
     SELECT target_id, job,
-           coalesce(CASE WHEN job IN ('nodes', 'containers') AND map_contains(labels, '__meta_kubernetes_node_label_zone')
+           coalesce(CASE WHEN job IN ('nodes', 'containers')
+                        AND map_contains(labels, '__meta_kubernetes_node_label_zone')
                          THEN labels['__meta_kubernetes_node_label_zone'] ELSE labels['zone'] END, '') AS zone
     FROM scrape_targets
     WHERE job <> 'api-endpoints'

@@ -109,7 +109,10 @@ RECIPES = [
         ],
         "allowed_options": ["db.size"],
         "overlay_rules": [_rule(9, "add", "two.yaml")],
-        "templates": [{"file_name": "storage.yaml", "body": "ZONE/ZONE SECRET"}, {"file_name": "proxy.conf", "body": "x"}],
+        "templates": [
+            {"file_name": "storage.yaml", "body": "ZONE/ZONE SECRET"},
+            {"file_name": "proxy.conf", "body": "x"},
+        ],
     },
 ]
 
@@ -174,7 +177,18 @@ class _Maker(random.Random):
 
     def hardware(self) -> str | None:
         items = [
-            *("arch=amd64", "arch=", "arch=a=b", "arch", "=x", "", "cores=4", "cores=04", "cores=x", "cores=1234567890"),
+            *(
+                "arch=amd64",
+                "arch=",
+                "arch=a=b",
+                "arch",
+                "=x",
+                "",
+                "cores=4",
+                "cores=04",
+                "cores=x",
+                "cores=1234567890",
+            ),
             *("mem=7.5G", "mem=512", "mem=0.0009765625G", "mem=1.G", "mem=2g", "Mem=9T", "xmem=1", "mem=3\n"),
             *("root-disk=2T", "root-disk=10.99M", "root-disk=999999999.999999999999999999999T"),
             *(f"availability-zone={zone}" for zone in ("z1", "z1", "z2", "Z2", "$1", "")),
@@ -207,18 +221,37 @@ class _Maker(random.Random):
             for name in self.some(["0", "1", "2", "10", "é"], 5)
         }
         apps = {name: app(name) for name in ["web", "db"][: self.pick(0, 2, 2, 2, 2)] + self.some(APPS, 6)}
-        text = json.dumps({**self.partly({"machines": machines}, 0.95), "applications": apps}, indent=self.pick(None, 1))
-        broken = [text[:-1], text + "x", text + text, f"[{text}]", '{"applications": []}', "{'applications': {}}", "", None]
+        text = json.dumps(
+            {**self.partly({"machines": machines}, 0.95), "applications": apps}, indent=self.pick(None, 1)
+        )
+        broken = [
+            text[:-1],
+            text + "x",
+            text + text,
+            f"[{text}]",
+            '{"applications": []}',
+            "{'applications': {}}",
+            "",
+            None,
+        ]
         return self.choice(broken) if self.random() < 0.15 else self.pick(text, f" {text}\r\n")
 
     def action(self) -> dict:
         addresses = ["10.0.0.9\nsecond\n", " 10.0.0.8 \r\n", "API_PASSWORD", "\nlate", "end\r", ""]
         command, units, outputs = self.pick(
             ("is-leader", ["web/0", "web/10", "web/2", "web"], ["True\n", "\t True\r\n", "true", "True\x0b", "False"]),
-            ("smoke-test", ["web/0", "web/2", "db/0"], ["a\r\nstatus: completed!", " status: completed", "a\rstatus: completed"]),
+            (
+                "smoke-test",
+                ["web/0", "web/2", "db/0"],
+                ["a\r\nstatus: completed!", " status: completed", "a\rstatus: completed"],
+            ),
             ("ingress-address", ["web/0", "balancer/0", "logview/0"], addresses),
             ("private-address", ["web/0", "balancer/0"], addresses),
-            ("resolver-config", ["web/0", "db/0"], ["#nameserver a\n\nnameserver \t b c\r\nnameserver d", "nameserver \r\n", "nameserver\n"]),
+            (
+                "resolver-config",
+                ["web/0", "db/0"],
+                ["#nameserver a\n\nnameserver \t b c\r\nnameserver d", "nameserver \r\n", "nameserver\n"],
+            ),
             ("auth-record", ["control/0"], ["made$1up\\,u,1\n", "API_ENDPOINT\r\nx,y", ",u"]),
             ("cluster-name", ["searchdb/0"], ['"a"b"\n', '""']),
             ("cluster-info", [None], ["\x1b[0;36mcore\x1b[m\r\nup\x1b[\x1b[0mm\n"]),
@@ -237,11 +270,26 @@ class _Maker(random.Random):
     def resource(self, kind: str) -> dict:
         details = {
             "port": ["network:router_gateway", "network:router_interface"],
-            "floating_ip": [*(f"10.0.0.{host}" for host in (1, 2, 3, 4, 6)), "10.0.16.0", "10.0.0.02", "10.0.0", "10.0.0.256"],
+            "floating_ip": [
+                *(f"10.0.0.{host}" for host in (1, 2, 3, 4, 6)),
+                "10.0.16.0",
+                "10.0.0.02",
+                "10.0.0",
+                "10.0.0.256",
+            ],
             "security_rule": ["ingress icmp", "ingress tcp 22-22", "ingress tcp 22-220"],
-            "hypervisor": ['{"arch": "x86_64"}', '{"n": 1, "arch": "aarch64"}', '{"arch": "mips"}', '{"arch": "aarch64"'],
+            "hypervisor": [
+                '{"arch": "x86_64"}',
+                '{"n": 1, "arch": "aarch64"}',
+                '{"arch": "mips"}',
+                '{"arch": "aarch64"',
+            ],
+        }
+        names = {
+            "subnet": ["a_subnet", "b_subnet"],
+            "router": ["provider-router", "b"],
+            "image": ["ash-lxd", "elm-kvm-amd64"],
         }
-        names = {"subnet": ["a_subnet", "b_subnet"], "router": ["provider-router", "b"], "image": ["ash-lxd", "elm-kvm-amd64"]}
         return {
             "id": self.pick(*"112345", ""),
             "name": self.pick(*names.get(kind, NETS), 'say "x"', ""),
@@ -259,7 +307,9 @@ class _Maker(random.Random):
         rows = [[resource[name] for name in columns] for resource in resources]
         ending = self.pick("\n", "\r\n")
         if layout == "json":
-            body = json.dumps([{name: cell or self.pick("", None) for name, cell in zip(header, row)} for row in rows] + [None])
+            body = json.dumps(
+                [{name: cell or self.pick("", None) for name, cell in zip(header, row)} for row in rows] + [None]
+            )
             body = self.pick(*[body] * 12, body[:-1], body + "]", "{}")
         elif layout == "csv":
             text = io.StringIO()
@@ -267,8 +317,15 @@ class _Maker(random.Random):
             csv.writer(text, lineterminator=ending, quoting=quoting).writerows([[], header, [], *rows])
             body = text.getvalue()
         else:
-            body = ending.join(["notice | id |", "+--+", *(f"| {'  | '.join(row)} |" for row in [header, *rows]), "+--+"])
-        return {"model": self.model(12), "kind": kind, "layout": layout, "body": self.pick(*[body] * 12, "denied\n", "", None)}
+            body = ending.join(
+                ["notice | id |", "+--+", *(f"| {'  | '.join(row)} |" for row in [header, *rows]), "+--+"]
+            )
+        return {
+            "model": self.model(12),
+            "kind": kind,
+            "layout": layout,
+            "body": self.pick(*[body] * 12, "denied\n", "", None),
+        }
 
     def subnet_request(self) -> dict:
         blocks = ["10.0.0.0/24", "10.0.0.77/24", "10.0.0.0/16", "10.0.0.0/29", "10.0.0.8/30", "255.255.255.255/1"]
@@ -278,7 +335,9 @@ class _Maker(random.Random):
             "net_name": self.pick(*NETS, *NETS, "", None),
             "is_external": self.random() < 0.5,
             "network_type": self.pick("vxlan", "vlan", "flat", "VLAN", "", None),
-            "cidr": self.pick(*blocks * 6, "10.0.0.0/31", "10.0.0.0/0", "10.0.00.0/24", "10.0.0.0/24\n", "10.0.0.0", None),
+            "cidr": self.pick(
+                *blocks * 6, "10.0.0.0/31", "10.0.0.0/0", "10.0.00.0/24", "10.0.0.0/24\n", "10.0.0.0", None
+            ),
             "gateway": self.pick(*["", None] * 4, "10.0.0.0", "10.0.1.0", "gateway"),
             "floating_range": self.pick(*ranges * 2, "", None, None, "10.0.0.3:10.0.0.2", "10.0.0.1:10.0.0.2:10.0.0.3"),
             "dns": self.pick("a, b", "", None),
@@ -293,18 +352,35 @@ class _Maker(random.Random):
         return {
             "model": self.model(16),
             "op": self.pick("set", "set", "get", "get", "SET"),
-            "state_key": self.pick(*[f"deploy.{self.pick('grid', 'grid', 'grid', 'bare.v2', '')}.{rest}"] * 9, "", None),
+            "state_key": self.pick(
+                *[f"deploy.{self.pick('grid', 'grid', 'grid', 'bare.v2', '')}.{rest}"] * 9, "", None
+            ),
             "state_value": self.pick("true", "false", "None", "", None),
             "fallback": self.pick("spare", None),
         }
 
     def log_line(self) -> dict:
-        words = ["web", "db", "ERROR", "failure", "Failedfail", "timeout", "IGNORED", "step 12", "\n", "𝔸", "٣", "\x1b[1;2m"]
+        words = [
+            "web",
+            "db",
+            "ERROR",
+            "failure",
+            "Failedfail",
+            "timeout",
+            "IGNORED",
+            "step 12",
+            "\n",
+            "𝔸",
+            "٣",
+            "\x1b[1;2m",
+        ]
         leaks = [f"{before}{secret}" for secret in PASSWORDS for before in ("key=", "'", "x")]
         message = " ".join(self.choices(words * 4 + leaks, k=self.randint(0, 4)))
         tag = f"deploy/grid: [{self.pick('DEBUG', 'INFO')}] ({self.pick('c', 'c', '[DEBUG]')}:{self.model(6)})"
         near_misses = [tag, f" {tag} ", tag.replace("grid", "a b") + " ", "[INFO] ", "[test]", ""]
-        line = self.pick(*[f"{tag} "] * 9, f"de\x1b[0m{tag[2:]} ", "[info] ", "\x1b[33m[test]\x1b[0m ", *near_misses) + message
+        line = self.pick(
+            *[f"{tag} "] * 9, f"de\x1b[0m{tag[2:]} ", "[info] ", "\x1b[33m[test]\x1b[0m ", *near_misses
+        ) + message
         return {
             "host": self.pick(*HOSTS, None),
             "origin": self.pick("system", "container", "other"),
@@ -312,8 +388,12 @@ class _Maker(random.Random):
         }
 
     def yaml_file(self, content) -> str | None:
-        text = yaml.safe_dump(content, default_flow_style=self.pick(True, False, None), sort_keys=False, allow_unicode=True)
-        return self.pick(*[text, "# note\n" + text.replace("\n", "\r\n")] * 25, "a: {b\n", "- a\n", "a: 1\n---\nb: 2\n", "", None)
+        text = yaml.safe_dump(
+            content, default_flow_style=self.pick(True, False, None), sort_keys=False, allow_unicode=True
+        )
+        return self.pick(
+            *[text, "# note\n" + text.replace("\n", "\r\n")] * 25, "a: {b\n", "- a\n", "a: 1\n---\nb: 2\n", "", None
+        )
 
     def bundle(self) -> str | None:
         def app():
@@ -322,7 +402,9 @@ class _Maker(random.Random):
                 "num_units": self.pick(0, 1, 2, "03", "many", 1234567890),
                 "expose": self.pick(True, "FALSE", "yes"),
                 "constraints": self.hardware() or "",
-                "options": {key: self.pick("1.10", "0443", "a: b #c", "", "é") for key in self.some(["a", "a-b", "B"], 3)},
+                "options": {
+                    key: self.pick("1.10", "0443", "a: b #c", "", "é") for key in self.some(["a", "a-b", "B"], 3)
+                },
                 "to": self.choices([0, 1, "lxd:1", "a:b:2", "new"], k=self.randint(1, 2)),
             }
             return self.pick(*[self.partly(attributes, 0.6)] * 6, True, "all")
@@ -345,12 +427,25 @@ class _Maker(random.Random):
 
         def entries(member: str) -> list:
             settings = {"user": "u", "cluster": "c", "token": self.pick("made-up", "0443", "")}
-            named = ({"name": self.pick(*MODELS[:3], "x"), member: self.partly(settings, 0.6)} for _ in range(self.randint(0, 4)))
+            named = (
+                {"name": self.pick(*MODELS[:3], "x"), member: self.partly(settings, 0.6)}
+                for _ in range(self.randint(0, 4))
+            )
             return [self.partly(entry, 0.85) for entry in named]
 
-        name = self.pick("config", "config.new", "config.backup.", "config.backup.", "values-old.yaml", "values-new.yaml", "values.set")
+        name = self.pick(
+            "config",
+            "config.new",
+            "config.backup.",
+            "config.backup.",
+            "values-old.yaml",
+            "values-new.yaml",
+            "values.set",
+        )
         if name == "values.set":
-            body = self.pick(*[",".join(self.choices(["a=1", "a.b=x=y", "a.b.a=", "b.A= z", "flag", "", "=e"], k=3))] * 9, None)
+            body = self.pick(
+                *[",".join(self.choices(["a=1", "a.b=x=y", "a.b.a=", "b.A= z", "flag", "", "=e"], k=3))] * 9, None
+            )
         elif name.startswith("values"):
             body = self.yaml_file(values(0))
         else:
@@ -358,7 +453,12 @@ class _Maker(random.Random):
             body = self.yaml_file(self.partly({"current-context": "old", **lists}, 0.95))
         if name == "config.backup.":
             name += self.pick(f"2024-03-0{self.randint(1, 3)}T0{self.randint(0, 3)}:{self.randint(10, 13)}", "é", "")
-        return {"host": self.choice(HOSTS), "model": self.pick(None, None, *MODELS[:4]), "file_name": name, "body": body}
+        return {
+            "host": self.choice(HOSTS),
+            "model": self.pick(None, None, *MODELS[:4]),
+            "file_name": name,
+            "body": body,
+        }
 
     def target(self, target_id: int) -> dict:
         labels = {
@@ -368,10 +468,18 @@ class _Maker(random.Random):
             f"{META}service_name": "kubernetes",
             f"{META}endpoint_port_name": "https",
             f"{META}node_name": self.pick("n1", "$1\\\n", "", None),
-            **{f"{META}node_label_{name}": self.pick("z1", "", None) for name in self.some(["zone", "", "__address__", "a\nb"], 4)},
+            **{
+                f"{META}node_label_{name}": self.pick("z1", "", None)
+                for name in self.some(["zone", "", "__address__", "a\nb"], 4)
+            },
         }
         job = self.pick("api-endpoints", "nodes", "nodes", "containers", "agents")
-        return {"target_id": target_id, "model": self.model(8), "job": job, "labels": self.pick(*[self.partly(labels, 0.9)] * 9, None)}
+        return {
+            "target_id": target_id,
+            "model": self.model(8),
+            "job": job,
+            "labels": self.pick(*[self.partly(labels, 0.9)] * 9, None),
+        }
 
     def samples(self):
         for target_id in [0] * 8 + [*range(1, 26), 99]:
@@ -388,7 +496,13 @@ class _Maker(random.Random):
                 for metric, reading in self.partly(readings, 0.95).items():
                     odd = self.pick(float("nan"), float("inf"), float("-inf"), None)
                     value = odd if self.random() < 0.03 else float(reading)
-                    yield {"ts": at(seconds), "model": model, "target_id": target_id, "metric": metric, "reading": value}
+                    yield {
+                        "ts": at(seconds),
+                        "model": model,
+                        "target_id": target_id,
+                        "metric": metric,
+                        "reading": value,
+                    }
 
 
 def awkward_fleet(seed: int) -> dict[str, list[dict]]:

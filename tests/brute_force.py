@@ -108,7 +108,11 @@ class Topology:
         for name, app in self.apps.items():
             units = int(app["num_units"]) if "num_units" in app else None
             exposed = app["expose"].lower() == "true" if "expose" in app else None
-            texts = (app.get("constraints"), _pairs(app.get("options", {})) or None, ",".join(app.get("to", [])) or None)
+            texts = (
+                app.get("constraints"),
+                _pairs(app.get("options", {})) or None,
+                ",".join(app.get("to", [])) or None,
+            )
             yield "app", name, "", app.get("charm"), units, exposed, *texts, None
         for low, high in self.relations:
             yield "relation", low, high, *[None] * 7
@@ -194,6 +198,19 @@ class BruteForce:
     def overlay_apply(self):
         return [(model, *entry) for model, topology in self.topologies.items() for entry in topology.entries()]
 
+    def overlay_conflicts(self):
+        for request in records(self.folder, "deployments"):
+            model, present = request["model"], {}
+            steps = [("add", "bundle.yaml"), *self.overlays[model]] if model in self.topologies else []
+            for order, (effect, name) in enumerate(steps):
+                layer = Topology(self.files[request["bundle_id"], name])
+                for entry in [*(("app", app) for app in layer.apps), *(("machine", host) for host in layer.machines)]:
+                    earlier = present.pop(entry, None)
+                    if effect == "add":
+                        present[entry] = name
+                    if (effect == "add") == bool(earlier):
+                        yield model, order, name, *entry, "redefined" if earlier else "absent", earlier
+
     def deployment_plan(self):
         recipes = {row["recipe"]: row for row in records(self.folder, "recipes")}
         family = {(row["recipe"], row["parent"]) for row in recipes.values()}
@@ -266,7 +283,8 @@ class BruteForce:
             while rest:
                 taken = max(filter(rest.startswith, answers[model]), key=len, default=rest[0])
                 config, rest = config + answers[model].get(taken, taken), rest[len(taken) :]
-            yield (model, name, None, None) if body is None else (model, name, config, base64.b64encode(config.encode()).decode())
+            encoded = base64.b64encode(config.encode()).decode()
+            yield (model, name, None, None) if body is None else (model, name, config, encoded)
 
     def client_config_merge(self):
         merged, context = defaultdict(dict), {}
@@ -275,7 +293,11 @@ class BruteForce:
             if content is None or file["file_name"] != ("config" if model is None else "config.new"):
                 continue
             sections = {
-                f"{member}s": [[entry["name"], entry.get(member, {})] for entry in content.get(f"{member}s", []) if entry.get("name")]
+                f"{member}s": [
+                    [entry["name"], entry.get(member, {})]
+                    for entry in content.get(f"{member}s", [])
+                    if entry.get("name")
+                ]
                 for member in ("user", "cluster", "context")
             }
             if model is not None:
@@ -286,12 +308,31 @@ class BruteForce:
                 sections["contexts"][0][1].update(cluster=model, user=model)
             context[host] = content.get("current-context") if model is None else model
             for section, entries in sections.items():
-                merged[host].update({(section, name): (_pairs(settings), model) for name, settings in reversed(entries)})
+                merged[host].update(
+                    {(section, name): (_pairs(settings), model) for name, settings in reversed(entries)}
+                )
         return [(host, *key, *won, context[host]) for host, entries in merged.items() for key, won in entries.items()]
 
-    def release_values_merge(self):
+    def client_config_lint(self):
+        existing, named = set(), set()
+        for host, section, name, settings, _, current in self.client_config_merge():
+            existing.add((host, section, name))
+            named.add((host, "contexts", current))
+            if section == "contexts":
+                named |= {(host, f"{key}s", value) for key, value in re.findall("(user|cluster)=([^,]*)", settings)}
+        yield from ((*entry, "missing") for entry in named - existing if entry[2] is not None)
+        yield from ((*entry, "unused") for entry in existing - named if entry[1] != "contexts")
+
+    def release_upgrade_diff(self):
+        before = {row[:3]: row[3] for row in self.release_values_merge(["values-old.yaml"])}
+        after = {row[:3]: row[3] for row in self.release_values_merge()}
+        for place in dict(before.items() ^ after.items()):
+            change = "added" if place not in before else "changed" if place in after else "dropped"
+            yield *place, change, before.get(place), after.get(place)
+
+    def release_values_merge(self, layers=("values-old.yaml", "values-new.yaml", "values.set")):
         merged = defaultdict(dict)
-        for layer in ("values-old.yaml", "values-new.yaml", "values.set"):
+        for layer in layers:
             for file in self.current_files:
                 if file["file_name"] != layer or file["model"] is None:
                     continue

@@ -33,7 +33,11 @@ def raw(spark, tmp_path, monkeypatch) -> Path:
     }
     for name, table in content.items():
         (folder / f"{name}.jsonl").write_text("".join(f"{json.dumps(row)}\n" for row in table))
-    uploads = [("bundle.yaml", "services: {old: {}}"), ("bundle.yaml", "services: {web: {}}"), (rule["file_name"], "services: {db: {}}")]
+    uploads = [
+        ("bundle.yaml", "services: {old: {}}"),
+        ("bundle.yaml", "services: {web: {}}"),
+        (rule["file_name"], "services: {db: {}}"),
+    ]
     for doc_id, (name, body) in enumerate(uploads):
         (folder / "bundle_docs.yaml" / "nested" / bundle_file_name(7, doc_id, name)).write_text(body)
     return folder

@@ -28,14 +28,16 @@ from tests.support import assert_same_rows, at, data_folder, events, records, ro
 def test_percentiles_are_real_readings_near_their_rank(spark, fleet):
     days = sql_connection(fleet).sql(
         """SELECT metric, make_timestamp(epoch_us(ts))::DATE, list(reading ORDER BY reading)
-           FROM (SELECT DISTINCT * FROM metric_samples) WHERE isfinite(reading) AND metric LIKE '%percent' GROUP BY ALL"""
+           FROM (SELECT DISTINCT * FROM metric_samples)
+           WHERE isfinite(reading) AND metric LIKE '%percent' GROUP BY ALL"""
     )
     readings = {(metric, day): values for metric, day, values in days.fetchall()}
     result = rows(metric_percentiles(spark, fleet))
     assert [row[:3] for row in result] == sorted((*group, len(values)) for group, values in readings.items())
     for metric, day, n, *estimates in result:
         for share, estimate in zip((0.5, 0.95, 0.99), estimates):
-            lowest, highest = bisect.bisect_left(readings[metric, day], estimate) + 1, bisect.bisect(readings[metric, day], estimate)
+            lowest = bisect.bisect_left(readings[metric, day], estimate) + 1
+            highest = bisect.bisect_right(readings[metric, day], estimate)
             assert lowest <= highest
             assert lowest - 0.002 * n - 1 <= share * n <= highest + 0.002 * n + 1
 
@@ -63,11 +65,15 @@ def test_many_log_sources_are_estimated_from_stored_sketches(spark, out_dir):
 
 def test_similar_bundles_are_near_the_best_possible(spark):
     folder = data_folder("sf0.1")
-    features = {bundle_id: base.features() for bundle_id, base in BruteForce(folder).bases.items() if base and base.features()}
+    features = {
+        bundle_id: base.features() for bundle_id, base in BruteForce(folder).bases.items() if base and base.features()
+    }
     found = {bundle_id: (other, similarity) for bundle_id, other, similarity in rows(similar_bundles(spark, folder))}
     assert found.keys() <= features.keys()
     for bundle_id, own in features.items():
-        scores = {other: len(own & theirs) / len(own | theirs) for other, theirs in features.items() if other != bundle_id}
+        scores = {
+            other: len(own & theirs) / len(own | theirs) for other, theirs in features.items() if other != bundle_id
+        }
         best = max(scores.values())
         if bundle_id in found:
             other, similarity = found[bundle_id]
@@ -97,7 +103,9 @@ def test_failure_risk_holds_up_on_unseen_requests_and_ignores_their_labels(spark
 
     held_out = F.col("model").isin([request["model"] for _, request in test])
     flipped = read_table(spark, folder, "deployments").withColumn("failed", F.col("failed") != held_out)
-    assert rows(deploy_failure_risk(spark, {"deployments": flipped, "recipes": read_table(spark, folder, "recipes")})) == result
+    assert rows(
+        deploy_failure_risk(spark, {"deployments": flipped, "recipes": read_table(spark, folder, "recipes")})
+    ) == result
 
 
 @pytest.mark.parametrize("label", [None, True, False])
@@ -139,7 +147,9 @@ def test_usage_profiles_are_settled_and_repeatable(spark, fleet, out_dir):
     ],
 )
 def test_usage_profiles_with_few_distinct_nodes(spark, tables, usage, clusters):
-    assert rows(node_usage_clusters(spark, add_nodes(tables, usage)), "target_id", "cluster_no") == [*enumerate(clusters)]
+    assert rows(
+        node_usage_clusters(spark, add_nodes(tables, usage)), "target_id", "cluster_no"
+    ) == [*enumerate(clusters)]
 
 
 def test_templates_and_fields_give_back_every_message(spark, fleet, out_dir):
@@ -158,13 +168,20 @@ def test_templates_and_fields_give_back_every_message(spark, fleet, out_dir):
 
 
 def test_planted_templates_are_recovered(spark, tables, out_dir):
-    planted = ["polling {app}: not settled", "polling {app}: settled", "{app} asked {app} for {n} ms", "user={name} moved {app}"]
+    planted = [
+        "polling {app}: not settled",
+        "polling {app}: settled",
+        "{app} asked {app} for {n} ms",
+        "user={name} moved {app}",
+    ]
     pick = random.Random(1)
     words = {"app": ["web", "db", "cache", "queue", "proxy"], "name": ["ann", "bo", "cy", "di", "ed"], "n": range(999)}
     sources = [pick.choice(planted) for _ in range(600)]
     lines = [{"line": "[info] " + form.format(**{key: pick.choice(words[key]) for key in words})} for form in sources]
     result = log_template_mining(spark, tables.add(log_lines=events(*lines)), out_dir)
-    assert rows(result, "seq", "template") == [(seq, form.format(**dict.fromkeys(words, FIELD))) for seq, form in enumerate(sources, 1)]
+    assert rows(result, "seq", "template") == [
+        (seq, form.format(**dict.fromkeys(words, FIELD))) for seq, form in enumerate(sources, 1)
+    ]
     assert spark.read.parquet(f"{out_dir}/templates").count() == len(planted)
 
 

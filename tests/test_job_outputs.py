@@ -53,7 +53,9 @@ def test_deployment_plan_writes_bundles_that_read_back_the_same(run, awkward):
     assert_same_rows(topology_entries(parse_bundles(written("bundles")), "model").drop("is_marker"), entries)
     for entity in ("app", "relation", "machine"):
         assert written(f"{entity}s").count() == sum(entry[1] == entity for entry in entries)
-    assert rows(written("rejected"), "model", "outcome") == rows(result.where("outcome != 'planned'"), "model", "outcome")
+    assert_same_rows(
+        written("rejected").select("model", "outcome"), result.where("outcome != 'planned'").select("model", "outcome")
+    )
 
 
 def test_health_report_exports_valid_json_for_any_app_name(run, tables, out_dir):
@@ -61,7 +63,9 @@ def test_health_report_exports_valid_json_for_any_app_name(run, tables, out_dir)
     tables.add(
         recipes=[{"recipe": "r", "required_apps": [app]}],
         deployments=[{"model": model, "recipe": "r"} for model in ("broken", "silent")],
-        status_docs=events({"doc": status_doc({f"{app}/0": "error"})}, {"doc": "{"}, {"doc": "{", "seq": 2}, model="broken"),
+        status_docs=events(
+            {"doc": status_doc({f"{app}/0": "error"})}, {"doc": "{"}, {"doc": "{", "seq": 2}, model="broken"
+        ),
     )
     result, written = run("health_report", tables)
     broken, silent = sorted(json_lines(f"{out_dir}/verdicts"), key=lambda line: line["model"])
@@ -83,7 +87,9 @@ def test_smoke_test_keeps_the_output_of_failing_units(run, tables):
         recipes=[{"recipe": "r", "required_apps": ["web"]}],
         deployments=[{"model": "m", "recipe": "r"}],
         status_docs=events({"model": "m", "doc": status_doc(dict.fromkeys([*outputs, "web/10"], "active"))}),
-        action_results=events(*({"unit": u, "stdout": text} for u, text in outputs.items()), model="m", command="smoke-test"),
+        action_results=events(
+            *({"unit": u, "stdout": text} for u, text in outputs.items()), model="m", command="smoke-test"
+        ),
     )
     _, written = run("smoke_test_verdict", tables)
     assert rows(written("verdicts")) == [("m", "fail", 3, 1, 1, "web/10")]
@@ -134,14 +140,20 @@ def test_network_plan_has_the_settings_to_create_and_sets_bad_input_aside(spark,
 
 
 def test_carrying_out_a_network_plan_leaves_nothing_to_create(spark, tables):
-    tables.add(subnet_requests=events({"net_name": "a"}, {"net_name": "b"}, model="m", is_external=True, cidr="10.5.5.0/24"))
-    steps = rows(JOBS["external_network_setup"](spark, tables).where("decision = 'create'"), "item", "net_name", "res_name")
+    tables.add(
+        subnet_requests=events({"net_name": "a"}, {"net_name": "b"}, model="m", is_external=True, cidr="10.5.5.0/24")
+    )
+    steps = rows(
+        JOBS["external_network_setup"](spark, tables).where("decision = 'create'"), "item", "net_name", "res_name"
+    )
     assert [step for step in steps if step[0] == "router"] == [("router", "a", "provider-router")]
     made = {"network": [], "subnet": [], "router": [], "port": []}
     for item, net_name, res_name in steps:
         port = {"parent_id": f"network-{net_name}", "detail": "network:router_gateway"}
         made.get(item, made["port"]).append({"id": f"{item}-{net_name}", "name": res_name, **port})
-    tables.add(listings=events(*({"kind": kind, "body": json.dumps(made[kind])} for kind in made), model="m", layout="json"))
+    tables.add(
+        listings=events(*({"kind": kind, "body": json.dumps(made[kind])} for kind in made), model="m", layout="json")
+    )
     assert rows(JOBS["external_network_setup"](spark, tables), "decision") == [("reuse",)] * 8
 
 
@@ -217,6 +229,8 @@ def test_a_huge_client_config_is_written_in_parts(run, awkward):
 
 def test_merged_release_values_read_back_the_same(run, awkward):
     result, written = run("release_values_merge", awkward)
-    read_back = [(*release, *leaf) for *release, body in rows(written("merged_values")) for leaf in leaves(load_mapping(body))]
+    read_back = [
+        (*release, *leaf) for *release, body in rows(written("merged_values")) for leaf in leaves(load_mapping(body))
+    ]
     assert_same_rows(result.drop("layer"), read_back)
     assert not written("unreadable_layers").isEmpty()

@@ -27,7 +27,9 @@ EVENTS = "key string, ts timestamp, seq bigint, value string"
 def random_events(seed: int, count: int = 300) -> list[tuple]:
     pick = random.Random(seed)
     keys = ["hot"] * 6 + ["a", "b", None]
-    return [(pick.choice(keys), at(pick.randrange(200)), seq, pick.choice(["x", "x", "y", None])) for seq in range(count)]
+    return [
+        (pick.choice(keys), at(pick.randrange(200)), seq, pick.choice(["x", "x", "y", None])) for seq in range(count)
+    ]
 
 
 @CHUNKS
@@ -160,10 +162,14 @@ def test_closest_sets_keep_their_guarantee_in_large_families(spark):
     pick = random.Random(9)
     cores = [set(pick.sample(range(60), size)) for size in (3, 10, 25)]
     sets = {
-        number: {item for item in pick.choice(cores) if pick.random() < 0.9} | set(pick.sample(range(60, 120), number % 6))
+        number: {item for item in pick.choice(cores) if pick.random() < 0.9} | set(
+            pick.sample(range(60, 120), number % 6)
+        )
         for number in range(500)
     }
-    given = spark.createDataFrame([(n, [*items, *items]) for n, items in sets.items()], "id bigint, items array<bigint>")
+    given = spark.createDataFrame(
+        [(n, [*items, *items]) for n, items in sets.items()], "id bigint, items array<bigint>"
+    )
     found = {number: (other, similarity) for number, other, similarity in rows(closest_sets(given))}
 
     def jaccard(one: int, other: int) -> float:
@@ -198,7 +204,11 @@ def test_relabel_rules_apply_in_order_and_match_whole_texts(spark):
     ]
     rules = rules_from_config({"nodes": config})
     assert [type(rule) for rule in rules["nodes"]] == [LabelMap, Replace, Keep]
-    targets = [(1, "nodes", {"meta_zone": "a", "zone": "z"}), (2, "nodes", {"zone": "ab"}), (3, "other", {"zone": None})]
+    targets = [
+        (1, "nodes", {"meta_zone": "a", "zone": "z"}),
+        (2, "nodes", {"zone": "ab"}),
+        (3, "other", {"zone": None}),
+    ]
     result = relabel(spark.createDataFrame(targets, "id int, job string, labels map<string, string>"), rules)
     assert dict(result.select("id", "labels").collect()) == {
         1: {"meta_zone": "a", "zone": "a", "place": "in-a"},

@@ -11,6 +11,7 @@ from fleetscope.jobs import JOBS
 from fleetscope.sinks.event_store import EventStore
 from fleetscope.sinks.merged_table import MergedTable
 from fleetscope.sql_definitions import sql_definitions
+from fleetscope.streaming.logs import stream_error_rates
 from fleetscope.streaming.metrics import stream_metric_alerts
 from fleetscope.streaming.status import stream_once_per_session, stream_readiness
 from tests.awkward_fleet import awkward_fleet
@@ -91,10 +92,20 @@ def test_late_samples_rewrite_only_their_own_day_of_the_rollups(spark, tables, o
 
 def test_readiness_announces_each_change_and_each_timeout_once(spark, tables, out_dir):
     tables.add(recipes=[{"recipe": "r", "required_apps": ["web"]}], deployments=[{"model": "m", "recipe": "r"}])
-    polls = [(10, "waiting"), (20, "waiting"), (15, "active"), (30, "error"), (86_430, None), (86_431, None), (99_000, "active")]
+    polls = [
+        (10, "waiting"),
+        (20, "waiting"),
+        (15, "active"),
+        (30, "error"),
+        (86_430, None),
+        (86_431, None),
+        (99_000, "active"),
+    ]
     for seq, (seconds, state) in enumerate(polls):
         doc = status_doc({"web/0": state}) if state else "cut off"
-        result = stream_readiness(spark, tables.add(status_docs=events({"seq": seq, "ts": seconds, "model": "m", "doc": doc})), out_dir)
+        result = stream_readiness(
+            spark, tables.add(status_docs=events({"seq": seq, "ts": seconds, "model": "m", "doc": doc})), out_dir
+        )
     assert rows(result) == [("m", "ready", None, at(99_000), False)]
     assert rows(spark.read.parquet(f"{out_dir}/notices"), "batch_id", "verdict", "timed_out") == [
         (0, "pending", False),
@@ -115,6 +126,13 @@ def test_late_samples_join_and_split_alerts(spark, tables, out_dir):
     assert alerts_after(30, {200: 90.0}) == []
 
 
+def test_error_rates_ignore_only_lines_behind_their_watermark(spark, tables, out_dir):
+    for seq, seconds in enumerate([0, 7200, 4000, 1]):
+        tables.add(log_lines=events({"seq": seq, "ts": seconds, "line": "deploy/r: [INFO] (c:m) Timeout"}))
+        result = stream_error_rates(spark, tables, out_dir, max_lateness="1 hour")
+    assert rows(result, "window_start", "trouble_lines") == [(at(0), 1), (at(3900), 1), (at(7200), 1)]
+
+
 def test_announcements_can_bound_their_state(spark, tables, out_dir):
     success = {"model": "m", "session_id": "s", "command": "pkg-init", "exit_code": 0}
     for seq in (1, 2):
