@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fleetscope.functions.columns import ColumnOrName, as_column, let
 
 WHITE_SPACE = " \t\r\n"
-_LINE_END = r"\r?\n"
+LINE_END = r"\r?\n"
 _ESCAPE = "\x1b"
 _COLOUR_CODE = r"\x1b\[[0-9;]*m"
 _MATCHES_NOTHING = "(?!)"
@@ -29,12 +29,12 @@ def ascii_lower(text: ColumnOrName) -> Column:
 
 def lines(text: ColumnOrName) -> Column:
     """The lines of the text, without their endings."""
-    return F.split(text, _LINE_END)
+    return F.split(text, LINE_END)
 
 
 def first_line(text: ColumnOrName) -> Column:
     """The first line of the text, untrimmed."""
-    return F.get(F.split(text, _LINE_END, 2), 0)
+    return F.get(F.split(text, LINE_END, 2), 0)
 
 
 def first_match(text: ColumnOrName, pattern: str) -> Column:

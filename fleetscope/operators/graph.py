@@ -10,6 +10,8 @@ deep it is. A graph with more than ``task_rows`` rows is searched by repeated jo
 import heapq
 import sys
 from collections import defaultdict
+from collections.abc import Callable
+from functools import partial
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -26,24 +28,34 @@ TASK_ROWS = 200_000
 
 def nearest_origin(graphs: DataFrame, key: str, task_rows: int = TASK_ROWS) -> DataFrame:
     """``(key, node, hops, origin)`` for every node that an origin reaches; ties go to the smallest origin."""
-    return _spread_labels(graphs, key, 1, task_rows)
+    return _search(graphs, key, 1, partial(_spread_by_joins, edge_cost=1), task_rows)
+
+
+def forest_roots(graphs: DataFrame, key: str, task_rows: int = TASK_ROWS) -> DataFrame:
+    """``nearest_origin`` where no edge leads to an origin and at most one to any other node.
+
+    That lets a large graph be done in log(depth) passes instead of one per level.
+    """
+    return _search(graphs, key, 1, _climb_by_joins, task_rows)
 
 
 def connected_components(graphs: DataFrame, key: str, task_rows: int = TASK_ROWS) -> DataFrame:
     """``(key, node, component)``, a component being named by its smallest node. Give each edge both ways."""
-    labels = _spread_labels(graphs.withColumn("is_origin", F.lit(True)), key, 0, task_rows)
+    from_everywhere = graphs.withColumn("is_origin", F.lit(True))
+    labels = _search(from_everywhere, key, 0, partial(_spread_by_joins, edge_cost=0), task_rows)
     return labels.select(key, "node", F.col("origin").alias("component"))
 
 
-def _spread_labels(graphs: DataFrame, key: str, edge_cost: int, task_rows: int) -> DataFrame:
+def _search(
+    graphs: DataFrame, key: str, edge_cost: int, by_joins: Callable[[DataFrame, str], DataFrame], task_rows: int
+) -> DataFrame:
     """The smallest ``(hops, origin)`` that reaches each node, where every edge adds ``edge_cost`` hops."""
     graphs = checkpointed(graphs.select(key, "node", "peer", "is_origin"))
     large = graphs.groupBy(key).count().where(F.col("count") > task_rows)
     if large.isEmpty():
         return _search_in_tasks(graphs, key, edge_cost)
-    return _search_in_tasks(graphs.join(large, key, "left_anti"), key, edge_cost).unionByName(
-        _search_by_joins(graphs.join(large, key, "left_semi"), key, edge_cost)
-    )
+    small_results = _search_in_tasks(graphs.join(large, key, "left_anti"), key, edge_cost)
+    return small_results.unionByName(by_joins(graphs.join(large, key, "left_semi"), key))
 
 
 def _smallest_labels(nodes: list, peers: list, origins: list, edge_cost: int) -> list[tuple]:
@@ -80,13 +92,36 @@ def _search_in_tasks(graphs: DataFrame, key: str, edge_cost: int) -> DataFrame:
     return packed.select(key, F.inline(search("graph.node", "graph.peer", "graph.is_origin")))
 
 
-def _search_by_joins(graphs: DataFrame, key: str, edge_cost: int) -> DataFrame:
+def _edges_to_nodes(graphs: DataFrame, key: str) -> DataFrame:
+    declared = graphs.where("peer IS NULL").selectExpr(key, "node AS peer")
+    return graphs.join(declared, [key, "peer"], "left_semi")
+
+
+def _origin_labels(graphs: DataFrame, key: str) -> DataFrame:
+    return graphs.where("peer IS NULL AND is_origin").selectExpr(key, "node", "0 AS hops", "node AS origin").distinct()
+
+
+def _climb_by_joins(graphs: DataFrame, key: str) -> DataFrame:
+    """Let every node point twice as far up in each pass, until a pass brings no more of them to an origin."""
+    parents = _edges_to_nodes(graphs, key).selectExpr(key, "peer AS node", "1 AS hops", "node AS origin")
+    labels = checkpointed(_origin_labels(graphs, key).unionByName(parents).withColumn("arrived", F.col("hops") == 0))
+    arrived_before = 0
+    while (arrived := labels.where("arrived").count()) > arrived_before:
+        arrived_before = arrived
+        above = labels.selectExpr(key, "node AS origin", "struct(hops, origin, arrived) AS up")
+        climbed = (
+            labels.where("NOT arrived")
+            .join(above, [key, "origin"])
+            .selectExpr(key, "node", "hops + up.hops AS hops", "up.origin", "up.arrived")
+        )
+        labels = checkpointed(labels.where("arrived").unionByName(climbed))
+    return labels.where("arrived").drop("arrived")
+
+
+def _spread_by_joins(graphs: DataFrame, key: str, edge_cost: int) -> DataFrame:
     """Pass improved labels along the edges until none improves."""
-    nodes = graphs.where("peer IS NULL")
-    edges = checkpointed(graphs.join(nodes.select(key, F.col("node").alias("peer")), [key, "peer"], "left_semi"))
-    labels = checkpointed(
-        nodes.where("is_origin").selectExpr(key, "node", "0 AS hops", "node AS origin", "true AS improved").distinct()
-    )
+    edges = checkpointed(_edges_to_nodes(graphs, key))
+    labels = checkpointed(_origin_labels(graphs, key).withColumn("improved", F.lit(True)))
     while not (frontier := labels.where("improved")).isEmpty():
         offers = frontier.join(edges, [key, "node"]).selectExpr(
             key, "peer AS node", f"hops + {edge_cost} AS hops", "origin", "improved"

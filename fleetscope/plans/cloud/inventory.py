@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetscope.functions.times import utc_day
 from fleetscope.operators.events import arrived_after, increments
-from fleetscope.operators.graph import nearest_origin
+from fleetscope.operators.graph import forest_roots
 from fleetscope.operators.joins import with_presence
 from fleetscope.operators.ordered import Ordering, with_next
 from fleetscope.operators.reconcile import with_missing_parent
@@ -64,7 +64,7 @@ def resource_ancestry(spark: SparkSession, source: Source) -> DataFrame:
     )
     # Searching down from the tops reaches exactly the resources whose ancestry ends.
     edges = nodes.where("NOT is_origin").selectExpr("model", "parent AS node", "node AS peer", "is_origin")
-    descent = nearest_origin(nodes.unionByName(edges, allowMissingColumns=True), "model")
+    descent = forest_roots(nodes.unionByName(edges, allowMissingColumns=True), "model")
     tops = nodes.where("is_origin").selectExpr(
         "model",
         "node AS origin",

@@ -20,11 +20,12 @@ from fleetscope.sources.actions import failed_results
 from fleetscope.sources.bundles import app_links
 from fleetscope.sources.logs import reports_trouble, tagged_records
 from fleetscope.sources.metrics import USAGE_METRICS, finite_samples
-from fleetscope.sources.status import current_status, machine_rows, unit_rows
+from fleetscope.sources.status import app_rows, current_status, machine_rows, unit_rows
 from fleetscope.sources.tables import Source, read_table, read_tables
 from fleetscope.storage import checkpointed
 
 SATURATED_PERCENT = 90
+_BETWEEN_NAMES = r"[^\p{L}\p{N}_-]+"
 
 # How strongly each sign points at a cause, before the fleet's own record is taken into account.
 SIGN_WEIGHTS = {
@@ -76,8 +77,8 @@ def _event_signs(spark: SparkSession, source: Source, status: DataFrame) -> list
     complaints = tagged_records(log_lines).where(reports_trouble("message"))
     blamed = (
         once(complaints, "ts", "model", "message")
-        .join(status.selectExpr("model", "map_keys(applications) AS apps"), "model")
-        .selectExpr("model", "ts", r"explode(array_intersect(apps, split(message, r'[^\p{L}\p{N}_-]+'))) AS app")
+        .withColumn("app", F.explode(F.array_distinct(F.split("message", _BETWEEN_NAMES))))
+        .join(app_rows(status).select("model", "app"), ["model", "app"])
     )
     saturated = F.col("metric").isin(*USAGE_METRICS) & (F.col("reading") > SATURATED_PERCENT)
     strained = once(

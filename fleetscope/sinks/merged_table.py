@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 
@@ -14,6 +15,9 @@ from fleetscope.storage import Folder, checkpointed
 
 Combine = Callable[[DataFrame], DataFrame]
 
+# A table gets its number of shards from the size of the cluster that creates it, and keeps it.
+_CORES_PER_SHARD = 4
+
 
 class MergedTable:
     """Upserts on plain Parquet, for one writer and any number of readers.
@@ -90,7 +94,8 @@ class MergedTable:
         commits = self._folder.glob("commits/*.json")
         if commits:
             return json.loads(self._folder.read_text(commits[-1]))
-        return {"version": 0, "shards": self._spark.sparkContext.defaultParallelism, "partitions": {}, "progress": {}}
+        shards = math.ceil(self._spark.sparkContext.defaultParallelism / _CORES_PER_SHARD)
+        return {"version": 0, "shards": shards, "partitions": {}, "progress": {}}
 
     def _partition_glob(self) -> str:
         return "/".join(f"{name}=*" for name in self._layout)

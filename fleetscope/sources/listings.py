@@ -10,14 +10,13 @@ a whole kind, so a model's *current inventory* is the latest readable listing of
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetscope.functions.columns import let
 from fleetscope.functions.json_text import parse_whole_json
-from fleetscope.functions.text import ascii_lower, lines
+from fleetscope.functions.lists import includes
+from fleetscope.functions.text import LINE_END, ascii_lower
 from fleetscope.operators.events import latest, latest_and_rejected
 
 # Listing columns, in lower case, and the resource columns they become.
@@ -28,62 +27,51 @@ _COLUMNS = {
     "parent_id": "parent_id",
     "detail": "detail",
 }
-_CSV_CELL = r'("(?:[^"]++|"")*+"|[^,]*),'
-_TABLE_CELL = r"\|([^|]*)(?=\|)"
-
-
-def _by_layout(**values: Column) -> Column:
-    layout = F.col("layout")
-    return F.coalesce(*(F.when(layout == name, value) for name, value in values.items()))
-
-
-def _text_rows() -> Column:
-    """The header and data lines of a csv or table listing."""
-    return F.filter(lines("body"), lambda line: _by_layout(csv=line != "", table=line.startswith("|")))
-
-
-def _unquoted(cell: Column) -> Column:
-    inner = F.replace(F.substr(cell, F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
-    return F.when(cell.like('"%"'), inner).otherwise(cell)
-
-
-def _cells(line: Column) -> Column:
-    def matches(text: Column, pattern: str, clean: Callable[[Column], Column]) -> Column:
-        return F.transform(F.regexp_extract_all(text, F.lit(pattern), 1), clean)
-
-    return _by_layout(
-        csv=matches(F.concat(line, F.lit(",")), _CSV_CELL, _unquoted),
-        table=matches(line, _TABLE_CELL, lambda cell: F.trim(cell)),
-    )
+_CSV_CELL = '("(?:[^"]++|"")*+"|[^,]*),'
+_TABLE_CELL = "[|]([^|]*)(?=[|])"
+
+# The header and data lines of a csv or table listing.
+_TEXT_LINES = rf"""
+    filter(split(body, r'{LINE_END}'),
+           line -> CASE layout WHEN 'csv' THEN line != '' WHEN 'table' THEN startswith(line, '|') END)"""
+_CELLS_OF_LINE = f"""
+    CASE layout
+        WHEN 'table' THEN transform(regexp_extract_all(line, '{_TABLE_CELL}'), cell -> trim(cell))
+        WHEN 'csv' THEN transform(regexp_extract_all(line || ',', '{_CSV_CELL}'), cell ->
+            IF(cell LIKE '"%"', replace(substr(cell, 2, length(cell) - 2), '""', '"'), cell))
+    END"""
+_JSON_OBJECTS = "transform(from_json(body, 'array<string>'), item -> from_json(item, 'map<string, string>'))"
 
 
 def _known_cells(names: Column, cells: Column) -> Column:
-    """The cells under ``_COLUMNS``, in that order; null where a column is absent."""
+    """The cells under ``_COLUMNS``, in that order, given the lower-case column names; null where one is absent."""
     return F.transform(
         F.lit(list(_COLUMNS)), lambda column: F.get(cells, F.array_position(names, column).cast("int") - 1)
     )
 
 
+def _header() -> Column:
+    """The lower-case column names of a csv or table listing."""
+    return F.transform(F.expr(f"get(transform(slice({_TEXT_LINES}, 1, 1), line -> {_CELLS_OF_LINE}), 0)"), ascii_lower)
+
+
 def _entries() -> Column:
     """Each entry of a readable listing as its known cells."""
-    objects = F.transform(F.from_json("body", "array<string>"), lambda item: F.from_json(item, "map<string, string>"))
-    from_json = F.transform(
-        objects, lambda found: _known_cells(F.transform(F.map_keys(found), ascii_lower), F.map_values(found))
+    of_objects = F.transform(
+        F.expr(_JSON_OBJECTS),
+        lambda members: let(
+            F.transform(F.map_keys(members), ascii_lower), lambda names: _known_cells(names, F.map_values(members))
+        ),
     )
-
-    def below_header(rows: Column) -> Column:
-        data = F.slice(rows, 2, F.size(rows))
-        header = _cells(ascii_lower(F.get(rows, 0)))
-        return let(header, lambda names: F.transform(data, lambda row: _known_cells(names, _cells(row))))
-
-    return F.when(F.col("layout") == "json", from_json).otherwise(let(_text_rows(), below_header))
+    data = F.expr(f"transform(filter({_TEXT_LINES}, (_, at) -> at > 0), line -> {_CELLS_OF_LINE})")
+    of_lines = let(_header(), lambda names: F.transform(data, lambda cells: _known_cells(names, cells)))
+    return F.when(F.col("layout") == "json", of_objects).otherwise(of_lines)
 
 
 def is_readable() -> Column:
     """Whether the listing in the columns ``layout`` and ``body`` is readable."""
-    has_id = F.array_contains(_cells(ascii_lower(F.get(_text_rows(), 0))), "id")
     is_array = parse_whole_json("body", "array<string>").isNotNull()
-    return F.when(F.col("layout") == "json", is_array).otherwise(F.coalesce(has_id, F.lit(False)))
+    return F.when(F.col("layout") == "json", is_array).otherwise(includes(_header(), F.lit("id")))
 
 
 def resource_rows(readable_listings: DataFrame, keep_empty: bool = False) -> DataFrame:

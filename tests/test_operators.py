@@ -148,6 +148,14 @@ class TestGraphs:
             ("small", "a", 0, "a"),
         ]
 
+    def test_roots_of_a_deep_chain_beside_a_loop(self, spark, task_rows):
+        chain = [f"n{depth}" for depth in range(70)]
+        nodes = [("g", node, None, node == "n0") for node in [*chain, "x", "y", "tail", "self"]]
+        links = [*itertools.pairwise(chain), ("x", "y"), ("y", "x"), ("y", "tail"), ("self", "self")]
+        graphs = spark.createDataFrame(nodes + [("g", *link, False) for link in links], self.SCHEMA)
+        expected = [("g", node, depth, "n0") for depth, node in enumerate(chain)]
+        assert_same_rows(graph.forest_roots(graphs, "key", task_rows), expected)
+
     def test_components_of_a_long_shuffled_chain(self, spark, task_rows):
         names = random.Random(8).sample([f"n{number}" for number in range(300)], 300)
         chains = [names[:200], names[200:299], names[299:]]
