@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from fleetscope.storage import checkpointed
 
-# MinHash values per band. Wide bands gather near copies and narrow ones looser relatives.
-_BAND_WIDTHS = (2, 2, 3, 3, 4, 4, 4, 6, 6, 8, 8, 12)
+# The MinHash signature is cut into bands once per width. Wide bands gather near copies, narrow ones looser relatives.
+_SIGNATURE_LENGTH = 18
+_BAND_WIDTHS = (2, 6, 18)
+_SIGNATURE = f"""
+    transform(sequence(1, {_SIGNATURE_LENGTH}), salt -> array_min(transform(items, item -> xxhash64(salt, item))))"""
 # Keeps floating-point error from ruling out a pair that lies exactly on a bound.
 _LEEWAY = 1e-9
 
@@ -21,7 +24,7 @@ def closest_sets(sets: DataFrame, floor: float = 0.5, assured: float = 0.7, slac
     on the way, if it reaches ``floor``. Reported similarities are exact.
 
     Families of near copies make all-pairs comparison within a hash bucket quadratic. So each set is
-    first compared with just two members of each of its buckets, which is linear. An exact search then
+    first compared with just one member of each of its buckets, which is linear. An exact search then
     looks only for neighbours that beat that result by more than ``slack``, and few can.
     """
     members = checkpointed(
@@ -32,16 +35,32 @@ def closest_sets(sets: DataFrame, floor: float = 0.5, assured: float = 0.7, slac
         "id", "IF(id = first_id, last_id, first_id) AS other_id", "1D AS similarity"
     )
 
-    guesses = checkpointed(
-        distinct.where("id = last_id").select("id").join(_best(_bucket_neighbours(distinct)), "id", "left")
-    )
+    ranked = checkpointed(_by_rarity(distinct))
+    singles = distinct.where("id = last_id").select("id")
+    guesses = checkpointed(singles.join(_best(_bucket_neighbours(ranked)), "id", "left"))
     goals = guesses.select("id", (F.greatest(F.col("similarity") + slack, F.lit(assured)) - _LEEWAY).alias("goal"))
-    better = _exact_neighbours(distinct, goals.where("goal < 1"), assured - _LEEWAY)
+    better = _exact_neighbours(ranked, goals.where("goal < 1"), assured - _LEEWAY)
     return twins.unionByName(_best(guesses.unionByName(better)).where(F.col("similarity") >= floor))
 
 
+def _by_rarity(distinct: DataFrame) -> DataFrame:
+    """Each set with its ``items`` from rare to common, the ``support`` of its rarest one, and its two sketches."""
+    postings = distinct.select("id", F.explode("items").alias("item"))
+    return (
+        postings.join(postings.groupBy("item").count(), "item")
+        .groupBy("id")
+        .agg(
+            F.expr("sort_array(collect_list(struct(count, item))).item AS items"),
+            F.expr("min(count) AS support"),
+            F.expr("bit_xor(shiftleft(1L, pmod(hash(item), 64))) AS bits"),
+        )
+        .withColumn("signature", F.expr(_SIGNATURE))
+    )
+
+
 def _similarity(one: str, other: str) -> Column:
-    return (F.size(F.array_intersect(one, other)) / F.size(F.array_union(one, other))).alias("similarity")
+    shared = F.size(F.array_intersect(one, other))
+    return (shared / (F.size(one) + F.size(other) - shared)).alias("similarity")
 
 
 def _best(pairs: DataFrame) -> DataFrame:
@@ -52,44 +71,38 @@ def _best(pairs: DataFrame) -> DataFrame:
     )
 
 
-def _bucket_neighbours(distinct: DataFrame) -> DataFrame:
-    """Each set against the smallest and the largest set of each of its MinHash buckets, both ways."""
-    bands = f"""
-        transform(array{_BAND_WIDTHS}, (width, band) -> xxhash64(band, transform(
-            sequence(1, width), salt -> array_min(transform(items, item -> xxhash64(band, salt, item))))))"""
-    bucketed = distinct.selectExpr("id", "items", f"explode({bands}) AS bucket")
-    by_size = F.struct(F.size("items"), "id", "items")
-    hubs = (
-        bucketed.groupBy("bucket")
-        .agg(F.array(F.min(by_size), F.max(by_size)).alias("hubs"))
-        .where("hubs[0].id != hubs[1].id")
+def _bucket_neighbours(ranked: DataFrame) -> DataFrame:
+    """Each set against the plainest set of each of its MinHash buckets, the one with the least rare items."""
+    bands = ", ".join(
+        f"xxhash64({start}, slice(signature, {start}, {width}))"
+        for width in _BAND_WIDTHS
+        for start in range(1, _SIGNATURE_LENGTH, width)
     )
+    bucketed = ranked.selectExpr("id", "items", "support", f"explode(array({bands})) AS bucket")
+    hubs = bucketed.groupBy("bucket").agg(F.expr("max(struct(support, size(items), id, items)) AS hub"))
     return (
         bucketed.join(hubs, "bucket")
-        .withColumn("hub", F.explode("hubs"))
         .where("id != hub.id")
         .select(F.col("id").alias("member"), F.col("hub.id").alias("hub"), _similarity("items", "hub.items"))
         .selectExpr("stack(2, member, hub, hub, member) AS (id, other_id)", "similarity")
     )
 
 
-def _exact_neighbours(distinct: DataFrame, goals: DataFrame, least_goal: float) -> DataFrame:
+def _exact_neighbours(ranked: DataFrame, goals: DataFrame, least_goal: float) -> DataFrame:
     """Every neighbour that reaches a set's ``goal``, by prefix and position filtering (Xiao et al., 2008).
 
     With items sorted from rare to common, two sets share at most the items that each has left from
     their first shared item on. That bounds their similarity by sizes and positions alone, so whole
     classes of sets with the same item, size and position are ruled out before any pair is formed.
+    Of the pairs that remain, most are ruled out by a 64-bit sketch in which each item flips one bit:
+    two sets differ in at least as many items as their sketches differ in bits (Sandes et al., 2020).
     """
-    postings = distinct.select("id", F.explode("items").alias("item"))
-    prefixes = checkpointed(
-        postings.join(postings.groupBy("item").count(), "item")
-        .groupBy("id")
-        .agg(F.expr("sort_array(collect_list(struct(count, item))).item AS items"))
-        .selectExpr("id", "size(items) AS size", "posexplode(items) AS (pos, item)")
-        .selectExpr("id", "item", "size", "size - pos AS rest")
+    prefixes = (
+        ranked.selectExpr("id", "bits", "size(items) AS size", "posexplode(items) AS (pos, item)")
+        .selectExpr("id", "bits", "item", "size", "size - pos AS rest")
         .where(F.col("rest") >= least_goal * F.col("size"))
     )
-    others = prefixes.selectExpr("id AS other_id", "item", "size AS other_size", "rest AS other_rest")
+    others = prefixes.withColumnsRenamed({name: f"other_{name}" for name in ("id", "bits", "size", "rest")})
     set_class = ["item", "other_size", "other_rest"]
     candidates = (
         prefixes.join(goals, "id")
@@ -97,12 +110,12 @@ def _exact_neighbours(distinct: DataFrame, goals: DataFrame, least_goal: float)
         .join(others.select(*set_class).distinct(), "item")
         .where("least(rest, other_rest) >= goal * (size + other_size - least(rest, other_rest))")
         .join(others, set_class)
-        .where("id != other_id")
+        .where("id != other_id AND bit_count(bits ^ other_bits) * (1 + goal) <= (size + other_size) * (1 - goal)")
         .select("id", "other_id")
         .distinct()
     )
     return (
-        candidates.join(distinct, "id")
-        .join(distinct.selectExpr("id AS other_id", "items AS other_items"), "other_id")
+        candidates.join(ranked, "id")
+        .join(ranked.selectExpr("id AS other_id", "items AS other_items"), "other_id")
         .select("id", "other_id", _similarity("items", "other_items"))
     )
