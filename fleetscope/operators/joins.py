@@ -29,6 +29,19 @@ def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_BYTES) -> D
     return rows.hint("broadcast" if _fits(rows, limit_bytes) else "merge")
 
 
+def join_skewed(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left join in which one key may hold most of the ``rows``.
+
+    Adaptive execution splits an oversized join partition over many tasks, but only if both sides
+    come straight from a shuffle and nothing later relies on that partitioning. A lookup that was
+    aggregated by the same keys would rule that out; joining on the keys packed into a struct does not.
+    A lookup that turns out to be small is still broadcast.
+    """
+    packed = F.struct(*keys).alias("_keys")
+    findable = lookup.dropna(subset=list(keys)).select("*", packed).drop(*keys)
+    return rows.select("*", packed).join(findable, "_keys", how).drop("_keys")
+
+
 def semi_join_skewed(
     rows: DataFrame, wanted: DataFrame, key: str, spread_by: str, limit_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:

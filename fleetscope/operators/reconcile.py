@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetscope.operators.joins import join_skewed
+
 BY_NAME = ("model", "kind", "res_name")
 
 
@@ -15,7 +17,7 @@ def match_existing(wanted: DataFrame, resources: DataFrame, on: Sequence[str] =
     found = resources.groupBy(*on).agg(
         F.count("*").cast("int").alias("existing"), F.min_by("resource_id", "pos").alias("existing_id")
     )
-    return wanted.join(found, list(on), "left").fillna(0, "existing")
+    return join_skewed(wanted, found, on, "left").fillna(0, "existing")
 
 
 def missing_resources(wanted: DataFrame, resources: DataFrame, on: Sequence[str] = BY_NAME) -> DataFrame:
@@ -26,6 +28,6 @@ def missing_resources(wanted: DataFrame, resources: DataFrame, on: Sequence[str]
 def with_missing_parent(resources: DataFrame) -> DataFrame:
     """Add ``parent_missing``: the resource names a parent that its model does not have."""
     parents = resources.selectExpr("model", "kind AS parent_kind", "resource_id AS parent_id", "true AS found")
-    return resources.join(parents.distinct(), ["model", "parent_kind", "parent_id"], "left").selectExpr(
+    return join_skewed(resources, parents.distinct(), ["model", "parent_kind", "parent_id"], "left").selectExpr(
         *resources.columns, "parent_kind IS NOT NULL AND parent_id IS NOT NULL AND found IS NULL AS parent_missing"
     )

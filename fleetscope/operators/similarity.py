@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetscope.operators.joins import join_skewed
 from fleetscope.storage import checkpointed
 
 # The MinHash signature is cut into bands once per width. Wide bands gather near copies, narrow ones looser relatives.
@@ -47,7 +48,7 @@ def _by_rarity(distinct: DataFrame) -> DataFrame:
     """Each set with its ``items`` from rare to common, the ``support`` of its rarest one, and its two sketches."""
     postings = distinct.select("id", F.explode("items").alias("item"))
     return (
-        postings.join(postings.groupBy("item").count(), "item")
+        join_skewed(postings, postings.groupBy("item").count(), ["item"])
         .groupBy("id")
         .agg(
             F.expr("sort_array(collect_list(struct(count, item))).item AS items"),
@@ -81,7 +82,7 @@ def _bucket_neighbours(ranked: DataFrame) -> DataFrame:
     bucketed = ranked.selectExpr("id", "items", "support", f"explode(array({bands})) AS bucket")
     hubs = bucketed.groupBy("bucket").agg(F.expr("max(struct(support, size(items), id, items)) AS hub"))
     return (
-        bucketed.join(hubs, "bucket")
+        join_skewed(bucketed, hubs, ["bucket"])
         .where("id != hub.id")
         .select(F.col("id").alias("member"), F.col("hub.id").alias("hub"), _similarity("items", "hub.items"))
         .selectExpr("stack(2, member, hub, hub, member) AS (id, other_id)", "similarity")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetscope.operators.joins import join_skewed
 from fleetscope.operators.reconcile import match_existing
 from fleetscope.plans.cloud.subnets import with_settings
 from fleetscope.sinks.outputs import Outputs
@@ -54,7 +55,7 @@ def _write_plan(spark: SparkSession, source: Source, outputs: Outputs, external:
     valid_external = requests.where("is_external AND problem IS NULL")
     providers = valid_external.groupBy("model").agg(F.min("net_name").alias("first_external"))
     ours = requests.where(F.col("is_external") == external)
-    valid = ours.where("problem IS NULL").join(providers, "model", "left")
+    valid = join_skewed(ours.where("problem IS NULL"), providers, ["model"], "left")
     if external:
         valid = valid.withColumn("router", F.lit(PROVIDER_ROUTER))
     steps, port_owner = (_EXTERNAL_STEPS, GATEWAY_PORT) if external else (_TENANT_STEPS, INTERFACE_PORT)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetscope.functions.addresses import address_number, address_text, block_size, block_start
+from fleetscope.operators.joins import join_skewed
 from fleetscope.operators.ordered import Ordering, as_of_join
 from fleetscope.sources.listings import current_inventory
 from fleetscope.sources.networks import current_requests, valid_requests
@@ -60,7 +61,7 @@ def subnet_overlaps(spark: SparkSession, source: Source) -> DataFrame:
     )
     lengths = blocks.groupBy("model").agg(F.collect_set("prefix_length").alias("lengths"))
     enclosed = (
-        blocks.join(lengths, "model")
+        join_skewed(blocks, lengths, ["model"])
         .selectExpr("*", "explode(filter(lengths, length -> length <= prefix_length)) AS holder_length")
         .withColumn("holder_start", block_start("first_address", block_size("holder_length")))
     )

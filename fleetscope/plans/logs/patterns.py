@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.operators.events import once
-from fleetscope.operators.joins import broadcast_if_small
+from fleetscope.operators.joins import broadcast_if_small, join_skewed
 from fleetscope.sinks.outputs import Outputs
 from fleetscope.sources.logs import log_records
 from fleetscope.sources.tables import Source, read_table
@@ -66,8 +66,7 @@ def _generalised(shapes: DataFrame, min_variety: int) -> DataFrame:
         .where((F.col("variety") >= min_variety) | F.expr("is_template AND variety > 1"))
     )
     fields = (
-        words.where((F.col("word") != FIELD) & (F.col("constants") > 1))
-        .join(varying, "context")
+        join_skewed(words.where((F.col("word") != FIELD) & (F.col("constants") > 1)), varying, ["context"])
         .groupBy("template_id")
         .agg(F.expr("max_by(word, struct(variety, context)) AS word"))
     )

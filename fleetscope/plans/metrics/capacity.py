@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetscope.functions.times import HOUR, seconds_between
+from fleetscope.operators.joins import broadcast_if_small, join_skewed
 from fleetscope.operators.quantiles import exact_median
 from fleetscope.sinks.outputs import Outputs, side_by_side
 from fleetscope.sources.metrics import CPU, DISK, MEMORY, finite_samples, series_points
@@ -34,8 +35,7 @@ def disk_full_forecast(
     last_seen = finite_samples(samples, DISK).groupBy("target_id").agg(F.max("ts").alias("last_ts"))
     # Time is measured from the last point, which keeps the fit precise and makes its intercept the level then.
     return (
-        series_points(samples, DISK)
-        .join(last_seen, "target_id")
+        join_skewed(series_points(samples, DISK), last_seen, ["target_id"])
         .withColumn("hours", seconds_between("last_ts", "ts") / HOUR)
         .groupBy("target_id")
         .agg(
@@ -65,9 +65,9 @@ def _levels_by_selection(points: DataFrame) -> DataFrame:
     points = checkpointed(points)
     enough = points.groupBy(*_SERIES).count().where(F.col("count") >= MIN_SERIES_POINTS)
     baselines = exact_median(points, _SERIES, "reading", "baseline").join(enough, _SERIES, "left_semi")
-    centred = checkpointed(points.join(baselines, _SERIES))
+    centred = checkpointed(points.join(broadcast_if_small(baselines), _SERIES))
     distances = centred.selectExpr(*_SERIES, "abs(reading - baseline) AS distance")
-    return centred.join(exact_median(distances, _SERIES, "distance", "spread"), _SERIES)
+    return centred.join(broadcast_if_small(exact_median(distances, _SERIES, "distance", "spread")), _SERIES)
 
 
 def metric_anomalies(spark: SparkSession, source: Source, task_samples: int = TASK_SAMPLES) -> DataFrame:
@@ -77,14 +77,14 @@ def metric_anomalies(spark: SparkSession, source: Source, task_samples: int = TA
     by distributed selection.
     """
     samples = read_table(spark, source, "metric_samples")
-    points = series_points(samples, CPU, MEMORY)
     long_series = finite_samples(samples, CPU, MEMORY).groupBy(*_SERIES).count().where(F.col("count") > task_samples)
     if long_series.isEmpty():
-        levelled = _levels_in_tasks(points)
+        levelled = _levels_in_tasks(series_points(samples, CPU, MEMORY))
     else:
-        levelled = _levels_in_tasks(points.join(long_series, _SERIES, "left_anti")).unionByName(
-            _levels_by_selection(points.join(long_series, _SERIES, "left_semi"))
-        )
+        long_series = broadcast_if_small(long_series)
+        short_points = series_points(samples.join(long_series, _SERIES, "left_anti"), CPU, MEMORY)
+        long_points = series_points(samples.join(long_series, _SERIES, "left_semi"), CPU, MEMORY)
+        levelled = _levels_in_tasks(short_points).unionByName(_levels_by_selection(long_points))
     score = F.try_divide(MAD_SCALE * F.expr("reading - baseline"), "spread")
     scored = levelled.select(*_SERIES, "ts", "reading", "baseline", score.alias("score"))
     return scored.where(F.abs("score") > OUTLIER_SCORE)
@@ -92,7 +92,7 @@ def metric_anomalies(spark: SparkSession, source: Source, task_samples: int = TA
 
 def node_usage(samples: DataFrame, targets: DataFrame) -> DataFrame:
     """``(target_id, cpu_mean, mem_mean)`` of the node targets that report both."""
-    of_nodes = samples.join(targets.where("job = 'nodes'").select("target_id"), "target_id")
+    of_nodes = join_skewed(samples, targets.where("job = 'nodes'").select("target_id"), ["target_id"])
     means = (F.avg(F.when(F.col("metric") == metric, F.col("reading"))) for metric in (CPU, MEMORY))
     usage = series_points(of_nodes, CPU, MEMORY).groupBy("target_id").agg(*means)
     return usage.toDF("target_id", "cpu_mean", "mem_mean").dropna()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fleetscope.functions.columns import computed_once
 from fleetscope.functions.text import WHITE_SPACE, first_match
 from fleetscope.operators.events import once
+from fleetscope.operators.joins import join_skewed
 from fleetscope.operators.waits import retry_outcome
 from fleetscope.sources.actions import INSTALL_COMMANDS, latest_outputs
 from fleetscope.sources.catalog import model_profiles
@@ -63,7 +64,8 @@ def package_install_outcome(spark: SparkSession, source: Source) -> DataFrame:
         F.when(F.col("command") == command, F.when(F.col("forced"), FORCED_RETRY_LIMITS[command]).otherwise(usual))
         for command, usual in RETRY_LIMITS.items()
     ]
-    attempts = _install_attempts(results).join(forced, "model", "left").withColumn("retries", F.coalesce(*limits))
+    attempts = join_skewed(_install_attempts(results), forced, ["model"], "left")
+    attempts = attempts.withColumn("retries", F.coalesce(*limits))
     stages = retry_outcome(attempts, ["model", "session_id", "command"], max(FORCED_RETRY_LIMITS.values()))
     result = F.struct("outcome", "attempts", "decided_at")
     sessions = stages.groupBy("model", "session_id").agg(
@@ -91,7 +93,7 @@ def retry_budget(spark: SparkSession, source: Source) -> DataFrame:
     attempts = checkpointed(_install_attempts(read_table(spark, source, "action_results")))
     successes = attempts.groupBy(*task).agg(F.expr("min(struct(ts, seq)) FILTER (WHERE succeeded) AS success"))
     needed = (
-        attempts.join(successes, task)
+        join_skewed(attempts, successes, task)
         .groupBy(*task)
         .agg(F.expr("sum(int(struct(ts, seq) < success)) AS retries"))
         .groupBy("command", "retries")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetscope.functions.times import whole_seconds_between
 from fleetscope.operators.events import latest
+from fleetscope.operators.joins import join_skewed
 from fleetscope.operators.quantiles import nearest_rank, values_at_ranks
 from fleetscope.operators.waits import sequential_wait
 from fleetscope.sources.catalog import required_apps
@@ -59,14 +60,14 @@ def ready_time_percentiles(spark: SparkSession, source: Source) -> DataFrame:
     status_docs, deployments, recipes = read_tables(spark, source, "status_docs", "deployments", "recipes")
     history = workload_history(status_docs).withColumn("active", apps_led_by("active"))
     states = history.groupBy("model", "active").agg(F.min("ts").alias("ts"))
-    all_active = F.expr("size(array_except(required_apps, coalesce(active, array()))) = 0")
-    waits = checkpointed(
-        required_apps(deployments, recipes)
-        .fillna("", "cloud")
-        .join(states, "model", "left")
-        .groupBy("model", "recipe", "cloud")
-        .agg(F.min(F.when(all_active, whole_seconds_between("created_at", "ts"))).alias("seconds"))
+    awaited = required_apps(deployments, recipes).fillna("", "cloud")
+    ready = (
+        join_skewed(states, awaited, ["model"])
+        .where("size(array_except(required_apps, active)) = 0")
+        .groupBy("model")
+        .agg(F.min(whole_seconds_between("created_at", "ts")).alias("seconds"))
     )
+    waits = checkpointed(awaited.join(ready, "model", "left").select("recipe", "cloud", "seconds"))
     keys = ["recipe", "cloud"]
     counts = waits.groupBy(*keys).agg(F.count("*").alias("n_deployments"), F.count("seconds").alias("n_ready"))
     ranks = {f"p{percent}_seconds": nearest_rank(percent) for percent in (50, 90, 99)}

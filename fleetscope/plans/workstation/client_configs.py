@@ -9,6 +9,7 @@ from fleetscope.functions.lists import pairs_text
 from fleetscope.functions.times import utc_text
 from fleetscope.functions.yaml_text import json_to_yaml
 from fleetscope.operators.events import latest, latest_value
+from fleetscope.operators.joins import join_skewed
 from fleetscope.operators.ordered import Ordering, with_rank
 from fleetscope.sinks.outputs import Outputs
 from fleetscope.sources.tables import Source, read_table
@@ -95,9 +96,10 @@ def _config_documents(hosts: DataFrame, entries: DataFrame, entries_per_file: in
         for section, member in _SECTIONS.items()
     )
     parts = F.greatest(F.ceil(F.col("entry_count") / entries_per_file), F.lit(1))
+    without_entries = hosts.where("entry_count = 0").select("host")
     document = F.struct(F.col("current_context").alias("current-context"), *_SECTIONS)
     return (
-        hosts.join(entries, "host", "left")
+        join_skewed(entries.unionByName(without_entries, allowMissingColumns=True), hosts, ["host"])
         .groupBy("host", F.pmod(F.xxhash64("entry_name"), parts).alias("part"), "current_context")
         .agg(*map(F.expr, lists))
         .select("host", "part", json_to_yaml(F.to_json(document, {"ignoreNullFields": "true"})).alias("body"))
@@ -127,7 +129,7 @@ def client_config_merge(
         backups=backups,
         rejected_configs=layers.where("reason IS NOT NULL").select("seq", "host", "model", "file_name", "reason"),
     )
-    return entries.join(hosts, "host").select(
+    return join_skewed(entries, hosts, ["host"]).select(
         "host",
         "section",
         "entry_name",

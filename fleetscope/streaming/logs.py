@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetscope.functions.times import DAY, MINUTE, shifted, slot_start, utc_day
 from fleetscope.operators.events import latest
+from fleetscope.operators.joins import join_skewed
 from fleetscope.operators.spans import span_totals
 from fleetscope.plans.logs.store import log_store
 from fleetscope.sinks.event_store import EventStore
@@ -147,7 +148,7 @@ def stream_failure_logs(
         return events.select("model", F.explode(starts).alias("slot")).distinct()
 
     def stored_in(store: EventStore, slots: DataFrame, days: set[dt.date]) -> DataFrame:
-        return store.read(days).withColumn("slot", own_slot).join(slots, ["model", "slot"]).drop("slot", "day")
+        return join_skewed(store.read(days).withColumn("slot", own_slot), slots, ["model", "slot"]).drop("slot", "day")
 
     def on_batch(batch: DataFrame, _: int) -> None:
         *_, touched = side_by_side(

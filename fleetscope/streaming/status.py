@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetscope.functions.times import HOUR, MICROS_PER_SECOND
 from fleetscope.operators.events import latest
+from fleetscope.operators.joins import join_skewed
 from fleetscope.plans.status.health import lead_states, with_verdict
 from fleetscope.sinks.merged_table import MergedTable
 from fleetscope.sinks.outputs import Outputs
@@ -91,7 +92,7 @@ def _combine_units(sightings: DataFrame) -> DataFrame:
     """One row per unit, ``removed`` unless the model's latest document is the last one to list it."""
     units = checkpointed(_last_sightings(sightings))
     newest = units.groupBy("model").agg(F.expr("max_by(last_seq, struct(last_seen, last_seq)) AS newest_seq"))
-    return units.join(newest, "model").withColumn("removed", F.expr("last_seq != newest_seq"))
+    return join_skewed(units, newest, ["model"]).withColumn("removed", F.expr("last_seq != newest_seq"))
 
 
 def stream_unit_table(

@@ -286,7 +286,8 @@ class BruteForce:
             encoded = base64.b64encode(config.encode()).decode()
             yield (model, name, None, None) if body is None else (model, name, config, encoded)
 
-    def client_config_merge(self):
+    @cached_property
+    def client_configs(self) -> dict[str, tuple]:
         merged, context = defaultdict(dict), {}
         for file in self.current_files:
             host, model, content = file["host"], file["model"], load_mapping(file["body"])
@@ -311,13 +312,17 @@ class BruteForce:
                 merged[host].update(
                     {(section, name): (_pairs(settings), model) for name, settings in reversed(entries)}
                 )
-        return [(host, *key, *won, context[host]) for host, entries in merged.items() for key, won in entries.items()]
+        return {host: (merged[host], current) for host, current in context.items()}
+
+    def client_config_merge(self):
+        for host, (entries, current) in self.client_configs.items():
+            yield from ((host, *key, *winner, current) for key, winner in entries.items())
 
     def client_config_lint(self):
-        existing, named = set(), set()
-        for host, section, name, settings, _, current in self.client_config_merge():
+        existing = set()
+        named = {(host, "contexts", current) for host, (_, current) in self.client_configs.items()}
+        for host, section, name, settings, *_ in self.client_config_merge():
             existing.add((host, section, name))
-            named.add((host, "contexts", current))
             if section == "contexts":
                 named |= {(host, f"{key}s", value) for key, value in re.findall("(user|cluster)=([^,]*)", settings)}
         yield from ((*entry, "missing") for entry in named - existing if entry[2] is not None)

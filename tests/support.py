@@ -89,6 +89,11 @@ def sql_connection(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan; after ``collect``, as it finally ran."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def _sort_key(row: tuple) -> list:
     exact = [(value is None, value) for value in row if not isinstance(value, float | None)]
     nulls = [value is None for value in row]

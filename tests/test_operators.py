@@ -11,14 +11,14 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from fleetscope.operators import graph
-from fleetscope.operators.joins import broadcast_if_small, semi_join_skewed
+from fleetscope.operators.joins import broadcast_if_small, join_skewed, semi_join_skewed
 from fleetscope.operators.ordered import Ordering, as_of_join, collapse_runs, with_next, with_previous, with_rank
 from fleetscope.operators.quantiles import exact_median
 from fleetscope.operators.relabel import Keep, LabelMap, Replace, relabel, rules_from_config
 from fleetscope.operators.similarity import closest_sets
 from fleetscope.operators.spans import span_totals
 from fleetscope.operators.waits import retry_outcome, sequential_wait
-from tests.support import assert_same_rows, at, rows
+from tests.support import assert_same_rows, at, plan_of, rows
 
 CHUNKS = pytest.mark.parametrize("chunk_seconds", [1, 17, 10**10])
 EVENTS = "key string, ts timestamp, seq bigint, value string"
@@ -200,10 +200,36 @@ def test_joins_fall_back_to_a_shuffle_above_the_size_limit(spark):
             semi_join_skewed(left, wanted, "key", "id", limit_bytes),
             left.join(broadcast_if_small(wanted, limit_bytes), "key"),
         ):
-            assert strategy in joined._jdf.queryExecution().executedPlan().toString()
+            assert strategy in plan_of(joined)
             assert rows(joined) == expected
 
 
+@pytest.fixture
+def tiny_partitions(spark):
+    """Settings under which a few thousand rows behave like a table too large to broadcast or to sort in one task."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    usual = {name: spark.conf.get(name) for name in settings}
+    for name in settings:
+        spark.conf.set(name, settings[name])
+    yield
+    for name in settings:
+        spark.conf.set(name, usual[name])
+
+
+def test_a_hot_key_is_split_even_against_an_aggregate_of_the_same_rows(spark, tiny_partitions):
+    facts = spark.range(20_000, numPartitions=8).selectExpr("id", "IF(id % 20 = 0, nullif(id, 20), -1) AS key")
+    totals = facts.groupBy("key").count()
+    plain = facts.join(totals, "key", "left").select("id", "key", "count")
+    split = join_skewed(facts, totals, ["key"], "left")
+    assert sorted(plain.collect()) == sorted(split.collect())
+    assert ["skew=true" in plan_of(joined) for joined in (plain, split)] == [False, True]
+
+
 def test_relabel_rules_apply_in_order_and_match_whole_texts(spark):
     config = [
         {"action": "labelmap", "regex": "meta_(.+)"},

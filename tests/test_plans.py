@@ -5,10 +5,9 @@ from __future__ import annotations
 import re
 
 import pytest
-from pyspark.sql import DataFrame
 
 from fleetscope.jobs import JOBS
-from tests.support import data_folder
+from tests.support import data_folder, plan_of
 
 UNSCALABLE = {
     "a cross join": r"CartesianProduct|BroadcastNestedLoopJoin",
@@ -17,10 +16,6 @@ UNSCALABLE = {
 }
 
 
-def plan_of(result: DataFrame) -> str:
-    return result._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.mark.parametrize("name", JOBS)
 def test_job_runs_on_empty_tables_with_scalable_plans(spark, tables, monkeypatch, name):
     plans = []
