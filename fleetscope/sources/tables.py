@@ -10,8 +10,9 @@ from __future__ import annotations
 from collections.abc import Mapping
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from fleetscope.sources.schemas import SCHEMAS
 from fleetscope.storage import Folder, escape_glob
@@ -36,7 +37,7 @@ def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     entry, file_format = _locate(folder, name)
     if file_format == "binaryFile":
         return read_bundle_files(spark, f"{folder.path}/{entry}")
-    rows = spark.read.load(f"{folder.path}/{entry}", file_format, SCHEMAS[name])
+    rows = _load(spark.read, f"{folder.path}/{entry}", file_format, name)
     if name in _DENSE_TABLES:
         cores, size = spark.sparkContext.defaultParallelism, folder.file_size(entry)
         if size is not None and size < cores * _UNSPLIT_BYTES_PER_CORE:
@@ -59,7 +60,7 @@ def read_stream(spark: SparkSession, source: Source, name: str) -> DataFrame:
     is_folder = folder.file_size(entry) is None
     path = f"{folder.path}/{entry}" if is_folder else f"{escape_glob(folder.path)}/{{{entry}}}"
     batch_bytes = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
-    return spark.readStream.load(path, file_format, SCHEMAS[name], maxBytesPerTrigger=batch_bytes)
+    return _load(spark.readStream.option("maxBytesPerTrigger", batch_bytes), path, file_format, name)
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
@@ -90,6 +91,15 @@ def read_bundle_files(spark: SparkSession, path: str) -> DataFrame:
     ).dropna(subset=["doc_id", "bundle_id", "file_name"])
 
 
+def _load(reader: DataFrameReader | DataStreamReader, path: str, file_format: str, name: str) -> DataFrame:
+    rows = reader.load(path, file_format, SCHEMAS[name])
+    if file_format != "json":
+        return rows
+    # A torn line would be read as a row of nulls. Spark's own strict mode would quote it, secrets and all.
+    torn = F.raise_error(F.concat(F.lit(f"A line is not a record of {name} in "), "_metadata.file_path"))
+    return rows.where(F.when(F.isnull(rows.columns[0]), torn).otherwise(True))
+
+
 def _locate(folder: Folder, name: str) -> tuple[str, str]:
     """The entry of the folder that holds the table, and its Spark format."""
     for suffix, file_format in _FORMATS.items():

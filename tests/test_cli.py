@@ -6,6 +6,7 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 
 from fleetscope import cli
 from fleetscope.jobs import JOBS
@@ -79,6 +80,14 @@ def test_help_lists_every_job(capsys):
     assert set(JOBS) <= set(capsys.readouterr().out.split())
 
 
+def test_a_torn_line_stops_the_job_without_being_quoted(spark, raw, out_dir):
+    # A made-up password in a line that was cut off.
+    (raw / "log_lines.jsonl").write_text('{"seq": 1, "line": "PASSWORD=made-up')
+    with pytest.raises(PySparkException, match=r"not a record of log_lines in .*log_lines\.jsonl") as raised:
+        cli.main(["log_store_load", "--input", str(raw), "--output", out_dir])
+    assert "made-up" not in str(raised.value)
+
+
 def test_a_missing_table_is_named(spark, raw):
     with pytest.raises(FileNotFoundError, match="kv_log"):
         read_table(spark, str(raw), "kv_log")

@@ -1,4 +1,4 @@
-"""Column expressions, on the values that are easiest to get wrong."""
+"""Column expressions, on the values that are easiest to get wrong. Broken texts are made up for the tests."""
 
 from __future__ import annotations
 
