@@ -12,6 +12,7 @@ from fleetscope.sinks.outputs import Outputs
 from fleetscope.sources.actions import api_endpoints
 from fleetscope.sources.metrics import SCRAPE_SECONDS, is_finite
 from fleetscope.sources.tables import Source, read_tables
+from fleetscope.storage import checkpointed
 
 _META = "__meta_kubernetes_"
 
@@ -44,12 +45,11 @@ def scrape_target_relabel(
     """
     targets, results = read_tables(spark, source, "scrape_targets", "action_results")
     discovered = targets.join(api_endpoints(results), "model", "left").withColumn("discovered", F.col("labels"))
-    relabelled = relabel(discovered, rules)
+    relabelled = checkpointed(relabel(discovered, rules))
+    kept = relabelled.where("labels IS NOT NULL")
+    dropped = relabelled.where("labels IS NULL").withColumn("labels", F.col("discovered"))
     stored = Outputs(spark, out_dir, "scrape_target_relabel").tables(
-        targets=relabelled.where("labels IS NOT NULL").select(targets.columns),
-        dropped_targets=relabelled.where("labels IS NULL").selectExpr(
-            "target_id", "model", "job", "discovered AS labels"
-        ),
+        targets=kept.select(targets.columns), dropped_targets=dropped.select(targets.columns)
     )
     return stored["targets"].selectExpr("target_id", "explode(labels) AS (label_name, label_value)", "model", "job")
 

@@ -13,7 +13,11 @@ from fleetscope.storage import new_folder
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
-    """Run independent Spark actions at the same time, so that small ones fill the cores that large ones leave idle."""
+    """Run independent Spark actions at the same time, so that small ones fill the cores that large ones leave idle.
+
+    Checkpoint whatever they have in common first. That saves computing it twice, and Spark cannot
+    safely fold a shared constant expression, such as a regular expression, from two threads at once.
+    """
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
