@@ -20,12 +20,11 @@ def _fits(rows: DataFrame, limit_bytes: int) -> bool:
 
 
 def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """The rows, computed once and measured: broadcast in joins if they fit the limit, shuffled if not.
+    """The rows, measured: broadcast in joins if they fit the limit, shuffled if not.
 
     For a derived table Spark only has an estimate, and learns the real size after it has already
-    shuffled the other, much larger side.
+    shuffled the other, much larger side. Measuring reads the rows, so checkpoint costly ones first.
     """
-    rows = checkpointed(rows)
     return rows.hint("broadcast" if _fits(rows, limit_bytes) else "merge")
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetscope.operators.joins import broadcast_if_small
+from fleetscope.storage import checkpointed
 
 Rank = Callable[[Column], Column]
 
@@ -46,7 +47,7 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) ->
     """
     brackets = rows.groupBy(*keys).agg(F.percentile_approx(value, _BRACKET, _SKETCH_ACCURACY).alias("bracket"))
     bracket = F.col("bracket")
-    bracketed = rows.join(broadcast_if_small(brackets), list(keys))
+    bracketed = rows.join(broadcast_if_small(checkpointed(brackets)), list(keys))
     clamped = bracketed.withColumn(value, F.greatest(bracket[0], F.least(value, bracket[1])))
     middle = values_at_ranks(clamped, keys, value, {"low": nearest_rank(50), "high": lambda n: F.floor(n / 2) + 1})
     return middle.select(*keys, F.expr("(low + high) / 2").alias(name))

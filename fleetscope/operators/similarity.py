@@ -73,7 +73,7 @@ def _best(pairs: DataFrame) -> DataFrame:
 
 
 def _bucket_neighbours(ranked: DataFrame) -> DataFrame:
-    """Each set against the plainest set of each of its MinHash buckets, the one with the least rare items."""
+    """Each set against the plainest set of each of its MinHash buckets: the one whose rarest item is most common."""
     bands = ", ".join(
         f"xxhash64({start}, slice(signature, {start}, {width}))"
         for width in _BAND_WIDTHS

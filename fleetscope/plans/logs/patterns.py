@@ -100,12 +100,12 @@ def log_template_mining(
     shapes = lines.groupBy("shape").agg(F.count("*").alias("n_lines")).withColumn("template", F.col("shape"))
     for _ in range(passes):
         shapes = _generalised(checkpointed(shapes), min_variety)
-    shapes = broadcast_if_small(shapes.withColumn("template_id", F.xxhash64("template")))
+    shapes = checkpointed(shapes.withColumn("template_id", F.xxhash64("template")))
     templates = shapes.groupBy("template_id", "template").agg(F.sum("n_lines").alias("n_lines"))
     Outputs(spark, out_dir, "log_template_mining").table("templates", templates)
 
     fields = F.zip_with(_words("template"), _words("text"), lambda slot, word: F.when(slot == FIELD, word))
-    assigned = lines.join(shapes, "shape").withColumn("fields", F.array_compact(fields))
+    assigned = lines.join(broadcast_if_small(shapes), "shape").withColumn("fields", F.array_compact(fields))
     continuations = (
         assigned.where("line_no > 0")
         .groupBy("seq")

@@ -64,10 +64,11 @@ def _levels_by_selection(points: DataFrame) -> DataFrame:
     """Add each series' ``baseline`` and ``spread`` without bringing a series to one task."""
     points = checkpointed(points)
     enough = points.groupBy(*_SERIES).count().where(F.col("count") >= MIN_SERIES_POINTS)
-    baselines = exact_median(points, _SERIES, "reading", "baseline").join(enough, _SERIES, "left_semi")
-    centred = checkpointed(points.join(broadcast_if_small(baselines), _SERIES))
+    baselines = checkpointed(exact_median(points, _SERIES, "reading", "baseline").join(enough, _SERIES, "left_semi"))
+    centred = points.join(broadcast_if_small(baselines), _SERIES)
     distances = centred.selectExpr(*_SERIES, "abs(reading - baseline) AS distance")
-    return centred.join(broadcast_if_small(exact_median(distances, _SERIES, "distance", "spread")), _SERIES)
+    spreads = checkpointed(exact_median(distances, _SERIES, "distance", "spread"))
+    return centred.join(broadcast_if_small(spreads), _SERIES)
 
 
 def metric_anomalies(spark: SparkSession, source: Source, task_samples: int = TASK_SAMPLES) -> DataFrame:
@@ -81,7 +82,7 @@ def metric_anomalies(spark: SparkSession, source: Source, task_samples: int = TA
     if long_series.isEmpty():
         levelled = _levels_in_tasks(series_points(samples, CPU, MEMORY))
     else:
-        long_series = broadcast_if_small(long_series)
+        long_series = broadcast_if_small(checkpointed(long_series))
         short_points = series_points(samples.join(long_series, _SERIES, "left_anti"), CPU, MEMORY)
         long_points = series_points(samples.join(long_series, _SERIES, "left_semi"), CPU, MEMORY)
         levelled = _levels_in_tasks(short_points).unionByName(_levels_by_selection(long_points))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetscope.functions.times import DAY, MINUTE, shifted, slot_start, utc_day
 from fleetscope.operators.events import latest
-from fleetscope.operators.joins import join_skewed
+from fleetscope.operators.joins import broadcast_if_small, join_skewed
 from fleetscope.operators.spans import span_totals
 from fleetscope.plans.logs.store import log_store
 from fleetscope.sinks.event_store import EventStore
@@ -76,8 +76,8 @@ def stream_log_bursts(
 ) -> DataFrame:
     """The sliding five-minute windows in which a host wrote at least ``min_lines`` lines, kept in ``bursts``.
 
-    Each new line is added to its host's count for the minute. The windows over the changed minutes
-    are then summed again from those counts, so a flood costs no more to follow than a trickle.
+    Each new line is added to its host's count for the minute. The windows of the batch's hosts and
+    days are then summed again from those counts, so a flood costs no more to follow than a trickle.
     """
     outputs = Outputs(spark, out_dir, "stream_log_bursts")
     deliveries = FirstDeliveries(spark, outputs.path("deliveries"))
@@ -106,7 +106,7 @@ def stream_log_bursts(
             minutes.merge(added, batch_id=batch_id)
         reach = (BURST_MINUTES - 1) * MINUTE
         extremes = added.select(F.explode(F.array(shifted("minute", -reach), shifted("minute", reach))).alias("minute"))
-        nearby = minutes.read(near=extremes).join(added.select("host").distinct(), "host")
+        nearby = minutes.read(near=extremes).join(broadcast_if_small(added.select("host").distinct()), "host")
         bursts.merge(_summed(_in_windows(nearby), "window_start").where(F.col("n_lines") >= min_lines))
 
     with_hosts = read_stream(spark, source, "log_lines").where("host IS NOT NULL").drop("line")
@@ -148,7 +148,8 @@ def stream_failure_logs(
         return events.select("model", F.explode(starts).alias("slot")).distinct()
 
     def stored_in(store: EventStore, slots: DataFrame, days: set[dt.date]) -> DataFrame:
-        return join_skewed(store.read(days).withColumn("slot", own_slot), slots, ["model", "slot"]).drop("slot", "day")
+        stored = store.read(days).withColumn("slot", own_slot)
+        return join_skewed(stored, broadcast_if_small(slots), ["model", "slot"]).drop("slot", "day")
 
     def on_batch(batch: DataFrame, _: int) -> None:
         *_, touched = side_by_side(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetscope.functions.times import HOUR, seconds_between, slot_start, utc_day
 from fleetscope.operators.events import latest
+from fleetscope.operators.joins import broadcast_if_small
 from fleetscope.operators.relabel import JobRules, relabel
 from fleetscope.operators.statistics import STATISTICS, as_statistics, combine_statistics, reported_statistics
 from fleetscope.plans.metrics.targets import CLUSTER_RULES
@@ -175,7 +176,8 @@ def stream_metric_alerts(
             lambda: samples.append(batch.withColumn("day", utc_day("ts"))),
             lambda: checkpointed(batch.select("target_id", hour.alias("hour")).distinct()),
         )
-        changed = samples.read(days_of(touched, "hour")).withColumn("hour", hour).join(touched, ["target_id", "hour"])
+        stored = samples.read(days_of(touched, "hour")).withColumn("hour", hour)
+        changed = stored.join(broadcast_if_small(touched), ["target_id", "hour"])
         hours.merge(_hourly_pieces(changed).withColumn("batch_id", this_batch))
 
         targets = touched.select("target_id").distinct()
