@@ -2,8 +2,7 @@
 
 A window partitioned by key sorts that key's whole history in one task. Here the history is cut into
 *chunks* instead. Each chunk is worked on by itself, and only a row or two per chunk meet in the
-window that spans the key. A chunk is any non-null expression that never falls as the order rises,
-such as the hour of a timestamp; the choice affects the balance of the work, never the result.
+window that spans the key. How the chunks are cut affects the balance of the work, never the result.
 """
 
 from __future__ import annotations
@@ -18,29 +17,56 @@ from fleetscope.functions.times import HOUR, slot
 from fleetscope.operators.events import TIME_ORDER
 from fleetscope.storage import checkpointed
 
+# The most rows that one task is asked to sort.
+CHUNK_ROWS = 5_000_000
+
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 _BEFORE = (Window.unboundedPreceding, -1)
 
 
 @dataclass(frozen=True)
 class Ordering:
-    """Rows grouped by ``keys``, sorted by ``order`` and cut into chunks by ``chunk``."""
+    """Rows grouped by ``keys``, sorted by ``order`` and cut into chunks.
+
+    ``chunk`` is any non-null expression that never falls as the order rises, such as the hour of a
+    timestamp. With None, the rows are cut into ranges of equal size instead. That costs another
+    shuffle, but stays balanced however the rows crowd together.
+    """
 
     keys: Sequence[str]
     order: Sequence[str]
-    chunk: Column
+    chunk: Column | None
     descending: bool = False
 
     @classmethod
-    def by_time(cls, *keys: str, order: Sequence[str] = TIME_ORDER, chunk_seconds: int = HOUR) -> Ordering:
-        """Time order within each key; the first column of ``order`` is the timestamp."""
-        return cls(keys, order, slot(order[0], chunk_seconds))
+    def by_time(cls, *keys: str, order: Sequence[str] = TIME_ORDER) -> Ordering:
+        """Time order within each key, in chunks of an hour; the first column of ``order`` is the timestamp."""
+        return cls(keys, order, slot(order[0], HOUR))
+
+    def sized_on(self, rows: DataFrame, rows_each: int = 1) -> Ordering:
+        """This ordering, or the same with equal ranges if some key's chunks would be too large or too many.
+
+        ``rows`` stand in for those to be ordered, for ``rows_each`` apiece: a raw table is cheaper to
+        count than what is derived from it. Keys that it lacks are left out of the count.
+        """
+        keys = [key for key in self.keys if key in rows.columns]
+        sizes = rows.groupBy(*keys, self.chunk).count()
+        loads = sizes.groupBy(*keys).agg(F.greatest(F.max("count") * rows_each, F.count("*")).alias("load"))
+        return self if loads.where(F.col("load") > CHUNK_ROWS).isEmpty() else replace(self, chunk=None)
+
+    def chunked(self, rows: DataFrame) -> DataFrame:
+        """Add the column ``_chunk``. Rows that tie in the order share a chunk."""
+        if self.chunk is not None:
+            return rows.withColumn("_chunk", self.chunk)
+        # Spark picks the ranges at random, so they are fixed before anything reads them twice.
+        ranges = rows.repartitionByRange(*self.keys, *self.order)
+        return checkpointed(ranges.withColumn("_chunk", F.spark_partition_id()))
 
     def _sorted(self, names: Sequence[str]) -> list[Column | str]:
         return [F.desc(name) if self.descending else name for name in names]
 
     def inside_chunk(self, *first_by: Column) -> WindowSpec:
-        """The window over the rows of one chunk, which is in the column ``_chunk``."""
+        """The window over the rows of one chunk."""
         return Window.partitionBy(*self.keys, "_chunk").orderBy(*first_by, *self._sorted(self.order))
 
     def across_chunks(self, *then: str) -> WindowSpec:
@@ -59,7 +85,7 @@ def with_previous(rows: DataFrame, ordering: Ordering, columns: Sequence[str], n
         return F.when(F.lag("_chunk").over(window).isNotNull(), values)
 
     inside = ordering.inside_chunk()
-    local = rows.withColumn("_chunk", ordering.chunk).withColumns(
+    local = ordering.chunked(rows).withColumns(
         {"_local": row_before(inside), "_closes": F.lead("_chunk").over(inside).isNull()}
     )
     # Both branches read the same shuffle. A chunk's first row finds its predecessor among the last rows.
@@ -77,35 +103,34 @@ def with_next(rows: DataFrame, ordering: Ordering, columns: Sequence[str], name:
     return with_previous(rows, replace(ordering, descending=not ordering.descending), columns, name)
 
 
-def with_running(
-    rows: DataFrame, ordering: Ordering, aggregate: Callable[[str], Column], value: Column, name: str
-) -> DataFrame:
-    """Add ``name``: the aggregate of ``value`` over the key's rows up to and including this one.
+def running(rows: DataFrame, ordering: Ordering, **aggregates: Callable[[str], Column]) -> DataFrame:
+    """Replace each named column by its aggregate over the key's rows up to and including this one.
 
-    The aggregate must give the same answer on partial results as on rows, as ``sum``, ``min`` and
-    ``max`` do. Each chunk is seeded with one extra row that holds the total of all earlier chunks.
+    An aggregate must give the same answer on partial results as on rows, as ``sum``, ``min`` and
+    ``max`` do. Each chunk is seeded with one extra row that holds the totals of all earlier chunks.
     """
-    valued = rows.withColumns({"_chunk": ordering.chunk, "_value": value, "_seed": F.lit(False)})
+
+    def totals(window: WindowSpec) -> dict[str, Column]:
+        return {name: aggregate(name).over(window) for name, aggregate in aggregates.items()}
+
+    chunked = ordering.chunked(rows).withColumn("_seed", F.lit(False))
     seeds = (
-        valued.groupBy(*ordering.keys, "_chunk")
-        .agg(aggregate("_value").alias("_value"))
-        .withColumns(
-            {"_value": aggregate("_value").over(ordering.across_chunks().rowsBetween(*_BEFORE)), "_seed": F.lit(True)}
-        )
-        .where("_value IS NOT NULL")
+        chunked.groupBy(*ordering.keys, "_chunk")
+        .agg(*(aggregate(name).alias(name) for name, aggregate in aggregates.items()))
+        .withColumns({**totals(ordering.across_chunks().rowsBetween(*_BEFORE)), "_seed": F.lit(True)})
+        .dropna("all", subset=list(aggregates))
     )
-    seed_first = ordering.inside_chunk(F.desc("_seed"))
     return (
-        valued.unionByName(seeds, allowMissingColumns=True)
-        .withColumn(name, aggregate("_value").over(seed_first.rowsBetween(*_SO_FAR)))
+        chunked.unionByName(seeds, allowMissingColumns=True)
+        .withColumns(totals(ordering.inside_chunk(F.desc("_seed")).rowsBetween(*_SO_FAR)))
         .where("NOT _seed")
-        .drop("_chunk", "_value", "_seed")
+        .drop("_chunk", "_seed")
     )
 
 
 def with_rank(rows: DataFrame, ordering: Ordering, name: str) -> DataFrame:
     """Add ``name``: the row's position within its key, from 1."""
-    return with_running(rows, ordering, F.sum, F.lit(1).cast("bigint"), name)
+    return running(rows.withColumn(name, F.lit(1).cast("bigint")), ordering, **{name: F.sum})
 
 
 def as_of_join(probes: DataFrame, facts: DataFrame, ordering: Ordering, name: str) -> DataFrame:
@@ -114,12 +139,12 @@ def as_of_join(probes: DataFrame, facts: DataFrame, ordering: Ordering, name: st
     Probes and facts are compared on the first column of the (ascending) order; its other columns
     break ties among facts. A null key matches nothing. The cost is a sort, never probes times facts.
     """
-    axis = ordering.order[0]
-    fields = [*ordering.order, *(c for c in facts.columns if c not in (*ordering.keys, *ordering.order))]
-    packed = facts.dropna(subset=list(ordering.keys)).select(*ordering.keys, axis, F.struct(*fields).alias("_fact"))
-    timeline = probes.unionByName(packed, allowMissingColumns=True).withColumn("_probe", F.isnull("_fact"))
-    facts_first = replace(ordering, order=[axis, "_probe"])
-    return with_running(timeline, facts_first, F.max, F.col("_fact"), name).where("_probe").drop("_fact", "_probe")
+    keys, (axis, *tie_breakers) = list(ordering.keys), ordering.order
+    fields = [*ordering.order, *(column for column in facts.columns if column not in (*keys, *ordering.order))]
+    packed = facts.dropna(subset=keys).select(*keys, *ordering.order, F.struct(*fields).alias(name))
+    timeline = probes.unionByName(packed, allowMissingColumns=True).withColumn("_probe", F.isnull(name))
+    facts_first = replace(ordering, order=[axis, "_probe", *tie_breakers])
+    return running(timeline, facts_first, **{name: F.max}).where("_probe").select(*probes.columns, name)
 
 
 def collapse_runs(rows: DataFrame, ordering: Ordering, value: str) -> DataFrame:
@@ -143,7 +168,7 @@ def collapse_runs(rows: DataFrame, ordering: Ordering, value: str) -> DataFrame:
     stitched = edges.groupBy(*keys, "run_no", value).agg(
         F.min("first_ts").alias("first_ts"),
         F.max("last_ts").alias("last_ts"),
-        F.max_by("next_ts", "last_ts").alias("next_ts"),
+        F.max_by("next_ts", "_chunk").alias("next_ts"),
         F.sum("observations").alias("observations"),
     )
     # Joining on a struct makes null keys equal, as they are in the windows.
@@ -162,7 +187,7 @@ def _runs_inside_chunks(rows: DataFrame, ordering: Ordering, value: str) -> Data
     inside = ordering.inside_chunk()
     ts = ordering.order[0]
     return (
-        rows.withColumn("_chunk", ordering.chunk)
+        ordering.chunked(rows)
         .withColumn("_changed", F.lag(F.struct(value)).over(inside) != F.struct(value))
         .withColumn("_piece", F.count_if("_changed").over(inside.rowsBetween(*_SO_FAR)))
         .groupBy(*ordering.keys, "_chunk", "_piece", value)

@@ -2,42 +2,38 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetscope.functions.times import slot
 from fleetscope.operators.events import TIME_ORDER
+from fleetscope.operators.ordered import Ordering, running
 
 # Sort order at one instant, which makes both ends of a span inclusive.
 _OPENS, _EVENT, _CLOSES = -1, 0, 1
 
 
-def span_totals(spans: DataFrame, events: DataFrame, keys: Sequence[str], chunk_seconds: int) -> DataFrame:
+def span_totals(spans: DataFrame, events: DataFrame, by_time: Ordering) -> DataFrame:
     """Add to each distinct span ``n_events`` and ``last_event``, a struct that is null without events.
 
     A span covers the events of its key from ``span_start`` to ``span_end``, both included. A range
     join would emit spans times events rows for a busy key. Here a span is two marks on the key's
-    timeline, and its count is the difference of the running count at the marks. The timeline is cut
-    every ``chunk_seconds``, best set near the length of a span, and a span marks each chunk it touches.
+    timeline, and its count is the difference of the running count at the marks.
     """
+    keys = by_time.keys
     fields = [*TIME_ORDER, *(name for name in events.columns if name not in (*keys, *TIME_ORDER))]
-    instants = (
-        events.groupBy(*keys, F.col("ts").alias("_at"))
-        .agg(F.count("*").alias("_count"), F.max(F.struct(*fields)).alias("_last"))
-        .withColumns({"_chunk": slot("_at", chunk_seconds), "_side": F.lit(_EVENT)})
+    counted = events.select(*keys, *TIME_ORDER, F.struct(*fields).alias("last_event")).selectExpr(
+        "*", f"{_EVENT} AS side", "1L AS n_events"
     )
-    marks = spans.withColumn(
-        "_chunk", F.explode(F.sequence(slot("span_start", chunk_seconds), slot("span_end", chunk_seconds)))
-    ).selectExpr("*", f"stack(2, span_start, {_OPENS}, span_end, {_CLOSES}) AS (_at, _side)")
-
-    so_far = Window.partitionBy(*keys, "_chunk").orderBy("_at", "_side").rowsBetween(Window.unboundedPreceding, 0)
+    marks = spans.selectExpr(
+        *keys, "struct(*) AS span", f"stack(2, span_start, {_OPENS}, span_end, {_CLOSES}) AS (ts, side)"
+    )
+    timeline = counted.unionByName(marks, allowMissingColumns=True)
     return (
-        marks.unionByName(instants, allowMissingColumns=True)
-        .withColumns({"_count": F.sum("_count").over(so_far), "_last": F.last("_last", True).over(so_far)})
-        .where(F.col("_side") != _EVENT)
-        .groupBy(*spans.columns)
-        .agg(F.expr("coalesce(sum(_side * _count), 0) AS n_events"), F.max("_last").alias("last_event"))
-        .withColumn("last_event", F.expr("IF(n_events > 0, last_event, NULL)"))
+        running(timeline, replace(by_time, order=["ts", "side", "seq"]), n_events=F.sum, last_event=F.max)
+        .where(F.col("side") != _EVENT)
+        .groupBy("span")
+        .agg(F.expr("nvl(sum(side * n_events), 0) AS n_events"), F.max("last_event").alias("last_event"))
+        .selectExpr("span.*", "n_events", "IF(n_events > 0, last_event, NULL) AS last_event")
     )

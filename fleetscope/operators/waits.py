@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetscope.functions.times import HOUR, slot
 from fleetscope.operators.events import TIME_ORDER
+from fleetscope.operators.ordered import Ordering
 
 # A wait can pass a position only at its first sighting in a chunk, or at its first sighting from a
 # time on at which the position before can be passed. All other sightings in the chunk are irrelevant.
@@ -31,7 +32,7 @@ _PASSING_TIMES = """
 """
 
 
-def sequential_wait(sightings: DataFrame, keys: Sequence[str], chunk_seconds: int = HOUR) -> DataFrame:
+def sequential_wait(sightings: DataFrame, by_time: Ordering) -> DataFrame:
     """When a wait that takes a list of things in turn would have passed each of them.
 
     A sighting says that the thing at position ``pos`` (from 0) was ready at ``ts``. Position 0 is
@@ -41,11 +42,14 @@ def sequential_wait(sightings: DataFrame, keys: Sequence[str], chunk_seconds: in
     Each time chunk is first thinned, in parallel, to the sightings that a wait entering it at any
     position could use, normally one per position. Only those meet in the walk over a key's list.
     """
+    keys = by_time.keys
     in_turn = F.sort_array(F.collect_list(F.struct("pos", "times"))).alias("steps")
     usable = (
-        sightings.groupBy(*keys, slot("ts", chunk_seconds).alias("chunk"), "pos")
+        replace(by_time, order=["ts"])
+        .chunked(sightings.select(*keys, "pos", "ts"))
+        .groupBy(*keys, "_chunk", "pos")
         .agg(F.collect_set("ts").alias("times"))
-        .groupBy(*keys, "chunk")
+        .groupBy(*keys, "_chunk")
         .agg(in_turn)
         .select(*keys, F.inline(F.expr(_USABLE_SIGHTINGS)))
     )

@@ -96,8 +96,9 @@ def _combine_sightings(rows: DataFrame) -> DataFrame:
         )
         .select(*_RESOURCE, "first_seen", "last.*")
     )
-    timeline = Ordering.by_time("model", "kind", order=("last_seen", "last_seq"))
-    successors = with_next(merged.where("resource_id IS NULL"), timeline, ["last_seen"])
+    listings = merged.where("resource_id IS NULL")
+    timeline = Ordering.by_time("model", "kind", order=("last_seen", "last_seq")).sized_on(listings)
+    successors = with_next(listings, timeline, ["last_seen"])
     return merged.join(successors.selectExpr("last_seq", "next.last_seen AS deleted_at"), "last_seq", "left")
 
 

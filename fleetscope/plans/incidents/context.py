@@ -12,7 +12,15 @@ from fleetscope.operators.ordered import Ordering, as_of_join, with_previous
 from fleetscope.operators.spans import span_totals
 from fleetscope.sources.actions import failed_results
 from fleetscope.sources.logs import tagged_records
-from fleetscope.sources.status import app_of, failing_apps, parse_readable, readable_docs, unit_rows, workload_history
+from fleetscope.sources.status import (
+    app_of,
+    failing_apps,
+    parse_readable,
+    poll_order,
+    readable_docs,
+    unit_rows,
+    workload_history,
+)
 from fleetscope.sources.tables import Source, read_tables
 from fleetscope.storage import checkpointed
 
@@ -22,7 +30,7 @@ CONTEXT_SECONDS = 300
 def error_onsets(status_docs: DataFrame) -> DataFrame:
     """``(seq, app, model, ts)`` of each document in which an app has a unit in error after one in which it had none."""
     polls = once(workload_history(status_docs), "ts", "model", failing_apps().alias("failing"))
-    return with_previous(polls, Ordering.by_time("model"), ["failing"]).selectExpr(
+    return with_previous(polls, poll_order(status_docs), ["failing"]).selectExpr(
         "seq", "explode(array_except(failing, nvl(previous.failing, array()))) AS app", "model", "ts"
     )
 
@@ -44,7 +52,7 @@ def incident_log_context(spark: SparkSession, source: Source, seconds: int = CON
     )
     nearby = tagged_records(log_lines).withColumn("slot", own_slot).join(broadcast_if_small(watched), ["model", "slot"])
     topics = F.expr("explode(array_append(filter(apps, app -> contains(message, app)), NULL)) AS topic")
-    lines = once(nearby, "ts", "model", "message", topics)
+    lines = checkpointed(once(nearby, "ts", "model", "message", topics))
 
     def span(name: str, topic: Column, start: Column, end: Column) -> Column:
         return F.struct(F.lit(name), topic, start, end).cast("struct<a: string, b: string, c: timestamp, d: timestamp>")
@@ -55,15 +63,15 @@ def incident_log_context(spark: SparkSession, source: Source, seconds: int = CON
         span("after", F.lit(None), shifted("ts", micros=1), latest),
         span("mentions", F.col("app"), earliest, latest),
     )
-    asked = incidents.select("*", F.inline(spans).alias("span", "topic", "span_start", "span_end"))
+    asked = incidents.select("*", F.inline(spans).alias("part", "topic", "span_start", "span_end"))
     return (
-        span_totals(asked, lines, ["model", "topic"], seconds)
+        span_totals(asked, lines, Ordering.by_time("model", "topic").sized_on(lines))
         .groupBy(*incidents.columns)
         .agg(
-            F.expr("max(n_events) FILTER (WHERE span = 'before') AS lines_before"),
-            F.expr("max(n_events) FILTER (WHERE span = 'after') AS lines_after"),
-            F.expr("max(n_events) FILTER (WHERE span = 'mentions') AS app_mentions"),
-            F.expr("max(last_event.message) FILTER (WHERE span = 'before') AS last_message"),
+            F.expr("max(n_events) FILTER (WHERE part = 'before') AS lines_before"),
+            F.expr("max(n_events) FILTER (WHERE part = 'after') AS lines_after"),
+            F.expr("max(n_events) FILTER (WHERE part = 'mentions') AS app_mentions"),
+            F.expr("max(last_event.message) FILTER (WHERE part = 'before') AS last_message"),
         )
     )
 
@@ -76,8 +84,9 @@ def failed_action_context(spark: SparkSession, source: Source) -> DataFrame:
     status_docs, results = read_tables(spark, source, "status_docs", "action_results")
     failures = once(failed_results(results).where("unit IS NOT NULL"), "ts", "model", "unit", "command")
     polls = checkpointed(once(readable_docs(status_docs), "ts", "model"))
+    by_time = Ordering.by_time("model").sized_on(polls.unionByName(failures, allowMissingColumns=True))
     matched = checkpointed(
-        as_of_join(failures, polls, Ordering.by_time("model"), "poll").withColumns(
+        as_of_join(failures, polls, by_time, "poll").withColumns(
             {"status_seq": F.col("poll.seq"), "status_ts": F.col("poll.ts"), "app": app_of("unit")}
         )
     )

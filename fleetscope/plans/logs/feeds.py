@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.functions.times import HOUR, seconds_between, utc_day
-from fleetscope.operators.ordered import Ordering, with_running
+from fleetscope.operators.ordered import Ordering, running
 from fleetscope.sources.logs import tagged_records
 from fleetscope.sources.status import readable_docs
 from fleetscope.sources.tables import Source, read_table, read_tables
@@ -32,10 +32,10 @@ def feed_quality_audit(
         (read_table(spark, source, feed).select(F.lit(feed).alias("feed"), "seq", "ts") for feed in feeds),
     )
     events = deliveries.groupBy("feed", "seq", "ts").count()
-    arrival = Ordering(["feed"], ["seq"], F.shiftright("seq", _CHUNK_BITS))
+    arrival = Ordering(["feed"], ["seq"], F.shiftright("seq", _CHUNK_BITS)).sized_on(deliveries)
     lag = seconds_between("ts", "newest_ts")
     return (
-        with_running(events, arrival, F.max, F.col("ts"), "newest_ts")
+        running(events.withColumn("newest_ts", F.col("ts")), arrival, newest_ts=F.max)
         .groupBy("feed", utc_day("ts").alias("event_day"))
         .agg(
             F.sum("count").alias("n_rows"),

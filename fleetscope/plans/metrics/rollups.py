@@ -67,8 +67,9 @@ def counter_increase(
 
     A step between two points belongs to the window of the later one, and nothing is extrapolated.
     """
-    points = series_points(read_table(spark, source, "metric_samples"), metric).drop("metric")
-    steps = with_previous(points, Ordering.by_time("target_id", order=["ts"]), ["ts", "reading"])
+    samples = finite_samples(read_table(spark, source, "metric_samples"), metric)
+    by_time = Ordering.by_time("target_id", order=["ts"]).sized_on(samples)
+    steps = with_previous(series_points(samples).drop("metric"), by_time, ["ts", "reading"])
     increase = F.expr("sum(IF(reading < previous.reading, reading, reading - previous.reading))")
     return (
         steps.where("previous IS NOT NULL")

@@ -65,7 +65,7 @@ def scrape_health(spark: SparkSession, source: Source, interval_seconds: int = S
     silence = seconds_between("previous.ts", "ts")
     missed = F.greatest(F.floor((silence + interval_seconds / 2) / interval_seconds) - 1, F.lit(0))
     health = (
-        with_previous(scrapes, Ordering.by_time("target_id", order=["ts"]), ["ts"])
+        with_previous(scrapes, Ordering.by_time("target_id", order=["ts"]).sized_on(samples), ["ts"])
         .groupBy("target_id")
         .agg(
             F.count("*").alias("scrapes"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetscope.functions.text import non_empty
-from fleetscope.functions.times import MINUTE, whole_seconds_between
+from fleetscope.functions.times import whole_seconds_between
 from fleetscope.operators.events import arrived_after, increments, latest, once
 from fleetscope.operators.ordered import Ordering, as_of_join
 from fleetscope.sinks.merged_table import MergedTable
@@ -61,7 +61,7 @@ def kv_as_of(spark: SparkSession, source: Source) -> DataFrame:
     kv_log = read_table(spark, source, "kv_log")
     reads = once(kv_log.where("op = 'get'"), "ts", *_KEY, "fallback")
     writes = _writes(kv_log).distinct()
-    return as_of_join(reads, writes, Ordering.by_time(*_KEY, chunk_seconds=10 * MINUTE), "write").selectExpr(
+    return as_of_join(reads, writes, Ordering.by_time(*_KEY).sized_on(kv_log), "write").selectExpr(
         "seq", *_KEY, "IF(write IS NULL, fallback, write.state_value) AS read_value", "write.seq AS write_seq"
     )
 

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from fleetscope.functions.times import DAY, whole_seconds_between
 from fleetscope.operators.events import once, once_with_maps
-from fleetscope.operators.ordered import Ordering, collapse_runs, with_next, with_previous
+from fleetscope.operators.ordered import collapse_runs, with_next, with_previous
 from fleetscope.operators.quantiles import nearest_rank, values_at_ranks
-from fleetscope.sources.status import app_history, workload_history, workload_rows, workloads
+from fleetscope.sources.status import app_history, poll_order, workload_history, workload_rows, workloads
 from fleetscope.sources.tables import Source, read_table, read_tables
 from fleetscope.storage import checkpointed
 
@@ -28,7 +28,7 @@ _CHANGES = """
 def unit_runs(status_docs: DataFrame, state: Column, name: str) -> DataFrame:
     """Each unit's history as runs of an unchanged ``state``, which is an expression on ``workload_status``."""
     observations = workload_rows(once_with_maps(workload_history(status_docs))).withColumn(name, state)
-    return collapse_runs(observations, Ordering.by_time("model", "app", "unit"), name)
+    return collapse_runs(observations, poll_order(status_docs, "app", "unit"), name)
 
 
 def unit_status_runs(spark: SparkSession, source: Source) -> DataFrame:
@@ -79,15 +79,15 @@ def status_change_feed(spark: SparkSession, source: Source) -> DataFrame:
 
     Each document meets its predecessor in one row, so units that did not change are never exploded.
     """
-    history = app_history(read_table(spark, source, "status_docs"))
-    snapshots = once_with_maps(history.selectExpr("seq", "ts", "model", f"{_PLACES} AS places"))
+    status_docs = read_table(spark, source, "status_docs")
+    snapshots = once_with_maps(app_history(status_docs).selectExpr("seq", "ts", "model", f"{_PLACES} AS places"))
     changed_units = F.map_zip_with(
         F.expr("coalesce(previous.places, map())"),
         F.expr("coalesce(places, map())"),
         lambda _, before, after: _differences(before, after),
     )
     return (
-        with_previous(snapshots, Ordering.by_time("model"), ["places"])
+        with_previous(snapshots, poll_order(status_docs), ["places"])
         .select("seq", "model", "ts", F.explode(changed_units).alias("app", "units"))
         .select("seq", "model", "ts", "app", F.explode("units").alias("unit", "pair"))
         .select("*", "pair.*")
@@ -103,10 +103,10 @@ def app_availability(spark: SparkSession, source: Source) -> DataFrame:
     """
     staffed = F.map_filter(workloads(), lambda _, states: F.size(states) > 0)
     all_active = F.transform_values(staffed, lambda _, states: F.forall(states, lambda s: s.eqNullSafe("active")))
-    history = workload_history(read_table(spark, source, "status_docs"))
-    polls = once(history, "ts", "model", F.map_entries(all_active).alias("apps"))
+    status_docs = read_table(spark, source, "status_docs")
+    polls = once(workload_history(status_docs), "ts", "model", F.map_entries(all_active).alias("apps"))
     return (
-        with_next(polls, Ordering.by_time("model"), ["ts"])
+        with_next(polls, poll_order(status_docs), ["ts"])
         .selectExpr("model", "apps", "unix_seconds(ts) AS since", "unix_seconds(next.ts) AS until")
         .where("until > since")
         .selectExpr("*", f"explode(sequence(floor(since / {DAY}), floor((until - 1) / {DAY}))) AS day")

@@ -11,7 +11,7 @@ from fleetscope.operators.joins import join_skewed
 from fleetscope.operators.quantiles import nearest_rank, values_at_ranks
 from fleetscope.operators.waits import sequential_wait
 from fleetscope.sources.catalog import required_apps
-from fleetscope.sources.status import apps_led_by, machine_history, machines_in, workload_history
+from fleetscope.sources.status import apps_led_by, machine_history, machines_in, poll_order, workload_history
 from fleetscope.sources.tables import Source, read_table, read_tables
 from fleetscope.storage import checkpointed
 
@@ -26,7 +26,7 @@ def time_to_ready(spark: SparkSession, source: Source) -> DataFrame:
         "model", "created_at", F.posexplode("required_apps").alias("pos", "app")
     )
     active = workload_history(status_docs).select("model", "ts", F.explode(apps_led_by("active")).alias("app"))
-    passed = sequential_wait(active.join(awaited, ["model", "app"]), ["model"])
+    passed = sequential_wait(active.join(awaited, ["model", "app"]), poll_order(status_docs))
     return awaited.join(passed, ["model", "pos"], "left").select(
         "model",
         "pos",
@@ -46,7 +46,7 @@ def machine_start_wait(spark: SparkSession, source: Source) -> DataFrame:
     )
     awaited = latest(polls.drop("started"), ["model"]).select("model", F.posexplode("listed").alias("pos", "machine"))
     started = polls.select("model", "ts", F.explode("started").alias("machine"))
-    passed = sequential_wait(started.join(awaited, ["model", "machine"]), ["model"])
+    passed = sequential_wait(started.join(awaited, ["model", "machine"]), poll_order(polls))
     return awaited.join(passed, ["model", "pos"], "left").selectExpr(
         "model", "machine", "pos", "first_seen AS first_started", "passed_at"
     )

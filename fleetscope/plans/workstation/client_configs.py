@@ -160,16 +160,15 @@ def client_config_lint(spark: SparkSession, source: Source) -> DataFrame:
 
 def retention_purge(spark: SparkSession, source: Source, keep: int = BACKUPS_KEPT) -> DataFrame:
     """The config backups to delete so that each workstation keeps the ``keep`` whose names sort last."""
+    saved = read_table(spark, source, "config_files").where(F.col("file_name").startswith(BACKUP_PREFIX))
     backups = (
-        read_table(spark, source, "config_files")
-        .where(F.col("file_name").startswith(BACKUP_PREFIX))
-        .withColumn("size_bytes", F.expr("bigint(nvl(octet_length(body), 0))"))
+        saved.withColumn("size_bytes", F.expr("bigint(nvl(octet_length(body), 0))"))
         .groupBy("host", "file_name")
         .agg(latest_value("size_bytes").alias("size_bytes"))
     )
     # Names go on with a date and time, so this much of a name is its hour. Whole names decide the rank.
     hour = F.substring("file_name", 1, len(f"{BACKUP_PREFIX}YYYY-MM-DDThh"))
-    newest_first = Ordering(["host"], ["file_name"], hour, descending=True)
+    newest_first = Ordering(["host"], ["file_name"], hour, descending=True).sized_on(saved)
     return (
         with_rank(backups, newest_first, "age_rank")
         .where(F.col("age_rank") > keep)

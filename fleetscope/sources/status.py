@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from fleetscope.functions.columns import ColumnOrName, computed_once, let
 from fleetscope.functions.json_text import parse_whole_json
 from fleetscope.operators.events import latest
+from fleetscope.operators.ordered import Ordering
 
 # The members under which the documents keep the state of a workload and of its agent.
 _WORKLOAD = "`workload-status`"
@@ -24,6 +25,9 @@ _APPS = f"applications: map<string, struct<charm: string, units: map<string, {_U
 _WORKLOADS = f"applications: map<string, struct<units: map<string, struct<{_WORKLOAD}: {_STATE}>>>>"
 _APPS_UNREAD = "applications: struct<>"
 
+# A large model's document weighs about as much as this many ordinary rows.
+_ROWS_PER_DOCUMENT = 100
+
 
 def is_readable() -> Column:
     """Whether the column ``doc`` is readable. Checks the syntax without building the content."""
@@ -77,6 +81,11 @@ def _history(status_docs: DataFrame, shape: str) -> DataFrame:
     )
 
 
+def poll_order(status_docs: DataFrame, *within_model: str) -> Ordering:
+    """The time order of each model's documents, or of what they say about each of its apps or units."""
+    return Ordering.by_time("model", *within_model).sized_on(status_docs, rows_each=_ROWS_PER_DOCUMENT)
+
+
 def app_rows(status: DataFrame) -> DataFrame:
     """One row per document and app: ``charm``, the map ``units`` and ``unit_count``."""
     return status.selectExpr("seq", "ts", "model", "explode(applications) AS (app, content)").selectExpr(

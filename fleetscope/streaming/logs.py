@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from fleetscope.functions.times import DAY, MINUTE, shifted, slot_start, utc_day
 from fleetscope.operators.events import latest
 from fleetscope.operators.joins import broadcast_if_small, join_skewed
+from fleetscope.operators.ordered import Ordering
 from fleetscope.operators.spans import span_totals
 from fleetscope.plans.logs.store import log_store
 from fleetscope.sinks.event_store import EventStore
@@ -161,7 +162,8 @@ def stream_failure_logs(
         days = {day + dt.timedelta(shift) for day in days_of(touched, "slot") for shift in range(-reach, reach + 1)}
         affected = checkpointed(stored_in(failures, touched, days))
         spans = affected.withColumns({"span_start": shifted("ts", -seconds), "span_end": F.col("ts")})
-        totals = span_totals(spans, stored_in(lines, slots_of(affected, -seconds), days), ["model"], seconds)
+        nearby = checkpointed(stored_in(lines, slots_of(affected, -seconds), days))
+        totals = span_totals(spans, nearby, Ordering.by_time("model").sized_on(nearby))
         last_line = ("last_event.seq AS last_line_seq", "last_event.message AS last_message")
         matches.merge(totals.where("n_events > 0").selectExpr(*affected.columns, "n_events AS n_lines", *last_line))
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fleetscope.functions.times import HOUR, seconds_between, slot_start, utc_day
 from fleetscope.operators.events import latest
 from fleetscope.operators.joins import broadcast_if_small
+from fleetscope.operators.ordered import Ordering
 from fleetscope.operators.relabel import JobRules, relabel
 from fleetscope.operators.statistics import STATISTICS, as_statistics, combine_statistics, reported_statistics
 from fleetscope.plans.metrics.targets import CLUSTER_RULES
@@ -28,8 +29,8 @@ ALERT_GAP_SECONDS = 120
 
 _WINDOW = ("model", "job", "zone", "metric", "window_start")
 _PIECE = """
-    first_ts timestamp, last_ts timestamp, points bigint, peak double,
-    opening array<timestamp>, opens_hour boolean, closes_hour boolean"""
+    high boolean, first_ts timestamp, last_ts timestamp, points bigint, peak double,
+    opening array<timestamp>, opens_chunk boolean, closes_chunk boolean"""
 _ALERT = "target_id bigint, started_at timestamp, fired_at timestamp, last_high_at timestamp, points int, peak double"
 
 
@@ -74,51 +75,50 @@ def stream_metric_windows(
     return reported_statistics(windows.read(), _WINDOW)
 
 
-def _hourly_pieces(samples: DataFrame) -> DataFrame:
-    """Per target and ``hour``, the high stretches that last long enough or may go on in a neighbouring hour.
+def _pieces(samples: DataFrame) -> DataFrame:
+    """The stretches of points, within one chunk of one ``hour``, that are all high or all not, and have no gap.
 
-    ``opening`` holds a piece's first few times: whatever episode it joins, the alert fires at one of
-    those or in another piece.
+    ``opening`` holds a high piece's first few times: whatever episode it joins, the alert fires at one
+    of those or in another piece.
     """
     points = samples.groupBy("target_id", "hour", "ts").agg(F.max_by("reading", "seq").alias("reading"))
-    inside = Window.partitionBy("target_id", "hour").orderBy("ts")
-    close_by = seconds_between(F.lag("ts").over(inside), "ts") <= ALERT_GAP_SECONDS
+    by_time = Ordering.by_time("target_id", "hour", order=["ts"]).sized_on(samples)
+    inside = by_time.inside_chunk()
+    after_gap = seconds_between(F.lag("ts").over(inside), "ts") > ALERT_GAP_SECONDS
     marked = (
-        points.withColumn("high", F.col("reading") > ALERT_PERCENT)
-        .withColumns(
-            {
-                "breaks": (F.lag("high").over(inside) != F.col("high")) | ~close_by,
-                "closes_hour": F.lead("ts").over(inside).isNull(),
-            }
-        )
-        .withColumns(
-            {
-                "piece": F.count_if("breaks").over(inside),
-                "first_ts": F.max(F.expr("IF(breaks IS NOT FALSE, ts, NULL)")).over(inside),
-            }
-        )
+        by_time.chunked(points.withColumn("high", F.col("reading") > ALERT_PERCENT))
+        .withColumn("breaks", (F.lag("high").over(inside) != F.col("high")) | after_gap)
+        .withColumn("closes_chunk", F.lead("ts").over(inside).isNull())
+        .withColumn("first_ts", F.max(F.expr("IF(breaks IS NOT FALSE, ts, NULL)")).over(inside))
     )
     early = F.col("high") & (seconds_between("first_ts", "ts") <= ALERT_SECONDS + ALERT_GAP_SECONDS)
-    pieces = marked.groupBy("target_id", "hour", "high", "first_ts").agg(
+    return marked.groupBy("target_id", "hour", "_chunk", "high", "first_ts").agg(
         F.max("ts").alias("last_ts"),
         F.count("*").alias("points"),
         F.max("reading").alias("peak"),
         F.collect_list(F.when(early, F.col("ts"))).alias("opening"),
-        F.expr("min(piece) = 0 AS opens_hour"),
-        F.bool_or("closes_hour").alias("closes_hour"),
+        F.bool_or(F.isnull("breaks")).alias("opens_chunk"),
+        F.bool_or("closes_chunk").alias("closes_chunk"),
+    )
+
+
+def _hourly_summaries(pieces: DataFrame) -> DataFrame:
+    """Per target and hour, the pieces that last long enough or lie at the edge of a chunk; none for a calm hour."""
+    lasts = F.col("high") & (seconds_between("first_ts", "last_ts") >= ALERT_SECONDS)
+    piece = F.struct(*pieces.drop("target_id", "hour", "_chunk").columns)
+    return (
+        pieces.where(lasts | F.expr("opens_chunk OR closes_chunk"))
+        .groupBy("target_id", "hour")
+        .agg(F.when(F.bool_or("high"), F.collect_list(piece)).alias("pieces"))
     )
-    lasts = seconds_between("first_ts", "last_ts") >= ALERT_SECONDS
-    piece = F.struct("first_ts", "last_ts", "points", "peak", "opening", "opens_hour", "closes_hour")
-    kept = F.when(F.col("high") & (lasts | F.expr("opens_hour OR closes_hour")), piece)
-    return pieces.groupBy("target_id", "hour").agg(F.collect_list(kept).alias("pieces"))
 
 
 def _alerts(hours: DataFrame) -> DataFrame:
-    """Join pieces across the turn of the hour into episodes, and keep those that lasted long enough."""
+    """Join high pieces across the edges of chunks into episodes, and keep those that lasted long enough."""
     in_order = Window.partitionBy("target_id").orderBy("first_ts")
     goes_on = (
-        F.col("opens_hour")
-        & F.lag("closes_hour").over(in_order)
+        F.col("opens_chunk")
+        & F.lag(F.expr("high AND closes_chunk")).over(in_order)
         & (seconds_between(F.lag("last_ts").over(in_order), "first_ts") <= ALERT_GAP_SECONDS)
     )
     due = F.filter("opening", lambda ts: seconds_between("started_at", ts) >= ALERT_SECONDS)
@@ -126,6 +126,7 @@ def _alerts(hours: DataFrame) -> DataFrame:
         hours.select("target_id", F.inline("pieces"))
         .withColumn("starts_at", F.when(goes_on, None).otherwise(F.col("first_ts")))
         .withColumn("started_at", F.max("starts_at").over(in_order))
+        .where("high")
         .groupBy("target_id", "started_at")
         .agg(
             F.min(F.array_min(due)).alias("fired_at"),
@@ -159,7 +160,7 @@ def stream_metric_alerts(
         spark,
         outputs.path("hours"),
         f"target_id bigint, hour timestamp, pieces array<struct<{_PIECE}>>, batch_id bigint",
-        lambda rows: latest(rows, ["target_id", "hour"], ["batch_id"]).where("size(pieces) > 0"),
+        lambda rows: latest(rows, ["target_id", "hour"], ["batch_id"]).where("pieces IS NOT NULL"),
         shard_by=["target_id"],
     )
     alerts = MergedTable(
@@ -178,7 +179,7 @@ def stream_metric_alerts(
         )
         stored = samples.read(days_of(touched, "hour")).withColumn("hour", hour)
         changed = stored.join(broadcast_if_small(touched), ["target_id", "hour"])
-        hours.merge(_hourly_pieces(changed).withColumn("batch_id", this_batch))
+        hours.merge(_hourly_summaries(_pieces(changed)).withColumn("batch_id", this_batch))
 
         targets = touched.select("target_id").distinct()
         found = _alerts(hours.read(near=targets).join(targets, "target_id"))

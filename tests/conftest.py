@@ -44,3 +44,21 @@ def awkward(spark, tmp_path_factory) -> Tables:
 def fleet(request) -> str:
     """Each of two whole fleets: the shared test tables and the awkward one."""
     return data_folder("sf0.01") if request.param == "shared" else request.getfixturevalue("awkward")
+
+
+@pytest.fixture
+def tiny_partitions(spark):
+    """Settings under which a few thousand rows behave like a table too large to broadcast or to sort in one task."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    usual = {name: spark.conf.get(name) for name in settings}
+    for name in settings:
+        spark.conf.set(name, settings[name])
+    yield
+    for name in settings:
+        spark.conf.set(name, usual[name])

@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from fleetscope.operators import graph
+from fleetscope.functions.times import slot
+from fleetscope.operators import graph, ordered
 from fleetscope.operators.joins import broadcast_if_small, join_skewed, semi_join_skewed
 from fleetscope.operators.ordered import Ordering, as_of_join, collapse_runs, with_next, with_previous, with_rank
 from fleetscope.operators.quantiles import exact_median
@@ -20,10 +21,14 @@ from fleetscope.operators.spans import span_totals
 from fleetscope.operators.waits import retry_outcome, sequential_wait
 from tests.support import assert_same_rows, at, plan_of, rows
 
-CHUNKS = pytest.mark.parametrize("chunk_seconds", [1, 17, 10**10])
 EVENTS = "key string, ts timestamp, seq bigint, value string"
 
 
+@pytest.fixture(params=[1, 17, 10**10, None], ids=["seconds", "17 seconds", "one chunk", "equal ranges"])
+def ordering(tiny_partitions, request) -> Ordering:
+    return Ordering(["key"], ["ts", "seq"], request.param and slot("ts", request.param))
+
+
 def random_events(seed: int, count: int = 300) -> list[tuple]:
     pick = random.Random(seed)
     keys = ["hot"] * 6 + ["a", "b", None]
@@ -32,10 +37,8 @@ def random_events(seed: int, count: int = 300) -> list[tuple]:
     ]
 
 
-@CHUNKS
-def test_neighbours_and_ranks_match_a_plain_window(spark, chunk_seconds):
+def test_neighbours_and_ranks_match_a_plain_window(spark, ordering):
     events = spark.createDataFrame(random_events(1), EVENTS)
-    ordering = Ordering.by_time("key", chunk_seconds=chunk_seconds)
     plain = Window.partitionBy("key").orderBy("ts", "seq")
     values = F.struct("seq", "value")
     assert rows(with_previous(events, ordering, ["seq", "value"]), "seq", "previous.*") == rows(
@@ -47,13 +50,20 @@ def test_neighbours_and_ranks_match_a_plain_window(spark, chunk_seconds):
     assert_same_rows(with_rank(events, ordering, "rank"), events.withColumn("rank", F.row_number().over(plain)))
 
 
-@CHUNKS
-def test_as_of_join_finds_the_last_fact_up_to_each_probe(spark, chunk_seconds):
+def test_a_flood_within_one_instant_is_cut_into_even_chunks(spark, tiny_partitions, monkeypatch):
+    flood = spark.range(8000).selectExpr("'hot' AS key", "timestamp_seconds(0) AS ts", "id AS seq")
+    assert Ordering.by_time("key").sized_on(flood).chunk is not None
+    monkeypatch.setattr(ordered, "CHUNK_ROWS", 2000)
+    sizes = Ordering.by_time("key").sized_on(flood).chunked(flood).groupBy("_chunk").count()
+    assert max(rows(sizes, "count")) < (2000,)
+
+
+def test_as_of_join_finds_the_last_fact_up_to_each_probe(spark, ordering):
     probes, facts = random_events(2), random_events(3, 60)
     joined = as_of_join(
         spark.createDataFrame(probes, EVENTS),
         spark.createDataFrame(facts, EVENTS),
-        Ordering.by_time("key", chunk_seconds=chunk_seconds),
+        ordering,
         "fact",
     )
     expected = []
@@ -63,8 +73,7 @@ def test_as_of_join_finds_the_last_fact_up_to_each_probe(spark, chunk_seconds):
     assert_same_rows(joined.selectExpr("seq", "fact.seq AS fact_seq"), expected)
 
 
-@CHUNKS
-def test_runs_are_stitched_across_chunks(spark, chunk_seconds):
+def test_runs_are_stitched_across_chunks(spark, ordering):
     events = random_events(4)
     expected = []
     for key in {event[0] for event in events}:
@@ -73,12 +82,10 @@ def test_runs_are_stitched_across_chunks(spark, chunk_seconds):
         following = [times[0] for _, times in runs[1:]] + [None]
         for run_no, ((value, times), next_ts) in enumerate(zip(runs, following), 1):
             expected.append((key, run_no, value, times[0], times[-1], next_ts, len(times)))
-    ordering = Ordering.by_time("key", chunk_seconds=chunk_seconds)
     assert_same_rows(collapse_runs(spark.createDataFrame(events, EVENTS), ordering, "value"), expected)
 
 
-@CHUNKS
-def test_span_totals_include_both_ends(spark, chunk_seconds):
+def test_span_totals_include_both_ends(spark, ordering):
     events = random_events(5)
     spans = [(key, at(start), at(start + 20)) for key in ("hot", "a", "idle") for start in range(-30, 220, 7)]
     expected = []
@@ -86,12 +93,11 @@ def test_span_totals_include_both_ends(spark, chunk_seconds):
         inside = [event[1:3] for event in events if event[0] == key and start <= event[1] <= end]
         expected.append((key, start, len(inside), max(inside)[1] if inside else None))
     asked = spark.createDataFrame(spans, "key string, span_start timestamp, span_end timestamp")
-    totals = span_totals(asked, spark.createDataFrame(events, EVENTS), ["key"], chunk_seconds)
+    totals = span_totals(asked, spark.createDataFrame(events, EVENTS), ordering)
     assert_same_rows(totals.select("key", "span_start", "n_events", "last_event.seq"), expected)
 
 
-@CHUNKS
-def test_sequential_wait_follows_a_long_flickering_list(spark, chunk_seconds):
+def test_sequential_wait_follows_a_long_flickering_list(spark, ordering):
     pick = random.Random(6)
     odds = {"steady": 0.9, "flickering": 0.3, "rare": 0.02}
     sightings = [
@@ -107,7 +113,7 @@ def test_sequential_wait_follows_a_long_flickering_list(spark, chunk_seconds):
             passed = passed and min((ts for ts in times if ts >= passed), default=None)
             expected += [(key, pos, min(times), passed)] if times else []
     seen = spark.createDataFrame(sightings, "key string, pos int, ts timestamp")
-    assert_same_rows(sequential_wait(seen, ["key"], chunk_seconds), expected)
+    assert_same_rows(sequential_wait(seen, ordering), expected)
 
 
 def test_retries_count_up_to_the_limit(spark):
@@ -204,23 +210,6 @@ def test_joins_fall_back_to_a_shuffle_above_the_size_limit(spark):
             assert rows(joined) == expected
 
 
-@pytest.fixture
-def tiny_partitions(spark):
-    """Settings under which a few thousand rows behave like a table too large to broadcast or to sort in one task."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    }
-    usual = {name: spark.conf.get(name) for name in settings}
-    for name in settings:
-        spark.conf.set(name, settings[name])
-    yield
-    for name in settings:
-        spark.conf.set(name, usual[name])
-
-
 def test_a_hot_key_is_split_even_against_an_aggregate_of_the_same_rows(spark, tiny_partitions):
     facts = spark.range(20_000, numPartitions=8).selectExpr("id", "IF(id % 20 = 0, nullif(id, 20), -1) AS key")
     totals = facts.groupBy("key").count()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from fleetscope.jobs import JOBS
+from fleetscope.operators import ordered
 from fleetscope.sql_definitions import sql_definitions
 from tests.brute_force import BruteForce
 from tests.support import assert_same_rows, sql_connection
@@ -31,3 +32,28 @@ def test_job_agrees_with_brute_force(spark, fleet, brute_force, name):
     expected = list(getattr(brute_force, name)())
     assert expected
     assert_same_rows(JOBS[name](spark, fleet), expected)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "app_availability",
+        "counter_increase",
+        "failed_action_context",
+        "feed_quality_audit",
+        "incident_log_context",
+        "kv_as_of",
+        "machine_start_wait",
+        "resource_inventory_sync",
+        "retention_purge",
+        "scrape_health",
+        "status_change_feed",
+        "stream_failure_logs",
+        "stream_metric_alerts",
+        "time_to_ready",
+        "unit_status_runs",
+    ],
+)
+def test_job_gives_the_same_rows_when_every_hour_counts_as_a_flood(spark, awkward, tiny_partitions, monkeypatch, name):
+    monkeypatch.setattr(ordered, "CHUNK_ROWS", 0)
+    assert_same_rows(JOBS[name](spark, awkward), sql_connection(awkward).sql(SQL[name]).to_arrow_table())
