@@ -46,8 +46,8 @@ def service_endpoint_report(spark: SparkSession, source: Source, out_dir: str |
 def log_collector_wiring(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """For each deployment that runs the log viewer, the settings that connect shipper, proxy and search store to it.
 
-    ``wired`` says whether all of them are known. Writes ``settings``: one row per model, app and
-    setting that can be applied.
+    ``wired`` says whether all of them are known. Writes ``wiring``, and ``settings`` with one row per
+    model, app and setting that can be applied.
     """
     deployments, recipes, status_docs, results = read_tables(
         spark, source, "deployments", "recipes", "status_docs", "action_results"
@@ -70,7 +70,8 @@ def log_collector_wiring(spark: SparkSession, source: Source, out_dir: str | Non
             "proxy_address",
         )
     )
-    wiring = checkpointed(wiring.withColumn("wired", F.concat(*wiring.columns).isNotNull()))
+    outputs = Outputs(spark, out_dir, "log_collector_wiring")
+    wiring = outputs.table("wiring", wiring.withColumn("wired", F.concat(*wiring.columns).isNotNull()))
     settings = wiring.selectExpr(
         "model",
         """stack(4, 'logshipper', 'ship_to', ship_to,
@@ -78,7 +79,7 @@ def log_collector_wiring(spark: SparkSession, source: Source, out_dir: str | Non
                     'logview', 'proxy_address', proxy_address,
                     'webfront', 'proxy_template', proxy_template) AS (app, setting_name, setting)""",
     )
-    Outputs(spark, out_dir, "log_collector_wiring").table("settings", settings.dropna())
+    outputs.table("settings", settings.dropna())
     return wiring
 
 

@@ -129,6 +129,7 @@ def rank_suspects(signs: DataFrame, lifts: DataFrame, topologies: DataFrame) ->
         .groupBy("model", "suspect_kind", "suspect")
         .agg(F.count("*").alias("ailing_neighbours"))
     )
+    # However many events a model has, its suspects are only its apps, machines, commands and metrics.
     same_model = Window.partitionBy("model")
     came_first = F.col("first_seen") == F.min("first_seen").over(same_model)
     bonus = F.when(came_first, _FIRST_BONUS).otherwise(0) + _NEIGHBOUR_BONUS * F.expr("nvl(ailing_neighbours, 0)")
@@ -147,7 +148,7 @@ def incident_cause_ranking(spark: SparkSession, source: Source, out_dir: str | N
     A sign counts by its weight, by how often it occurred, and by how well it tells failed from sound
     deployments across the fleet, so noise that every deployment makes counts for little. The first
     suspect to show trouble, and apps whose neighbours ail too, count for more. A deployment without
-    any sign gets one row of kind 'unknown'. Writes ``sign_lifts``.
+    any sign gets one row of kind 'unknown'. Writes ``causes`` and ``sign_lifts``.
     """
     deployments, recipes, bundle_docs = read_tables(spark, source, "deployments", "recipes", "bundle_docs")
     requests = checkpointed(vetted_requests(deployments, recipes))
@@ -158,9 +159,10 @@ def incident_cause_ranking(spark: SparkSession, source: Source, out_dir: str | N
     )
     every_sign = [*_state_signs(requests, topologies, status), *_event_signs(spark, source, status)]
     signs = checkpointed(reduce(DataFrame.unionByName, every_sign))
-    lifts = Outputs(spark, out_dir, "incident_cause_ranking").table("sign_lifts", sign_lifts(signs, deployments))
+    outputs = Outputs(spark, out_dir, "incident_cause_ranking")
+    lifts = outputs.table("sign_lifts", sign_lifts(signs, deployments))
 
     failed = deployments.where("failed").select("model")
     ranked = rank_suspects(signs.join(failed, "model"), lifts, topologies.join(failed, "model"))
     unexplained = {"cause_rank": 1, "suspect_kind": "unknown", "suspect": "", "score": 1.0, "evidence": ""}
-    return failed.join(ranked, "model", "left").fillna(unexplained)
+    return outputs.table("causes", failed.join(ranked, "model", "left").fillna(unexplained))

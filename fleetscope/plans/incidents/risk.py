@@ -86,11 +86,12 @@ def _quality(test: DataFrame) -> DataFrame:
 def deploy_failure_risk(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """Learn from the older reviewed deployments, and give every request its chance of failing.
 
-    Writes the trained ``model``, which is read back for scoring, and its ``quality`` on the test split.
+    Writes the trained ``model``, the ``scores`` that its reloaded copy gives, and its ``quality`` on the
+    test split.
     """
     outputs = Outputs(spark, out_dir, "deploy_failure_risk")
     requests = checkpointed(request_traits(*read_tables(spark, source, "deployments", "recipes")))
     train_risk_model(requests.where("split = 'train'")).write().overwrite().save(outputs.path("model"))
-    scored = checkpointed(score_requests(requests, outputs.path("model")))
+    scored = outputs.table("scores", score_requests(requests, outputs.path("model")))
     outputs.json_lines("quality", _quality(scored.where("split = 'test'")))
     return scored.select("model", "split", "risk")

@@ -96,7 +96,7 @@ def sources_between(spark: SparkSession, path: str, first_day: dt.date, last_day
 def active_log_sources(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """Estimates of the distinct hosts and deployments that logged on each day and in the week ending on it.
 
-    The lines are merged into ``daily_sources``, a pair of sketches per day, and the estimates cover all
+    The lines are merged into ``daily_sources``, a pair of sketches per day, and ``estimates`` cover all
     stored days. So a run needs only new lines, and lines that it sees again change nothing.
     """
 
@@ -105,10 +105,11 @@ def active_log_sources(spark: SparkSession, source: Source, out_dir: str | None
         return F.theta_sketch_agg(F.concat(F.lit(":"), name), _SKETCH_BITS)
 
     records = log_records(read_table(spark, source, "log_lines"))
-    daily = daily_sources(spark, Outputs(spark, out_dir, "active_log_sources").path("daily_sources"))
+    outputs = Outputs(spark, out_dir, "active_log_sources")
+    daily = daily_sources(spark, outputs.path("daily_sources"))
     daily.merge(records.groupBy("log_day").agg(sketch("host").alias("hosts"), sketch("model").alias("models")))
     same_day = F.col("days_later") == 0
-    return (
+    estimates = (
         daily.read()
         .selectExpr("*", f"explode(sequence(0, {_WEEK_DAYS - 1})) AS days_later")
         .groupBy(F.date_add("log_day", "days_later").alias("log_day"))
@@ -120,3 +121,4 @@ def active_log_sources(spark: SparkSession, source: Source, out_dir: str | None
         .where("has_lines")
         .drop("has_lines")
     )
+    return outputs.table("estimates", estimates)

@@ -89,7 +89,7 @@ def log_template_mining(
 
     A message of several lines, such as a trace, is mined line by line: the first gives the template,
     and ``continuation`` lists the template and fields of the others. Putting the fields back gives the
-    exact message; a null one counts as empty. Writes ``templates``, with the number of lines of each.
+    exact message; a null one counts as empty. Writes ``assignments``, and ``templates`` with their counts.
     """
     records = log_records(read_table(spark, source, "log_lines")).fillna("", "message")
     lines = checkpointed(
@@ -102,7 +102,6 @@ def log_template_mining(
         shapes = _generalised(checkpointed(shapes), min_variety)
     shapes = checkpointed(shapes.withColumn("template_id", F.xxhash64("template")))
     templates = shapes.groupBy("template_id", "template").agg(F.sum("n_lines").alias("n_lines"))
-    Outputs(spark, out_dir, "log_template_mining").table("templates", templates)
 
     fields = F.zip_with(_words("template"), _words("text"), lambda slot, word: F.when(slot == FIELD, word))
     assigned = lines.join(broadcast_if_small(shapes), "shape").withColumn("fields", F.array_compact(fields))
@@ -111,8 +110,10 @@ def log_template_mining(
         .groupBy("seq")
         .agg(F.expr("to_json(sort_array(collect_list(struct(line_no, template_id, fields)))) AS continuation"))
     )
-    return (
+    assignments = (
         assigned.where("line_no = 0")
         .selectExpr("seq", "template_id", "template", "to_json(fields) AS fields")
         .join(continuations, "seq", "left")
     )
+    outputs = Outputs(spark, out_dir, "log_template_mining")
+    return outputs.tables(assignments=assignments, templates=templates)["assignments"]

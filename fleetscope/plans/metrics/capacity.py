@@ -132,7 +132,7 @@ def node_usage_clusters(
 ) -> DataFrame:
     """Group the nodes into usage ``profiles`` by mean CPU and memory load, numbered by rising CPU load.
 
-    Writes ``centres``, with which ``assign_profiles`` places new nodes.
+    Writes ``nodes``, and the ``centres`` with which ``assign_profiles`` places new nodes.
     """
     usage = node_usage(*read_tables(spark, source, "metric_samples", "scrape_targets"))
     # k-means samples its start by row position, so a fixed layout makes a rerun find the same grouping.
@@ -146,6 +146,6 @@ def node_usage_clusters(
         .selectExpr("posexplode(centres) AS (cluster_no, centre)")
         .select("cluster_no", "centre.*")
     )
-    Outputs(spark, out_dir, "node_usage_clusters").table("centres", centres.drop("cluster"))
     # There is one centre per profile.
-    return members.join(F.broadcast(centres), "cluster").drop("cluster")
+    nodes = members.join(F.broadcast(centres), "cluster").drop("cluster")
+    return Outputs(spark, out_dir, "node_usage_clusters").tables(nodes=nodes, centres=centres.drop("cluster"))["nodes"]

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from fleetscope.jobs import JOBS
 from fleetscope.plans.logs.store import read_log_store
 from fleetscope.plans.topology.bundles import topology_entries
+from fleetscope.plans.topology.overlays import apply_overlays, vetted_requests
 from fleetscope.sources.bundles import parse_bundles
+from fleetscope.sources.tables import read_tables
 from tests.awkward_fleet import PASSWORDS
 from tests.brute_force import BruteForce, leaves, load_mapping
 from tests.support import assert_same_rows, events, records, rows, status_doc
@@ -58,6 +60,13 @@ def test_deployment_plan_writes_bundles_that_read_back_the_same(run, awkward):
     )
 
 
+def test_applying_each_overlay_twice_changes_nothing(spark, awkward):
+    deployments, recipes, bundle_docs = read_tables(spark, awkward, "deployments", "recipes", "bundle_docs")
+    once = vetted_requests(deployments, recipes)
+    twice = once.withColumn("overlays", F.sort_array(F.concat("overlays", "overlays")))
+    assert_same_rows(*(topology_entries(apply_overlays(stacks, bundle_docs), "model") for stacks in (twice, once)))
+
+
 def test_health_report_exports_valid_json_for_any_app_name(run, tables, out_dir):
     app = 'we"b\\\n '
     tables.add(
@@ -157,6 +166,15 @@ def test_carrying_out_a_network_plan_leaves_nothing_to_create(spark, tables):
     assert rows(JOBS["external_network_setup"](spark, tables), "decision") == [("reuse",)] * 8
 
 
+def test_carrying_out_a_baseline_plan_leaves_nothing_to_create(spark, tables):
+    recipe = {"recipe": "r", "virt": "kvm", "wanted": [{"kind": "keypair", "res_name": "fleet"}]}
+    tables.add(recipes=[recipe], deployments=[{"model": "m", "recipe": "r"}])
+    plan = rows(JOBS["cloud_baseline_setup"](spark, tables), "kind", "res_name", "to_create")
+    made = ({"kind": kind, "body": "id,name\n" + f"new,{name}\n" * count} for kind, name, count in plan)
+    tables.add(listings=events(*made, model="m", layout="csv"))
+    assert rows(JOBS["cloud_baseline_setup"](spark, tables), "existing", "to_create") == [(1, 0), (10, 0)]
+
+
 def test_image_plan_reports_hypervisors_that_it_cannot_serve(run, awkward):
     _, written = run("image_import_plan", awkward)
     assert set(rows(written("unusable_hypervisors"), "detail", "problem")) == {
