@@ -8,26 +8,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 STATISTICS = """
-    n bigint, min_value double, max_value double, sum_value double, latest_value double, latest_order decimal(38, 0)"""
+    n bigint, min_value double, max_value double, sum_value double,
+    latest struct<ts: timestamp, seq: bigint, reading: double>"""
 
-# Time order as one number: the microseconds of ts, then twenty digits for seq. Unlike a struct, a
-# number lets Spark aggregate by hashing instead of sorting.
-_TIME_ORDER = "CAST(unix_micros(ts) AS decimal(18, 0)) * 100000000000000000000BD + seq"
 _OF_ONE_SAMPLE = (
     "1L AS n",
     "reading AS min_value",
     "reading AS max_value",
     "reading AS sum_value",
-    "reading AS latest_value",
-    f"{_TIME_ORDER} AS latest_order",
+    "struct(ts, seq, reading) AS latest",
 )
 _MERGED = (
     "sum(n) AS n",
     "min(min_value) AS min_value",
     "max(max_value) AS max_value",
     "sum(sum_value) AS sum_value",
-    "max_by(latest_value, latest_order) AS latest_value",
-    "max(latest_order) AS latest_order",
+    "max(latest) AS latest",
 )
 
 
@@ -42,6 +38,6 @@ def combine_statistics(statistics: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def reported_statistics(statistics: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``STATISTICS`` as they are shown, with the mean."""
-    mean = "sum_value / n AS mean_value"
-    return statistics.selectExpr(*keys, "n", "min_value", "max_value", "sum_value", mean, "latest_value")
+    """``STATISTICS`` as they are shown, with the mean and the latest reading."""
+    derived = ("sum_value / n AS mean_value", "latest.reading AS latest_value")
+    return statistics.selectExpr(*keys, "n", "min_value", "max_value", "sum_value", *derived)

@@ -120,5 +120,5 @@ def resource_inventory_sync(
     pending = arrived_after(read_table(spark, source, "listings"), inventory.progress.get("seq"))
     quarantine.append(pending.where(~is_readable()).withColumn("day", utc_day("ts")))
     for increment, last_seq in increments(pending, increment_count):
-        inventory.merge(_sightings(increment), seq=last_seq)
+        inventory.merge(_sightings(increment), near=increment, seq=last_seq)
     return inventory.read().where("resource_id IS NOT NULL").drop("last_seq", "pos")

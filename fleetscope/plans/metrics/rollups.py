@@ -27,15 +27,17 @@ _ROLLUPS = f"step_seconds int, model string, metric string, bucket_start timesta
 _PERCENTILE_ACCURACY = 2_000
 
 
+def _at_every_resolution(rows: DataFrame, ts: str) -> DataFrame:
+    """Each row once per resolution, with the start of the bucket that holds its time ``ts``."""
+    repeated = rows.withColumn("step_seconds", F.explode(F.lit(list(RESOLUTIONS))))
+    return repeated.withColumn("bucket_start", slot_start(ts, F.col("step_seconds")))
+
+
 def _bucket_statistics(samples: DataFrame) -> DataFrame:
     """Partial statistics at every resolution. Samples are only summed into the finest buckets."""
-    events = once(finite_samples(samples), "ts", "model", "metric", "reading")
-    finest = combine_statistics(
-        as_statistics(events, "model", "metric", slot_start("ts", RESOLUTIONS[0]).alias("bucket_start")), _BUCKET[1:]
-    )
-    return finest.withColumn("step_seconds", F.explode(F.lit(list(RESOLUTIONS)))).withColumn(
-        "bucket_start", slot_start("bucket_start", F.col("step_seconds"))
-    )
+    events = once(samples, "ts", "model", "metric", "reading")
+    own = as_statistics(events, "model", "metric", slot_start("ts", RESOLUTIONS[0]).alias("finest_start"))
+    return _at_every_resolution(combine_statistics(own, ["model", "metric", "finest_start"]), "finest_start")
 
 
 def metric_rollup(
@@ -56,7 +58,8 @@ def metric_rollup(
     )
     pending = arrived_after(read_table(spark, source, "metric_samples"), rollups.progress.get("seq"))
     for increment, last_seq in increments(pending, increment_count):
-        rollups.merge(_bucket_statistics(increment), seq=last_seq)
+        samples = finite_samples(increment)
+        rollups.merge(_bucket_statistics(samples), near=_at_every_resolution(samples, "ts"), seq=last_seq)
     return reported_statistics(rollups.read(), _BUCKET)
 
 

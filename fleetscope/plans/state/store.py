@@ -52,7 +52,8 @@ def state_store_upsert(
     state = MergedTable(spark, path, _STATE, _current_state, shard_by=_KEY)
     pending = arrived_after(read_table(spark, source, "kv_log"), state.progress.get("seq"))
     for increment, last_seq in increments(pending, increment_count):
-        state.merge(_writes(increment), seq=last_seq)
+        writes = _writes(increment)
+        state.merge(writes, near=writes, seq=last_seq)
     return state.read()
 
 

@@ -66,13 +66,18 @@ class MergedTable:
             return self._combine(rows).select(self._nothing.columns)
         return rows
 
-    def merge(self, changes: DataFrame, **progress) -> None:
-        """Combine ``changes`` with the stored rows and record ``progress``, both or neither."""
+    def merge(self, changes: DataFrame, near: DataFrame | None = None, **progress) -> None:
+        """Combine ``changes`` with the stored rows and record ``progress``, both or neither.
+
+        ``near`` can give rows that fall in the same partitions but are cheaper to compute, which
+        saves a checkpoint of the changes.
+        """
         live = self._commit["partitions"]
         rewritten = []
         if any(len(folders) > self._backlog for folders in live.values()):
-            changes = checkpointed(changes)
-            rewritten = [name for name in self._stored_partitions_of(changes) if len(live[name]) > self._backlog]
+            if near is None:
+                near = changes = checkpointed(changes)
+            rewritten = [name for name in self._stored_partitions_of(near) if len(live[name]) > self._backlog]
         merged = self._combine(self._scan(rewritten).unionByName(changes, allowMissingColumns=True))
 
         version = self._commit["version"] + 1
