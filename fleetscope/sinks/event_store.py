@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -51,7 +52,9 @@ class EventStore:
     def append(self, events: DataFrame) -> None:
         """Add the events that are not stored yet. Suits frequent small batches: nothing is rewritten."""
         unseen = events.join(self.copies_of(events), "seq", "left_anti")
-        self._writer(unseen).parquet(self.path, mode="append")
+        # Appends share one staging folder by default, and would publish what a killed one left there.
+        own_staging = {"mapreduce.job.application.attempt.id": uuid.uuid4().int % 2**31}
+        self._writer(unseen).options(**own_staging).parquet(self.path, mode="append")
 
     def reload(self, events: DataFrame) -> None:
         """Rewrite the days that the events fall on, as what they held plus the events. Also compacts them."""

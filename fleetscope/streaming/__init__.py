@@ -1,7 +1,8 @@
 """The streaming jobs.
 
 Each reads its tables as streams, keeps stored tables under ``out_dir`` up to date, and returns
-the result as stored. Called again with the same ``out_dir``, it resumes where it stopped.
+the result as stored. Called again with the same ``out_dir``, it resumes where it stopped. The
+tables and the checkpoint in that folder belong together: keep or discard it as a whole.
 
 Events arrive days late and still have to count, so a job has no watermark unless it says so. What it
 must remember is kept in Parquet tables, laid out so that a batch reads only the part it needs.

@@ -82,6 +82,16 @@ def test_event_store_holds_each_event_once(spark, out_dir, write):
     assert files_under(f"{out_dir}/day={MONDAY}") == monday_files
 
 
+def test_an_append_does_not_publish_what_a_killed_one_left_behind(spark, out_dir):
+    schema = "seq bigint, day date"
+    batch = spark.createDataFrame([(1, MONDAY)], schema)
+    # Where a finished task's file waits if the process dies before the whole write is committed.
+    batch.drop("day").write.parquet(f"{out_dir}/_temporary/0/task_1_0001_m_000000/day={MONDAY}")
+    store = EventStore(spark, out_dir, schema, ["day"])
+    store.append(batch)
+    assert rows(store.read()) == [(1, MONDAY)]
+
+
 def test_a_cluster_uses_the_folder_it_names_and_never_a_local_one():
     chosen = []
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
