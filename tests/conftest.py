@@ -16,7 +16,6 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         # The tests are thousands of tiny jobs, so start-up costs count for more than throughput.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.ui.explainMode": "simple",
         "spark.shuffle.sort.bypassMergeThreshold": "0",
         # Far from UTC, to show that no result depends on the session's time zone.
