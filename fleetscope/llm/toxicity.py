@@ -13,6 +13,7 @@ from functools import partial
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,7 +36,10 @@ _STRAY_SIGNS = re.compile(rb"(?<![@$])[@$]++(?![a-z0-9\x80-\xff])")
 _STEM_LETTERS = range(4, 9)
 _MIN_DOCUMENTS = 3
 _MIN_LIFT = 3
-_SPARSITY = 0.02
+_ANY_LENGTH = 2**31
+# Penalties per unit of weight, which selects the terms, and per squared unit, which keeps weights finite.
+_SPARSITY = 0.1
+_RIDGE = 0.0001
 
 
 @dataclass(frozen=True)
@@ -49,7 +53,7 @@ class Lexicon:
     weights: Mapping[str, float]
     exceptions: Sequence[str] = ()
     bias: float = -4.0
-    damping: float = 50.0
+    damping: float = 100.0
 
 
 def fold(text: str) -> str:
@@ -98,8 +102,8 @@ def learn_lexicon(
 
     Candidates are the ``max_terms`` words and word stems that lean most clearly to the toxic side.
     A candidate with a neighbouring word joins the ``exceptions`` if several clean documents and no
-    toxic one hold that phrase. A sparse logistic regression then sets the weights, and drops the
-    candidates that merely occur beside toxic ones. Without both labels, nothing scores as toxic.
+    toxic one hold that phrase. A sparse logistic regression drops the candidates that merely occur
+    beside toxic ones, and a second one weights the rest. Without both labels, nothing scores as toxic.
     """
     sample = labelled_sample(docs, labels, label_column, examples_per_class, id_column, text_column)
     folded = per_text(lambda texts: [fold(text) for text in texts.to_pylist()], pa.string())
@@ -111,7 +115,7 @@ def learn_lexicon(
 
     harmless = _harmless_phrases(sample, _Matcher(terms, exceptions), max_terms)
     bias, weights = _fitted_weights(sample, _Matcher(terms, [*exceptions, *harmless]), len(terms))
-    kept = {term: round(float(weight), 3) for term, weight in zip(terms, weights) if weight >= 0.5}
+    kept = {term: round(float(weight), 3) for term, weight in zip(terms, weights) if weight > 0}
     in_use = _Matcher(list(kept), ())
     return Lexicon(kept, (*exceptions, *(phrase for phrase in harmless if in_use.find(phrase))), round(bias, 3))
 
@@ -147,23 +151,35 @@ class _Matcher:
         return found
 
 
-def _by_class(rows: DataFrame, column: str) -> DataFrame:
-    return rows.groupBy(column).agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
+def _term_densities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per batch, each word and stem with its toxic documents and its length-normalised count in either class."""
+    for batch in batches:
+        split = pc.ascii_split_whitespace(batch["text"])
+        words, owners = split.flatten().dictionary_encode(), split.value_parent_indices().to_numpy()
+        codes, is_toxic = words.indices.to_numpy(), batch["label"].to_numpy()[owners] == 1
+        shares = (split.value_lengths().to_numpy() + Lexicon.damping)[owners] ** -0.5
+        toxic, clean = (np.bincount(codes, shares * side, len(words.dictionary)) for side in (is_toxic, ~is_toxic))
+        stems = (pc.utf8_replace_slice(words.dictionary, size, _ANY_LENGTH, "*") for size in _STEM_LETTERS)
+        for least, terms in [(1, words.dictionary), *zip(_STEM_LETTERS, stems)]:
+            terms = pc.if_else(pc.greater_equal(pc.utf8_length(words.dictionary), least), terms, "").dictionary_encode()
+            numbers, count = terms.indices.to_numpy(), len(terms.dictionary)
+            sightings = pc.unique(owners[is_toxic] * count + numbers[codes[is_toxic]]).to_numpy()
+            sums = (np.bincount(numbers, side, count).astype(float) for side in (toxic, clean))
+            columns = [terms.dictionary, np.bincount(sightings % count, minlength=count), *sums]
+            yield pa.record_batch(columns, ["term", "documents", "toxic", "clean"])
 
 
 def _candidate_terms(sample: DataFrame, toxic: int, clean: int, max_terms: int) -> list[str]:
-    """Words and stems that are several times likelier in toxic documents, by the strength of that evidence."""
-    words = sample.select("label", F.array_distinct(F.array_remove(F.split("text", " "), "")).alias("words"))
-
-    def stems(size: int) -> Column:
-        beginnings = F.transform("words", lambda word: F.when(F.length(word) >= size, F.left(word, F.lit(size))))
-        return F.transform(F.array_distinct(beginnings), lambda stem: F.concat(stem, F.lit("*")))
-
-    terms = words.select("label", F.explode(F.concat("words", *map(stems, _STEM_LETTERS))).alias("term"))
-    counts = _by_class(terms.dropna(), "term")
-    lift = (F.col("toxic") / toxic) / ((F.col("clean") + 1) / (clean + 1))
-    leaning = counts.where((F.col("toxic") >= _MIN_DOCUMENTS) & (lift >= _MIN_LIFT))
-    return [row.term for row in leaning.orderBy(F.desc(F.col("toxic") * F.log(lift)), "term").take(max_terms)]
+    """Words and stems that are several times denser in toxic documents, by the strength of that evidence."""
+    densities = sample.mapInArrow(_term_densities, "term string, documents long, toxic double, clean double")
+    totals = densities.groupBy("term").agg(*(F.round(F.sum(name), 6).alias(name) for name in densities.columns[1:]))
+    lift = (F.col("toxic") / toxic) / ((F.col("clean") + Lexicon.damping**-0.5) / (clean + 1))
+    leaning = totals.where((F.col("term") != "") & (F.col("documents") >= _MIN_DOCUMENTS) & (lift >= _MIN_LIFT))
+    # Of a word and those of its stems that match nothing else, the narrowest is enough.
+    alike = leaning.groupBy(F.left("term", F.lit(_STEM_LETTERS[0])), "documents", "toxic", "clean")
+    narrowness = F.struct(F.length(F.btrim("term", F.lit("*"))), ~F.col("term").endswith("*"), "term")
+    distinct = alike.agg(F.max_by("term", narrowness).alias("term"))
+    return [row.term for row in distinct.orderBy(F.desc(F.col("documents") * F.log(lift)), "term").take(max_terms)]
 
 
 def _harmless_phrases(sample: DataFrame, matcher: _Matcher, limit: int) -> list[str]:
@@ -178,7 +194,8 @@ def _harmless_phrases(sample: DataFrame, matcher: _Matcher, limit: int) -> list[
         return [phrase for phrase in phrases if " " in phrase]
 
     listed = per_text(lambda texts: [phrases_of(text) for text in texts.to_pylist()], pa.list_(pa.string()))
-    counts = _by_class(sample.select("label", F.explode(listed("text")).alias("phrase")), "phrase")
+    phrases = sample.select("label", F.explode(listed("text")).alias("phrase"))
+    counts = phrases.groupBy("phrase").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
     harmless = counts.where((F.col("toxic") == 0) & (F.col("clean") >= _MIN_DOCUMENTS))
     return [row.phrase for row in harmless.orderBy(F.desc("clean"), "phrase").take(limit)]
 
@@ -198,7 +215,7 @@ def _term_counts(batches: Iterator[pa.RecordBatch], matcher: _Matcher) -> Iterat
 
 
 def _fitted_weights(sample: DataFrame, matcher: _Matcher, size: int) -> tuple[float, np.ndarray]:
-    """The bias and non-negative weights that minimise the logistic loss plus a penalty on their sum."""
+    """The bias and non-negative weights that minimise the logistic loss, with few weights above zero."""
     schema = "label int, words int, terms array<int>, counts array<int>"
     examples = sample.mapInArrow(partial(_term_counts, matcher=matcher), schema).toArrow()
     labels, words, terms, counts = (column.combine_chunks() for column in examples.columns)
@@ -206,10 +223,14 @@ def _fitted_weights(sample: DataFrame, matcher: _Matcher, size: int) -> tuple[fl
     terms = terms.flatten().to_numpy()
     values = counts.flatten().to_numpy() / np.sqrt(words.to_numpy()[rows] + Lexicon.damping)
 
-    def gradient(point: np.ndarray) -> np.ndarray:
-        errors = logistic(point[-1] + np.bincount(rows, values * point[terms], len(labels))) - labels
-        return np.append(np.bincount(terms, values * errors[rows], size) + _SPARSITY, errors.sum())
+    def fit(sparsity: float, allowed: np.ndarray) -> np.ndarray:
+        def gradient(point: np.ndarray) -> np.ndarray:
+            errors = logistic(point[-1] + np.bincount(rows, values * point[terms], len(labels))) - labels
+            slopes = np.bincount(terms, values * errors[rows], size) + sparsity + _RIDGE * point[:-1]
+            return np.append(slopes * allowed, errors.sum())
+
+        start = np.append(np.zeros(size), Lexicon.bias)
+        return minimise(gradient, start, rate=2.0, steps=600, floor=np.append(np.zeros(size), -np.inf))
 
-    floor = np.append(np.zeros(size), -np.inf)
-    point = minimise(gradient, np.append(np.zeros(size), Lexicon.bias), rate=1.0, steps=600, floor=floor)
+    point = fit(0.0, fit(_SPARSITY, np.ones(size, bool))[:-1] > 1)
     return float(point[-1]), point[:-1]
