@@ -2,25 +2,30 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from fleetscope.functions.columns import ColumnOrName, let
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
+_SEAL = f"seal_{uuid.uuid4().hex}"
 
 
 def parse_whole_json(text: ColumnOrName, data_type: str) -> Column:
     """The text as a value of ``data_type``; null unless the whole text is exactly one such JSON value.
 
     ``from_json`` alone stops after the first value and returns what it could read of a broken one.
-    Parsing the text inside an envelope that must close properly catches both in the same pass.
+    Parsing the text inside an envelope catches both in the same pass. A text that breaks out of its
+    place adds a member to the envelope, and cannot close it without knowing the random seal.
     """
-    envelope = F.concat(F.lit('{"content":['), text, F.lit('],"envelope_closed":true}'))
-    parsed = F.from_json(envelope, f"content array<{data_type}>, envelope_closed boolean, corrupt string", _STRICT)
+    envelope = F.concat(F.lit(f'{{"{_SEAL}":{{"":['), text, F.lit(f'],"{_SEAL}":[]}}}}'))
+    parsed = F.from_json(envelope, f"{_SEAL} map<string, array<{data_type}>>, corrupt string", _STRICT)
 
     def unwrap(found: Column) -> Column:
-        content = found["content"]
-        return F.when(found["envelope_closed"] & found["corrupt"].isNull() & (F.size(content) == 1), F.get(content, 0))
+        intact = (F.map_keys(found[_SEAL]) == F.lit(["", _SEAL])) & found["corrupt"].isNull()
+        content = found[_SEAL][""]
+        return F.when(intact & (F.size(content) == 1), F.get(content, 0))
 
     return let(parsed, unwrap)

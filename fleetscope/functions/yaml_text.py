@@ -1,13 +1,16 @@
 """YAML to JSON and back, so that Spark's JSON functions can do the rest.
 
 Spark has no YAML codec, so these run in Python on Arrow batches. Scalars are never interpreted:
-``1.10``, ``0443`` and ``no`` stay the text that was written.
+``1.10``, ``0443`` and ``no`` stay the text that was written. Values are read and written as streams
+of events, with an explicit stack, so they may be nested to any depth.
 """
 
 import functools
 import json
+import re
 import sys
 from collections.abc import Iterator
+from itertools import chain
 
 import pyarrow as pa
 import yaml
@@ -22,56 +25,120 @@ from fleetscope.functions.columns import ColumnOrName
 # The functions travel with their tasks, so executors need PyYAML but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+PATH_SYNTAX = r"[.\[\\]"
+
 _LOADER = getattr(yaml, "CBaseLoader", yaml.BaseLoader)
 _DUMPER = getattr(yaml, "CBaseDumper", yaml.BaseDumper)
 _UNFOLDED = 2**30
-# Lists and mappings per character of text. Only aliases of aliases can exceed even one.
-_MAX_EXPANSION = 100
-
-
-def _plain(node: yaml.Node, allowance: Iterator):
-    """A node as nested dicts, lists and strings. Each list and mapping uses up one item of ``allowance``."""
-    if isinstance(node, yaml.ScalarNode):
-        return node.value
-    if next(allowance, None) is None:
-        raise OverflowError
-    if isinstance(node, yaml.SequenceNode):
-        return [_plain(item, allowance) for item in node.value]
-    return {key.value: _plain(value, allowance) for key, value in node.value}
-
-
-def _node(value) -> yaml.Node:
-    """Nested JSON values as a node that is written in block style, quoted only where the syntax needs it."""
-    if isinstance(value, dict):
-        return yaml.MappingNode(_DUMPER.DEFAULT_MAPPING_TAG, [(_node(k), _node(v)) for k, v in value.items()])
-    if isinstance(value, list):
-        return yaml.SequenceNode(_DUMPER.DEFAULT_SEQUENCE_TAG, [_node(item) for item in value])
-    text = value if isinstance(value, str) else json.dumps(value)
-    return yaml.ScalarNode(_DUMPER.DEFAULT_SCALAR_TAG, text, style=None if text else '"')
+# How many characters aliases may add to one file. Aliases of aliases can ask for more than any memory holds.
+_MAX_ALIAS_CHARS = 64 * 2**20
+# JSON parsers limit nesting. Deeper values travel through Spark as YAML text under this key.
+_JSON_DEPTH = 100
+_DEEP_VALUE = "\0yaml"
+
+
+class _Unreadable(Exception):
+    """Valid YAML syntax that gives no usable value; the argument is the reason."""
+
+
+def _load(text: str):
+    """The one document of a text as nested dicts, lists and strings; None if it has no document."""
+    open_nodes, items, anchors = [], [], {}
+    size = aliased = 0
+    for event in yaml.parse(text, Loader=_LOADER):
+        if isinstance(event, yaml.ScalarEvent):
+            items.append(event.value)
+            size += len(event.value) + 4
+            anchors[event.anchor] = event.value, len(event.value) + 4
+        elif isinstance(event, yaml.CollectionStartEvent):
+            open_nodes.append((items, event.anchor, size))
+            # Until it is closed, an alias of this node would hold itself.
+            items, anchors[event.anchor], size = [], (None, _MAX_ALIAS_CHARS + 1), size + 4
+        elif isinstance(event, yaml.CollectionEndEvent):
+            value = items
+            if isinstance(event, yaml.MappingEndEvent):
+                if not all(isinstance(key, str) for key in items[::2]):
+                    raise _Unreadable("unsupported_yaml")
+                value = dict(zip(items[::2], items[1::2]))
+            items, anchor, size_before = open_nodes.pop()
+            items.append(value)
+            anchors[anchor] = value, size - size_before
+        elif isinstance(event, yaml.AliasEvent):
+            if event.anchor not in anchors:
+                raise _Unreadable("broken_yaml")
+            value, added = anchors[event.anchor]
+            items.append(value)
+            size, aliased = size + added, aliased + added
+            if aliased > _MAX_ALIAS_CHARS:
+                raise _Unreadable("unexpandable_aliases")
+    if len(items) > 1:
+        raise _Unreadable("broken_yaml")
+    return items[0] if items else None
 
 
 def load_mapping(text: str | None) -> tuple[dict | None, str | None]:
     """``(mapping, None)`` if the text is one YAML mapping, else ``(None, reason)``.
 
-    The reason never quotes the text, which may hold credentials.
+    'unsupported_yaml' means a key that is not a scalar, and 'unexpandable_aliases' that aliases loop
+    or multiply beyond bounds. The reason never quotes the text, which may hold credentials.
     """
     if text is None:
         return None, "no_body"
     try:
-        root = yaml.compose(text, Loader=_LOADER)
-        if not isinstance(root, yaml.MappingNode):
-            return None, "not_a_mapping"
-        return _plain(root, iter(range(_MAX_EXPANSION * len(text)))), None
-    except yaml.YAMLError:
+        root = _load(text)
+    except (yaml.YAMLError, UnicodeError):
         return None, "broken_yaml"
-    except (TypeError, RecursionError, OverflowError):
-        # A key that is not a scalar, or aliases that loop or multiply without end.
-        return None, "unsupported_yaml"
+    except _Unreadable as refusal:
+        return None, refusal.args[0]
+    return (root, None) if isinstance(root, dict) else (None, "not_a_mapping")
+
+
+def _events(value) -> Iterator[yaml.Event]:
+    """A document in block style, quoted only where the syntax needs it. Very deep parts are not indented."""
+    yield from (yaml.StreamStartEvent(), yaml.DocumentStartEvent())
+    open_nodes = [(iter([value]), yaml.DocumentEndEvent())]
+    while open_nodes:
+        for item in open_nodes[-1][0]:
+            if isinstance(item, dict):
+                yield yaml.MappingStartEvent(None, None, True, flow_style=len(open_nodes) > _JSON_DEPTH)
+                open_nodes.append((chain.from_iterable(item.items()), yaml.MappingEndEvent()))
+                break
+            if isinstance(item, list):
+                yield yaml.SequenceStartEvent(None, None, True, flow_style=len(open_nodes) > _JSON_DEPTH)
+                open_nodes.append((iter(item), yaml.SequenceEndEvent()))
+                break
+            text = item if isinstance(item, str) else json.dumps(item)
+            yield yaml.ScalarEvent(None, None, (True, True), text, style=None if text else '"')
+        else:
+            yield open_nodes.pop()[1]
+    yield yaml.StreamEndEvent()
 
 
 def dump(value) -> str:
     """Nested dicts, lists and scalars as YAML text."""
-    return yaml.serialize(_node(value), Dumper=_DUMPER, allow_unicode=True, width=_UNFOLDED)
+    return yaml.emit(_events(value), Dumper=_DUMPER, allow_unicode=True, width=_UNFOLDED)
+
+
+def _is_deep(value) -> bool:
+    return isinstance(value, dict) and len(value) == 1 and _DEEP_VALUE in value
+
+
+def _shallow(value, levels: int):
+    if isinstance(value, str):
+        return value
+    if not levels or _is_deep(value):
+        return {_DEEP_VALUE: dump(value)}
+    if isinstance(value, list):
+        return [_shallow(item, levels - 1) for item in value]
+    return {key: _shallow(item, levels - 1) for key, item in value.items()}
+
+
+def _to_json(value) -> str:
+    return json.dumps(_shallow(value, _JSON_DEPTH))
+
+
+def _from_json(text: str):
+    return json.loads(text, object_hook=lambda found: _load(found[_DEEP_VALUE]) if _is_deep(found) else found)
 
 
 def yaml_to_json(text: ColumnOrName) -> Column:
@@ -80,7 +147,7 @@ def yaml_to_json(text: ColumnOrName) -> Column:
     @F.arrow_udf(StructType().add("json", StringType()).add("reason", StringType()))
     def read_yaml(texts: pa.Array) -> pa.Array:
         loaded = map(load_mapping, texts.to_pylist())
-        rows = [(None if reason else json.dumps(mapping), reason) for mapping, reason in loaded]
+        rows = [(None if reason else _to_json(mapping), reason) for mapping, reason in loaded]
         return pa.array(rows, pa.struct({"json": pa.string(), "reason": pa.string()}))
 
     return read_yaml(text)
@@ -91,36 +158,42 @@ def json_to_yaml(text: ColumnOrName) -> Column:
 
     @F.arrow_udf(StringType())
     def write_yaml(texts: pa.Array) -> pa.Array:
-        return pa.array([text and dump(json.loads(text)) for text in texts.to_pylist()], pa.string())
+        return pa.array([text and dump(_from_json(text)) for text in texts.to_pylist()], pa.string())
 
     return write_yaml(text)
 
 
-def _scalars(value, suffix: str = ""):
-    """``(path suffix, text)`` for every scalar in a value."""
-    if isinstance(value, dict):
-        for key, item in value.items():
-            yield from _scalars(item, f"{suffix}.{key}")
-    elif isinstance(value, list):
-        for position, item in enumerate(value):
-            yield from _scalars(item, f"{suffix}[{position}]")
-    else:
-        yield suffix, value
+def _leaves(value, into_lists: bool) -> Iterator[tuple[tuple, object]]:
+    """``(keys and positions, leaf)`` for each scalar and empty collection, and each list unless ``into_lists``."""
+    path, open_nodes = [], [iter([(None, value)])]
+    while open_nodes:
+        for step, item in open_nodes[-1]:
+            path[len(open_nodes) - 1 :] = [step]
+            if item and (isinstance(item, dict) or into_lists and isinstance(item, list)):
+                open_nodes.append(iter(item.items()) if isinstance(item, dict) else enumerate(item))
+                break
+            yield tuple(path[1:]), item
+        else:
+            open_nodes.pop()
 
 
-def _assignments(mapping: dict, keys: tuple = ()):
-    for key, value in mapping.items():
-        if isinstance(value, dict) and value:
-            yield from _assignments(value, (*keys, key))
-        else:
-            yield (*keys, key), json.dumps(value), list(_scalars(value))
+def _path_step(step: str | int) -> str:
+    return f"[{step}]" if isinstance(step, int) else "." + re.sub(PATH_SYNTAX, r"\\\g<0>", step)
+
+
+def _assignments(mapping: dict | None) -> Iterator[tuple]:
+    for keys, value in _leaves(mapping, into_lists=False) if mapping else ():
+        inside = _leaves(value, into_lists=True)
+        scalars = [("".join(map(_path_step, path)), leaf) for path, leaf in inside if isinstance(leaf, str)]
+        yield keys, _to_json(value), scalars
 
 
 def yaml_assignments(text: ColumnOrName) -> Column:
     """``(assignments, reason)``: a nested YAML mapping as a flat list, or why the text is not one mapping.
 
     An assignment has the ``keys`` that lead to a scalar, a list or an empty mapping, that ``value``
-    as JSON, and the ``scalars`` inside it with their path suffixes, such as ``[0].name``.
+    as JSON, and the ``scalars`` inside it with their path suffixes, such as ``[0].name``. There, a
+    backslash precedes each ``PATH_SYNTAX`` character of a key.
     """
     scalar = pa.struct({"suffix": pa.string(), "text": pa.string()})
     assignment = pa.struct({"keys": pa.list_(pa.string()), "value": pa.string(), "scalars": pa.list_(scalar)})
@@ -129,7 +202,7 @@ def yaml_assignments(text: ColumnOrName) -> Column:
     @F.arrow_udf(from_arrow_type(result))
     def flatten_yaml(texts: pa.Array) -> pa.Array:
         loaded = map(load_mapping, texts.to_pylist())
-        return pa.array([(list(_assignments(mapping or {})), reason) for mapping, reason in loaded], result)
+        return pa.array([(list(_assignments(mapping)), reason) for mapping, reason in loaded], result)
 
     return flatten_yaml(text)
 
@@ -139,7 +212,7 @@ def _nested(assignments: list[dict]) -> dict:
     for assignment in assignments:
         *parents, key = assignment["keys"]
         mapping = functools.reduce(lambda outer, name: outer.setdefault(name, {}), parents, root)
-        mapping.setdefault(key, json.loads(assignment["value"]))
+        mapping.setdefault(key, _from_json(assignment["value"]))
     return root
 
 

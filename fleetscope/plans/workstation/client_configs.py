@@ -18,7 +18,6 @@ from fleetscope.storage import checkpointed
 
 BACKUP_PREFIX = "config.backup."
 BACKUPS_KEPT = 10
-ENTRIES_PER_FILE = 50_000
 
 # The lists of a config, and the member under which their entries keep their settings.
 _SECTIONS = {"users": "user", "clusters": "cluster", "contexts": "context"}
@@ -86,8 +85,8 @@ def _hosts(layers: DataFrame) -> DataFrame:
     )
 
 
-def _config_documents(hosts: DataFrame, entries: DataFrame, entries_per_file: int) -> DataFrame:
-    """``(host, part, body)``: the merged configs as YAML. Every part is a complete config of its own."""
+def _config_documents(hosts: DataFrame, entries: DataFrame) -> DataFrame:
+    """``(host, body)``: each host's merged config as one YAML document."""
     lists = (
         f"""array_sort(
                 collect_list(named_struct('name', entry_name, '{member}', settings))
@@ -95,25 +94,21 @@ def _config_documents(hosts: DataFrame, entries: DataFrame, entries_per_file: in
                 (one, other) -> IF(one.name < other.name, -1, 1)) AS {section}"""
         for section, member in _SECTIONS.items()
     )
-    parts = F.greatest(F.ceil(F.col("entry_count") / entries_per_file), F.lit(1))
     without_entries = hosts.where("entry_count = 0").select("host")
     document = F.struct(F.col("current_context").alias("current-context"), *_SECTIONS)
     return (
         join_skewed(entries.unionByName(without_entries, allowMissingColumns=True), hosts, ["host"])
-        .groupBy("host", F.pmod(F.xxhash64("entry_name"), parts).alias("part"), "current_context")
+        .groupBy("host", "current_context")
         .agg(*map(F.expr, lists))
-        .select("host", "part", json_to_yaml(F.to_json(document, {"ignoreNullFields": "true"})).alias("body"))
+        .select("host", json_to_yaml(F.to_json(document, {"ignoreNullFields": "true"})).alias("body"))
     )
 
 
-def client_config_merge(
-    spark: SparkSession, source: Source, out_dir: str | None = None, entries_per_file: int = ENTRIES_PER_FILE
-) -> DataFrame:
+def client_config_merge(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """Merge the configs fetched from deployments into each workstation's config, and switch to the newest.
 
-    Writes ``merged_configs`` (YAML text; a host with more than ``entries_per_file`` entries gets
-    several files, which clients read as one), ``backups`` of the replaced configs, stamped with the
-    time of the newest fetch, and ``rejected_configs``.
+    Writes ``merged_configs`` (one YAML text per host), ``backups`` of the replaced configs, stamped
+    with the time of the newest fetch, and ``rejected_configs``.
     """
     layers = checkpointed(config_layers(read_table(spark, source, "config_files")))
     usable = layers.where("reason IS NULL")
@@ -125,7 +120,7 @@ def client_config_merge(
         .select("host", F.concat(F.lit(BACKUP_PREFIX), utc_text("fetched_at")).alias("file_name"), "body")
     )
     Outputs(spark, out_dir, "client_config_merge").tables(
-        merged_configs=_config_documents(hosts, entries, entries_per_file),
+        merged_configs=_config_documents(hosts, entries),
         backups=backups,
         rejected_configs=layers.where("reason IS NOT NULL").select("seq", "host", "model", "file_name", "reason"),
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetscope.functions.yaml_text import assignments_to_yaml, yaml_assignments
+from fleetscope.functions.yaml_text import PATH_SYNTAX, assignments_to_yaml, yaml_assignments
 from fleetscope.operators.events import latest
 from fleetscope.sinks.outputs import Outputs
 from fleetscope.sources.tables import Source, read_table
@@ -69,15 +69,17 @@ def surviving_assignments(layers: DataFrame) -> DataFrame:
 
 def _settings(assignments: DataFrame) -> DataFrame:
     """One row per scalar of each assignment, under its dotted path."""
-    return assignments.select("*", F.inline("scalars")).selectExpr(
-        *_RELEASE, "array_join(keys, '.') || suffix AS setting_path", "text AS setting", "layer"
+    path = F.array_join(F.transform("keys", lambda key: F.regexp_replace(key, PATH_SYNTAX, r"\\$0")), ".")
+    return assignments.select("*", path.alias("path"), F.inline("scalars")).selectExpr(
+        *_RELEASE, "path || suffix AS setting_path", "text AS setting", "layer"
     )
 
 
 def release_values_merge(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """Every scalar setting of each release after its old values, new values and overrides, and which supplied it.
 
-    Mappings merge key by key; any other value, lists included, is replaced whole. Writes
+    Mappings merge key by key; any other value, lists included, is replaced whole. In a path, a
+    backslash precedes each dot, opening bracket and backslash that is part of a key. Writes
     ``merged_values`` (YAML text) and ``unreadable_layers``.
     """
     layers = checkpointed(value_layers(read_table(spark, source, "config_files")))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fleetscope.functions.columns import computed_once
 from fleetscope.functions.yaml_text import yaml_to_json
@@ -10,6 +11,7 @@ from fleetscope.functions.yaml_text import yaml_to_json
 
 def with_yaml_content(files: DataFrame) -> DataFrame:
     """Add ``content``, the file's mapping as a variant with text scalars, or else the ``reason`` it has none."""
-    return files.withColumn("converted", computed_once(yaml_to_json("body"))).selectExpr(
-        "* EXCEPT (converted)", "inline(array(struct(parse_json(converted.json) AS content, converted.reason)))"
+    parsed = files.withColumn("converted", computed_once(yaml_to_json("body"))).selectExpr(
+        "* EXCEPT (converted)", "inline(array(struct(try_parse_json(converted.json) AS content, converted.reason)))"
     )
+    return parsed.withColumn("reason", F.expr("IF(content IS NULL, nvl(reason, 'too_large_for_a_variant'), NULL)"))

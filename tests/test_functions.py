@@ -64,6 +64,7 @@ def test_base64_has_no_line_breaks(check):
 
 def test_only_a_whole_json_value_is_parsed(check):
     broken = ['{"a": "x"} more', '{"a": "x"}{}', '{"a": "x"},{}', '{"a": "x"}]', '{"a": "x", "b": tru}', "{'a': 'x'}"]
+    broken += ['{"a": "x"}],"x":[1', '{"a": "x"}],"x":[{}', '{}],"":[{"a": "x"}', '{"a": "x"}],"x":[]}}']
     cases = {' {"a": "x"}\n': "x", **dict.fromkeys([*broken, '{"a": "x"', '[{"a": "x"}]', "", None])}
     check(lambda given: parse_whole_json(given, "struct<a: string>")["a"], cases)
 
@@ -81,9 +82,10 @@ def test_unreadable_yaml_gets_a_reason(check):
         "- a": "not_a_mapping",
         "a: {b": "broken_yaml",
         "a: 1\n---\nb: 2": "broken_yaml",
-        "a: &loop [*loop]": "unsupported_yaml",
+        "a: *unknown": "broken_yaml",
+        "a: &loop [*loop]": "unexpandable_aliases",
         "[a]: b": "unsupported_yaml",
-        doubling: "unsupported_yaml",
+        doubling: "unexpandable_aliases",
         "a: &shared {b: c}\nd: *shared": None,
     }
     check(lambda given: yaml_to_json(given)["reason"], reasons)

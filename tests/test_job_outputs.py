@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from fleetscope.functions import yaml_text
 from fleetscope.jobs import JOBS
 from fleetscope.plans.logs.store import read_log_store
 from fleetscope.plans.topology.bundles import topology_entries
@@ -235,14 +236,22 @@ def test_merged_client_config_is_backed_up_and_stable(run, tables):
     assert rows(run("client_config_merge", tables)[0], "section", "entry_name", "settings") == first_settings
 
 
-def test_a_huge_client_config_is_written_in_parts(run, awkward):
-    result, written = run("client_config_merge", awkward, entries_per_file=4)
-    parts = [(host, load_mapping(body)) for host, body in rows(written("merged_configs"), "host", "body")]
-    sections = ("users", "clusters", "contexts")
-    listed = [(host, section, entry["name"]) for host, part in parts for section in sections for entry in part[section]]
-    assert len(parts) > len(dict(parts))
-    assert sorted(listed) == rows(result, "host", "section", "entry_name")
-    assert ("incomplete",) in rows(written("rejected_configs"), "reason")
+def test_a_huge_client_config_is_one_document_whose_contexts_resolve(spark, tables, out_dir):
+    numbers = range(17_000)
+    old = {
+        "current-context": "x7",
+        "users": [{"name": f"u{n}"} for n in numbers],
+        "clusters": [{"name": f"c{n}"} for n in numbers],
+        "contexts": [{"name": f"x{n}", "context": {"user": f"u{n}", "cluster": f"c{n}"}} for n in numbers],
+    }
+    files = {"file_name": "config", "body": json.dumps(old)}, {"file_name": "config.new", "model": "m", "body": "{}"}
+    JOBS["client_config_merge"](spark, tables.add(config_files=events(*files, host="h")), out_dir)
+    ((body,),) = rows(spark.read.parquet(f"{out_dir}/merged_configs"), "body")
+    merged, _ = yaml_text.load_mapping(body)
+    names = {member: {entry["name"] for entry in merged[f"{member}s"]} for member in ("user", "cluster", "context")}
+    assert len(names["context"]) == len(numbers) and merged["current-context"] in names["context"]
+    assert all(name in names[member] for entry in merged["contexts"] for member, name in entry["context"].items())
+    assert rows(spark.read.parquet(f"{out_dir}/rejected_configs"), "reason") == [("incomplete",)]
 
 
 def test_merged_release_values_read_back_the_same(run, awkward):
