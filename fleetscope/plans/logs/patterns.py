@@ -10,7 +10,7 @@ from fleetscope.operators.joins import broadcast_if_small, join_skewed
 from fleetscope.sinks.outputs import Outputs
 from fleetscope.sources.logs import log_records
 from fleetscope.sources.tables import Source, read_table
-from fleetscope.storage import checkpointed
+from fleetscope.storage import checkpointed, written
 
 FIELD = "<*>"
 
@@ -57,20 +57,24 @@ def _word_contexts(templates: DataFrame) -> DataFrame:
     )
 
 
-def _generalised(shapes: DataFrame, min_variety: int) -> DataFrame:
-    """Turn into a field, in each template, the word that varies most among otherwise equal templates."""
+def _new_fields(shapes: DataFrame, min_variety: int) -> DataFrame:
+    """``(template_id, words)``: the words of each template that vary among otherwise equal templates."""
     words = checkpointed(_word_contexts(shapes.select("template").distinct()))
     varying = (
         words.groupBy("context")
         .agg(F.count("*").alias("variety"), F.bool_or(F.col("word") == FIELD).alias("is_template"))
         .where((F.col("variety") >= min_variety) | F.expr("is_template AND variety > 1"))
     )
-    fields = (
+    return (
         join_skewed(words.where((F.col("word") != FIELD) & (F.col("constants") > 1)), varying, ["context"])
-        .groupBy("template_id")
-        .agg(F.expr("max_by(word, struct(variety, context)) AS word"))
+        .groupBy("template_id", "constants")
+        .agg(F.expr("sort_array(collect_list(struct(variety, context, word)), false).word AS by_variety"))
+        .selectExpr("template_id", "slice(by_variety, 1, constants - 1) AS words")
     )
-    blanked = F.transform(_pieces(), lambda piece: F.when(piece == F.col("word"), FIELD).otherwise(piece))
+
+
+def _generalised(shapes: DataFrame, fields: DataFrame) -> DataFrame:
+    blanked = F.transform(_pieces(), lambda piece: F.when(F.array_contains("words", piece), FIELD).otherwise(piece))
     return (
         shapes.withColumn("template_id", F.xxhash64("template"))
         .join(fields, "template_id", "left")
@@ -79,13 +83,13 @@ def _generalised(shapes: DataFrame, min_variety: int) -> DataFrame:
 
 
 def log_template_mining(
-    spark: SparkSession, source: Source, out_dir: str | None = None, min_variety: int = 4, passes: int = 2
+    spark: SparkSession, source: Source, out_dir: str | None = None, min_variety: int = 4
 ) -> DataFrame:
     """Assign every log line to a learned template such as ``polling <*>: not settled``, with its ``fields`` as JSON.
 
     Words that hold a digit are fields from the start, which reduces the log to its distinct shapes.
-    In each of ``passes``, a word becomes a field too if, with all else equal, ``min_variety``
-    different words or a field occur in its place. A template keeps its last constant word.
+    A word becomes a field too if, with all else equal, ``min_variety`` different words or a field
+    occur in its place. That is repeated until no template changes. A template keeps its last constant word.
 
     A message of several lines, such as a trace, is mined line by line: the first gives the template,
     and ``continuation`` lists the template and fields of the others. Putting the fields back gives the
@@ -98,9 +102,10 @@ def log_template_mining(
         .withColumn("shape", F.regexp_replace("text", _WORD_WITH_DIGIT, FIELD))
     )
     shapes = lines.groupBy("shape").agg(F.count("*").alias("n_lines")).withColumn("template", F.col("shape"))
-    for _ in range(passes):
-        shapes = _generalised(checkpointed(shapes), min_variety)
-    shapes = checkpointed(shapes.withColumn("template_id", F.xxhash64("template")))
+    shapes = checkpointed(shapes)
+    while not (found := checkpointed(_new_fields(shapes, min_variety))).isEmpty():
+        shapes = written(_generalised(shapes, found))
+    shapes = shapes.withColumn("template_id", F.xxhash64("template"))
     templates = shapes.groupBy("template_id", "template").agg(F.sum("n_lines").alias("n_lines"))
 
     fields = F.zip_with(_words("template"), _words("text"), lambda slot, word: F.when(slot == FIELD, word))

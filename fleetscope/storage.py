@@ -42,6 +42,13 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written(rows: DataFrame) -> DataFrame:
+    """Like ``checkpointed``, but as Parquet. For loops, in which the size estimates of checkpoints would multiply."""
+    path = new_folder(rows.sparkSession, "step")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def escape_glob(path: str) -> str:
     """A glob pattern that matches exactly this path."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
@@ -58,6 +65,10 @@ class Folder:
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The folder's full address, with the file system that Spark takes a bare path to mean."""
+        return self._files.makeQualified(self._hadoop_path(self.path)).toUri().toString()
+
     def has(self, name: str) -> bool:
         """Whether a file or folder of that name exists."""
         return self._files.exists(self._at(name))
@@ -67,6 +78,24 @@ class Folder:
         status = self._files.getFileStatus(self._at(name))
         return status.getLen() if status.isFile() else None
 
+    def total_size(self, name: str) -> int:
+        """The bytes of all files at any depth of a folder."""
+        return self._files.getContentSummary(self._at(name)).getLength()
+
+    def data_files(self, name: str) -> dict[str, list[int]]:
+        """``[size, modification time]`` by full path for a file, or for those that Spark would read in a folder."""
+        found, unlisted = {}, [self._at(name)]
+        while unlisted:
+            for status in self._files.listStatus(unlisted.pop()):
+                path = status.getPath()
+                if path.getName().startswith((".", "_")):
+                    continue
+                if status.isFile():
+                    found[path.toString()] = [status.getLen(), status.getModificationTime()]
+                else:
+                    unlisted.append(path)
+        return found
+
     def glob(self, pattern: str) -> list[str]:
         """The names that match a glob pattern, sorted; none if the folder does not exist yet."""
         found = self._files.globStatus(self._hadoop_path(f"{escape_glob(self.path)}/{pattern}")) or []

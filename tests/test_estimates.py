@@ -185,6 +185,14 @@ def test_planted_templates_are_recovered(spark, tables, out_dir):
     assert spark.read.parquet(f"{out_dir}/templates").count() == len(planted)
 
 
+def test_a_template_with_five_word_fields_comes_back_as_one(spark, tables, out_dir):
+    form = "user {} moved {} from {} to {} by {}"
+    words = [[f"{field}{letter}" for letter in "abcd"] for field in "vwxyz"]
+    lines = ({"line": "[info] " + form.format(*fields)} for fields in itertools.product(*words))
+    result = log_template_mining(spark, tables.add(log_lines=events(*lines)), out_dir)
+    assert rows(result.select("template").distinct()) == [(form.format(*[FIELD] * 5),)]
+
+
 def test_planted_causes_rank_above_their_symptoms_and_common_noise(spark, tables):
     apps = ["db", "web", "cache"]
     culprits = {f"failed{number}": apps[number % 3] for number in range(9)}
