@@ -49,14 +49,6 @@ def latest_and_rejected(events: DataFrame, keys: Sequence[str], accepted: Column
     )
 
 
-def arrived_after(events: DataFrame, seq: int | None) -> DataFrame:
-    """The events that arrived after ``seq``; all of them for None.
-
-    Resuming from here misses nothing as long as the table grows in arrival order.
-    """
-    return events if seq is None else events.where(F.col("seq") > seq)
-
-
 def increments(events: DataFrame, count: int) -> list[tuple[DataFrame, int]]:
     """The events in arrival order, as up to ``count`` pairs of ``(events, last seq covered)``."""
     low, high = events.agg(F.min("seq"), F.max("seq")).first()

@@ -4,32 +4,43 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetscope.operators.ordered import CHUNK_ROWS
+
+# ``latest_at`` packs ts and seq into one number. With a struct there, Spark would aggregate by sorting.
 STATISTICS = """
-    n bigint, min_value double, max_value double, sum_value double,
-    latest struct<ts: timestamp, seq: bigint, reading: double>"""
+    n bigint, min_value double, max_value double, sum_value double, latest_value double, latest_at decimal(38, 0)"""
 
 _OF_ONE_SAMPLE = (
     "1L AS n",
     "reading AS min_value",
     "reading AS max_value",
     "reading AS sum_value",
-    "struct(ts, seq, reading) AS latest",
+    "reading AS latest_value",
+    f"unix_micros(ts) * {2**64} + seq AS latest_at",
 )
 _MERGED = (
     "sum(n) AS n",
     "min(min_value) AS min_value",
     "max(max_value) AS max_value",
     "sum(sum_value) AS sum_value",
-    "max(latest) AS latest",
+    "max_by(latest_value, latest_at) AS latest_value",
+    "max(latest_at) AS latest_at",
 )
+_SAMPLED_SHARE = 0.001
+
 
+def sample_statistics(samples: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``STATISTICS`` in which each sample counts once: one row per key, or a few if one key is too large for a task.
 
-def as_statistics(samples: DataFrame, *keys: Column | str) -> DataFrame:
-    """The keys and ``STATISTICS`` of each sample by itself."""
-    return samples.select(*keys, *map(F.expr, _OF_ONE_SAMPLE))
+    Copies of a sample share their key and their salt, so one shuffle serves both to drop them and to sum.
+    """
+    crowd = samples.sample(_SAMPLED_SHARE, seed=0).groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+    salt = F.pmod(F.hash("seq"), int(crowd / _SAMPLED_SHARE / CHUNK_ROWS) + 1).alias("salt")
+    salted = samples.select(*keys, salt, "seq", "ts", "reading").repartition(*keys, "salt").distinct()
+    return combine_statistics(salted.selectExpr(*keys, "salt", *_OF_ONE_SAMPLE), [*keys, "salt"]).drop("salt")
 
 
 def combine_statistics(statistics: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -39,5 +50,5 @@ def combine_statistics(statistics: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def reported_statistics(statistics: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``STATISTICS`` as they are shown, with the mean and the latest reading."""
-    derived = ("sum_value / n AS mean_value", "latest.reading AS latest_value")
+    derived = ("sum_value / n AS mean_value", "latest_value")
     return statistics.selectExpr(*keys, "n", "min_value", "max_value", "sum_value", *derived)

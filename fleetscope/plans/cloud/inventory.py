@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.functions.times import utc_day
-from fleetscope.operators.events import arrived_after, increments
 from fleetscope.operators.graph import forest_roots
 from fleetscope.operators.joins import with_presence
 from fleetscope.operators.ordered import Ordering, with_next
 from fleetscope.operators.reconcile import with_missing_parent
 from fleetscope.sinks.event_store import EventStore
+from fleetscope.sinks.increments import pending_increments
 from fleetscope.sinks.merged_table import MergedTable
 from fleetscope.sinks.outputs import Outputs
 from fleetscope.sources.listings import current_inventory, current_listings, is_readable, resource_rows
@@ -25,7 +25,7 @@ _RESOURCE = ("model", "kind", "resource_id")
 # listing needs that timeline to find its place, and in one table both are committed together.
 _INVENTORY = """
     model string, kind string, resource_id string, res_name string, detail string,
-    first_seen timestamp, last_seen timestamp, deleted_at timestamp, last_seq bigint, pos int"""
+    first_seen timestamp, last_seen timestamp, last_seq bigint, pos int"""
 
 
 def listing_rows(spark: SparkSession, source: Source) -> DataFrame:
@@ -87,8 +87,8 @@ def _sightings(listings: DataFrame) -> DataFrame:
 
 
 def _combine_sightings(rows: DataFrame) -> DataFrame:
-    """One row per resource and per listing. A resource is deleted at the listing that follows its last one."""
-    merged = checkpointed(
+    """One row per resource and per listing."""
+    return (
         rows.groupBy(*_RESOURCE, F.expr("IF(resource_id IS NULL, last_seq, NULL)"))
         .agg(
             F.min("first_seen").alias("first_seen"),
@@ -96,10 +96,16 @@ def _combine_sightings(rows: DataFrame) -> DataFrame:
         )
         .select(*_RESOURCE, "first_seen", "last.*")
     )
+
+
+def read_inventory(spark: SparkSession, path: str) -> DataFrame:
+    """The inventory kept at ``path``. A resource is marked deleted by the stored listing that follows its last one."""
+    merged = checkpointed(MergedTable(spark, path, _INVENTORY, _combine_sightings).read())
     listings = merged.where("resource_id IS NULL")
     timeline = Ordering.by_time("model", "kind", order=("last_seen", "last_seq")).sized_on(listings)
     successors = with_next(listings, timeline, ["last_seen"])
-    return merged.join(successors.selectExpr("last_seq", "next.last_seen AS deleted_at"), "last_seq", "left")
+    deletions = successors.selectExpr("last_seq", "next.last_seen AS deleted_at")
+    return merged.where("resource_id IS NOT NULL").join(deletions, "last_seq", "left").drop("last_seq", "pos")
 
 
 def resource_inventory_sync(
@@ -107,18 +113,14 @@ def resource_inventory_sync(
 ) -> DataFrame:
     """Bring the stored ``inventory`` up to date: every resource ever listed, with when it came and went.
 
-    Listings that arrived since the last run are merged in ``increment_count`` commits. A resource
+    Files that arrived since the last run are merged in ``increment_count`` commits. A resource
     that is listed again is alive again. Unreadable listings delete nothing and are added to
     ``unreadable_listings``.
     """
     outputs = Outputs(spark, out_dir, "resource_inventory_sync")
-    inventory = MergedTable(
-        spark, outputs.path("inventory"), _INVENTORY, _combine_sightings, shard_by=["model", "kind"]
-    )
+    inventory = MergedTable(spark, outputs.path("inventory"), _INVENTORY, _combine_sightings)
     quarantine = EventStore(spark, outputs.path("unreadable_listings"), f"{SCHEMAS['listings']}, day date", ["day"])
-
-    pending = arrived_after(read_table(spark, source, "listings"), inventory.progress.get("seq"))
-    quarantine.append(pending.where(~is_readable()).withColumn("day", utc_day("ts")))
-    for increment, last_seq in increments(pending, increment_count):
-        inventory.merge(_sightings(increment), near=increment, seq=last_seq)
-    return inventory.read().where("resource_id IS NOT NULL").drop("last_seq", "pos")
+    for increment, progress in pending_increments(spark, source, "listings", inventory, increment_count):
+        quarantine.append(increment.where(~is_readable()).withColumn("day", utc_day("ts")))
+        inventory.merge(_sightings(increment), **progress)
+    return read_inventory(spark, inventory.path)

@@ -48,7 +48,9 @@ def log_store_load(spark: SparkSession, source: Source, out_dir: str | None = No
     Only the days that the lines fall on are rewritten, so a day can be loaded again, whole or just
     its late lines, without repeating a row.
     """
-    path = Outputs(spark, out_dir, "log_store_load").path("store")
+    outputs = Outputs(spark, out_dir, "log_store_load")
+    outputs.quarantine(source, "log_lines")
+    path = outputs.path("store")
     log_store(spark, path).reload(log_records(read_table(spark, source, "log_lines")))
     return read_log_store(spark, path)
 

@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.functions.times import HOUR, MINUTE, seconds_between, shifted, slot, slot_start, utc_day
-from fleetscope.operators.events import arrived_after, increments, latest_value, once
+from fleetscope.operators.events import latest_value, once
 from fleetscope.operators.ordered import Ordering, with_previous
-from fleetscope.operators.statistics import STATISTICS, as_statistics, combine_statistics, reported_statistics
+from fleetscope.operators.statistics import STATISTICS, combine_statistics, reported_statistics, sample_statistics
+from fleetscope.sinks.increments import pending_increments
 from fleetscope.sinks.merged_table import MergedTable
 from fleetscope.sinks.outputs import Outputs
+from fleetscope.sinks.tally import Tally
 from fleetscope.sources.metrics import SCRAPE_SECONDS, USAGE_METRICS, finite_samples, series_points
 from fleetscope.sources.tables import Source, read_table
 
@@ -35,9 +37,8 @@ def _at_every_resolution(rows: DataFrame, ts: str) -> DataFrame:
 
 def _bucket_statistics(samples: DataFrame) -> DataFrame:
     """Partial statistics at every resolution. Samples are only summed into the finest buckets."""
-    events = once(samples, "ts", "model", "metric", "reading")
-    own = as_statistics(events, "model", "metric", slot_start("ts", RESOLUTIONS[0]).alias("finest_start"))
-    return _at_every_resolution(combine_statistics(own, ["model", "metric", "finest_start"]), "finest_start")
+    bucketed = samples.withColumn("finest_start", slot_start("ts", RESOLUTIONS[0]))
+    return _at_every_resolution(sample_statistics(bucketed, ["model", "metric", "finest_start"]), "finest_start")
 
 
 def metric_rollup(
@@ -45,9 +46,9 @@ def metric_rollup(
 ) -> DataFrame:
     """Count, minimum, maximum, sum, mean and latest reading per model and metric, at each of ``RESOLUTIONS``.
 
-    Samples that arrived since the last run are merged into the table ``rollups`` in
-    ``increment_count`` commits. It is laid out by resolution and day, and a late sample rewrites only
-    its own day.
+    Files that arrived since the last run are merged into the table ``rollups`` in
+    ``increment_count`` commits. It is laid out by resolution and day, and a late sample adds only to
+    its own buckets.
     """
     rollups = MergedTable(
         spark,
@@ -56,10 +57,9 @@ def metric_rollup(
         partial(combine_statistics, keys=_BUCKET),
         layout={"resolution": F.col("step_seconds"), "day": utc_day("bucket_start")},
     )
-    pending = arrived_after(read_table(spark, source, "metric_samples"), rollups.progress.get("seq"))
-    for increment, last_seq in increments(pending, increment_count):
-        samples = finite_samples(increment)
-        rollups.merge(_bucket_statistics(samples), near=_at_every_resolution(samples, "ts"), seq=last_seq)
+    tally = Tally(spark, rollups)
+    for samples, progress in pending_increments(spark, source, "metric_samples", rollups, increment_count):
+        tally.add(finite_samples(samples), _bucket_statistics, **progress)
     return reported_statistics(rollups.read(), _BUCKET)
 
 

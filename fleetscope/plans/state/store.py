@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from fleetscope.functions.text import non_empty
 from fleetscope.functions.times import whole_seconds_between
-from fleetscope.operators.events import arrived_after, increments, latest, once
+from fleetscope.operators.events import latest, once
 from fleetscope.operators.ordered import Ordering, as_of_join
+from fleetscope.sinks.increments import pending_increments
 from fleetscope.sinks.merged_table import MergedTable
 from fleetscope.sinks.outputs import Outputs
 from fleetscope.sources.tables import Source, read_table, read_tables
@@ -45,15 +46,13 @@ def state_store_upsert(
 ) -> DataFrame:
     """Bring the stored table ``state`` up to date with the log, and return it.
 
-    Writes that arrived since the last run are merged in ``increment_count`` commits, each recording
+    Files that arrived since the last run are merged in ``increment_count`` commits, each recording
     how far it got. A late write never replaces a newer value.
     """
     path = Outputs(spark, out_dir, "state_store_upsert").path("state")
-    state = MergedTable(spark, path, _STATE, _current_state, shard_by=_KEY)
-    pending = arrived_after(read_table(spark, source, "kv_log"), state.progress.get("seq"))
-    for increment, last_seq in increments(pending, increment_count):
-        writes = _writes(increment)
-        state.merge(writes, near=writes, seq=last_seq)
+    state = MergedTable(spark, path, _STATE, _current_state)
+    for increment, progress in pending_increments(spark, source, "kv_log", state, increment_count):
+        state.merge(_writes(increment), **progress)
     return state.read()
 
 

@@ -66,6 +66,7 @@ def health_report(spark: SparkSession, source: Source, out_dir: str | None = Non
     exported = report.selectExpr("model", "message", "return_code AS returnCode", "is_complete AS isComplete")
 
     outputs = Outputs(spark, out_dir, "health_report")
+    outputs.quarantine(source, "status_docs")
     side_by_side(
         spark, lambda: outputs.json_lines("verdicts", exported), lambda: outputs.table("unreadable_docs", unreadable)
     )

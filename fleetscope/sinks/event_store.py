@@ -1,4 +1,4 @@
-"""A Parquet store that holds each event once, in folders by day."""
+"""A Parquet store that holds each event once, in folders by day or hour."""
 
 from __future__ import annotations
 
@@ -14,59 +14,60 @@ from fleetscope.storage import Folder
 
 
 class EventStore:
-    """Events partitioned by ``layout``, whose first column is the UTC day of the event.
+    """Events partitioned by ``layout``, whose first column is their *period*, such as the UTC day or hour.
 
-    Copies of an event share their day, so a write never has to look at any other day. Both ways of
-    writing can be repeated, after a crash or a redelivery, without adding a row twice.
+    Copies of an event share their period, so a write never has to look at any other. Both ways of
+    writing can be repeated, after a crash or a redelivery, without adding a row twice. Files are sorted
+    by ``sort_by``, so that a read of a few values of that column skips most of each file.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, layout: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, schema: str, layout: Sequence[str], sort_by: str = "seq"):
         self.path = path
         self._spark = spark
         self._folder = Folder(spark, path)
         self._nothing = empty_table(spark, schema)
         self._layout = list(layout)
-        self._day = layout[0]
+        self._period = layout[0]
+        self._sort_by = sort_by
 
-    def read(self, days: Iterable[dt.date] | None = None) -> DataFrame:
-        """The stored events; with ``days``, only the folders of those days are listed and read."""
-        folders = self._day_folders()
-        if days is not None:
-            folders = sorted({f"{self._day}={day}" for day in days}.intersection(folders))
+    def read(self, periods: Iterable[dt.date | int] | None = None) -> DataFrame:
+        """The stored events; with ``periods``, only the folders of those are listed and read."""
+        folders = self._period_folders()
+        if periods is not None:
+            folders = sorted({f"{self._period}={period}" for period in periods}.intersection(folders))
         if not folders:
             return self._nothing
         reader = self._spark.read.schema(self._nothing.schema).option("basePath", self.path)
         return reader.parquet(*(f"{self.path}/{name}" for name in folders)).select(self._nothing.columns)
 
-    def copies_of(self, events: DataFrame) -> DataFrame:
-        """Few stored events that are sure to include every copy of the given ones."""
-        if not self._day_folders():
+    def near(self, rows: DataFrame, column: str) -> DataFrame:
+        """The stored events in the periods of some rows, within those rows' range of ``column``."""
+        if not self._period_folders():
             return self._nothing
-        extents = events.groupBy(self._day).agg(F.min("seq"), F.max("seq")).collect()
+        extents = rows.groupBy(self._period).agg(F.min(column), F.max(column)).collect()
         if not extents:
             return self._nothing
-        days, lows, highs = zip(*extents)
-        # Files cover narrow ranges of seq, so their statistics rule most of them out.
-        return self.read(days).where(F.col("seq").between(min(lows), max(highs)))
+        periods, lows, highs = zip(*extents)
+        return self.read(periods).where(F.col(column).between(min(lows), max(highs)))
 
     def append(self, events: DataFrame) -> None:
         """Add the events that are not stored yet. Suits frequent small batches: nothing is rewritten."""
-        unseen = events.join(self.copies_of(events), "seq", "left_anti")
+        unseen = events.join(self.near(events, "seq"), "seq", "left_anti")
         # Appends share one staging folder by default, and would publish what a killed one left there.
         own_staging = {"mapreduce.job.application.attempt.id": uuid.uuid4().int % 2**31}
         self._writer(unseen).options(**own_staging).parquet(self.path, mode="append")
 
     def reload(self, events: DataFrame) -> None:
-        """Rewrite the days that the events fall on, as what they held plus the events. Also compacts them."""
-        if self._day_folders():
-            days = [day for (day,) in events.select(self._day).distinct().collect()]
-            events = events.unionByName(self.read(days))
+        """Rewrite the periods that the events fall in, as what they held plus the events. Also compacts them."""
+        if self._period_folders():
+            periods = [period for (period,) in events.select(self._period).distinct().collect()]
+            events = events.unionByName(self.read(periods))
         self._writer(events).option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
 
-    def _day_folders(self) -> list[str]:
-        return self._folder.glob(f"{self._day}=*")
+    def _period_folders(self) -> list[str]:
+        return self._folder.glob(f"{self._period}=*")
 
     def _writer(self, events: DataFrame) -> DataFrameWriter:
-        # Rebalancing gives a quiet folder one file and spreads a flooded one over many tasks.
-        placed = events.select(self._nothing.columns).distinct().hint("rebalance", *self._layout)
-        return placed.write.partitionBy(*self._layout)
+        # One shuffle brings copies together, gives a quiet folder one file, and spreads a flooded one over tasks.
+        placed = events.select(self._nothing.columns).repartitionByRange(*self._layout, "seq").distinct()
+        return placed.sortWithinPartitions(*self._layout, self._sort_by).write.partitionBy(*self._layout)

@@ -3,33 +3,35 @@
 from __future__ import annotations
 
 import json
-import math
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.sources.tables import empty_table
-from fleetscope.storage import Folder, checkpointed
+from fleetscope.storage import Folder
 
 Combine = Callable[[DataFrame], DataFrame]
+# The folders that hold a piece of each partition, oldest first.
+Pieces = Mapping[str, list[str]]
 
-# A table gets its number of shards from the size of the cluster that creates it, and keeps it.
-_CORES_PER_SHARD = 4
+BACKLOG = 8
 
 
 class MergedTable:
     """Upserts on plain Parquet, for one writer and any number of readers.
 
-    A merge writes the partitions it changes to a new folder, then publishes a small commit file
-    that lists the live folders and how far the input has been consumed. Readers follow the last
-    commit, so they never see half a merge, and a job that stops resumes from ``progress``.
+    A merge writes just its changes to a new folder, then publishes a small commit file that lists
+    the live folders and how far the input has been consumed. Readers follow the last commit, so they
+    never see half a merge, and a job that stops resumes from ``progress``.
 
-    ``combine`` reduces any mix of stored and new rows to one row per key. Partitions are given by
-    ``layout`` (folder name to a number or date) or by hashing ``shard_by``; all rows of a key must
-    share one. With ``backlog`` above 0, that many merges only add their changes to a partition,
-    to be combined on reading, before one rewrites it. That keeps frequent small merges cheap.
+    ``combine`` reduces any mix of stored and new rows to one row per key, in any grouping. With
+    None, rows are only appended, without a shuffle. ``layout`` (folder name to a number or date)
+    partitions the table; all rows of a key must share a partition.
+
+    Once over ``backlog`` merges have added to a partition, its newest pieces are made one. An older
+    piece joins in only when the newer ones have grown as large, so small merges never rewrite a large table.
     """
 
     def __init__(
@@ -37,11 +39,10 @@ class MergedTable:
         spark: SparkSession,
         path: str,
         schema: str,
-        combine: Combine,
+        combine: Combine | None,
         *,
         layout: Mapping[str, Column] | None = None,
-        shard_by: Sequence[str] = (),
-        backlog: int = 0,
+        backlog: int = BACKLOG,
     ):
         self.path = path
         self._spark = spark
@@ -49,8 +50,15 @@ class MergedTable:
         self._nothing = empty_table(spark, schema)
         self._combine = combine
         self._backlog = backlog
-        self._commit = self._last_commit()
-        self._layout = layout or {"shard": F.pmod(F.xxhash64(*shard_by), self._commit["shards"])}
+        self._rebalances = bool(layout and combine)
+        self._layout = layout or {"part": F.lit(0)}
+        versions = (name.removeprefix("commits/").removesuffix(".json") for name in self._folder.glob("commits/*.json"))
+        self._commit = self._read_commit(max(map(int, versions), default=0))
+
+    @property
+    def version(self) -> int:
+        """The number of the last commit; 0 for a new table."""
+        return self._commit["version"]
 
     @property
     def progress(self) -> dict:
@@ -60,47 +68,40 @@ class MergedTable:
     def read(self, near: DataFrame | None = None) -> DataFrame:
         """The table's rows; with ``near``, only the partitions that those rows would fall in."""
         live = self._commit["partitions"]
-        partitions = list(live) if near is None else self._stored_partitions_of(near)
-        rows = self._scan(partitions)
-        if any(len(live[partition]) > 1 for partition in partitions):
-            return self._combine(rows).select(self._nothing.columns)
-        return rows
-
-    def merge(self, changes: DataFrame, near: DataFrame | None = None, **progress) -> None:
-        """Combine ``changes`` with the stored rows and record ``progress``, both or neither.
-
-        ``near`` can give rows that fall in the same partitions but are cheaper to compute, which
-        saves a checkpoint of the changes.
-        """
-        live = self._commit["partitions"]
-        rewritten = []
-        if any(len(folders) > self._backlog for folders in live.values()):
-            if near is None:
-                near = changes = checkpointed(changes)
-            rewritten = [name for name in self._stored_partitions_of(near) if len(live[name]) > self._backlog]
-        merged = self._combine(self._scan(rewritten).unionByName(changes, allowMissingColumns=True))
-
-        version = self._commit["version"] + 1
-        folder = f"data/{version:010d}-{uuid.uuid4().hex[:8]}"
-        partitions = {name: folders for name, folders in live.items() if name not in rewritten}
-        for name in self._write(merged, folder):
-            partitions[name] = [*partitions.get(name, []), folder]
-        commit = {**self._commit, "version": version, "partitions": partitions, "progress": progress}
-        self._folder.publish_text(f"commits/{version:010d}.json", json.dumps(commit))
+        wanted = list(live) if near is None else self._stored_partitions_of(near)
+        settled = self._scan({name: live[name] for name in wanted if len(live[name]) == 1})
+        layered = {name: live[name] for name in wanted if len(live[name]) > 1}
+        return settled.unionByName(self._combined(self._scan(layered))) if layered else settled
+
+    def merge(self, changes: DataFrame, **progress) -> None:
+        """Combine ``changes`` with the stored rows and record ``progress``, both or neither."""
+        changes = self._nothing.unionByName(changes, allowMissingColumns=True)
+        partitions = self._added(self._commit["partitions"], changes)
+        crowded = {
+            name: self._worth_joining(name, held) for name, held in partitions.items() if len(held) > self._backlog + 1
+        }
+        if crowded:
+            left = {name: held[: len(held) - len(crowded.get(name, ()))] for name, held in partitions.items()}
+            partitions = self._added({name: held for name, held in left.items() if held}, self._scan(crowded))
+        commit = {"version": self.version + 1, "partitions": partitions, "progress": progress}
+        self._folder.publish_text(f"commits/{commit['version']:010d}.json", json.dumps(commit))
         self._commit = commit
 
+    def rewind(self, version: int) -> None:
+        """Go on from the rows of an earlier commit; the next merge makes that final."""
+        if version != self.version:
+            self._commit = {**self._read_commit(version), "version": self.version}
+
     def superseded_folders(self) -> list[str]:
         """Folders that the last commit no longer lists. They can be deleted once their readers are done."""
         live = set(self._paths(self._commit["partitions"]))
         written = (f"{self.path}/{name}" for name in self._folder.glob(f"data/*/{self._partition_glob()}"))
         return [path for path in written if path not in live]
 
-    def _last_commit(self) -> dict:
-        commits = self._folder.glob("commits/*.json")
-        if commits:
-            return json.loads(self._folder.read_text(commits[-1]))
-        shards = math.ceil(self._spark.sparkContext.defaultParallelism / _CORES_PER_SHARD)
-        return {"version": 0, "shards": shards, "partitions": {}, "progress": {}}
+    def _read_commit(self, version: int) -> dict:
+        if version:
+            return json.loads(self._folder.read_text(f"commits/{version:010d}.json"))
+        return {"version": 0, "partitions": {}, "progress": {}}
 
     def _partition_glob(self) -> str:
         return "/".join(f"{name}=*" for name in self._layout)
@@ -113,16 +114,25 @@ class MergedTable:
         names = ("/".join(f"{name}={value}" for name, value in row.asDict().items()) for row in touched)
         return [name for name in names if name in live]
 
-    def _paths(self, partitions: Iterable[str]) -> list[str]:
-        live = self._commit["partitions"]
-        return [f"{self.path}/{folder}/{name}" for name in partitions for folder in live[name]]
+    def _worth_joining(self, partition: str, folders: list[str]) -> list[str]:
+        """The folders from the first that is no larger than all later ones together; at least the last two."""
+        sizes = [self._folder.total_size(f"{folder}/{partition}") for folder in folders]
+        return folders[next((at for at in range(len(sizes) - 1) if sizes[at] <= sum(sizes[at + 1 :])), -2) :]
+
+    def _paths(self, pieces: Pieces) -> list[str]:
+        return [f"{self.path}/{folder}/{name}" for name, folders in pieces.items() for folder in folders]
+
+    def _scan(self, pieces: Pieces) -> DataFrame:
+        return self._spark.read.schema(self._nothing.schema).parquet(*self._paths(pieces)) if pieces else self._nothing
 
-    def _scan(self, partitions: Iterable[str]) -> DataFrame:
-        paths = self._paths(partitions)
-        return self._spark.read.schema(self._nothing.schema).parquet(*paths) if paths else self._nothing
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        return (self._combine(rows) if self._combine else rows).select(self._nothing.columns)
 
-    def _write(self, rows: DataFrame, folder: str) -> list[str]:
-        """Write the rows under ``folder`` and return the partitions that they made."""
-        placed = rows.select(self._nothing.columns).withColumns(dict(self._layout)).hint("rebalance", *self._layout)
+    def _added(self, pieces: Pieces, rows: DataFrame) -> Pieces:
+        """Write the rows, combined, to a new folder, and list that after the other pieces of its partitions."""
+        folder = f"data/{self.version + 1:010d}-{uuid.uuid4().hex[:8]}"
+        placed = self._combined(rows).withColumns(dict(self._layout))
+        placed = placed.hint("rebalance", *self._layout) if self._rebalances else placed
         placed.write.partitionBy(*self._layout).parquet(f"{self.path}/{folder}")
-        return [name.removeprefix(f"{folder}/") for name in self._folder.glob(f"{folder}/{self._partition_glob()}")]
+        made = (name.removeprefix(f"{folder}/") for name in self._folder.glob(f"{folder}/{self._partition_glob()}"))
+        return {**pieces, **{name: [*pieces.get(name, ()), folder] for name in made}}

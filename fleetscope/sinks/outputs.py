@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetscope.sources.tables import Source, unreadable_input
 from fleetscope.storage import new_folder
 
 
@@ -37,10 +38,11 @@ class Outputs:
         """Where the result of that name is kept."""
         return f"{self._folder}/{name}"
 
-    def table(self, name: str, rows: DataFrame) -> DataFrame:
+    def table(self, name: str, rows: DataFrame, folders_by: Sequence[str] = ()) -> DataFrame:
         """Write a Parquet table and return it as stored, so that reading it repeats no work."""
-        rows.write.parquet(self.path(name), mode="overwrite")
-        return self._spark.read.schema(rows.schema).parquet(self.path(name))
+        placed = rows.hint("rebalance", *folders_by) if folders_by else rows
+        placed.write.parquet(self.path(name), mode="overwrite", partitionBy=list(folders_by))
+        return self._spark.read.schema(rows.schema).parquet(self.path(name)).select(rows.columns)
 
     def tables(self, **tables: DataFrame) -> dict[str, DataFrame]:
         """Write several independent tables side by side and return them as stored."""
@@ -50,3 +52,8 @@ class Outputs:
     def json_lines(self, name: str, rows: DataFrame) -> None:
         """Write one JSON object per line, null members included."""
         rows.write.json(self.path(name), mode="overwrite", ignoreNullFields=False)
+
+    def quarantine(self, source: Source, table: str) -> None:
+        """If an input table is given as raw files, write its ``unreadable_input`` under that name."""
+        if (unreadable := unreadable_input(self._spark, source, table)) is not None:
+            self.table(f"unreadable_input/{table}", unreadable)

@@ -7,13 +7,14 @@ plain YAML files under ``bundle_docs.yaml/``.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
+from fleetscope.functions.columns import computed_once
 from fleetscope.sources.schemas import SCHEMAS
 from fleetscope.storage import Folder, escape_glob
 
@@ -22,27 +23,26 @@ Source = str | Mapping[str, DataFrame]
 _FORMATS = {"parquet": "parquet", "jsonl": "json", "yaml": "binaryFile"}
 _BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
 _BUNDLE_FILE = r"\A(-?[0-9]+)\.(-?[0-9]+)\.(.*)\z"
+_UPLOAD_KEY = ["doc_id", "bundle_id", "file_name"]
+_TORN = "_corrupt_record"
 
-# Status documents compress some fifty times, so a file too small for Spark to split can still be
-# seconds of parsing. Such a file is dealt out to all cores first.
-_DENSE_TABLES = {"status_docs"}
-_UNSPLIT_BYTES_PER_CORE = 2 * 1024 * 1024
 
-
-def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
-    """The table ``name``, with its declared schema."""
+def read_table(spark: SparkSession, source: Source, name: str, files: Iterable[str] | None = None) -> DataFrame:
+    """The table ``name`` with its declared schema, or just some of its ``table_files``."""
     if isinstance(source, Mapping):
         return source[name]
     folder = Folder(spark, source)
     entry, file_format = _locate(folder, name)
     if file_format == "binaryFile":
-        return read_bundle_files(spark, f"{folder.path}/{entry}")
-    rows = _load(spark.read, f"{folder.path}/{entry}", file_format, name)
-    if name in _DENSE_TABLES:
-        cores, size = spark.sparkContext.defaultParallelism, folder.file_size(entry)
-        if size is not None and size < cores * _UNSPLIT_BYTES_PER_CORE:
-            return rows.repartition(cores, "seq")
-    return rows
+        return _uploads(spark, f"{folder.path}/{entry}").dropna(subset=_UPLOAD_KEY).drop("file")
+    paths = f"{folder.path}/{entry}" if files is None else [escape_glob(file) for file in files]
+    return _intact(spark.read.load(paths, file_format, SCHEMAS[name]), file_format)
+
+
+def table_files(spark: SparkSession, source: str, name: str) -> dict[str, list[int]]:
+    """The size and modification time of each file of a table in a folder."""
+    folder = Folder(spark, source)
+    return folder.data_files(_locate(folder, name)[0])
 
 
 def read_tables(spark: SparkSession, source: Source, *names: str) -> list[DataFrame]:
@@ -56,11 +56,29 @@ def read_stream(spark: SparkSession, source: Source, name: str) -> DataFrame:
         return source[name]
     folder = Folder(spark, source)
     entry, file_format = _locate(folder, name)
-    # A stream can watch a folder or a glob pattern, but not the path of one file.
-    is_folder = folder.file_size(entry) is None
-    path = f"{folder.path}/{entry}" if is_folder else f"{escape_glob(folder.path)}/{{{entry}}}"
-    batch_bytes = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
-    return _load(spark.readStream.option("maxBytesPerTrigger", batch_bytes), path, file_format, name)
+    return _intact(_stream(spark, folder, entry, file_format, SCHEMAS[name]), file_format)
+
+
+def unreadable_input(spark: SparkSession, source: Source, name: str, streaming: bool = False) -> DataFrame | None:
+    """``(file, reason, content)`` of what is left out of a table; None for a form in which nothing can be.
+
+    That is each 'torn_line' of JSON that is no record, and each upload with a 'bad_file_name'.
+    """
+    if isinstance(source, Mapping):
+        return None
+    folder = Folder(spark, source)
+    entry, file_format = _locate(folder, name)
+    path, schema = f"{folder.path}/{entry}", f"{SCHEMAS[name]}, {_TORN} string"
+    if file_format == "binaryFile":
+        misnamed = _uploads(spark, path).where(" OR ".join(f"{part} IS NULL" for part in _UPLOAD_KEY))
+        return misnamed.selectExpr("file", "'bad_file_name' AS reason", "body AS content")
+    if file_format == "json":
+        lines = _stream(spark, folder, entry, file_format, schema) if streaming else spark.read.json(path, schema)
+        # A filter inside the parser would skip a line at its first member, before finding it torn.
+        is_torn = computed_once(F.isnull(lines.columns[0])).alias("is_torn")
+        torn = lines.select("_metadata.file_path", _TORN, is_torn).where("is_torn")
+        return torn.selectExpr("file_path AS file", "'torn_line' AS reason", f"{_TORN} AS content")
+    return None
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
@@ -69,35 +87,42 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
 
 
 def bundle_file_name(bundle_id: int, doc_id: int, file_name: str) -> str:
-    """The name under which ``read_bundle_files`` expects an upload: ``BUNDLE_ID.DOC_ID.FILE_NAME``, URL-quoted."""
+    """The name of an upload in ``bundle_docs.yaml/``: ``BUNDLE_ID.DOC_ID.FILE_NAME``, URL-quoted."""
     return f"{bundle_id}.{doc_id}.{quote(file_name, safe='')}"
 
 
-def read_bundle_files(spark: SparkSession, path: str) -> DataFrame:
-    """The table ``bundle_docs`` from YAML files at any depth under ``path``; other file names are ignored.
-
-    Spark never lists a file of zero bytes, so an empty upload must be stored as a line break.
-    """
+def _uploads(spark: SparkSession, path: str) -> DataFrame:
+    """``bundle_docs`` and the ``file`` of each row, from files at any depth; null where a name does not parse."""
     files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    # Spark lists files of zero bytes, but gives no rows for them.
+    listed = pa.table({"file": pa.array([uri.rpartition("/")[2] for uri in files.inputFiles()], pa.string())})
     # Left alone, Spark would start a task for every few dozen of these tiny files.
-    files = files.coalesce(spark.sparkContext.defaultParallelism * 2)
+    files = files.coalesce(spark.sparkContext.defaultParallelism * 2).select(
+        F.col("_metadata.file_name").alias("file"), F.make_valid_utf8(F.col("content").cast("string")).alias("body")
+    )
+    empty = spark.createDataFrame(listed).join(files, "file", "left_anti").withColumn("body", F.lit(""))
     # The name arrives as part of a URI, which quotes it a second time.
-    name = F.url_decode("_metadata.file_name")
-    return files.select(
+    name = F.url_decode("file")
+    return files.unionByName(empty).select(
         F.regexp_extract(name, _BUNDLE_FILE, 2).try_cast("bigint").alias("doc_id"),
         F.regexp_extract(name, _BUNDLE_FILE, 1).try_cast("bigint").alias("bundle_id"),
         F.try_url_decode(F.regexp_extract(name, _BUNDLE_FILE, 3)).alias("file_name"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
-    ).dropna(subset=["doc_id", "bundle_id", "file_name"])
+        "body",
+        name.alias("file"),
+    )
+
+
+def _stream(spark: SparkSession, folder: Folder, entry: str, file_format: str, schema: str) -> DataFrame:
+    # A stream can watch a folder or a glob pattern, but not the path of one file.
+    is_folder = folder.file_size(entry) is None
+    path = f"{folder.path}/{entry}" if is_folder else f"{escape_glob(folder.path)}/{{{entry}}}"
+    batch_bytes = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
+    return spark.readStream.option("maxBytesPerTrigger", batch_bytes).load(path, file_format, schema)
 
 
-def _load(reader: DataFrameReader | DataStreamReader, path: str, file_format: str, name: str) -> DataFrame:
-    rows = reader.load(path, file_format, SCHEMAS[name])
-    if file_format != "json":
-        return rows
-    # A torn line would be read as a row of nulls. Spark's own strict mode would quote it, secrets and all.
-    torn = F.raise_error(F.concat(F.lit(f"A line is not a record of {name} in "), "_metadata.file_path"))
-    return rows.where(F.when(F.isnull(rows.columns[0]), torn).otherwise(True))
+def _intact(rows: DataFrame, file_format: str) -> DataFrame:
+    """Without the rows of nulls that torn JSON lines give; ``unreadable_input`` has those lines."""
+    return rows.where(F.isnotnull(rows.columns[0])) if file_format == "json" else rows
 
 
 def _locate(folder: Folder, name: str) -> tuple[str, str]:

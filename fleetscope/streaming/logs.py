@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import datetime as dt
-import math
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetscope.functions.times import DAY, MINUTE, shifted, slot_start, utc_day
+from fleetscope.functions.times import HOUR, MINUTE, shifted, slot, slot_start, utc_day
 from fleetscope.operators.events import latest
 from fleetscope.operators.joins import broadcast_if_small, join_skewed
 from fleetscope.operators.ordered import Ordering
@@ -18,11 +16,12 @@ from fleetscope.plans.logs.store import log_store
 from fleetscope.sinks.event_store import EventStore
 from fleetscope.sinks.merged_table import MergedTable
 from fleetscope.sinks.outputs import Outputs, side_by_side
+from fleetscope.sinks.tally import Tally
 from fleetscope.sources.actions import failed_results
 from fleetscope.sources.logs import log_records, reports_trouble, tagged_records
-from fleetscope.sources.tables import Source, read_stream
+from fleetscope.sources.tables import Source
 from fleetscope.storage import checkpointed
-from fleetscope.streaming.runner import BACKLOG, FirstDeliveries, days_of, run, run_batches
+from fleetscope.streaming.runner import Stream
 
 BURST_LINES = 50
 BURST_MINUTES = 5
@@ -42,10 +41,11 @@ def stream_log_fanin(
     known form are kept with ``parsed`` false.
     """
     outputs = Outputs(spark, out_dir, "stream_log_fanin")
+    stream = Stream(spark, source, outputs, every)
     store = log_store(spark, outputs.path("store"))
-    system = read_stream(spark, source, "log_lines").where("origin = 'system'")
-    containers = read_stream(spark, source, "log_lines").where("origin != 'system'")
-    run_batches(log_records(system.unionByName(containers)), lambda batch, _: store.append(batch), outputs, every)
+    system = stream.read("log_lines").where("origin = 'system'")
+    containers = stream.read("log_lines").where("origin != 'system'")
+    stream.run_batches(log_records(system.unionByName(containers)), lambda batch, _: store.append(batch))
 
     summary = (
         "count(*) AS n_lines",
@@ -63,6 +63,10 @@ def _summed(counts: DataFrame, time: str) -> DataFrame:
     return counts.groupBy("host", time).agg(*sums)
 
 
+def _counted(lines: DataFrame) -> DataFrame:
+    return lines.distinct().selectExpr("*", "1L AS n_lines", "bigint(origin = 'container') AS container_lines")
+
+
 def _in_windows(minutes: DataFrame) -> DataFrame:
     """Each row once for every sliding window that holds its ``minute``."""
     return minutes.withColumn("window_start", F.window("minute", f"{BURST_MINUTES} minutes", "1 minute")["start"])
@@ -77,19 +81,19 @@ def stream_log_bursts(
 ) -> DataFrame:
     """The sliding five-minute windows in which a host wrote at least ``min_lines`` lines, kept in ``bursts``.
 
-    Each new line is added to its host's count for the minute. The windows of the batch's hosts and
-    days are then summed again from those counts, so a flood costs no more to follow than a trickle.
+    Each new line is added to its host's count for the minute. The windows that hold one of the
+    batch's lines are then summed again from those counts, so a flood costs no more to follow than a trickle.
     """
     outputs = Outputs(spark, out_dir, "stream_log_bursts")
-    deliveries = FirstDeliveries(spark, outputs.path("deliveries"))
+    stream = Stream(spark, source, outputs, every)
     minutes = MergedTable(
         spark,
         outputs.path("minutes"),
         f"host string, minute timestamp, {_COUNTS}",
         partial(_summed, time="minute"),
-        layout={"day": utc_day("minute")},
-        backlog=BACKLOG,
+        layout={"hour": slot("minute", HOUR)},
     )
+    tally = Tally(spark, minutes)
     # Counts only grow, so the greatest is the newest.
     bursts = MergedTable(
         spark,
@@ -99,19 +103,16 @@ def stream_log_bursts(
         layout={"day": utc_day("window_start")},
     )
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        lines = deliveries.of(batch, batch_id).withColumn("minute", slot_start("ts", MINUTE))
-        counted = lines.selectExpr("*", "1L AS n_lines", "bigint(origin = 'container') AS container_lines")
-        added = checkpointed(_summed(counted, "minute"))
-        if batch_id > minutes.progress.get("batch_id", -1):
-            minutes.merge(added, batch_id=batch_id)
-        reach = (BURST_MINUTES - 1) * MINUTE
-        extremes = added.select(F.explode(F.array(shifted("minute", -reach), shifted("minute", reach))).alias("minute"))
-        nearby = minutes.read(near=extremes).join(broadcast_if_small(added.select("host").distinct()), "host")
-        bursts.merge(_summed(_in_windows(nearby), "window_start").where(F.col("n_lines") >= min_lines))
-
-    with_hosts = read_stream(spark, source, "log_lines").where("host IS NOT NULL").drop("line")
-    run_batches(with_hosts, on_batch, outputs, every)
+    def on_batch(batch: DataFrame, _: int) -> None:
+        tally.add(batch, _counted)
+        touched = checkpointed(_in_windows(batch.select("host", "minute").distinct()).drop("minute").distinct())
+        ends = F.array("window_start", shifted("window_start", (BURST_MINUTES - 1) * MINUTE))
+        nearby = _in_windows(minutes.read(near=touched.select(F.explode(ends).alias("minute"))))
+        changed = nearby.join(broadcast_if_small(touched), ["host", "window_start"], "left_semi")
+        bursts.merge(_summed(changed, "window_start").where(F.col("n_lines") >= min_lines))
+
+    with_hosts = stream.read("log_lines").where("host IS NOT NULL").drop("line")
+    stream.run_batches(with_hosts.withColumn("minute", slot_start("ts", MINUTE)), on_batch)
     return bursts.read()
 
 
@@ -124,13 +125,14 @@ def stream_failure_logs(
 ) -> DataFrame:
     """Each failed command with the count and the last of the lines its model logged in the ``seconds`` up to it.
 
-    Both streams are stored as they arrive. A batch then works out again just the failures that it
+    Both streams are stored by hour as they arrive. A batch then works out again just the failures that it
     brought, or that one of its lines precedes, so either side can come first. Keeps ``matches``.
     """
     outputs = Outputs(spark, out_dir, "stream_failure_logs")
-    event = "seq bigint, ts timestamp, day date, model string"
-    failures = EventStore(spark, outputs.path("failures"), f"{event}, command string", ["day"])
-    lines = EventStore(spark, outputs.path("lines"), f"{event}, message string", ["day"])
+    stream = Stream(spark, source, outputs, every)
+    event = "seq bigint, ts timestamp, hour bigint, model string"
+    failures = EventStore(spark, outputs.path("failures"), f"{event}, command string", ["hour"], sort_by="model")
+    lines = EventStore(spark, outputs.path("lines"), f"{event}, message string", ["hour"], sort_by="model")
     # A failure only ever gains lines, so the row with the most is the newest.
     matches = MergedTable(
         spark,
@@ -138,19 +140,18 @@ def stream_failure_logs(
         _MATCHES,
         partial(latest, keys=["seq"], order=["n_lines"]),
         layout={"day": utc_day("ts")},
-        backlog=BACKLOG,
     )
     own_slot = slot_start("ts", seconds)
-    reach = math.ceil(seconds / DAY)
 
     def slots_of(events: DataFrame, shift: int) -> DataFrame:
         """Each model's time slots that hold one of the events, or lie ``shift`` seconds from one."""
         starts = F.array(own_slot, shifted(own_slot, shift))
         return events.select("model", F.explode(starts).alias("slot")).distinct()
 
-    def stored_in(store: EventStore, slots: DataFrame, days: set[dt.date]) -> DataFrame:
-        stored = store.read(days).withColumn("slot", own_slot)
-        return join_skewed(stored, broadcast_if_small(slots), ["model", "slot"]).drop("slot", "day")
+    def stored_in(store: EventStore, slots: DataFrame) -> DataFrame:
+        hours = F.explode(F.sequence(slot("slot", HOUR), slot(shifted("slot", seconds - 1), HOUR)))
+        stored = store.near(slots.withColumn("hour", hours), "model").withColumn("slot", own_slot)
+        return join_skewed(stored, broadcast_if_small(slots), ["model", "slot"]).drop("slot", "hour")
 
     def on_batch(batch: DataFrame, _: int) -> None:
         *_, touched = side_by_side(
@@ -159,53 +160,47 @@ def stream_failure_logs(
             lambda: lines.append(batch.where("NOT is_failure")),
             lambda: checkpointed(slots_of(batch, seconds)),
         )
-        days = {day + dt.timedelta(shift) for day in days_of(touched, "slot") for shift in range(-reach, reach + 1)}
-        affected = checkpointed(stored_in(failures, touched, days))
+        affected = checkpointed(stored_in(failures, touched))
         spans = affected.withColumns({"span_start": shifted("ts", -seconds), "span_end": F.col("ts")})
-        nearby = checkpointed(stored_in(lines, slots_of(affected, -seconds), days))
+        nearby = checkpointed(stored_in(lines, slots_of(affected, -seconds)))
         totals = span_totals(spans, nearby, Ordering.by_time("model").sized_on(nearby))
         last_line = ("last_event.seq AS last_line_seq", "last_event.message AS last_message")
         matches.merge(totals.where("n_events > 0").selectExpr(*affected.columns, "n_events AS n_lines", *last_line))
 
-    failed = failed_results(read_stream(spark, source, "action_results"))
-    tagged = tagged_records(read_stream(spark, source, "log_lines"))
+    failed = failed_results(stream.read("action_results"))
+    tagged = tagged_records(stream.read("log_lines"))
     both = failed.selectExpr("seq", "ts", "model", "command", "true AS is_failure").unionByName(
         tagged.selectExpr("seq", "ts", "model", "message", "false AS is_failure"), allowMissingColumns=True
     )
-    run_batches(both.withColumn("day", utc_day("ts")), on_batch, outputs, every)
+    stream.run_batches(both.withColumn("hour", slot("ts", HOUR)), on_batch)
     return matches.read().drop("ts")
 
 
 def stream_error_rates(
-    spark: SparkSession,
-    source: Source,
-    out_dir: str | None = None,
-    every: str | None = None,
-    max_lateness: str = "30 days",
+    spark: SparkSession, source: Source, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Per model and five-minute window, the share of log lines that report trouble, kept in ``error_rates``.
 
-    This dashboard feed keeps its counts in Spark's state store, so a batch reads nothing back from
-    storage. In return it has a watermark: lines later than ``max_lateness`` are ignored, and a
-    shorter one holds less state. ``feed_quality_audit`` shows how short it can be.
+    A batch adds only its own counts, so a line corrects its window however late it comes.
     """
     outputs = Outputs(spark, out_dir, "stream_error_rates")
+    stream = Stream(spark, source, outputs, every)
+    sums = [F.sum(name).alias(name) for name in ("n_lines", "trouble_lines")]
     rates = MergedTable(
         spark,
         outputs.path("error_rates"),
         "model string, window_start timestamp, n_lines bigint, trouble_lines bigint",
-        partial(latest, keys=["model", "window_start"], order=["n_lines"]),
+        lambda counts: counts.groupBy("model", "window_start").agg(*sums),
         layout={"day": utc_day("window_start")},
-        backlog=BACKLOG,
     )
-    counts = (
-        tagged_records(read_stream(spark, source, "log_lines"))
-        .select("seq", "ts", "model", reports_trouble("message").alias("trouble"))
-        .withWatermark("ts", max_lateness)
-        .dropDuplicates(["seq", "ts"])
-        .groupBy("model", F.window("ts", "5 minutes"))
-        .agg(F.count("*").alias("n_lines"), F.count_if("trouble").alias("trouble_lines"))
-        .selectExpr("model", "window.start AS window_start", "n_lines", "trouble_lines")
+    tally = Tally(spark, rates)
+    lines = tagged_records(stream.read("log_lines")).select(
+        "seq",
+        "ts",
+        "model",
+        slot_start("ts", 5 * MINUTE).alias("window_start"),
+        F.lit(1).cast("bigint").alias("n_lines"),
+        reports_trouble("message").cast("bigint").alias("trouble_lines"),
     )
-    run(counts.writeStream.outputMode("update").foreachBatch(lambda batch, _: rates.merge(batch)), outputs, every)
+    stream.run_batches(lines, lambda batch, _: tally.add(batch, lambda new_lines: new_lines.distinct()))
     return rates.read().withColumn("trouble_share", F.expr("trouble_lines / n_lines"))

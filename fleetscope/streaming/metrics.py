@@ -7,20 +7,21 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetscope.functions.times import HOUR, seconds_between, slot_start, utc_day
+from fleetscope.functions.times import HOUR, seconds_between, slot, slot_start, utc_day
 from fleetscope.operators.events import latest
-from fleetscope.operators.joins import broadcast_if_small
+from fleetscope.operators.joins import broadcast_if_small, with_presence
 from fleetscope.operators.ordered import Ordering
 from fleetscope.operators.relabel import JobRules, relabel
-from fleetscope.operators.statistics import STATISTICS, as_statistics, combine_statistics, reported_statistics
+from fleetscope.operators.statistics import STATISTICS, combine_statistics, reported_statistics, sample_statistics
 from fleetscope.plans.metrics.targets import CLUSTER_RULES
 from fleetscope.sinks.event_store import EventStore
 from fleetscope.sinks.merged_table import MergedTable
 from fleetscope.sinks.outputs import Outputs, side_by_side
+from fleetscope.sinks.tally import Tally
 from fleetscope.sources.metrics import CPU, SCRAPE_SECONDS, finite_samples
-from fleetscope.sources.tables import Source, read_stream, read_table
+from fleetscope.sources.tables import Source, read_table
 from fleetscope.storage import checkpointed
-from fleetscope.streaming.runner import BACKLOG, FirstDeliveries, days_of, run_batches
+from fleetscope.streaming.runner import Stream
 
 # An alert needs readings above the threshold for this long, none further apart than the gap.
 ALERT_PERCENT = 90
@@ -28,6 +29,7 @@ ALERT_SECONDS = 300
 ALERT_GAP_SECONDS = 120
 
 _WINDOW = ("model", "job", "zone", "metric", "window_start")
+_TARGET_HOUR = ["target_id", "hour"]
 _PIECE = """
     high boolean, first_ts timestamp, last_ts timestamp, points bigint, peak double,
     opening array<timestamp>, opens_chunk boolean, closes_chunk boolean"""
@@ -47,7 +49,7 @@ def stream_metric_windows(
     targets are left out. A batch adds only its own statistics, so a late sample corrects its window.
     """
     outputs = Outputs(spark, out_dir, "stream_metric_windows")
-    deliveries = FirstDeliveries(spark, outputs.path("deliveries"))
+    stream = Stream(spark, source, outputs, every)
     combine = partial(combine_statistics, keys=_WINDOW)
     windows = MergedTable(
         spark,
@@ -55,23 +57,21 @@ def stream_metric_windows(
         f"model string, job string, zone string, metric string, window_start timestamp, {STATISTICS}",
         combine,
         layout={"day": utc_day("window_start")},
-        backlog=BACKLOG,
     )
+    tally = Tally(spark, windows)
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= windows.progress.get("batch_id", -1):
-            return
+    def on_batch(batch: DataFrame, _: int) -> None:
         # Read for every batch, as targets come and go. Their scrape address plays no part here.
         targets = read_table(spark, source, "scrape_targets").withColumn("endpoint", F.lit(None).cast("string"))
-        kept = relabel(targets, rules).where("labels IS NOT NULL")
-        samples = (
-            deliveries.of(batch, batch_id)
-            .join(kept.selectExpr("target_id", "job", "nvl(labels['zone'], '') AS zone"), "target_id")
-            .withColumn("window_start", slot_start("ts", SCRAPE_SECONDS))
+        sampled = targets.join(batch.select("target_id").distinct(), "target_id", "left_semi")
+        kept = relabel(sampled, rules).where("labels IS NOT NULL")
+        places = broadcast_if_small(
+            checkpointed(kept.selectExpr("target_id", "job", "nvl(labels['zone'], '') AS zone"))
         )
-        windows.merge(as_statistics(samples, *_WINDOW), batch_id=batch_id)
+        tally.add(batch, lambda samples: sample_statistics(samples.join(places, "target_id"), _WINDOW))
 
-    run_batches(finite_samples(read_stream(spark, source, "metric_samples")), on_batch, outputs, every)
+    finite = finite_samples(stream.read("metric_samples"))
+    stream.run_batches(finite.withColumn("window_start", slot_start("ts", SCRAPE_SECONDS)), on_batch)
     return reported_statistics(windows.read(), _WINDOW)
 
 
@@ -141,7 +141,7 @@ def _alerts(hours: DataFrame) -> DataFrame:
 def _newest_alerts(rows: DataFrame) -> DataFrame:
     """Each target's alerts as of the last batch that touched it; a row without a start only marks that batch."""
     newest = F.max("batch_id").over(Window.partitionBy("target_id"))
-    return rows.withColumn("newest", newest).where("batch_id = newest AND started_at IS NOT NULL")
+    return rows.withColumn("newest", newest).where("batch_id = newest")
 
 
 def stream_metric_alerts(
@@ -153,38 +153,33 @@ def stream_metric_alerts(
     target that it touched, and replaces that target's alerts with those of its hourly summaries.
     """
     outputs = Outputs(spark, out_dir, "stream_metric_alerts")
-    samples = EventStore(
-        spark, outputs.path("samples"), "seq bigint, ts timestamp, day date, target_id bigint, reading double", ["day"]
-    )
+    stream = Stream(spark, source, outputs, every)
+    sample = "seq bigint, ts timestamp, hour bigint, target_id bigint, reading double"
+    samples = EventStore(spark, outputs.path("samples"), sample, ["hour"], sort_by="target_id")
     hours = MergedTable(
         spark,
         outputs.path("hours"),
-        f"target_id bigint, hour timestamp, pieces array<struct<{_PIECE}>>, batch_id bigint",
-        lambda rows: latest(rows, ["target_id", "hour"], ["batch_id"]).where("pieces IS NOT NULL"),
-        shard_by=["target_id"],
+        f"target_id bigint, hour bigint, pieces array<struct<{_PIECE}>>, batch_id bigint",
+        partial(latest, keys=_TARGET_HOUR, order=["batch_id"]),
     )
-    alerts = MergedTable(
-        spark, outputs.path("alerts"), f"{_ALERT}, batch_id bigint", _newest_alerts, shard_by=["target_id"]
-    )
-    hour = slot_start("ts", HOUR)
+    alerts = MergedTable(spark, outputs.path("alerts"), f"{_ALERT}, batch_id bigint", _newest_alerts)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= alerts.progress.get("batch_id", -1):
             return
         this_batch = F.lit(batch_id).cast("bigint")
         _, touched = side_by_side(
-            spark,
-            lambda: samples.append(batch.withColumn("day", utc_day("ts"))),
-            lambda: checkpointed(batch.select("target_id", hour.alias("hour")).distinct()),
+            spark, lambda: samples.append(batch), lambda: checkpointed(batch.select(_TARGET_HOUR).distinct())
         )
-        stored = samples.read(days_of(touched, "hour")).withColumn("hour", hour)
-        changed = stored.join(broadcast_if_small(touched), ["target_id", "hour"])
-        hours.merge(_hourly_summaries(_pieces(changed)).withColumn("batch_id", this_batch))
-
-        targets = touched.select("target_id").distinct()
-        found = _alerts(hours.read(near=targets).join(targets, "target_id"))
-        replacements = found.unionByName(targets, allowMissingColumns=True).withColumn("batch_id", this_batch)
-        alerts.merge(replacements, batch_id=batch_id)
-
-    run_batches(finite_samples(read_stream(spark, source, "metric_samples"), CPU), on_batch, outputs, every)
-    return alerts.read().drop("batch_id")
+        changed = samples.near(touched, "target_id").join(broadcast_if_small(touched), _TARGET_HOUR)
+        # A calm hour is stored only to take back an earlier summary, so the table stays a small one.
+        summaries = with_presence(_hourly_summaries(_pieces(changed)), hours.read(), _TARGET_HOUR, "is_stored")
+        hours.merge(summaries.where("is_stored OR pieces IS NOT NULL").withColumn("batch_id", this_batch))
+
+        history = hours.read().join(touched.select("target_id").distinct(), "target_id", "left_semi")
+        replacements = _alerts(history).unionByName(history.select("target_id").distinct(), allowMissingColumns=True)
+        alerts.merge(replacements.withColumn("batch_id", this_batch), batch_id=batch_id)
+
+    readings = finite_samples(stream.read("metric_samples"), CPU).drop("model", "metric")
+    stream.run_batches(readings.withColumn("hour", slot("ts", HOUR)), on_batch)
+    return alerts.read().where("started_at IS NOT NULL").drop("batch_id")

@@ -1,49 +1,57 @@
-"""Running a stream, and telling new events from repeated ones."""
+"""Opening and running streams."""
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from fleetscope.functions.times import utc_day
-from fleetscope.sinks.event_store import EventStore
 from fleetscope.sinks.outputs import Outputs
-
-# Batches that may add to a partition of a stored table before one of them rewrites it.
-BACKLOG = 8
-
-
-def run(writer: DataStreamWriter, outputs: Outputs, every: str | None) -> None:
-    """Process all input that is there and stop; or, with an interval such as '30 seconds', keep following it."""
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer.option("checkpointLocation", outputs.path("checkpoint")).trigger(**trigger).start().awaitTermination()
-
-
-def run_batches(
-    stream: DataFrame, on_batch: Callable[[DataFrame, int], None], outputs: Outputs, every: str | None
-) -> None:
-    """``run`` a function on every batch. After a stop it may get the last batch again, with the same number."""
-    run(stream.writeStream.foreachBatch(on_batch), outputs, every)
-
-
-def days_of(rows: DataFrame, ts: str = "ts") -> list[dt.date]:
-    """The UTC days that the rows fall on."""
-    return [day for (day,) in rows.select(utc_day(ts)).distinct().collect()]
-
-
-class FirstDeliveries:
-    """Records which batch first delivered each ``seq``, so that sums count every event exactly once."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self._store = EventStore(spark, path, "seq bigint, day date, batch_id bigint", ["day"])
-
-    def of(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The batch's events that no earlier batch had, once each. A replayed batch gets the same answer."""
-        arrivals = batch.select("seq", utc_day("ts").alias("day"), F.lit(batch_id).cast("bigint").alias("batch_id"))
-        earlier = self._store.copies_of(arrivals).where(F.col("batch_id") < batch_id)
-        self._store.append(arrivals)
-        return batch.join(earlier, "seq", "left_anti").distinct()
+from fleetscope.sources.tables import Source, read_stream, unreadable_input
+
+
+class Stream:
+    """One run of a streaming job.
+
+    It processes all input that is there and stops; or, with an interval such as '30 seconds', keeps following it.
+    """
+
+    def __init__(self, spark: SparkSession, source: Source, outputs: Outputs, every: str | None):
+        self._spark, self._source, self._outputs = spark, source, outputs
+        self._trigger = {"processingTime": every} if every else {"availableNow": True}
+        self._quarantines: dict[str, DataStreamWriter] = {}
+
+    def read(self, name: str) -> DataFrame:
+        """An input table as a stream. Lines that are no records go to ``unreadable_input`` while the job runs."""
+        if (unreadable := unreadable_input(self._spark, self._source, name, streaming=True)) is not None:
+            path = self._outputs.path(f"unreadable_input/{name}")
+            self._quarantines[f"checkpoint_{name}"] = unreadable.writeStream.format("parquet").option("path", path)
+        return read_stream(self._spark, self._source, name)
+
+    def run(self, writer: DataStreamWriter) -> None:
+        """Run a writer of the streams that were read, and wait for it to end."""
+        queries: list[StreamingQuery] = []
+        try:
+            for name, each in {"checkpoint": writer, **self._quarantines}.items():
+                resuming = each.option("checkpointLocation", self._outputs.path(name))
+                queries.append(resuming.trigger(**self._trigger).start())
+            for query in queries:
+                query.awaitTermination()
+        finally:
+            for query in queries:
+                query.stop()
+
+    def run_batches(self, events: DataFrame, on_batch: Callable[[DataFrame, int], None], cache: bool = True) -> None:
+        """``run`` a function on every batch. After a stop it may get the last batch again, with the same number.
+
+        With ``cache``, the batch's files are read once however often the function uses it.
+        """
+
+        def on_cached_batch(batch: DataFrame, batch_id: int) -> None:
+            try:
+                on_batch(batch.persist(), batch_id)
+            finally:
+                batch.unpersist()
+
+        self.run(events.writeStream.foreachBatch(on_cached_batch if cache else on_batch))

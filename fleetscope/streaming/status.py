@@ -16,16 +16,16 @@ from fleetscope.sinks.outputs import Outputs
 from fleetscope.sources.actions import INSTALL_COMMANDS
 from fleetscope.sources.catalog import required_apps
 from fleetscope.sources.status import app_history, current_status, unit_rows
-from fleetscope.sources.tables import Source, read_stream, read_tables
+from fleetscope.sources.tables import Source, read_tables
 from fleetscope.storage import checkpointed
-from fleetscope.streaming.runner import BACKLOG, run, run_batches
+from fleetscope.streaming.runner import Stream
 
 SILENCE_HOURS = 24
 
 _VERDICTS = "model string, verdict string, blocking_app string, as_of timestamp, timed_out boolean, seq bigint"
 _UNITS = """
     model string, app string, unit string, first_seen timestamp, last_seen timestamp,
-    workload_status string, machine string, public_address string, removed boolean, last_seq bigint"""
+    workload_status string, machine string, public_address string, last_seq bigint"""
 
 
 def _changed_verdicts(stored: DataFrame, arrived: DataFrame, silent_before: int) -> DataFrame:
@@ -58,8 +58,9 @@ def stream_readiness(
     ``silence_hours`` past its document. Each change of verdict and each timeout is added to ``notices``.
     """
     outputs = Outputs(spark, out_dir, "stream_readiness")
+    stream = Stream(spark, source, outputs, every)
     newest = partial(latest, keys=["model"], order=["as_of", "seq", "timed_out"])
-    verdicts = MergedTable(spark, outputs.path("verdicts"), _VERDICTS, newest, shard_by=["model"], backlog=BACKLOG)
+    verdicts = MergedTable(spark, outputs.path("verdicts"), _VERDICTS, newest)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         clock = batch.agg(F.unix_micros(F.max("ts"))).first()[0]
@@ -75,7 +76,7 @@ def stream_readiness(
         outputs.table(f"notices/batch_id={batch_id}", changes.where("notice").drop("notice"))
         verdicts.merge(changes.drop("notice", "previous_verdict"), batch_id=batch_id, clock=clock)
 
-    run_batches(read_stream(spark, source, "status_docs"), on_batch, outputs, every)
+    stream.run_batches(stream.read("status_docs"), on_batch, cache=False)
     return verdicts.read().drop("seq")
 
 
@@ -88,11 +89,12 @@ def _last_sightings(sightings: DataFrame) -> DataFrame:
     )
 
 
-def _combine_units(sightings: DataFrame) -> DataFrame:
-    """One row per unit, ``removed`` unless the model's latest document is the last one to list it."""
-    units = checkpointed(_last_sightings(sightings))
+def read_unit_table(spark: SparkSession, path: str) -> DataFrame:
+    """The units kept at ``path``, each ``removed`` unless its model's latest document is the last one to list it."""
+    units = MergedTable(spark, path, _UNITS, _last_sightings).read()
     newest = units.groupBy("model").agg(F.expr("max_by(last_seq, struct(last_seen, last_seq)) AS newest_seq"))
-    return join_skewed(units, newest, ["model"]).withColumn("removed", F.expr("last_seq != newest_seq"))
+    marked = join_skewed(units.where("unit IS NOT NULL"), newest, ["model"])
+    return marked.withColumn("removed", F.expr("last_seq != newest_seq")).drop("last_seq", "newest_seq")
 
 
 def stream_unit_table(
@@ -104,11 +106,12 @@ def stream_unit_table(
     document without units leaves a row with a null unit, which lets it mark the others as removed.
     """
     outputs = Outputs(spark, out_dir, "stream_unit_table")
-    units = MergedTable(spark, outputs.path("units"), _UNITS, _combine_units, shard_by=["model"])
-    listed = unit_rows(app_history(read_stream(spark, source, "status_docs")), keep_empty=True)
+    stream = Stream(spark, source, outputs, every)
+    units = MergedTable(spark, outputs.path("units"), _UNITS, _last_sightings)
+    listed = unit_rows(app_history(stream.read("status_docs")), keep_empty=True)
     sightings = listed.selectExpr("*", "ts AS first_seen", "ts AS last_seen", "seq AS last_seq")
-    run_batches(sightings, lambda batch, _: units.merge(_last_sightings(batch)), outputs, every)
-    return units.read().where("unit IS NOT NULL").drop("last_seq")
+    stream.run_batches(sightings, lambda batch, _: units.merge(batch), cache=False)
+    return read_unit_table(spark, units.path)
 
 
 def stream_once_per_session(
@@ -124,13 +127,14 @@ def stream_once_per_session(
     holds only recent ones, at the price of ignoring successes that arrive later than that.
     """
     outputs = Outputs(spark, out_dir, "stream_once_per_session")
+    stream = Stream(spark, source, outputs, every)
     task = ["model", "session_id", "command"]
-    successes = read_stream(spark, source, "action_results").where(
+    successes = stream.read("action_results").where(
         F.col("command").isin(*INSTALL_COMMANDS) & F.expr("exit_code = 0 AND session_id IS NOT NULL")
     )
     if forget_after:
         firsts = successes.withWatermark("ts", forget_after).dropDuplicatesWithinWatermark(task).select(task)
     else:
         firsts = successes.select(task).dropDuplicates()
-    run(firsts.writeStream.format("parquet").option("path", outputs.path("announcements")), outputs, every)
+    stream.run(firsts.writeStream.format("parquet").option("path", outputs.path("announcements")))
     return spark.read.schema(firsts.schema).parquet(outputs.path("announcements"))

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import pytest
 
+from fleetscope.jobs import JOBS
 from fleetscope.session import build_session
 from tests.awkward_fleet import awkward_fleet
-from tests.support import Tables, data_folder
+from tests.support import Tables, data_folder, rows
 
 
 @pytest.fixture(scope="session")
@@ -65,3 +66,9 @@ def tiny_partitions(spark):
     yield
     for name in settings:
         spark.conf.set(name, usual[name])
+
+
+@pytest.fixture
+def result(spark, tables):
+    """The rows of a job, or some of their columns, on the tables as they stand."""
+    return lambda name, *columns: rows(JOBS[name](spark, tables), *columns)

@@ -24,6 +24,8 @@ START = dt.datetime(2024, 3, 1, tzinfo=dt.UTC)
 
 def data_folder(scale: str) -> str:
     """The folder of the shared test tables at a scale such as 'sf0.01'."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
@@ -54,6 +56,27 @@ def status_doc(units: Mapping[str, str | dict | None] = {}, machines: Mapping[st
     return json.dumps({"machines": hosts, "applications": apps})
 
 
+def polls(*timed_docs: tuple[float, str | None]) -> list[dict]:
+    """Status documents of the model m from ``(seconds, text)``."""
+    return events(*({"ts": seconds, "doc": doc} for seconds, doc in timed_docs), model="m")
+
+
+def deployed(**recipe) -> dict[str, list[dict]]:
+    """The catalog and deployments of one model m, installed from the recipe r."""
+    request = {"model": "m", "recipe": "r", "created_at": at(0), "bundle_id": 1}
+    return {"recipes": [{"recipe": "r", **recipe}], "deployments": [request]}
+
+
+def tagged(seconds: float, message: str = "") -> dict:
+    """A log line of the model m."""
+    return {"ts": seconds, "host": "h", "origin": "system", "line": f"deploy/r: [INFO] (c:m) {message}"}
+
+
+def series(metric: str, readings: dict[float, float]) -> list[dict]:
+    samples = ({"ts": seconds, "reading": float(reading)} for seconds, reading in readings.items())
+    return events(*samples, model="m", target_id=1, metric=metric)
+
+
 class Tables(str):
     """The path of a folder of input tables that start empty and grow by one file per ``add``."""
 

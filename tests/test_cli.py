@@ -6,7 +6,6 @@ import json
 from pathlib import Path
 
 import pytest
-from pyspark.errors import PySparkException
 
 from fleetscope import cli
 from fleetscope.jobs import JOBS
@@ -80,12 +79,26 @@ def test_help_lists_every_job(capsys):
     assert set(JOBS) <= set(capsys.readouterr().out.split())
 
 
-def test_a_torn_line_stops_the_job_without_being_quoted(spark, raw, out_dir):
-    # A made-up password in a line that was cut off.
-    (raw / "log_lines.jsonl").write_text('{"seq": 1, "line": "PASSWORD=made-up')
-    with pytest.raises(PySparkException, match=r"not a record of log_lines in .*log_lines\.jsonl") as raised:
-        cli.main(["log_store_load", "--input", str(raw), "--output", out_dir])
-    assert "made-up" not in str(raised.value)
+@pytest.mark.parametrize("job", ["log_store_load", "stream_log_fanin"])
+def test_torn_lines_are_set_aside_and_cost_no_other(spark, raw, out_dir, job):
+    # A made-up record, cut off at every possible place.
+    whole = '{"seq": 12, "ts": "2024-03-01T00:00:00Z", "origin": "system", "line": "[info] intact"}'
+    torn = [whole[:length].replace("12", "34") for length in range(1, len(whole))]
+    (raw / "log_lines.jsonl").write_text("\n".join([*torn, whole]))
+    for _ in range(2):
+        cli.main([job, "--input", str(raw), "--output", out_dir])
+    assert rows(spark.read.parquet(f"{out_dir}/store"), "message") == [("intact",)]
+    assert rows(spark.read.parquet(f"{out_dir}/unreadable_input/log_lines"), "content") == rows(zip(torn))
+
+
+def test_an_empty_upload_is_unreadable_and_a_misnamed_one_is_set_aside(spark, raw, out_dir):
+    (raw / "bundle_docs.yaml" / bundle_file_name(7, 99, "bundle.yaml")).touch()
+    (raw / "bundle_docs.yaml" / "my notes.txt").write_text("stray")
+    cli.main(["deployment_plan", "--input", str(raw), "--output", out_dir])
+    assert rows(spark.read.parquet(f"{out_dir}/outcomes"), "outcome") == [("bad_bundle",)]
+    assert rows(
+        spark.read.parquet(f"{out_dir}/unreadable_input/bundle_docs")
+    ) == [("my notes.txt", "bad_file_name", "stray")]
 
 
 def test_a_missing_table_is_named(spark, raw):

@@ -80,13 +80,31 @@ def test_incremental_job_resumes_where_it_stopped(spark, growing, out_dir, name)
     assert [file for file in files_under(out_dir) if "/commits/" in file] == commits
 
 
-def test_late_samples_rewrite_only_their_own_day_of_the_rollups(spark, tables, out_dir):
+@pytest.mark.parametrize("name", INCREMENTAL)
+def test_incremental_job_takes_files_in_any_order_and_survives_a_crash(spark, growing, out_dir, monkeypatch, name):
+    merge, crashes = MergedTable.merge, [OSError("made-up crash")]
+
+    def crashing_once(table, changes, **progress):
+        merge(table, changes, **progress)
+        if crashes:
+            raise crashes.pop()
+
+    JOBS[name](spark, growing.add(**{feed: table[::3] for feed, table in FEEDS.items()}), out_dir, increment_count=1)
+    monkeypatch.setattr(MergedTable, "merge", crashing_once)
+    with pytest.raises(OSError, match="made-up"):
+        JOBS[name](spark, growing.add(**{feed: table[1::3] for feed, table in FEEDS.items()}), out_dir)
+    growing.add(**{feed: table[2::3] for feed, table in FEEDS.items()})
+    assert_same_rows(JOBS[name](spark, growing, out_dir, increment_count=1), expected(growing, name))
+
+
+def test_late_samples_add_only_to_their_own_day_of_the_rollups(spark, tables, out_dir):
     sample = {"model": "m", "target_id": 1, "metric": "up", "reading": 1.0}
     tables.add(metric_samples=events({"ts": 10}, {"ts": 90_000}, **sample))
     before = set(JOBS["metric_rollup"](spark, tables, out_dir).inputFiles())
     tables.add(metric_samples=events({"ts": 5, "reading": 0.0}, first_seq=3, **sample))
     after = JOBS["metric_rollup"](spark, tables, out_dir)
-    assert before.intersection(after.inputFiles()) == {file for file in before if "day=2024-03-02" in file}
+    assert before < set(after.inputFiles())
+    assert all("day=2024-03-01" in file for file in set(after.inputFiles()) - before)
     assert rows(after.where("step_seconds = 30"), "n", "mean_value", "latest_value") == [(1, 1.0, 1.0), (2, 0.5, 1.0)]
 
 
@@ -126,11 +144,11 @@ def test_late_samples_join_and_split_alerts(spark, tables, out_dir):
     assert alerts_after(30, {200: 90.0}) == []
 
 
-def test_error_rates_ignore_only_lines_behind_their_watermark(spark, tables, out_dir):
-    for seq, seconds in enumerate([0, 7200, 4000, 1]):
+def test_a_line_from_the_future_costs_no_other_its_count(spark, tables, out_dir):
+    for seq, seconds in enumerate([31_536_000, 1]):
         tables.add(log_lines=events({"seq": seq, "ts": seconds, "line": "deploy/r: [INFO] (c:m) Timeout"}))
-        result = stream_error_rates(spark, tables, out_dir, max_lateness="1 hour")
-    assert rows(result, "window_start", "trouble_lines") == [(at(0), 1), (at(3900), 1), (at(7200), 1)]
+        result = stream_error_rates(spark, tables, out_dir)
+    assert rows(result, "window_start", "trouble_lines") == [(at(0), 1), (at(31_536_000), 1)]
 
 
 def test_announcements_can_bound_their_state(spark, tables, out_dir):

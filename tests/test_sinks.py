@@ -42,6 +42,16 @@ def test_merges_combine_rows_and_leave_other_partitions_alone(spark, out_dir, ba
     assert superseded and not any(folder in file for folder in superseded for file in table.read().inputFiles())
 
 
+def test_small_merges_are_compacted_without_the_large_piece(spark, out_dir):
+    table = counts_table(spark, out_dir, backlog=2)
+    table.merge(spark.range(20_000).selectExpr("1 AS part", "string(id) AS key", "1L AS n"))
+    large = set(table.read().inputFiles())
+    for _ in range(5):
+        table.merge(spark.sql("SELECT 1 AS part, '7' AS key, 1L AS n"))
+    assert large < set(table.read().inputFiles()) and len(table.read().inputFiles()) <= len(large) + 2
+    assert rows(table.read().where("n > 1")) == [(1, "7", 6)]
+
+
 def test_a_merge_can_empty_a_partition(spark, out_dir):
     table = counts_table(spark, out_dir)
     for change in (1, -1):

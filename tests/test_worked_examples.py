@@ -7,32 +7,7 @@ import json
 
 import pytest
 
-from fleetscope.jobs import JOBS
-from tests.support import at, events, rows, status_doc, unit
-
-
-@pytest.fixture
-def result(spark, tables):
-    """The rows of a job, or some of their columns, on the tables as they stand."""
-    return lambda name, *columns: rows(JOBS[name](spark, tables), *columns)
-
-
-def polls(*timed_docs: tuple[float, str | None]) -> list[dict]:
-    return events(*({"ts": seconds, "doc": doc} for seconds, doc in timed_docs), model="m")
-
-
-def deployed(**recipe) -> dict[str, list[dict]]:
-    request = {"model": "m", "recipe": "r", "created_at": at(0), "bundle_id": 1}
-    return {"recipes": [{"recipe": "r", **recipe}], "deployments": [request]}
-
-
-def tagged(seconds: float, message: str = "") -> dict:
-    return {"ts": seconds, "host": "h", "origin": "system", "line": f"deploy/r: [INFO] (c:m) {message}"}
-
-
-def series(metric: str, readings: dict[float, float]) -> list[dict]:
-    samples = ({"ts": seconds, "reading": float(reading)} for seconds, reading in readings.items())
-    return events(*samples, model="m", target_id=1, metric=metric)
+from tests.support import at, deployed, events, polls, status_doc, tagged, unit
 
 
 @pytest.mark.parametrize(
