@@ -12,6 +12,8 @@ from fleetscope.storage import checkpointed
 BROADCAST_BYTES = 32 * 1024 * 1024
 _ROW_OVERHEAD_BYTES = 48
 _SALTS = 32
+# A Bloom filter of this many 64-bit words, each a row of 16 bytes, is as large as a broadcast may be.
+_FILTER_WORDS = BROADCAST_BYTES // 16
 
 
 def _fits(rows: DataFrame, limit_bytes: int) -> bool:
@@ -46,16 +48,27 @@ def semi_join_skewed(
 ) -> DataFrame:
     """The rows whose ``key`` is in ``wanted``, where a few key values make up most of the rows.
 
-    If ``wanted`` fits the limit it is broadcast. If not, the key is salted with the column ``spread_by``.
+    If ``wanted`` fits the limit it is broadcast. If not, a Bloom filter of it is, and only the
+    rows that pass are shuffled, their key salted with the column ``spread_by``.
     """
     wanted = checkpointed(wanted.select(key))
     if _fits(wanted, limit_bytes):
         return rows.join(F.broadcast(wanted), key, "left_semi")
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), _SALTS))
+    salted = _maybe_among(rows, wanted, key).withColumn("_salt", F.pmod(F.hash(spread_by), _SALTS))
     copies = wanted.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1)))).hint("merge")
     return salted.join(copies, [key, "_salt"], "left_semi").drop("_salt")
 
 
+def _maybe_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """All rows whose ``key`` is in ``wanted``, and few others. A key sets four bits of one word of the filter."""
+    hashed = f"xxhash64({key})"
+    word = F.expr(f"pmod(shiftright({hashed}, 24), {_FILTER_WORDS}) AS _word")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (0, 6, 12, 18)))
+    bloom = wanted.groupBy(word).agg(F.bit_or(bits).alias("_bits"))
+    probed = rows.select("*", word).join(F.broadcast(bloom), "_word")
+    return probed.where(F.col("_bits").bitwiseAND(bits) == bits).select(rows.columns)
+
+
 def with_presence(rows: DataFrame, others: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Add the flag ``name``: whether ``others`` has a row with the same keys."""
     present = others.select(*keys).distinct().withColumn(name, F.lit(True))

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -151,7 +153,8 @@ def collapse_runs(rows: DataFrame, ordering: Ordering, value: str) -> DataFrame:
     """One row per stretch of adjacent rows with the same ``value``; null equals null.
 
     Gives the keys, ``run_no`` (from 1), ``value``, ``first_ts``, ``last_ts``, ``next_ts`` (where the
-    following run starts) and ``observations``. The times are those of the first order column.
+    following run starts) and ``observations``. The times are those of the first order column, and
+    rows that tie in the whole order are copies, which count once.
     """
     keys = ordering.keys
     pieces = checkpointed(_runs_inside_chunks(rows, ordering, value))
@@ -186,11 +189,12 @@ def _runs_inside_chunks(rows: DataFrame, ordering: Ordering, value: str) -> Data
     """The runs of each chunk, numbered from 0 in ``_piece``; ``next_ts`` is null for a chunk's last run."""
     inside = ordering.inside_chunk()
     ts = ordering.order[0]
+    is_copy = reduce(and_, (F.lag(name).over(inside).eqNullSafe(F.col(name)) for name in ordering.order))
     return (
         ordering.chunked(rows)
-        .withColumn("_changed", F.lag(F.struct(value)).over(inside) != F.struct(value))
+        .withColumns({"_changed": F.lag(F.struct(value)).over(inside) != F.struct(value), "_is_copy": is_copy})
         .withColumn("_piece", F.count_if("_changed").over(inside.rowsBetween(*_SO_FAR)))
         .groupBy(*ordering.keys, "_chunk", "_piece", value)
-        .agg(F.min(ts).alias("first_ts"), F.max(ts).alias("last_ts"), F.count("*").alias("observations"))
+        .agg(F.min(ts).alias("first_ts"), F.max(ts).alias("last_ts"), F.expr("count_if(NOT _is_copy) AS observations"))
         .withColumn("next_ts", F.lead("first_ts").over(inside.orderBy("_piece")))
     )

@@ -2,31 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetscope.operators.joins import join_skewed
+from fleetscope.operators.ordered import Ordering, with_previous
 from fleetscope.storage import checkpointed
 
-# The MinHash signature is cut into bands once per width. Wide bands gather near copies, narrow ones looser relatives.
-_SIGNATURE_LENGTH = 18
-_BAND_WIDTHS = (2, 6, 18)
-_SIGNATURE = f"""
-    transform(sequence(1, {_SIGNATURE_LENGTH}), salt -> array_min(transform(items, item -> xxhash64(salt, item))))"""
-# Keeps floating-point error from ruling out a pair that lies exactly on a bound.
-_LEEWAY = 1e-9
+TREES = 64
 
 
-def closest_sets(sets: DataFrame, floor: float = 0.5, assured: float = 0.7, slack: float = 0.1) -> DataFrame:
-    """``(id, other_id, similarity)`` for rows ``(id, items)``: a near neighbour of each non-empty set.
+def closest_sets(sets: DataFrame, floor: float = 0.5, trees: int = TREES) -> DataFrame:
+    """``(id, other_id, similarity)`` for rows ``(id, items)`` of 64-bit items: a near neighbour of each non-empty set.
 
-    A set with an identical twin always gets that twin. A set whose best similarity is at least
-    ``assured`` always gets a neighbour within ``slack`` of that best. Others get the best one met
-    on the way, if it reaches ``floor``. Reported similarities are exact.
-
-    Families of near copies make all-pairs comparison within a hash bucket quadratic. So each set is
-    first compared with just one member of each of its buckets, which is linear. An exact search then
-    looks only for neighbours that beat that result by more than ``slack``, and few can.
+    A set with an identical twin always gets that twin. Any other gets the best of its
+    ``forest_neighbours``, if that reaches ``floor``. Reported similarities are exact.
     """
     members = checkpointed(
         sets.select("id", F.sort_array(F.array_distinct("items")).alias("items")).where("size(items) > 0")
@@ -35,88 +24,32 @@ def closest_sets(sets: DataFrame, floor: float = 0.5, assured: float = 0.7, slac
     twins = members.join(distinct.where("id != last_id").withColumnRenamed("id", "first_id"), "items").selectExpr(
         "id", "IF(id = first_id, last_id, first_id) AS other_id", "1D AS similarity"
     )
-
-    ranked = checkpointed(_by_rarity(distinct))
-    singles = distinct.where("id = last_id").select("id")
-    guesses = checkpointed(singles.join(_best(_bucket_neighbours(ranked)), "id", "left"))
-    goals = guesses.select("id", (F.greatest(F.col("similarity") + slack, F.lit(assured)) - _LEEWAY).alias("goal"))
-    better = _exact_neighbours(ranked, goals.where("goal < 1"), assured - _LEEWAY)
-    return twins.unionByName(_best(guesses.unionByName(better)).where(F.col("similarity") >= floor))
-
-
-def _by_rarity(distinct: DataFrame) -> DataFrame:
-    """Each set with its ``items`` from rare to common, the ``support`` of its rarest one, and its two sketches."""
-    postings = distinct.select("id", F.explode("items").alias("item"))
+    close = forest_neighbours(distinct, trees).where(F.col("similarity") >= floor)
+    both_ways = close.selectExpr("stack(2, id, other_id, other_id, id) AS (id, other_id)", "similarity")
     return (
-        join_skewed(postings, postings.groupBy("item").count(), ["item"])
+        twins.unionByName(both_ways)
         .groupBy("id")
         .agg(
-            F.expr("sort_array(collect_list(struct(count, item))).item AS items"),
-            F.expr("min(count) AS support"),
-            F.expr("bit_xor(shiftleft(1L, pmod(hash(item), 64))) AS bits"),
+            F.expr("min_by(other_id, struct(-similarity, other_id)) AS other_id"),
+            F.max("similarity").alias("similarity"),
         )
-        .withColumn("signature", F.expr(_SIGNATURE))
-    )
-
-
-def _similarity(one: str, other: str) -> Column:
-    shared = F.size(F.array_intersect(one, other))
-    return (shared / (F.size(one) + F.size(other) - shared)).alias("similarity")
-
-
-def _best(pairs: DataFrame) -> DataFrame:
-    """Each id's most similar partner, ties going to the smallest id."""
-    return pairs.groupBy("id").agg(
-        F.expr("min_by(other_id, struct(-similarity, other_id)) FILTER (WHERE other_id IS NOT NULL) AS other_id"),
-        F.max("similarity").alias("similarity"),
     )
 
 
-def _bucket_neighbours(ranked: DataFrame) -> DataFrame:
-    """Each set against the plainest set of each of its MinHash buckets: the one whose rarest item is most common."""
-    bands = ", ".join(
-        f"xxhash64({start}, slice(signature, {start}, {width}))"
-        for width in _BAND_WIDTHS
-        for start in range(1, _SIGNATURE_LENGTH, width)
-    )
-    bucketed = ranked.selectExpr("id", "items", "support", f"explode(array({bands})) AS bucket")
-    hubs = bucketed.groupBy("bucket").agg(F.expr("max(struct(support, size(items), id, items)) AS hub"))
-    return (
-        join_skewed(bucketed, hubs, ["bucket"])
-        .where("id != hub.id")
-        .select(F.col("id").alias("member"), F.col("hub.id").alias("hub"), _similarity("items", "hub.items"))
-        .selectExpr("stack(2, member, hub, hub, member) AS (id, other_id)", "similarity")
-    )
-
-
-def _exact_neighbours(ranked: DataFrame, goals: DataFrame, least_goal: float) -> DataFrame:
-    """Every neighbour that reaches a set's ``goal``, by prefix and position filtering (Xiao et al., 2008).
+def forest_neighbours(distinct: DataFrame, trees: int = TREES) -> DataFrame:
+    """``(id, other_id, similarity)`` of the distinct sets that lie side by side in some tree of a MinHash forest.
 
-    With items sorted from rare to common, two sets share at most the items that each has left from
-    their first shared item on. That bounds their similarity by sizes and positions alone, so whole
-    classes of sets with the same item, size and position are ruled out before any pair is formed.
-    Of the pairs that remain, most are ruled out by a 64-bit sketch in which each item flips one bit:
-    two sets differ in at least as many items as their sketches differ in bits (Sandes et al., 2020).
+    A tree lists each set's items by a hash of its own, and sorts the sets by those lists (Bawa et al.,
+    2005). Sets that start with the same d items form a bucket, which the next item splits, down to
+    single sets. So no bucket is crowded or cut short, and there is one pair per set and tree. Two sets
+    of similarity s share a bucket with a chance of about s^d per tree: with s = 0.7, and d = 6 needed to
+    leave the unrelated ones behind, 64 trees bring them together in 999 of 1,000 cases.
     """
-    prefixes = (
-        ranked.selectExpr("id", "bits", "size(items) AS size", "posexplode(items) AS (pos, item)")
-        .selectExpr("id", "bits", "item", "size", "size - pos AS rest")
-        .where(F.col("rest") >= least_goal * F.col("size"))
-    )
-    others = prefixes.withColumnsRenamed({name: f"other_{name}" for name in ("id", "bits", "size", "rest")})
-    set_class = ["item", "other_size", "other_rest"]
-    candidates = (
-        prefixes.join(goals, "id")
-        .where("rest >= goal * size")
-        .join(others.select(*set_class).distinct(), "item")
-        .where("least(rest, other_rest) >= goal * (size + other_size - least(rest, other_rest))")
-        .join(others, set_class)
-        .where("id != other_id AND bit_count(bits ^ other_bits) * (1 + goal) <= (size + other_size) * (1 - goal)")
-        .select("id", "other_id")
-        .distinct()
-    )
-    return (
-        candidates.join(ranked, "id")
-        .join(ranked.selectExpr("id AS other_id", "items AS other_items"), "other_id")
-        .select("id", "other_id", _similarity("items", "other_items"))
-    )
+    listed = distinct.withColumn("tree", F.explode(F.sequence(F.lit(1), F.lit(trees)))).select(
+        "id", "tree", F.expr("sort_array(transform(items, item -> xxhash64(tree, item))) AS path")
+    )
+    pairs = with_previous(listed, Ordering(["tree"], ["path"], chunk=None), ["id", "path"]).dropna(subset="previous")
+    # The hash of one 64-bit number is one to one, so paths overlap exactly as their sets do.
+    shared = F.size(F.array_intersect("path", "previous.path"))
+    similarity = shared / (F.size("path") + F.size("previous.path") - shared)
+    return pairs.select("id", F.col("previous.id").alias("other_id"), similarity.alias("similarity"))

@@ -2,34 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import sys
+from bisect import bisect_left
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import replace
+from itertools import groupby, islice
+from operator import itemgetter
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from fleetscope.operators.events import TIME_ORDER
 from fleetscope.operators.ordered import Ordering
 
-# A wait can pass a position only at its first sighting in a chunk, or at its first sighting from a
-# time on at which the position before can be passed. All other sightings in the chunk are irrelevant.
-_USABLE_SIGHTINGS = """
-    aggregate(steps, CAST(array() AS array<struct<pos: int, times: array<timestamp>>>), (usable, step) ->
-        array_append(usable, named_struct(
-            'pos', step.pos,
-            'times', array_distinct(array_compact(transform(
-                array_append(coalesce(try_element_at(usable, -1).times, array()), array_min(step.times)),
-                reached -> array_min(filter(step.times, seen -> seen >= reached))))))))
-"""
-
-# The passing times so far. A position that is never sighted in time ends the list for good.
-_PASSING_TIMES = """
-    aggregate(steps, CAST(array() AS array<timestamp>), (passed, step) ->
-        IF(step.pos = size(passed),
-           concat(passed, array_compact(array(array_min(
-               filter(step.times, seen -> step.pos = 0 OR seen >= try_element_at(passed, -1)))))),
-           passed))
-"""
+# The walks travel with their tasks, so executors do not need this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Positions with some of their sorted times, in microseconds.
+_Steps = Iterable[tuple[int, list[int]]]
+_ROWS_PER_BATCH = 10_000
 
 
 def sequential_wait(sightings: DataFrame, by_time: Ordering) -> DataFrame:
@@ -40,31 +34,55 @@ def sequential_wait(sightings: DataFrame, by_time: Ordering) -> DataFrame:
     of the one before. Gives the keys, ``pos``, ``first_seen`` and ``passed_at`` for sighted positions.
 
     Each time chunk is first thinned, in parallel, to the sightings that a wait entering it at any
-    position could use, normally one per position. Only those meet in the walk over a key's list.
+    position could use, normally one per position. Only those meet in the walk over a key's list. Both
+    steps stream their rows, and hold no more than the times of one position in one chunk.
     """
-    keys = by_time.keys
-    in_turn = F.sort_array(F.collect_list(F.struct("pos", "times"))).alias("steps")
-    usable = (
-        replace(by_time, order=["ts"])
-        .chunked(sightings.select(*keys, "pos", "ts"))
-        .groupBy(*keys, "_chunk", "pos")
-        .agg(F.collect_set("ts").alias("times"))
-        .groupBy(*keys, "_chunk")
-        .agg(in_turn)
-        .select(*keys, F.inline(F.expr(_USABLE_SIGHTINGS)))
-    )
-    return (
-        usable.repartition(*keys)
-        .groupBy(*keys, "pos")
-        .agg(F.flatten(F.collect_list("times")).alias("times"))
-        .groupBy(*keys)
-        .agg(in_turn)
-        .withColumn("passed_at", F.expr(_PASSING_TIMES))
-        .select(*keys, F.inline(F.arrays_zip("steps", "passed_at")))
-        .select(*keys, "steps.pos", F.array_min("steps.times").alias("first_seen"), "passed_at")
+    keys = list(by_time.keys)
+    chunked = replace(by_time, order=["ts"]).chunked(sightings.select(*keys, "pos", "ts"))
+    by_position = chunked.repartition(*keys, "_chunk").groupBy(*keys, "_chunk", "pos")
+    steps = by_position.agg(F.sort_array(F.collect_set(F.unix_micros("ts"))).alias("times"))
+    usable = _walked(steps, _usable_sightings).drop("_chunk")
+    first_seen, passed_at = (F.timestamp_micros(F.get("times", index)) for index in (0, 1))
+    return _walked(usable.repartition(*keys), _passings).select(
+        *keys, "pos", first_seen.alias("first_seen"), passed_at.alias("passed_at")
     )
 
 
+def _usable_sightings(steps: _Steps) -> _Steps:
+    """Of each position, its first sighting, and its first from each time at which the one before can be passed."""
+    usable = []
+    for pos, times in steps:
+        usable = sorted({times[0], *(times[bisect_left(times, since)] for since in usable if since <= times[-1])})
+        yield pos, usable
+
+
+def _passings(steps: _Steps) -> _Steps:
+    """Each position with its first sighting, followed by the time of its passing if it has one."""
+    awaited, since = 0, float("-inf")
+    for pos, chunks in groupby(steps, itemgetter(0)):
+        found = []
+        for _, times in chunks:
+            found = found or times[:1]
+            if pos == awaited and since <= times[-1]:
+                awaited, since = pos + 1, times[bisect_left(times, since)]
+                found.append(since)
+        yield pos, found
+
+
+def _walked(steps: DataFrame, walk: Callable[[_Steps], _Steps]) -> DataFrame:
+    """Apply ``walk`` to the rows ``(group columns, pos, times)`` of each group, which must share a partition."""
+    schema = to_arrow_schema(steps.schema)
+
+    def walk_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        groups = groupby(rows, lambda row: row[:-2])
+        results = (group + step for group, members in groups for step in walk(row[-2:] for row in members))
+        while some := list(islice(results, _ROWS_PER_BATCH)):
+            yield pa.record_batch(list(zip(*some)), schema=schema)
+
+    return steps.sortWithinPartitions(steps.columns).mapInArrow(walk_groups, steps.schema)
+
+
 def retry_outcome(attempts: DataFrame, keys: Sequence[str], most_retries: int) -> DataFrame:
     """How each retried task ended: ``outcome``, the ``attempts`` that counted, and ``decided_at``.
 

@@ -25,6 +25,7 @@ from fleetscope.sources.tables import Source, read_tables
 from fleetscope.storage import checkpointed
 
 CONTEXT_SECONDS = 300
+_SALTS = 32
 
 
 def error_onsets(status_docs: DataFrame) -> DataFrame:
@@ -50,9 +51,15 @@ def incident_log_context(spark: SparkSession, source: Source, seconds: int = CON
         .groupBy("model", "slot")
         .agg(F.collect_set("app").alias("apps"))
     )
-    nearby = tagged_records(log_lines).withColumn("slot", own_slot).join(broadcast_if_small(watched), ["model", "slot"])
+    records = tagged_records(log_lines).select("seq", "ts", "model", "message", own_slot.alias("slot"))
+    nearby = records.join(broadcast_if_small(watched.drop("apps")), ["model", "slot"], "left_semi")
+    # Testing lines for many apps is costly, so a busy slot's lines are first dealt out, copies staying together.
+    share = ["model", "slot", "salt"]
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    dealt = nearby.withColumn("salt", F.pmod(F.hash("seq"), _SALTS)).repartition(tasks, *share).distinct()
+    apps = watched.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
     topics = F.expr("explode(array_append(filter(apps, app -> contains(message, app)), NULL)) AS topic")
-    lines = checkpointed(once(nearby, "ts", "model", "message", topics))
+    lines = checkpointed(dealt.join(apps, share).select("seq", "ts", "model", "message", topics))
 
     def span(name: str, topic: Column, start: Column, end: Column) -> Column:
         return F.struct(F.lit(name), topic, start, end).cast("struct<a: string, b: string, c: timestamp, d: timestamp>")

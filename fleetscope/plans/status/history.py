@@ -27,7 +27,7 @@ _CHANGES = """
 
 def unit_runs(status_docs: DataFrame, state: Column, name: str) -> DataFrame:
     """Each unit's history as runs of an unchanged ``state``, which is an expression on ``workload_status``."""
-    observations = workload_rows(once_with_maps(workload_history(status_docs))).withColumn(name, state)
+    observations = workload_rows(workload_history(status_docs)).withColumn(name, state)
     return collapse_runs(observations, poll_order(status_docs, "app", "unit"), name)
 
 

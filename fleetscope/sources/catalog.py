@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetscope.functions.columns import ColumnOrName
+from fleetscope.functions.columns import ColumnOrName, computed_once
 from fleetscope.functions.lists import elements, first_per_key, includes
 
 # Catalog lists whose entries are named. The first entry of a name counts; nameless ones do not.
@@ -17,18 +17,15 @@ def model_profiles(deployments: DataFrame, recipes: DataFrame, *lists: str) -> D
 
     Each list is the recipe's followed by those of the add-ons; unknown names add nothing.
     ``answers`` becomes the effective answers: for each spec, the given value or else its fallback.
-    Select the deployment columns that are needed first, as they pass through a shuffle.
+    The catalog does not grow with the fleet, so it travels as one map and no deployment is shuffled.
     """
     lists = ("input_specs", *lists)
-    parts = deployments.selectExpr(
-        "model",
-        "struct(* EXCEPT (model)) AS request",
-        "posexplode(concat(array(recipe), coalesce(addons, array()))) AS (part_no, recipe)",
-    ).join(recipes.select("recipe", *lists), "recipe", "left")
-    gathered = parts.groupBy("model").agg(
-        F.first("request").alias("request"), F.sort_array(F.collect_list(F.struct("part_no", *lists))).alias("parts")
+    catalog = recipes.agg(F.map_from_entries(F.collect_list(F.struct("recipe", F.struct(*lists))))).scalar()
+    parts = F.expr("transform(concat(array(recipe), coalesce(addons, array())), name -> catalog[name])")
+    gathered = deployments.withColumn("catalog", catalog).withColumn("parts", computed_once(parts))
+    profiles = gathered.select(
+        *deployments.columns, F.inline(F.array(F.struct(*(_concatenated(name).alias(name) for name in lists))))
     )
-    profiles = gathered.select("model", "request.*", *(_concatenated(name).alias(name) for name in lists))
     effective = "transform(input_specs, spec -> coalesce(answers[spec.input_key], spec.fallback))"
     return profiles.withColumn("answers", F.expr(f"map_from_arrays(input_specs.input_key, {effective})"))
 

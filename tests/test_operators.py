@@ -16,7 +16,7 @@ from fleetscope.operators.joins import broadcast_if_small, join_skewed, semi_joi
 from fleetscope.operators.ordered import Ordering, as_of_join, collapse_runs, with_next, with_previous, with_rank
 from fleetscope.operators.quantiles import exact_median
 from fleetscope.operators.relabel import Keep, LabelMap, Replace, relabel, rules_from_config
-from fleetscope.operators.similarity import closest_sets
+from fleetscope.operators.similarity import closest_sets, forest_neighbours
 from fleetscope.operators.spans import span_totals
 from fleetscope.operators.waits import retry_outcome, sequential_wait
 from tests.support import assert_same_rows, at, plan_of, rows
@@ -197,6 +197,19 @@ def test_closest_sets_keep_their_guarantee_in_large_families(spark):
             assert found[number][1] >= (1 if best == 1 else best - 0.1)
 
 
+def test_diverse_sets_cost_one_pair_per_tree_and_still_find_their_relatives(spark):
+    pick = random.Random(10)
+    sets = [set(pick.sample(range(200), 12)) for _ in range(1500)]
+    sets += [set(pick.sample(sorted(items), 10)) | set(pick.sample(range(200), 2)) for items in sets[:500]]
+    given = spark.createDataFrame([(n, list(items)) for n, items in enumerate(sets)], "id bigint, items array<bigint>")
+    assert [forest_neighbours(given.where(f"id < {size}"), trees=4).count() for size in (1000, 2000)] == [3996, 7996]
+
+    found = {number: similarity for number, _, similarity in rows(closest_sets(given))}
+    best = [max(len(own & other) / len(own | other) for other in sets if other is not own) for own in sets]
+    near_best = [found.get(number, 0) >= score - 0.1 for number, score in enumerate(best) if score >= 0.7]
+    assert len(near_best) >= 1000 and sum(near_best) >= 0.99 * len(near_best)
+
+
 def test_joins_fall_back_to_a_shuffle_above_the_size_limit(spark):
     left = spark.range(1000).selectExpr("id", "IF(id < 900, 0, id) AS key")
     wanted = spark.range(0, 1000, 50).selectExpr("id AS key")

@@ -7,6 +7,9 @@ import re
 import pytest
 
 from fleetscope.jobs import JOBS
+from fleetscope.operators.statistics import sample_statistics
+from fleetscope.sources.catalog import model_profiles
+from fleetscope.sources.tables import read_table, read_tables
 from tests.support import data_folder, plan_of
 
 UNSCALABLE = {
@@ -65,3 +68,14 @@ def test_filters_and_columns_reach_the_scan(spark):
     plan = plan_of(JOBS["unit_leaders"](spark, data_folder("sf0.001")))
     assert "EqualTo(command,is-leader)" in plan
     assert "session_id" not in plan
+
+
+def test_samples_are_shuffled_once_and_never_sorted_to_be_summed(spark):
+    samples = read_table(spark, data_folder("sf0.001"), "metric_samples")
+    plan = plan_of(sample_statistics(samples, ["model", "metric"]))
+    assert plan.count("Exchange") == 1 and "Sort" not in plan
+
+
+def test_profiles_shuffle_no_deployment(spark):
+    profiles = model_profiles(*read_tables(spark, data_folder("sf0.001"), "deployments", "recipes"))
+    assert "hashpartitioning" not in plan_of(profiles)
