@@ -87,11 +87,13 @@ def deploy_failure_risk(spark: SparkSession, source: Source, out_dir: str | None
     """Learn from the older reviewed deployments, and give every request its chance of failing.
 
     Writes the trained ``model``, the ``scores`` that its reloaded copy gives, and its ``quality`` on the
-    test split.
+    test split, which also says whether the fit ``converged``.
     """
     outputs = Outputs(spark, out_dir, "deploy_failure_risk")
     requests = checkpointed(request_traits(*read_tables(spark, source, "deployments", "recipes")))
-    train_risk_model(requests.where("split = 'train'")).write().overwrite().save(outputs.path("model"))
+    model = train_risk_model(requests.where("split = 'train'"))
+    model.write().overwrite().save(outputs.path("model"))
+    converged = F.lit(model.stages[-1].summary.totalIterations < model.stages[-1].getMaxIter())
     scored = outputs.table("scores", score_requests(requests, outputs.path("model")))
-    outputs.json_lines("quality", _quality(scored.where("split = 'test'")))
+    outputs.json_lines("quality", _quality(scored.where("split = 'test'")).withColumn("converged", converged))
     return scored.select("model", "split", "risk")

@@ -111,20 +111,22 @@ def assign_profiles(usage: DataFrame, centres: DataFrame) -> DataFrame:
     return usage.withColumn("cluster_no", _nearest(in_order))
 
 
-def _fit_centres(usage: DataFrame, profiles: int) -> list[tuple[float, float]]:
-    """The best k-means centres of several starts: the most clusters in use, then the least squared distance."""
+def _fit_centres(usage: DataFrame, profiles: int) -> tuple[list[tuple[float, float]], bool]:
+    """The best k-means centres of several starts, by clusters in use and then by cost, and whether they settled."""
     if profiles < 2 or usage.isEmpty():
-        return [(0.0, 0.0)]
+        return [(0.0, 0.0)], True
     features = usage.select(array_to_vector(F.array("cpu_mean", "mem_mean")).alias("features"))
 
     def fit(seed: int) -> tuple:
         model = KMeans(k=profiles, seed=seed, initSteps=2 + seed, maxIter=100).fit(features)
         in_use = sum(size > 0 for size in model.summary.clusterSizes)
+        converged = model.summary.numIter < model.getMaxIter()
         # Sums run in no fixed order, so the cost is compared without its last digits.
-        return -in_use, float(f"{model.summary.trainingCost:.9g}"), seed, model.clusterCenters()
+        return -in_use, float(f"{model.summary.trainingCost:.9g}"), seed, model.clusterCenters(), converged
 
-    *_, centres = min(side_by_side(usage.sparkSession, *(partial(fit, seed) for seed in range(_CLUSTERING_STARTS))))
-    return [(float(cpu), float(mem)) for cpu, mem in centres]
+    fits = side_by_side(usage.sparkSession, *(partial(fit, seed) for seed in range(_CLUSTERING_STARTS)))
+    *_, centres, converged = min(fits)
+    return [(float(cpu), float(mem)) for cpu, mem in centres], converged
 
 
 def node_usage_clusters(
@@ -132,14 +134,16 @@ def node_usage_clusters(
 ) -> DataFrame:
     """Group the nodes into usage ``profiles`` by mean CPU and memory load, numbered by rising CPU load.
 
-    Writes ``nodes``, and the ``centres`` with which ``assign_profiles`` places new nodes.
+    Writes ``nodes``, and the ``centres`` with which ``assign_profiles`` places new nodes; those
+    also say whether the fit ``converged``.
     """
     usage = node_usage(*read_tables(spark, source, "metric_samples", "scrape_targets"))
     # k-means samples its start by row position, so a fixed layout makes a rerun find the same grouping.
     usage = checkpointed(
         usage.repartition(spark.sparkContext.defaultParallelism, "target_id").sortWithinPartitions("target_id")
     )
-    members = usage.withColumn("cluster", _nearest(_fit_centres(usage, profiles)))
+    fitted, converged = _fit_centres(usage, profiles)
+    members = usage.withColumn("cluster", _nearest(fitted))
     means = members.groupBy("cluster").agg(F.avg("cpu_mean").alias("cpu_centre"), F.avg("mem_mean").alias("mem_centre"))
     centres = checkpointed(
         means.selectExpr("sort_array(collect_list(struct(cpu_centre, mem_centre, cluster))) AS centres")
@@ -148,4 +152,5 @@ def node_usage_clusters(
     )
     # There is one centre per profile.
     nodes = members.join(F.broadcast(centres), "cluster").drop("cluster")
-    return Outputs(spark, out_dir, "node_usage_clusters").tables(nodes=nodes, centres=centres.drop("cluster"))["nodes"]
+    saved = centres.drop("cluster").withColumn("converged", F.lit(converged))
+    return Outputs(spark, out_dir, "node_usage_clusters").tables(nodes=nodes, centres=saved)["nodes"]
