@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame
 
 from fleetscope.plans.catalog import addons, requests
 from fleetscope.plans.cloud import baseline, inventory, networks, subnets
-from fleetscope.plans.incidents import causes, context, risk
+from fleetscope.plans.incidents import causes, context, risk, timeline
 from fleetscope.plans.logs import activity, feeds, patterns
+from fleetscope.plans.logs import requests as web_requests
 from fleetscope.plans.logs import store as log_store
 from fleetscope.plans.metrics import capacity, rollups, targets
 from fleetscope.plans.state import store as state_store
-from fleetscope.plans.status import commands, current, health, history, placement, waits
-from fleetscope.plans.topology import bundles, conformance, overlays, reach
+from fleetscope.plans.status import commands, current, health, history, placement, usage, waits
+from fleetscope.plans.topology import bundles, conformance, overlays, reach, rollout
 from fleetscope.plans.workstation import client_configs, release_values
 from fleetscope.streaming import logs as log_streams
 from fleetscope.streaming import metrics as metric_streams
@@ -25,6 +26,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     for job in (
         addons.artifact_store_setup,
         addons.cluster_summary_report,
+        addons.cluster_verify,
         addons.log_collector_wiring,
         addons.scrape_config_render,
         addons.service_endpoint_report,
@@ -49,6 +51,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         context.failed_action_context,
         context.incident_log_context,
         risk.deploy_failure_risk,
+        timeline.deployment_timeline,
         activity.active_log_sources,
         activity.log_rollup,
         activity.log_sessions,
@@ -56,6 +59,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         feeds.telemetry_gaps,
         patterns.frequent_log_patterns,
         patterns.log_template_mining,
+        web_requests.request_log_report,
         log_store.log_search,
         log_store.log_secret_redaction,
         log_store.log_store_load,
@@ -94,6 +98,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         placement.idle_machines,
         placement.model_zones,
         placement.zone_exposure,
+        usage.machine_usage_ledger,
         waits.machine_start_wait,
         waits.ready_time_percentiles,
         waits.time_to_ready,
@@ -108,6 +113,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         overlays.overlay_conflicts,
         reach.error_blast_radius,
         reach.topology_components,
+        rollout.effective_app_options,
+        rollout.unit_placement_plan,
         client_configs.client_config_merge,
         client_configs.client_config_lint,
         client_configs.retention_purge,

@@ -16,6 +16,8 @@ from fleetscope.sources.status import current_status, first_units
 from fleetscope.sources.tables import Source, read_tables
 from fleetscope.storage import checkpointed
 
+CONTROL_APP = "control"
+API_PORT = 6443
 LOG_SHIPPING_PORT = 5044
 MAX_RELEASE_NAME = 14
 
@@ -169,3 +171,40 @@ def cluster_summary_report(spark: SparkSession, source: Source, out_dir: str | N
     )
     Outputs(spark, out_dir, "cluster_summary_report").json_lines("report", report)
     return report
+
+
+def cluster_verify(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
+    """The acceptance test of each container cluster, from what was recorded, with the first check that failed.
+
+    'client': a client path is stored. 'address': the control app's first listed unit has one. 'info': the
+    latest request for the cluster's description succeeded. Writes ``verdicts``, and ``checks`` with all three.
+    """
+    deployments, recipes, kv_log, status_docs, results = read_tables(
+        spark, source, "deployments", "recipes", "kv_log", "status_docs", "action_results"
+    )
+    paths = latest_writes(kv_log.where(F.col("state_key").endswith(_CLIENT_PATH_KEY)))
+    addresses = first_units(current_status(status_docs)).where(F.col("app") == CONTROL_APP)
+    answers = results.where("command = 'cluster-info'").groupBy("model").agg(latest_value("exit_code").alias("code"))
+    checks = {"client": "nvl(state_value, '') != ''", "address": "nvl(public_address, '') != ''", "info": "code <=> 0"}
+    verdicts = (
+        deployments.join(recipes.where("keyword = 'containers'"), "recipe", "left_semi")
+        .select("model", F.concat(F.lit("deploy."), "recipe", F.lit(_CLIENT_PATH_KEY)).alias("state_key"))
+        .join(paths, ["model", "state_key"], "left")
+        .join(addresses, "model", "left")
+        .join(answers, "model", "left")
+        .withColumns({f"{name}_ok": F.expr(holds) for name, holds in checks.items()})
+        .withColumn("failed_check", F.coalesce(*(F.when(~F.col(f"{name}_ok"), name) for name in checks)))
+        .selectExpr(
+            "model",
+            "nvl2(failed_check, 'fail', 'pass') AS verdict",
+            *(f"{name}_ok" for name in checks),
+            f"IF(address_ok, public_address || ':{API_PORT}', NULL) AS endpoint",
+            "failed_check",
+        )
+    )
+    outputs = Outputs(spark, out_dir, "cluster_verify")
+    stored = outputs.table("verdicts", verdicts)
+    outputs.table(
+        "checks", stored.unpivot("model", [F.col(f"{name}_ok").alias(name) for name in checks], "check", "passed")
+    )
+    return stored

@@ -67,6 +67,11 @@ def machine_history(status_docs: DataFrame) -> DataFrame:
     return _history(status_docs, f"struct<{_MACHINES}, {_APPS_UNREAD}>").drop("applications")
 
 
+def full_history(status_docs: DataFrame) -> DataFrame:
+    """``(seq, ts, model, machines, applications)`` for every delivery of a readable document."""
+    return _history(status_docs, f"struct<{_MACHINES}, {_APPS}>")
+
+
 def _history(status_docs: DataFrame, shape: str) -> DataFrame:
     # The strict parse also fails on a member of an unexpected shape; such a document is still readable.
     salvaged = F.when(is_readable(), F.from_json("doc", shape))
@@ -154,6 +159,12 @@ def machines_in(state: str) -> Column:
     return F.map_keys(F.map_filter(agent_status, lambda _, found: found == state))
 
 
+def hardware_of_machines_in(state: str) -> Column:
+    """Like ``machines_in``, but a map from each of those machines to its hardware."""
+    chosen = F.map_filter("machines", lambda _, machine: machine[_AGENT.strip("`")]["current"] == state)
+    return F.transform_values(chosen, lambda _, machine: machine["hardware"])
+
+
 def app_of(unit: ColumnOrName) -> Column:
     """The app in a unit name such as ``worker/3``."""
     return F.substring_index(unit, "/", 1)

@@ -376,6 +376,8 @@ class _Maker(random.Random):
         ]
         leaks = [f"{before}{secret}" for secret in PASSWORDS for before in ("key=", "'", "x")]
         message = " ".join(self.choices(words * 4 + leaks, k=self.randint(0, 4)))
+        if len(message) % 5 == 1:
+            message = f"GET /{message[:1]}?x/y {498 + len(message) % 4} {len(message)}ms{message[-1:]}"
         tag = f"deploy/grid: [{self.pick('DEBUG', 'INFO')}] ({self.pick('c', 'c', '[DEBUG]')}:{self.model(6)})"
         near_misses = [tag, f" {tag} ", tag.replace("grid", "a b") + " ", "[INFO] ", "[test]", ""]
         line = self.pick(

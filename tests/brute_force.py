@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import itertools
 import re
 from collections import defaultdict
 from fractions import Fraction
@@ -54,7 +55,8 @@ def _tagged(value, layer: str):
 def leaves(value, path: str = ""):
     """``(dotted path, leaf)`` for everything in nested dicts and lists."""
     if isinstance(value, dict):
-        return [leaf for key, item in value.items() for leaf in leaves(item, f"{path}.{key}")]
+        escaped = {"".join("\\" * (mark in ".[\\") + mark for mark in key): item for key, item in value.items()}
+        return [leaf for key, item in escaped.items() for leaf in leaves(item, f"{path}.{key}")]
     if isinstance(value, list):
         return [leaf for place, item in enumerate(value) for leaf in leaves(item, f"{path}[{place}]")]
     return [(path[1:], value)]
@@ -198,6 +200,40 @@ class BruteForce:
     def overlay_apply(self):
         return [(model, *entry) for model, topology in self.topologies.items() for entry in topology.entries()]
 
+    def effective_app_options(self):
+        allowed = {row["recipe"]: row["allowed_options"] or [] for row in records(self.folder, "recipes")}
+        for request in (row for row in records(self.folder, "deployments") if row["model"] in self.topologies):
+            model, files = request["model"], {}
+            apps = self.topologies[model].apps
+            for effect, name in [("add", "bundle.yaml"), *self.overlays[model]]:
+                for app, given in Topology(self.files[request["bundle_id"], name]).apps.items():
+                    files.update({(app, option): name for option in given.get("options", {}) if effect == "add"})
+            planned = {(app, key): value for app, given in apps.items() for key, value in given["options"].items()}
+            usable = [key for part in [request["recipe"], *(request["addons"] or [])] for key in allowed.get(part, [])]
+            asked = {
+                tuple(key.split(".", 1)): value
+                for key, value in (request["app_options"] or {}).items()
+                if "." in key and key in usable and value is not None and key.split(".")[0] in apps
+            }
+            for place, value in (planned | asked).items():
+                origin = (planned[place], files[place]) if place in planned else (None, None)
+                yield model, *place, value, "user" if place in asked else "topology", *origin
+
+    def unit_placement_plan(self):
+        for model, topology in self.topologies.items():
+            slots = defaultdict(itertools.count)
+            for app, given in sorted(topology.apps.items()):
+                places = itertools.chain(given.get("to", []), itertools.repeat(None))
+                for unit_no, place in zip(range(int(given.get("num_units", 0))), places):
+                    machine = place and place.split(":")[-1]
+                    if machine in topology.machines:
+                        target = "container" if ":" in place else "machine"
+                    else:
+                        target = "new_machine" if place is None else "unknown_machine"
+                    slot = next(slots[machine]) if target in ("container", "new_machine") else None
+                    series = topology.machines.get(machine, {}).get("series")
+                    yield model, app, unit_no, place, machine, target, slot, series
+
     def overlay_conflicts(self):
         for request in records(self.folder, "deployments"):
             model, present = request["model"], {}
