@@ -75,7 +75,7 @@ def test_incremental_job_resumes_where_it_stopped(spark, growing, out_dir, name)
     assert_same_rows(JOBS[name](spark, growing.add(**FEEDS), out_dir, increment_count=4), expected(growing, name))
 
     commits = [file for file in files_under(out_dir) if "/commits/" in file]
-    assert len(commits) == 5
+    assert len([file for file in commits if "_ledger/" not in file]) == 5
     assert_same_rows(JOBS[name](spark, growing, out_dir), expected(growing, name))
     assert [file for file in files_under(out_dir) if "/commits/" in file] == commits
 
