@@ -73,6 +73,7 @@ def tagged(seconds: float, message: str = "") -> dict:
 
 
 def series(metric: str, readings: dict[float, float]) -> list[dict]:
+    """Samples of one target from ``{seconds: reading}``."""
     samples = ({"ts": seconds, "reading": float(reading)} for seconds, reading in readings.items())
     return events(*samples, model="m", target_id=1, metric=metric)
 

@@ -7,7 +7,7 @@ import json
 
 import pytest
 
-from tests.support import at, deployed, events, polls, status_doc, tagged, unit
+from tests.support import at, deployed, events, polls, series, status_doc, tagged, unit
 
 
 @pytest.mark.parametrize(
