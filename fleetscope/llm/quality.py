@@ -17,6 +17,10 @@ from fleetscope.llm.batches import cut_bytes, flat_bytes, offsets_of, owners_of,
 from fleetscope.llm.fitting import labelled_sample
 from fleetscope.llm.line_crf import LineModel
 
+MIN_WORDS = 50
+MAX_REPEAT_PERCENT = 50
+
+# Shares enter as their square roots, which tell a few from none better.
 FEATURES = (
     "log_words",
     "log_word_length",
@@ -54,8 +58,8 @@ _QUALITY = pa.struct(
 def assess_quality(
     docs: DataFrame,
     model: LineModel,
-    min_words: int = 50,
-    max_repeat_percent: int = 50,
+    min_words: int = MIN_WORDS,
+    max_repeat_percent: int = MAX_REPEAT_PERCENT,
     min_content_share: float = 0.5,
     text_column: str = "text",
 ) -> DataFrame:
@@ -78,10 +82,10 @@ def assess_quality(
         labels = [label for first, end in pairwise(lines.firsts) for label in model.viterbi(evidence[first:end])]
         is_content = np.array(labels, bool)
         counts = [lines.words, lines.word_chars, lines.kinds[:, _SYMBOL], lines.is_duplicate, lines.repeat_words]
-        words, word_chars, *_, repeat_words = totals = [lines.by_text(count) for count in counts]
+        totals = [lines.by_text(count) for count in counts]
 
-        failed = (words < min_words) | (100 * repeat_words > max_repeat_percent * words)
-        share = lines.by_text(lines.word_chars * is_content) / np.maximum(word_chars, 1)
+        failed = lines.fail_base_rules(min_words, max_repeat_percent)
+        share = lines.by_text(lines.word_chars * is_content) / np.maximum(lines.by_text(lines.word_chars), 1)
         boilerplate = pa.ListArray.from_arrays(offsets_of(~is_content)[lines.firsts], lines.numbers[~is_content])
         kept = ~failed & (share >= min_content_share)
         return pa.StructArray.from_arrays([*totals, failed, kept, share, boilerplate], type=_QUALITY)
@@ -103,7 +107,8 @@ def learn_line_model(
     At most ``examples_per_class`` documents of each label give a run of ``lines_per_example`` lines
     each. Lines of good documents are taken as content unless they repeat an earlier line, and all
     others as boilerplate. The runs are spliced in random pairs, so that the model sees changes from
-    one to the other. Without lines of both labels, every line is content.
+    one to the other. Documents that fail the base rules are left out, as their lines may look like any
+    good one's. Without lines of both labels, every line is content.
     """
     sample = labelled_sample(docs, labels, label_column, examples_per_class, id_column, text_column)
     runs = sample.mapInArrow(partial(_line_runs, size=lines_per_example), "label int, features binary").collect()
@@ -119,13 +124,13 @@ def learn_line_model(
 
 
 def _line_runs(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """The features of ``size`` neighbouring lines of each text that has words, from a place chosen by hash."""
+    """The features of ``size`` neighbouring lines of each text that passes the base rules, from a hashed place."""
     for part in (batch[rows] for batch in batches for rows in text_slices(batch["text"])):
         lines, runs = _Lines(part["text"]), []
         for features in np.split(lines.features(), lines.firsts[1:-1]):
             start = zlib.crc32(features.tobytes()) % max(len(features) - size + 1, 1)
             runs.append(features[start : start + size].tobytes())
-        yield pa.record_batch({"label": part["label"], "features": runs}).filter(np.diff(lines.firsts) > 0)
+        yield pa.record_batch({"label": part["label"], "features": runs}).filter(~lines.fail_base_rules())
 
 
 def _numbered(values: np.ndarray | pa.Array) -> np.ndarray:
@@ -172,12 +177,17 @@ class _Lines:
         """The sum of a count over the lines of each text."""
         return np.diff(offsets_of(counts)[self.firsts])
 
+    def fail_base_rules(self, min_words: int = MIN_WORDS, max_repeat_percent: int = MAX_REPEAT_PERCENT) -> np.ndarray:
+        """Whether each text is too short or too repetitive."""
+        words = self.by_text(self.words)
+        return (words < min_words) | (100 * self.by_text(self.repeat_words) > max_repeat_percent * words)
+
     def features(self) -> np.ndarray:
         """A row of ``FEATURES`` for each line."""
         shares = self.kinds[:, [_UPPER, _DIGIT, _SYMBOL, _PUNCTUATION]] / self.word_chars[:, None]
         sizes = np.log(self.words), np.log(self.word_chars / self.words)
         marks = self._starts_upper, self._ends_sentence, self.is_duplicate
-        return np.column_stack([*sizes, shares, self.repeat_words / self.words, *marks])
+        return np.column_stack([*sizes, np.sqrt(shares), np.sqrt(self.repeat_words / self.words), *marks])
 
 
 def _in_repeated_triples(words: np.ndarray, texts: np.ndarray) -> np.ndarray:
