@@ -7,14 +7,21 @@ from array import array
 from collections.abc import Iterator, Mapping, Sequence
 from itertools import count
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 import sentencepiece
 
+from fleetscope.llm.batches import flat_bytes, offsets_of
+
 # Scores are summed as integers, so that equally good paths tie exactly.
 SCORE_UNIT = 2**-20
 
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 _UNKNOWN_PENALTY = 10.0
-_UNREACHED = -(2**62)
+_UNREACHED = -(2**61)
+_CODE_BITS = 21
+_NO_CHARACTER = 2**_CODE_BITS - 1
 
 
 class Vocabulary:
@@ -32,7 +39,7 @@ class Vocabulary:
     ):
         self.pieces = {text: ((number,), round(score / SCORE_UNIT)) for text, (number, score) in pieces.items()}
         self.byte_ids, self.unknown_id, self.leading_space = tuple(byte_ids), unknown_id, leading_space
-        self._unknown_score = min(score for _, score in self.pieces.values()) - round(_UNKNOWN_PENALTY / SCORE_UNIT)
+        self.unknown_score = min(score for _, score in self.pieces.values()) - round(_UNKNOWN_PENALTY / SCORE_UNIT)
         # Every ending of a piece is listed, so a search to the left knows when to stop.
         self._endings = {text[start:]: () for text in pieces for start in range(len(text))} | self.pieces
 
@@ -71,28 +78,14 @@ class Vocabulary:
 
     def _fallback(self, character: str) -> tuple[tuple[int, ...], int]:
         ids = tuple(self.byte_ids[byte] for byte in character.encode()) if self.byte_ids else (self.unknown_id,)
-        return ids, self._unknown_score
+        return ids, self.unknown_score
 
-    def viterbi(self, text: str) -> tuple[array, list[int], int]:
-        """The best score of every prefix, the ids of the best path, and its lead over the second best."""
-        best, second, starts, pieces = array("q", [0]), array("q", [_UNREACHED]), array("q", [0]), [()]
+    def forward_scores(self, text: str) -> array:
+        """The Viterbi score of every prefix of a text."""
+        best = array("q", [0])
         for end in range(1, len(text) + 1):
-            top = runner_up = _UNREACHED
-            for start, ids, score in self.edges_into(text, end):
-                total = best[start] + score
-                if total > top:
-                    top, runner_up, came_from, by = total, max(top, second[start] + score), start, ids
-                elif total > runner_up:
-                    runner_up = total
-            best.append(top)
-            second.append(runner_up)
-            starts.append(came_from)
-            pieces.append(by)
-        path, at = [], len(text)
-        while at:
-            path += reversed(pieces[at])
-            at = starts[at]
-        return best, path[::-1], best[-1] - second[-1]
+            best.append(max([best[start] + score for start, _, score in self.edges_into(text, end)]))
+        return best
 
     def best_paths(self, texts: Sequence[str], wanted: int) -> Iterator[tuple[int, list[list[int]]]]:
         """The ``wanted`` best paths through the lattices of non-empty texts in a row, as ``(score, ids by text)``.
@@ -103,7 +96,7 @@ class Vocabulary:
         """
         forward, score_before = [], 0
         for text in texts:
-            forward.append((score_before, self.viterbi(text)[0]))
+            forward.append((score_before, self.forward_scores(text)))
             score_before += forward[-1][1][-1]
         arrival = count()
         queue = [(-score_before, len(texts), 0, next(arrival), 0, None)]
@@ -124,3 +117,71 @@ class Vocabulary:
                 estimate = score_before + ahead[start] + score + behind
                 queue.append((-estimate, part, start, next(arrival), score + behind, (part, ids, chain)))
             queue = sorted(queue)[:wanted]
+
+
+class BatchViterbi:
+    """The forward pass over many short texts at once, one position of all of them at a time."""
+
+    # The first two nodes of the trie stand for no piece at all, and for a character that is no piece.
+    _NO_PIECE, _FALLBACK = 0, 1
+
+    def __init__(self, vocabulary: Vocabulary):
+        self._byte_ids, self._longest = np.array(vocabulary.byte_ids), max(map(len, vocabulary.pieces))
+        nodes, pieces = {-1: self._FALLBACK}, {self._FALLBACK: (vocabulary.unknown_id, vocabulary.unknown_score)}
+        for text, ((number,), score) in vocabulary.pieces.items():
+            node = self._NO_PIECE
+            for character in reversed(text):
+                node = nodes.setdefault(node << _CODE_BITS | ord(character), len(nodes) + 1)
+            pieces[node] = number, score
+        self._steps = pd.Index(list(nodes))
+        self._ids, self._scores = np.zeros(len(nodes) + 1, np.int32), np.full(len(nodes) + 1, _UNREACHED)
+        self._ids[list(pieces)], self._scores[list(pieces)] = zip(*pieces.values())
+
+    def __call__(self, texts: pa.Array) -> pa.RecordBatch:
+        """For each non-empty text, the ``ids`` and ``score`` of its best path, and its ``lead`` over the next."""
+        data, offsets = flat_bytes(texts)
+        character_starts = np.flatnonzero(data >> 6 != 0b10)
+        borders = np.searchsorted(character_starts, offsets)
+        # A place is the end of a character, or the origin that is put before each text.
+        codes = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), "<u4")
+        edges = self._edges(np.insert(codes, borders[:-1], _NO_CHARACTER))
+        origins, lengths = borders[:-1] + np.arange(len(texts)), np.diff(borders)
+        best, second, last_piece = self._forward(edges, origins, lengths)
+
+        chosen, at = np.zeros(len(edges), np.int32), origins + lengths
+        while len(at := at[last_piece[at] > 0]):
+            chosen[at] = edges[at, last_piece[at] - 1]
+            at = at - last_piece[at]
+        chosen = np.delete(chosen, origins)
+        as_bytes = (chosen == self._FALLBACK) & (len(self._byte_ids) > 0)
+        widths = np.diff(character_starts, append=len(data))
+        counts = np.where(as_bytes, widths, chosen != self._NO_PIECE)
+        ids = np.repeat(self._ids[chosen], counts)
+        ids[np.repeat(as_bytes, counts)] = self._byte_ids[data[np.repeat(as_bytes, widths)]]
+        paths, ends = pa.ListArray.from_arrays(offsets_of(counts)[borders], ids), origins + lengths
+        return pa.record_batch({"ids": paths, "score": best[ends], "lead": best[ends] - second[ends]})
+
+    def _edges(self, codes: np.ndarray) -> np.ndarray:
+        """By place and length less one, the trie node of the characters that end there."""
+        edges = np.zeros((len(codes), self._longest), np.int32)
+        ends, nodes = np.arange(len(codes)), np.zeros(len(codes), np.int64)
+        for back in range(self._longest):
+            nodes = self._steps.get_indexer(nodes << _CODE_BITS | codes[ends - back]) + 1
+            ends, nodes = ends[nodes > 0], nodes[nodes > 0]
+            edges[ends, back] = nodes
+        edges[self._scores[edges[:, 0]] == _UNREACHED, 0] = self._FALLBACK
+        return edges
+
+    def _forward(self, edges: np.ndarray, origins: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
+        """By place: the best and the second best score, and the length of the best path's last piece."""
+        best, second, last_piece = (np.full(len(edges), initial) for initial in (0, _UNREACHED, 0))
+        for position in range(1, lengths.max(initial=0) + 1):
+            origins, lengths = origins[lengths >= position], lengths[lengths >= position]
+            at, rows, reach = origins + position, np.arange(len(origins)), min(position, self._longest)
+            scores = self._scores[edges[at, :reach]]
+            totals = best[at[:, None] - np.arange(1, reach + 1)] + scores
+            winners = totals.argmax(axis=1)
+            best[at], last_piece[at] = totals[rows, winners], winners + 1
+            totals[rows, winners] = second[at - winners - 1] + scores[rows, winners]
+            second[at] = totals.max(axis=1)
+        return best, second, last_piece

@@ -1,13 +1,12 @@
 """Encoding texts into SentencePiece ids, with their n best segmentations, and decoding ids again.
 
 A text's lattice falls apart into *stretches* wherever no piece spans two neighbouring characters,
-which is about once per word. The forward Viterbi pass runs once per distinct stretch of a task. The
+which is about once per word. The forward Viterbi pass runs once per distinct stretch of a batch. The
 n best paths can leave the best one only in the n - 1 stretches where it has the smallest lead, so the
 backward A* search covers just those. Both short cuts are exact. Nothing is shuffled.
 """
 
 import os
-from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -16,14 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetscope.llm.batches import cut_bytes, flat_bytes, offsets_of, per_text, whole_text
-from fleetscope.llm.piece_lattice import SCORE_UNIT, Vocabulary
+from fleetscope.llm.piece_lattice import SCORE_UNIT, BatchViterbi, Vocabulary
 
 _IDS = pa.list_(pa.int32())
 _EDIT = pa.struct({"position": pa.int32(), "replaced": pa.int32(), "ids": _IDS})
 _ALTERNATIVES = pa.list_(pa.struct({"score": pa.float64(), "edits": pa.list_(_EDIT)}))
 _ENCODING = pa.struct({"ids": _IDS, "score": pa.float64(), "alternatives": _ALTERNATIVES})
-_MEMO_BYTES = 64 << 20
-_MEMO_ENTRY_BYTES = 120
 
 
 def default_model_path() -> str:
@@ -79,11 +76,11 @@ def decode_pieces(ids: Column, vocabulary: Vocabulary) -> Column:
 
 
 class _Encoder:
-    """Encodes batches of texts, and remembers the best paths of the stretches that it has met."""
+    """Encodes batches of texts."""
 
     def __init__(self, vocabulary: Vocabulary, n_best: int):
         self._vocabulary, self._n_best = vocabulary, n_best
-        self._memo, self._memo_bytes = {}, 0
+        self._viterbi = BatchViterbi(vocabulary)
         # Whether a stretch may end between two bytes: not inside a piece, nor inside a character.
         self._may_cut = np.ones((256, 256), bool)
         self._may_cut[:, 0x80:0xC0] = False
@@ -102,9 +99,9 @@ class _Encoder:
         firsts = np.searchsorted(borders, offsets)
 
         coded = cut_bytes(data, borders).dictionary_encode()
-        stretches, codes = coded.dictionary.to_pylist(), coded.indices.to_numpy()
-        paths, scores, leads = self._solved(stretches)
-        paths, leads = paths.take(codes), leads[codes]
+        stretches, codes = coded.dictionary.cast(pa.string()), coded.indices.to_numpy()
+        solved = self._viterbi(stretches)
+        paths, scores, leads = solved["ids"].take(codes), solved["score"].to_numpy(), solved["lead"].to_numpy()[codes]
         positions, ids = paths.offsets.to_numpy(), paths.values.to_numpy()
         totals = np.diff(offsets_of(scores[codes])[firsts])
 
@@ -112,7 +109,7 @@ class _Encoder:
         for first, end, total in zip(firsts, firsts[1:], totals.tolist()):
             closest = first + _smallest(leads[first:end], self._n_best - 1)
             parts = [
-                (stretches[code].decode(), int(start - positions[first]), ids[start:stop].tolist())
+                (stretches[code].as_py(), int(start - positions[first]), ids[start:stop].tolist())
                 for code, start, stop in zip(codes[closest], positions[closest], positions[closest + 1])
             ]
             alternatives.append(self._alternatives(parts, total - int(scores[codes[closest]].sum())))
@@ -121,23 +118,6 @@ class _Encoder:
             [best, totals * SCORE_UNIT, pa.array(alternatives, _ALTERNATIVES)], type=_ENCODING
         )
 
-    def _solved(self, stretches: list[bytes]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-        """The best path of each stretch, its score and its lead. The memo holds these packed into bytes."""
-        if self._memo_bytes > _MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
-        packed = [self._memo.get(stretch) or self._solve(stretch) for stretch in stretches]
-        data, offsets = flat_bytes(pa.array(packed, pa.large_binary()))
-        words, offsets = data.view(np.int32), offsets // 4
-        headers = offsets[:-1, None] + np.arange(4)
-        paths = pa.ListArray.from_arrays(offsets - 4 * np.arange(len(offsets)), np.delete(words, headers))
-        return paths, *words[headers].view(np.int64).T
-
-    def _solve(self, stretch: bytes) -> bytes:
-        forward, ids, lead = self._vocabulary.viterbi(stretch.decode())
-        packed = self._memo[stretch] = array("q", [forward[-1], lead]).tobytes() + array("i", ids).tobytes()
-        self._memo_bytes += _MEMO_ENTRY_BYTES + len(stretch) + len(packed)
-        return packed
-
     def _alternatives(self, parts: list[tuple[str, int, list[int]]], score_elsewhere: int) -> list[tuple]:
         """The next best segmentations of a text, from its closest stretches as ``(text, position, best ids)``."""
         found = []
