@@ -75,6 +75,10 @@ class MergedTable:
 
     def merge(self, changes: DataFrame, **progress) -> None:
         """Combine ``changes`` with the stored rows and record ``progress``, both or neither."""
+        self.commit(self.prepare(changes), **progress)
+
+    def prepare(self, changes: DataFrame) -> Pieces:
+        """The first half of a merge: write its files, which no reader sees yet."""
         changes = self._nothing.unionByName(changes, allowMissingColumns=True)
         partitions = self._added(self._commit["partitions"], changes)
         crowded = {
@@ -83,6 +87,10 @@ class MergedTable:
         if crowded:
             left = {name: held[: len(held) - len(crowded.get(name, ()))] for name, held in partitions.items()}
             partitions = self._added({name: held for name, held in left.items() if held}, self._scan(crowded))
+        return partitions
+
+    def commit(self, partitions: Pieces, **progress) -> None:
+        """The second half of a merge: publish what ``prepare`` returned."""
         commit = {"version": self.version + 1, "partitions": partitions, "progress": progress}
         self._folder.publish_text(f"commits/{commit['version']:010d}.json", json.dumps(commit))
         self._commit = commit

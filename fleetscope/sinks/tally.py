@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetscope.functions.times import utc_day
 from fleetscope.sinks.merged_table import MergedTable
+from fleetscope.sinks.outputs import side_by_side
 from fleetscope.storage import checkpointed
 
 
@@ -16,7 +17,7 @@ class Tally:
     """A table of sums, with a ledger of the arrival numbers that it has counted.
 
     Each commit of the sums names the version of the ledger that goes with it, so a stop between the
-    two writes loses nothing, and adding the same events again changes nothing.
+    two commits loses nothing, and adding the same events again changes nothing.
     """
 
     def __init__(self, spark: SparkSession, sums: MergedTable):
@@ -37,5 +38,10 @@ class Tally:
         if greatest is not None and low <= greatest:
             counted = self._ledger.read(near=dated).where(F.col("seq").between(low, high))
             dated, high = checkpointed(dated.join(counted, "seq", "left_anti")), max(high, greatest)
-        self._ledger.merge(dated.select("seq", "event_day"))
-        self._sums.merge(summarise(dated.drop("event_day")), ledger=self._ledger.version, greatest_seq=high, **progress)
+        entries, sums = side_by_side(
+            events.sparkSession,
+            lambda: self._ledger.prepare(dated.select("seq", "event_day")),
+            lambda: self._sums.prepare(summarise(dated.drop("event_day"))),
+        )
+        self._ledger.commit(entries)
+        self._sums.commit(sums, ledger=self._ledger.version, greatest_seq=high, **progress)

@@ -57,7 +57,7 @@ def test_stream_survives_a_crash_after_each_of_its_writes(spark, growing, out_di
         return wrapper
 
     monkeypatch.setattr(EventStore, "append", crashing_once(EventStore.append))
-    monkeypatch.setattr(MergedTable, "merge", crashing_once(MergedTable.merge))
+    monkeypatch.setattr(MergedTable, "commit", crashing_once(MergedTable.commit))
     result = None
     while result is None:
         try:
@@ -82,15 +82,15 @@ def test_incremental_job_resumes_where_it_stopped(spark, growing, out_dir, name)
 
 @pytest.mark.parametrize("name", INCREMENTAL)
 def test_incremental_job_takes_files_in_any_order_and_survives_a_crash(spark, growing, out_dir, monkeypatch, name):
-    merge, crashes = MergedTable.merge, [OSError("made-up crash")]
+    commit, crashes = MergedTable.commit, [OSError("made-up crash")]
 
-    def crashing_once(table, changes, **progress):
-        merge(table, changes, **progress)
+    def crashing_once(table, pieces, **progress):
+        commit(table, pieces, **progress)
         if crashes:
             raise crashes.pop()
 
     JOBS[name](spark, growing.add(**{feed: table[::3] for feed, table in FEEDS.items()}), out_dir, increment_count=1)
-    monkeypatch.setattr(MergedTable, "merge", crashing_once)
+    monkeypatch.setattr(MergedTable, "commit", crashing_once)
     with pytest.raises(OSError, match="made-up"):
         JOBS[name](spark, growing.add(**{feed: table[1::3] for feed, table in FEEDS.items()}), out_dir)
     growing.add(**{feed: table[2::3] for feed, table in FEEDS.items()})
