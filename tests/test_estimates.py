@@ -133,7 +133,8 @@ def test_usage_profiles_are_settled_and_repeatable(spark, fleet, out_dir):
     assert len(centres) == 4
     for _, cpu, mem, cluster_no, *centre in nodes:
         assert centres[cluster_no] == tuple(centre) == min(centres, key=lambda other: math.dist(other, (cpu, mem)))
-    assert_same_rows(result.groupBy("cluster_no").avg("cpu_mean", "mem_mean"), spark.read.parquet(f"{out_dir}/centres"))
+    means = result.groupBy("cluster_no").avg("cpu_mean", "mem_mean").selectExpr("*", "true AS converged")
+    assert_same_rows(means, spark.read.parquet(f"{out_dir}/centres"))
     assert_same_rows(assign_profiles(result, spark.read.parquet(f"{out_dir}/centres")), nodes)
     assert_same_rows(node_usage_clusters(spark, fleet), nodes)
 
