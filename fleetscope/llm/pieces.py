@@ -20,7 +20,7 @@ from fleetscope.llm.piece_lattice import SCORE_UNIT, BatchViterbi, Vocabulary
 _IDS = pa.list_(pa.int32())
 _EDIT = pa.struct({"position": pa.int32(), "replaced": pa.int32(), "ids": _IDS})
 _ALTERNATIVES = pa.list_(pa.struct({"score": pa.float64(), "edits": pa.list_(_EDIT)}))
-_ENCODING = pa.struct({"ids": _IDS, "score": pa.float64(), "alternatives": _ALTERNATIVES})
+_ENCODING = pa.struct({"ids": _IDS, "score": pa.float64(), "alternatives": _ALTERNATIVES, "round_trip": pa.bool_()})
 
 
 def default_model_path() -> str:
@@ -33,8 +33,9 @@ def encode_pieces(docs: DataFrame, vocabulary: Vocabulary, n_best: int = 4, text
 
     Those are the next ``n_best - 1`` segmentations, best first, or as many as there are. Each has its
     score and the edits that turn the best ids into it; ``segmentation`` applies them. Equal scores
-    come in a fixed order. Texts are not normalised, and control strings in them are ordinary text,
-    so decoding gives them back exactly. Each row is encoded by itself; a null or empty text has no ids.
+    come in a fixed order. Texts are not normalised, and control strings in them are ordinary text.
+    ``round_trip`` says whether decoding the ids gave the text back, as it must with byte fallback.
+    Each row is encoded by itself; a null or empty text has no ids.
     """
     if n_best < 1:
         raise ValueError("n_best must be at least 1.")
@@ -59,20 +60,32 @@ def decode_pieces(ids: Column, vocabulary: Vocabulary) -> Column:
     Null gives an empty text. Null, control and out-of-range ids add nothing, and bytes that form no
     character become U+FFFD.
     """
-    texts = {number: text.encode() for text, ((number,), _) in vocabulary.pieces.items()}
-    texts |= {number: bytes([byte]) for byte, number in enumerate(vocabulary.byte_ids)}
-    texts[vocabulary.unknown_id] = " \N{DOUBLE QUESTION MARK} ".encode()
-    nothing = max(texts) + 1
-    table = pa.array([texts.get(number, b"") for number in range(nothing + 1)], pa.large_binary())
+    decoder = _Decoder(vocabulary)
 
     @F.arrow_udf("binary")
-    def joined(lists: pa.Array) -> pa.Array:
-        numbers = lists.flatten().fill_null(nothing).to_numpy()
-        data, offsets = flat_bytes(table.take(np.where((numbers < 0) | (numbers > nothing), nothing, numbers)))
-        return cut_bytes(data, offsets[offsets_of(lists.value_lengths().fill_null(0).to_numpy())]).cast(pa.binary())
+    def decoded(lists: pa.Array) -> pa.Array:
+        return decoder(lists)
 
-    text = F.make_valid_utf8(joined(ids).cast("string"))
-    return F.substr(text, 1 + text.startswith(" ").cast("int")) if vocabulary.leading_space else text
+    return F.make_valid_utf8(decoded(ids).cast("string"))
+
+
+class _Decoder:
+    """Turns batches of id lists into the bytes of their texts."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        texts = {number: text.encode() for text, ((number,), _) in vocabulary.pieces.items()}
+        texts |= {number: bytes([byte]) for byte, number in enumerate(vocabulary.byte_ids)}
+        texts[vocabulary.unknown_id] = " \N{DOUBLE QUESTION MARK} ".encode()
+        self._nothing, self._leading_space = max(texts) + 1, vocabulary.leading_space
+        self._texts = pa.array([texts.get(number, b"") for number in range(self._nothing + 1)], pa.large_binary())
+
+    def __call__(self, lists: pa.Array) -> pa.Array:
+        ids = lists.flatten().fill_null(self._nothing).to_numpy()
+        data, offsets = flat_bytes(self._texts.take(np.where((ids < 0) | (ids > self._nothing), self._nothing, ids)))
+        texts = cut_bytes(data, offsets[offsets_of(lists.value_lengths().fill_null(0).to_numpy())]).cast(pa.binary())
+        if self._leading_space:
+            return pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, ""), texts)
+        return texts
 
 
 class _Encoder:
@@ -80,7 +93,7 @@ class _Encoder:
 
     def __init__(self, vocabulary: Vocabulary, n_best: int):
         self._vocabulary, self._n_best = vocabulary, n_best
-        self._viterbi = BatchViterbi(vocabulary)
+        self._viterbi, self._decoder = BatchViterbi(vocabulary), _Decoder(vocabulary)
         # Whether a stretch may end between two bytes: not inside a piece, nor inside a character.
         self._may_cut = np.ones((256, 256), bool)
         self._may_cut[:, 0x80:0xC0] = False
@@ -89,6 +102,7 @@ class _Encoder:
                 self._may_cut[pair] = False
 
     def __call__(self, texts: pa.Array) -> pa.Array:
+        given = texts.cast(pa.binary())
         if self._vocabulary.leading_space:
             texts = pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " "))
         data, offsets = flat_bytes(texts)
@@ -114,8 +128,9 @@ class _Encoder:
             ]
             alternatives.append(self._alternatives(parts, total - int(scores[codes[closest]].sum())))
         best = pa.ListArray.from_arrays(positions[firsts], ids)
+        round_trip = pc.equal(self._decoder(best), given)
         return pa.StructArray.from_arrays(
-            [best, totals * SCORE_UNIT, pa.array(alternatives, _ALTERNATIVES)], type=_ENCODING
+            [best, totals * SCORE_UNIT, pa.array(alternatives, _ALTERNATIVES), round_trip], type=_ENCODING
         )
 
     def _alternatives(self, parts: list[tuple[str, int, list[int]]], score_elsewhere: int) -> list[tuple]:

@@ -9,11 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetscope.llm.batches import text_bytes, whole_text
+from fleetscope.llm.batches import text_bytes
 from fleetscope.llm.chat import ChatTemplate, as_reply_chains, format_reply_trees
 from fleetscope.llm.decontamination import mark_contamination
 from fleetscope.llm.piece_lattice import Vocabulary
-from fleetscope.llm.pieces import decode_pieces, default_model_path, encode_pieces
+from fleetscope.llm.pieces import default_model_path, encode_pieces
 from fleetscope.llm.quality import assess_quality, learn_line_model
 from fleetscope.llm.secret_scan import BASE_RULES, scan_secrets
 from fleetscope.llm.sharding import assign_shards
@@ -130,7 +130,7 @@ def checked_encodings(docs: DataFrame, model_path: str | None = None) -> DataFra
         ids.alias("token_ids"),
         "encoding.score",
         "encoding.alternatives",
-        (decode_pieces(ids, vocabulary) == whole_text("text")).alias("round_trip"),
+        "encoding.round_trip",
     )
 
 

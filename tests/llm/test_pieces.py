@@ -85,12 +85,21 @@ def test_odd_rows_decode_to_their_texts(spark):
     encoded = encode_pieces(docs, vocabulary).withColumn("back", decode_pieces(F.col("encoding.ids"), vocabulary))
     found = encoded.toArrow().sort_by("doc_id").to_pylist()
     assert [row["back"] for row in found] == [text or "" for text in texts]
-    assert found[0]["encoding"] == found[1]["encoding"] == {"ids": [], "score": 0.0, "alternatives": []}
+    assert found[0]["encoding"] == found[1]["encoding"] == {
+        "ids": [], "score": 0.0, "alternatives": [], "round_trip": True
+    }
     assert min(found[4]["encoding"]["ids"]) > 2
     assert_clashing_columns_survive(encode_pieces(docs.limit(1), vocabulary))
     assert encode_pieces(documents(spark, []), vocabulary).toArrow().shape == (0, 3)
 
 
+def test_a_character_that_the_vocabulary_lacks_fails_the_round_trip(spark):
+    encoded = encode_pieces(documents(spark, ["a a", "a?"]), Vocabulary({" ": (1, -1.0), "a": (2, -1.0)}))
+    assert [
+        (found["ids"], found["round_trip"]) for found in by_id(encoded, "encoding")
+    ] == [([1, 2, 1, 2], True), ([1, 2, 0], False)]
+
+
 def test_ids_that_stand_for_no_text(spark):
     vocabulary = Vocabulary.load(default_model_path())
     (word,), _ = vocabulary.pieces[" the"]
