@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from fleetscope.llm.batches import whole_text
 from fleetscope.llm.tables import stored
-from fleetscope.operators.joins import join_skewed
 
 
 @dataclass(frozen=True)
@@ -121,7 +120,7 @@ def format_reply_trees(
     ladder = _ladder(one_per_node("score", "above").withColumn("length", F.lit(1)))
     steps = _steps(_best_leaves(ladder[0], ladder[-1], branches), ladder[:-1])
     contents = one_per_node("score", "above", "role", "text").select("node", "role", "text")
-    return _formatted(join_skewed(steps, contents, ["node"]), template, trained_role)
+    return _formatted(steps.join(contents, "node"), template, trained_role)
 
 
 def _node(id_column: str, messages: DataFrame) -> Column:
@@ -170,9 +169,10 @@ def _steps(leaves: DataFrame, ladder: list[DataFrame]) -> DataFrame:
 def _formatted(turns: DataFrame, template: ChatTemplate, trained_role: str) -> DataFrame:
     ending = F.lit(f"{template.turn_end}\n")
     header = F.concat(F.lit(template.role_start), template.escape(F.col("role")), F.lit(f"{template.role_end}\n"))
-    turns = turns.select("path", "height", "role", header.alias("header"), template.escape(F.col("text")).alias("body"))
+    body = template.escape(F.col("text"))
+    turns = turns.select("path.*", "height", "role", header.alias("header"), body.alias("body"))
 
-    so_far = Window.partitionBy("path").orderBy(F.desc("height")).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy("tree_id", "branch").orderBy(F.desc("height")).rowsBetween(Window.unboundedPreceding, 0)
     edges = []
     for unit, size in (("", F.length), ("_byte", F.octet_length)):
         end = (F.sum(size("header") + size("body") + size(ending)).over(so_far) - size(ending)).cast("int")
@@ -182,8 +182,9 @@ def _formatted(turns: DataFrame, template: ChatTemplate, trained_role: str) -> D
         F.concat("header", "body", ending).alias("text"),
         F.when(F.col("role") == trained_role, F.struct(*edges)).alias("span"),
     )
-    placed = turns.select("path", turn.alias("turn"))
-    gathered = placed.groupBy("path").agg(F.sort_array(F.collect_list("turn"), asc=False).alias("turns"))
+    path = ["tree_id", "branch", "leaf_id", "score"]
+    in_order = F.sort_array(F.collect_list("turn"), asc=False)
+    gathered = turns.withColumn("turn", turn).groupBy(*path).agg(in_order.alias("turns"))
     return gathered.select(
-        "path.*", F.array_join("turns.text", "").alias("formatted"), F.array_compact("turns.span").alias("loss_mask")
+        *path, F.array_join("turns.text", "").alias("formatted"), F.array_compact("turns.span").alias("loss_mask")
     )
