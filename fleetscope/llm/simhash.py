@@ -77,8 +77,9 @@ def drop_near_duplicates(
     key = unused_name(docs, "key")
     classes = _classes(docs, shingle_words, max_distance, id_column, text_column)
     firsts = classes.where(F.col("key") == F.col("first")).select(F.col("key").alias(key))
-    kept = docs.withColumn(key, document_key(id_column, text_column)).join(firsts, key, "left_semi")
-    return kept.dropDuplicates([key]).drop(key)
+    # With keys of exactly the same type, the join's shuffle also serves to drop repeated rows.
+    keyed = docs.withColumn(key, document_key(id_column, text_column).cast(firsts.schema[key].dataType))
+    return keyed.join(firsts.distinct(), key).dropDuplicates([key]).drop(key)
 
 
 def _classes(docs: DataFrame, shingle_words: int, max_distance: int, id_column: str, text_column: str) -> DataFrame:
