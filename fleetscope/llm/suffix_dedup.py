@@ -157,7 +157,8 @@ class _MergeSort:
 
     def _pass_on(self, run: Run, level: int) -> Iterator[pa.RecordBatch]:
         spans, needed = settle(run)
-        columns = [spans["variant"] % self.slots, pa.nulls(len(spans)), *(spans[name] for name in SPAN.names)]
+        carriers = (spans["doc"] ^ spans["variant"]) % self.slots
+        columns = [carriers, pa.nulls(len(spans)), *(spans[name] for name in SPAN.names)]
         yield pa.record_batch(columns, schema=_EXCHANGE)
         if level == self.levels:
             return
