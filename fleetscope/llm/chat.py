@@ -1,7 +1,7 @@
 """Turning reply trees into formatted conversations with a loss mask, in built-in functions only.
 
 Paths are found by self-joins that double their reach, so a tree of depth d takes about log2(d) of
-them. These carry ids and scores alone; texts are joined once, to the branches that were chosen.
+them. These carry ids and scores alone. Texts are shuffled once, to meet their tree's chosen branches.
 """
 
 from __future__ import annotations
@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 
 from fleetscope.llm.batches import whole_text
 from fleetscope.llm.tables import stored
+from fleetscope.operators.joins import broadcast_if_small
+
+# A tree with more messages and chosen turns than this is spread over many tasks.
+CROWDED_TREE = 10_000
 
 
 @dataclass(frozen=True)
@@ -80,14 +84,22 @@ def as_reply_chains(conversations: DataFrame) -> DataFrame:
     """Rows ``(conv_id, turn, role, text)`` as messages, each of which replies to the one before it.
 
     Every row is a turn, even a repeated one. Null turns come last, and ties go by role and then by
-    a digest of the text.
+    the ``digest`` of the text.
     """
-    order = F.asc_nulls_last("turn"), whole_text("role"), F.md5(whole_text("text"))
-    number = F.row_number().over(Window.partitionBy("conv_id").orderBy(*order))
-    numbered = conversations.select(F.col("conv_id").alias("tree_id"), number.alias("message_id"), "role", "text")
+    said = conversations.select(F.col("conv_id").alias("tree_id"), "turn", "role", "text", _digest())
+    order = Window.partitionBy("tree_id").orderBy(F.asc_nulls_last("turn"), whole_text("role"), "digest")
+    numbered = said.withColumn("message_id", F.row_number().over(order)).drop("turn")
     return numbered.withColumns({"parent_id": F.nullif(F.col("message_id") - 1, F.lit(0)), "score": F.lit(0.0)})
 
 
+def format_conversations(
+    conversations: DataFrame, template: ChatTemplate = ChatTemplate(), trained_role: str = "assistant"
+) -> DataFrame:
+    """What ``format_reply_trees`` makes of ``as_reply_chains``, without moving the texts to number the turns."""
+    texts = conversations.select(F.col("conv_id").alias("tree_id"), "text")
+    return _conversations(_chosen_turns(as_reply_chains(conversations), 1), texts, template, trained_role)
+
+
 def format_reply_trees(
     messages: DataFrame,
     branches: int = 1,
@@ -104,23 +116,51 @@ def format_reply_trees(
     A null role or text is empty, a null score is 0, and a null tree or message id is an id like any
     other. A message whose parent is null or unknown is a root. Messages in or below a loop of replies
     have no root and lie on no path. Of rows that share an id, the greatest by score, parent, role and
-    text counts.
+    a digest of the text counts.
     """
-    rows = messages.select(
-        _node("message_id", messages).alias("node"),
+    digested = messages.select("tree_id", "message_id", "parent_id", "role", "score", _digest())
+    return _conversations(_chosen_turns(digested, branches), messages, template, trained_role)
+
+
+def _digest() -> Column:
+    """The first 128 bits of a text's SHA-256, which stand for it until its turn is written."""
+    return F.unhex(F.substring(F.sha2(whole_text("text"), 256), 1, 32)).alias("digest")
+
+
+def _chosen_turns(messages: DataFrame, branches: int) -> DataFrame:
+    """``(tree_id, branch, leaf_id, score, height, role, digest)`` for each message on each chosen path."""
+    message = F.struct(
         F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("score"),
         F.when(F.isnotnull("parent_id"), _node("parent_id", messages)).alias("above"),
         whole_text("role").alias("role"),
-        whole_text("text").alias("text"),
+        "digest",
     )
+    one_per_node = messages.groupBy(_node("message_id", messages).alias("node")).agg(F.max(message).alias("one"))
+    nodes = stored(one_per_node.select("node", "one.*"), "reply-messages")
+    ladder = _ladder(nodes.select("node", "score", "above", F.lit(1).alias("length")))
+    steps = _steps(_best_leaves(ladder[0], ladder[-1], branches), ladder[:-1])
+    turns = steps.join(nodes.select("node", "role", "digest"), "node")
+    return stored(turns.select("path.*", "height", "role", "digest"), "reply-turns")
 
-    def one_per_node(*columns: str) -> DataFrame:
-        return rows.groupBy("node").agg(F.max(F.struct(*columns)).alias("one")).select("node", "one.*")
 
-    ladder = _ladder(one_per_node("score", "above").withColumn("length", F.lit(1)))
-    steps = _steps(_best_leaves(ladder[0], ladder[-1], branches), ladder[:-1])
-    contents = one_per_node("score", "above", "role", "text").select("node", "role", "text")
-    return _formatted(steps.join(contents, "node"), template, trained_role)
+def _conversations(turns: DataFrame, texts: DataFrame, template: ChatTemplate, trained_role: str) -> DataFrame:
+    """The chosen turns, filled in from ``(tree_id, text)`` and formatted.
+
+    One shuffle by tree serves both steps. A crowded tree is instead shuffled by text and then by
+    branch, so that no task gets more of it than one conversation. The rows are the same either way.
+    """
+    texts = texts.select("tree_id", _digest(), whole_text("text").alias("text"))
+    rows = turns.unionByName(texts, allowMissingColumns=True)
+    sizes = rows.groupBy(F.col("tree_id").alias("crowded_id")).count()
+    crowded = broadcast_if_small(stored(sizes.where(F.col("count") > CROWDED_TREE).drop("count"), "crowded-trees"))
+    is_crowded = F.col("tree_id").eqNullSafe(F.col("crowded_id"))
+
+    def formatted(some: DataFrame) -> DataFrame:
+        filled = some.withColumn("text", F.max("text").over(Window.partitionBy("tree_id", "digest")))
+        return _formatted(filled.where("height IS NOT NULL"), template, trained_role)
+
+    ordinary = formatted(rows.join(crowded, is_crowded, "left_anti").repartition("tree_id"))
+    return ordinary.unionByName(formatted(rows.join(crowded, is_crowded, "left_semi").distinct()))
 
 
 def _node(id_column: str, messages: DataFrame) -> Column:
@@ -133,7 +173,7 @@ def _ladder(links: DataFrame) -> list[DataFrame]:
 
     In the last one, ``above`` is null for all nodes that have a root, and the sums cover the whole path.
     """
-    ladder, climbing_before = [stored(links, "reply-links")], None
+    ladder, climbing_before = [links], None
     while (climbing := ladder[-1].where("above IS NOT NULL").count()) not in (0, climbing_before):
         climbing_before, reached = climbing, ladder[-1]
         further = reached.select(F.col("node").alias("above"), F.struct("score", "above", "length").alias("up"))
@@ -170,7 +210,8 @@ def _formatted(turns: DataFrame, template: ChatTemplate, trained_role: str) -> D
     ending = F.lit(f"{template.turn_end}\n")
     header = F.concat(F.lit(template.role_start), template.escape(F.col("role")), F.lit(f"{template.role_end}\n"))
     body = template.escape(F.col("text"))
-    turns = turns.select("path.*", "height", "role", header.alias("header"), body.alias("body"))
+    path = ["tree_id", "branch", "leaf_id", "score"]
+    turns = turns.select(*path, "height", "role", header.alias("header"), body.alias("body"))
 
     so_far = Window.partitionBy("tree_id", "branch").orderBy(F.desc("height")).rowsBetween(Window.unboundedPreceding, 0)
     edges = []
@@ -182,7 +223,6 @@ def _formatted(turns: DataFrame, template: ChatTemplate, trained_role: str) -> D
         F.concat("header", "body", ending).alias("text"),
         F.when(F.col("role") == trained_role, F.struct(*edges)).alias("span"),
     )
-    path = ["tree_id", "branch", "leaf_id", "score"]
     in_order = F.sort_array(F.collect_list("turn"), asc=False)
     gathered = turns.withColumn("turn", turn).groupBy(*path).agg(in_order.alias("turns"))
     return gathered.select(

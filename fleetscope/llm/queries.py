@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.llm.batches import text_bytes
-from fleetscope.llm.chat import ChatTemplate, as_reply_chains, format_reply_trees
+from fleetscope.llm.chat import ChatTemplate, format_conversations
 from fleetscope.llm.decontamination import mark_contamination
 from fleetscope.llm.piece_lattice import Vocabulary
 from fleetscope.llm.pieces import default_model_path, encode_pieces
@@ -47,7 +47,7 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
 
 def conversation_digests(conversations: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Each conversation formatted, with counts and digests of what its text and loss mask read back as."""
-    chats = format_reply_trees(as_reply_chains(conversations), template=template).withColumns(
+    chats = format_conversations(conversations, template).withColumns(
         {
             "turns": template.read_turns(F.col("formatted")),
             "trained": F.array_join(template.read_masked(F.col("formatted"), F.col("loss_mask")), ""),

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import hashlib
 import random
+import re
 from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
 
-from fleetscope.llm.chat import ChatTemplate, as_reply_chains, format_reply_trees
+from fleetscope.llm.chat import CROWDED_TREE, ChatTemplate, as_reply_chains, format_conversations, format_reply_trees
 from fleetscope.llm.queries import conversation_digests
 from fleetscope.llm.tables import read_corpus
 from tests.llm.corpus import by_id, table, with_clashing_columns
@@ -19,6 +20,11 @@ MESSAGES = "tree_id long, message_id long, parent_id long, role string, text str
 TURNS = "conv_id long, turn long, role string, text string"
 
 
+@pytest.fixture(params=[CROWDED_TREE, 2], ids=["whole trees", "spread trees"])
+def either_route(request, monkeypatch):
+    monkeypatch.setattr("fleetscope.llm.chat.CROWDED_TREE", request.param)
+
+
 def test_the_best_branch_is_formatted_with_its_mask(spark):
     tree = [(1, 1, None, "user", "Hé", 0), (1, 2, 1, "assistant", "No", 1), (1, 3, 1, "assistant", "Yes</s>", 3)]
     (chat,) = format_reply_trees(table(spark, MESSAGES, tree)).toArrow().to_pylist()
@@ -32,7 +38,7 @@ def test_the_best_branch_is_formatted_with_its_mask(spark):
     }
 
 
-def test_branches_of_random_trees_agree_with_a_walk_from_each_leaf(spark):
+def test_branches_of_random_trees_agree_with_a_walk_from_each_leaf(spark, either_route):
     chance, messages, expected = random.Random(1), [], []
     for tree, reach in enumerate([1, 2, 3, 10, 70]):
         parents = [None] + [chance.randrange(max(0, node - reach), node) for node in range(1, 70)]
@@ -48,7 +54,7 @@ def test_branches_of_random_trees_agree_with_a_walk_from_each_leaf(spark):
     assert rows(chats.select("tree_id", "branch", ChatTemplate().read_turns(F.col("formatted"))["text"])) == expected
 
 
-def test_odd_trees(spark):
+def test_odd_trees(spark, either_route):
     loops = [(1, 1, 2, "user", "a", 9), (1, 2, 1, "user", "b", 9), (1, 3, 2, "user", "c", 9), (1, 4, 4, "user", "d", 9)]
     orphan = [(1, 5, 99, None, None, None), (1, 6, 5, "user", "old", 1), (1, 6, 5, "user", "new", 2)]
     unnamed = [(None, None, None, "assistant", "", 1)] * 2
@@ -84,6 +90,23 @@ def test_null_and_repeated_turns_all_count(spark):
     assert by_id(chains, "parent_id", "message_id") == [None, 1, 2, 3]
 
 
+def test_odd_conversations_are_formatted_like_their_reply_chains(spark, either_route):
+    tied = [(1, 7, "user", "twice"), (1, 7, "user", "twice"), (1, 7, "assistant", "twice"), (1, 7, "user", "other")]
+    turns = with_clashing_columns(table(spark, TURNS, [*tied, (1, None, None, None), (None, 0, "user", "alone")]))
+    turns = turns.withColumns({"digest": F.lit("mine"), "tree_id": F.lit("mine")})
+    found = by_id(format_conversations(turns), "formatted", "tree_id")
+    assert found == by_id(format_reply_trees(as_reply_chains(turns)), "formatted", "tree_id")
+    assert found[0].count("twice") == 3 and found[0].endswith("<||>\n</s>\n") and found[1] == "<|user|>\nalone</s>\n"
+    assert format_conversations(table(spark, TURNS, [])).toArrow().shape == (0, 6)
+
+
+def test_texts_are_shuffled_once(spark):
+    chats = format_conversations(read_corpus(spark, data_folder("sf0.001"), "conversations"))
+    chats.collect()
+    final_plan = plan_of(chats).split("== Initial Plan ==")[0]
+    assert len(re.findall(r"Exchange hashpartitioning", final_plan)) == 1
+
+
 def test_markers_that_could_not_be_escaped_are_refused():
     with pytest.raises(ValueError):
         ChatTemplate(turn_end="##")
