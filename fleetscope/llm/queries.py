@@ -45,6 +45,11 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def formatted_chats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per conversation: its formatted text and loss mask, with counts and digests of both."""
+    return conversation_digests(read_corpus(spark, folder, "conversations"))
+
+
 def conversation_digests(conversations: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Each conversation formatted, with counts and digests of what its text and loss mask read back as."""
     chats = format_conversations(conversations, template).withColumns(
