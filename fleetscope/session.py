@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     # Split a busy model's join partition even when an aggregation on the same key follows.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Documents compress so well that a shuffled megabyte is seconds of parsing; leave no core idle over it.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Every batch and increment runs the same plans again, so keep and share their generated code.
     "spark.sql.codegen.cache.maxEntries": "2000",
