@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fleetscope.functions.columns import computed_once
 from fleetscope.llm.batches import offsets_of, owners_of, text_slices, whole_text
 from fleetscope.llm.tables import document_key, stored, unused_name
 from fleetscope.llm.words import WordSplitter
@@ -110,7 +111,8 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds, id_colu
         F.when(F.col("context")[place] == F.col("expected")[place], 1 << place).otherwise(0).cast("long")
         for place in range(seeds.margin + seeds.window)
     ]
-    compared = hits.join(broadcast_if_small(index), "seed").withColumn("agreeing", sum(agreeing))
+    # Left to itself, the optimiser would repeat every comparison for each window, in code too long to compile.
+    compared = hits.join(broadcast_if_small(index), "seed").withColumn("agreeing", computed_once(sum(agreeing)))
 
     windows = [F.col("agreeing").bitwiseAND((2**seeds.window - 1) << shift) for shift in range(seeds.margin + 1)]
     passing = [F.when(F.bit_count(window) >= F.col("needed"), window).otherwise(0) for window in windows]

@@ -89,3 +89,12 @@ def test_a_whole_table_is_flagged_where_it_shares_a_passage(spark):
     passages = set().union(*(runs(item["text"]) for item in records(folder, "benchmark")))
     expected = sorted(doc["doc_id"] for doc in records(folder, "documents") if runs(doc["text"]) & passages)
     assert expected and by_id(benchmark_leaks(spark, folder).where("contaminated"), "doc_id") == expected
+
+
+def test_the_generated_code_of_the_verification_compiles(spark):
+    spark.conf.set("spark.sql.codegen.fallback", "false")
+    try:
+        passage = [" ".join(ITEM)]
+        assert by_id(mark_contamination(documents(spark, passage), benchmark(spark, passage)), "contaminated") == [True]
+    finally:
+        spark.conf.unset("spark.sql.codegen.fallback")
