@@ -2,20 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetscope.operators.joins import join_skewed
 from fleetscope.operators.ordered import Ordering, with_previous
 from fleetscope.storage import checkpointed
 
 TREES = 64
+ASSURED = 0.7
+SLACK = 0.1
+# Keeps floating-point error from ruling out a pair that lies exactly on a bound.
+_LEEWAY = 1e-9
 
 
 def closest_sets(sets: DataFrame, floor: float = 0.5, trees: int = TREES) -> DataFrame:
     """``(id, other_id, similarity)`` for rows ``(id, items)`` of 64-bit items: a near neighbour of each non-empty set.
 
-    A set with an identical twin always gets that twin. Any other gets the best of its
-    ``forest_neighbours``, if that reaches ``floor``. Reported similarities are exact.
+    A set with an identical twin always gets that twin. A set whose best similarity is at least
+    ``ASSURED`` always gets a neighbour within ``SLACK`` of that best. Others get the best one met on
+    the way. Reported similarities are exact, and none is below ``floor``.
+
+    The ``forest_neighbours`` give each set a first guess at linear cost. An exact search then looks
+    only for neighbours that beat the guess by ``SLACK``, which spares near copies from being paired up.
     """
     members = checkpointed(
         sets.select("id", F.sort_array(F.array_distinct("items")).alias("items")).where("size(items) > 0")
@@ -26,14 +35,9 @@ def closest_sets(sets: DataFrame, floor: float = 0.5, trees: int = TREES) -> Dat
     )
     close = forest_neighbours(distinct, trees).where(F.col("similarity") >= floor)
     both_ways = close.selectExpr("stack(2, id, other_id, other_id, id) AS (id, other_id)", "similarity")
-    return (
-        twins.unionByName(both_ways)
-        .groupBy("id")
-        .agg(
-            F.expr("min_by(other_id, struct(-similarity, other_id)) AS other_id"),
-            F.max("similarity").alias("similarity"),
-        )
-    )
+    guesses = checkpointed(_best(twins.unionByName(both_ways)))
+    better = _better_neighbours(distinct, guesses).where(F.col("similarity") >= floor)
+    return _best(guesses.unionByName(better))
 
 
 def forest_neighbours(distinct: DataFrame, trees: int = TREES) -> DataFrame:
@@ -41,15 +45,73 @@ def forest_neighbours(distinct: DataFrame, trees: int = TREES) -> DataFrame:
 
     A tree lists each set's items by a hash of its own, and sorts the sets by those lists (Bawa et al.,
     2005). Sets that start with the same d items form a bucket, which the next item splits, down to
-    single sets. So no bucket is crowded or cut short, and there is one pair per set and tree. Two sets
-    of similarity s share a bucket with a chance of about s^d per tree: with s = 0.7, and d = 6 needed to
-    leave the unrelated ones behind, 64 trees bring them together in 999 of 1,000 cases.
+    single sets. There is one pair per set and tree, so a set meets at most twice as many others as
+    there are trees. That finds close relatives, but not always the closest: most forks of a popular
+    base lie beside their siblings only.
     """
     listed = distinct.withColumn("tree", F.explode(F.sequence(F.lit(1), F.lit(trees)))).select(
         "id", "tree", F.expr("sort_array(transform(items, item -> xxhash64(tree, item))) AS path")
     )
     pairs = with_previous(listed, Ordering(["tree"], ["path"], chunk=None), ["id", "path"]).dropna(subset="previous")
     # The hash of one 64-bit number is one to one, so paths overlap exactly as their sets do.
-    shared = F.size(F.array_intersect("path", "previous.path"))
-    similarity = shared / (F.size("path") + F.size("previous.path") - shared)
-    return pairs.select("id", F.col("previous.id").alias("other_id"), similarity.alias("similarity"))
+    return pairs.select("id", F.col("previous.id").alias("other_id"), _similarity("path", "previous.path"))
+
+
+def _better_neighbours(distinct: DataFrame, guesses: DataFrame) -> DataFrame:
+    """``(id, other_id, similarity)``, among them every pair that reaches ``ASSURED`` and beats a guess by ``SLACK``.
+
+    With items sorted from rare to common, two sets share at most the items that each has left from
+    their first shared item on (Xiao et al., 2008). That bounds their similarity by sizes and positions
+    alone, so whole classes of sets with the same item, size and position are ruled out before any pair
+    is formed. Of the pairs that remain, most are ruled out by their sketches: two sets differ in at
+    least as many items as their sketches differ in bits (Sandes et al., 2020). Where even the rarest
+    items are common, the number of sketches compared grows with the square of the number of sets.
+    """
+    goal = F.greatest(F.col("similarity") + SLACK, F.lit(ASSURED)) - _LEEWAY
+    ranked = checkpointed(
+        _by_rarity(distinct).join(guesses, "id", "left").select("id", "items", "bits", goal.alias("goal"))
+    )
+    prefixes = (
+        ranked.selectExpr("id", "bits", "goal", "size(items) AS size", "posexplode(items) AS (pos, item)")
+        .selectExpr("id", "bits", "goal", "item", "size", "size - pos AS rest")
+        .where(F.col("rest") >= (ASSURED - _LEEWAY) * F.col("size"))
+    )
+    others = prefixes.select("item", *(F.col(name).alias(f"other_{name}") for name in ("id", "bits", "size", "rest")))
+    set_class = ["item", "other_size", "other_rest"]
+    probes = join_skewed(prefixes.where("rest >= goal * size"), others.select(*set_class).distinct(), ["item"])
+    promising = probes.where("least(rest, other_rest) >= goal * (size + other_size - least(rest, other_rest))")
+    candidates = (
+        join_skewed(promising, others, set_class)
+        .where("id != other_id AND bit_count(bits ^ other_bits) * (1 + goal) <= (size + other_size) * (1 - goal)")
+        .select("id", "other_id")
+        .distinct()
+    )
+    with_items = join_skewed(candidates, ranked.select("id", "items"), ["id"])
+    pairs = join_skewed(with_items, ranked.selectExpr("id AS other_id", "items AS other_items"), ["other_id"])
+    return pairs.select("id", "other_id", _similarity("items", "other_items"))
+
+
+def _by_rarity(distinct: DataFrame) -> DataFrame:
+    """Each set with its ``items`` from rare to common, and the sketch ``bits`` in which each item flips one bit."""
+    postings = distinct.select("id", F.explode("items").alias("item"))
+    return (
+        join_skewed(postings, postings.groupBy("item").count(), ["item"])
+        .groupBy("id")
+        .agg(
+            F.expr("sort_array(collect_list(struct(count, item))).item AS items"),
+            F.expr("bit_xor(shiftleft(1L, pmod(hash(item), 64))) AS bits"),
+        )
+    )
+
+
+def _similarity(one: str, other: str) -> Column:
+    shared = F.size(F.array_intersect(one, other))
+    return (shared / (F.size(one) + F.size(other) - shared)).alias("similarity")
+
+
+def _best(pairs: DataFrame) -> DataFrame:
+    """Each id's most similar partner, ties going to the smallest id."""
+    return pairs.groupBy("id").agg(
+        F.expr("min_by(other_id, struct(-similarity, other_id)) AS other_id"),
+        F.max("similarity").alias("similarity"),
+    )

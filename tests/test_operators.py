@@ -210,6 +210,40 @@ def test_diverse_sets_cost_one_pair_per_tree_and_still_find_their_relatives(spar
     assert len(near_best) >= 1000 and sum(near_best) >= 0.99 * len(near_best)
 
 
+@pytest.mark.parametrize("stub", [[], list(range(12))], ids=["base alone", "beside a smaller set"])
+def test_thousands_of_forks_all_find_their_base(spark, stub):
+    base = set(range(16))
+    sets = [base | set(range(100 + 4 * fork, 104 + 4 * fork)) for fork in range(2000)] + [base, set(stub)]
+    given = spark.createDataFrame([(n, list(items)) for n, items in enumerate(sets)], "id bigint, items array<bigint>")
+    found = {number: (similarity, other) for number, other, similarity in rows(closest_sets(given))}
+    best = [
+        max((len(own & theirs) / len(own | theirs), other) for other, theirs in enumerate(sets) if theirs is not own)
+        for own in sets[:2000]
+    ]
+    assert set(best) == {(0.8, 2000)}
+    assert sum(found[fork] == match for fork, match in enumerate(best)) == 2000
+
+
+def test_closest_sets_keep_their_guarantee_whatever_the_forest_misses(spark, tiny_partitions):
+    pick = random.Random(11)
+    cores = [pick.sample(range(150), pick.randint(1, 90)) for _ in range(40)]
+    sets = [
+        {item for item in pick.choice(cores) if pick.random() < 0.88} | set(pick.sample(range(150), 1 + number % 3))
+        for number in range(600)
+    ]
+    # Forks whose similarity to their base is exactly 0.7.
+    sets += [{*range(200, 207), *range(start, start + 3)} for start in range(300, 390, 3)] + [set(range(200, 207))]
+    given = spark.createDataFrame([(n, list(items)) for n, items in enumerate(sets)], "id bigint, items array<bigint>")
+    found = {number: (other, similarity) for number, other, similarity in rows(closest_sets(given, trees=1))}
+    for number, own in enumerate(sets):
+        scores = {other: len(own & theirs) / len(own | theirs) for other, theirs in enumerate(sets) if other != number}
+        other, similarity = found.get(number, (None, 0))
+        if number in found:
+            assert similarity == scores[other] >= 0.5
+        if (best := max(scores.values())) >= 0.7:
+            assert similarity >= (1 if best == 1 else best - 0.1)
+
+
 def test_joins_fall_back_to_a_shuffle_above_the_size_limit(spark):
     left = spark.range(1000).selectExpr("id", "IF(id < 900, 0, id) AS key")
     wanted = spark.range(0, 1000, 50).selectExpr("id AS key")
