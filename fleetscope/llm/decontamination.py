@@ -31,6 +31,8 @@ _FILTER_BITS_PER_SEED = 128
 _MAX_FILTER_BITS = 1 << 28
 # Word hashes are odd. These fill the places beyond the ends of a text, and match nothing on the other side.
 _NO_ITEM_WORD, _NO_DOCUMENT_WORD = 0, 2
+# All that verification reads of an item's seed. Seeds that agree in these share one entry of the index.
+_ENTRY = ["seed", "expected", "needed"]
 
 
 @dataclass(frozen=True)
@@ -72,11 +74,13 @@ def mark_contamination(
     An overlap has the item and the words ``[start, end)`` of the document, from the first that agrees
     to the last, for one alignment of the two. Case and punctuation do not count. Places beyond the
     end of a text count as replaced words; an item too short for that must appear whole, and one shorter
-    than every mask is too short to tell. A passage that items share is put down to the smallest id.
+    than every mask is too short to tell. A passage that items share is put down to each of them.
     Null and empty texts overlap nothing, and every row stays, repeated or not.
     """
     key, found = unused_name(docs, "key"), unused_name(docs, "found")
-    overlaps = _overlaps(docs, benchmark, seeds or SpacedSeeds(), id_column, text_column)
+    seeds = seeds or SpacedSeeds()
+    members = stored(_members(benchmark, seeds), "benchmark-members")
+    overlaps = _overlaps(_verified_hits(docs, members, seeds, id_column, text_column), members, seeds)
     listed = F.sort_array(F.collect_list(F.struct("start", "end", "item_id")))
     by_document = stored(overlaps.groupBy("owner").agg(listed).toDF(key, found), "overlaps")
     keyed = docs.withColumn(key, document_key(id_column, text_column))
@@ -93,17 +97,25 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows that ``mark_contamination`` finds clean, unchanged."""
     key = unused_name(docs, "key")
-    overlaps = _overlaps(docs, benchmark, seeds or SpacedSeeds(), id_column, text_column)
-    leaks = broadcast_if_small(stored(overlaps.select("owner").distinct().toDF(key), "leaks"))
+    seeds = seeds or SpacedSeeds()
+    verified = _verified_hits(docs, _members(benchmark, seeds), seeds, id_column, text_column)
+    leaks = broadcast_if_small(stored(verified.select("owner").distinct().toDF(key), "leaks"))
     return docs.withColumn(key, document_key(id_column, text_column)).join(leaks, key, "left_anti").drop(key)
 
 
-def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds, id_column: str, text_column: str) -> DataFrame:
-    """``(owner, item_id, start, end)`` for each alignment of a document and an item with a verified window."""
+def _members(benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """Each seed of the benchmark: its entry of the index, and the ``item`` of ``(id, position)`` that holds it."""
     items = _seed_rows(benchmark, F.col("item_id"), "text", seeds, _NO_ITEM_WORD, None)
     needed = F.least("words", F.lit(seeds.window - seeds.substitutions)).alias("needed")
-    first = F.min(F.struct(F.col("owner").alias("id"), "position")).alias("item")
-    index = stored(items.groupBy("seed", F.col("context").alias("expected"), needed).agg(first), "benchmark-seeds")
+    item = F.struct(F.col("owner").alias("id"), "position").alias("item")
+    return items.select("seed", F.col("context").alias("expected"), needed, item)
+
+
+def _verified_hits(
+    docs: DataFrame, members: DataFrame, seeds: SpacedSeeds, id_column: str, text_column: str
+) -> DataFrame:
+    """Each seed of a document with each entry that it shares a window with; ``bits`` marks the words that agree."""
+    index = stored(members.select(*_ENTRY).distinct(), "benchmark-seeds")
 
     key = document_key(id_column, text_column)
     hits = _seed_rows(docs, key, text_column, seeds, _NO_DOCUMENT_WORD, _bloom_filter(index))
@@ -116,9 +128,14 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds, id_colu
 
     windows = [F.col("agreeing").bitwiseAND((2**seeds.window - 1) << shift) for shift in range(seeds.margin + 1)]
     passing = [F.when(F.bit_count(window) >= F.col("needed"), window).otherwise(0) for window in windows]
-    verified = compared.withColumn("bits", reduce(lambda one, other: one.bitwiseOR(other), passing)).where("bits != 0")
+    return compared.withColumn("bits", reduce(lambda one, other: one.bitwiseOR(other), passing)).where("bits != 0")
+
+
+def _overlaps(verified: DataFrame, members: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """``(owner, item_id, start, end)`` for each alignment of a document and an item with a verified window."""
+    placed = verified.join(broadcast_if_small(members), _ENTRY)
     origin, shift = F.col("position") - seeds.margin, F.col("position") - F.col("item.position")
-    alignments = verified.groupBy("owner", F.col("item.id").alias("item_id"), shift)
+    alignments = placed.groupBy("owner", F.col("item.id").alias("item_id"), shift)
     return alignments.agg(
         F.min(origin + F.expr("bit_count((bits & -bits) - 1)")).alias("start"),
         F.max(origin + F.length(F.bin("bits"))).alias("end"),

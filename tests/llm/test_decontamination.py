@@ -63,6 +63,18 @@ def test_noisy_excerpts_agree_with_brute_force(spark):
     assert by_id(marked, "overlaps") == [brute_force(words, items) for words in texts]
 
 
+def test_a_shared_passage_is_put_down_to_every_item_and_place_that_holds_it(spark, tmp_path):
+    passage, *questions = (re.findall(r"\w+", prose(seed, 50).lower()) for seed in range(4))
+    items = [passage + questions[0], passage + questions[0], passage + questions[1], questions[2] + passage + passage]
+    noisy = ["noise" if place % 9 == 4 else word for place, word in enumerate(passage)]
+    texts = [passage[12:32], noisy, passage + questions[1], questions[0], questions[2], ["clean"]]
+    documents(spark, map(" ".join, texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    benchmark(spark, map(" ".join, items)).write.parquet(f"{tmp_path}/benchmark.parquet")
+    leaks = benchmark_leaks(spark, str(tmp_path))
+    assert by_id(leaks, "n_items") == [4, 4, 4, 2, 1, 0]
+    assert by_id(leaks, "overlaps") == [brute_force(words, items) for words in texts]
+
+
 def test_odd_rows(spark):
     leak, short = "“" + ",\n".join(ITEM).upper() + "”", "just these eight words make up an item"
     texts = [
@@ -74,7 +86,7 @@ def test_odd_rows(spark):
     assert kept.columns == docs.columns
     assert by_id(kept, "text") == [None, "", "too short", texts[4], "clean"]
     marked = mark_contamination(docs, items)
-    assert by_id(marked, "overlaps")[-1] == [{"start": 700_000, "end": 700_013, "item_id": 4}]
+    assert by_id(marked, "overlaps")[-1] == [{"start": 700_000, "end": 700_013, "item_id": item} for item in (4, 5)]
     assert_clashing_columns_survive(marked)
     assert drop_contaminated(docs, benchmark(spark, [])).count() == len(texts)
     assert mark_contamination(documents(spark, []), items).toArrow().shape == (0, 4)
