@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetscope.operators.ordered import CHUNK_ROWS
+from fleetscope.operators.ranges import TASK_BYTES, in_ranges, row_bytes, table_bytes
 
 # ``latest_at`` packs ts and seq into one number. With a struct there, Spark would aggregate by sorting.
 STATISTICS = """
@@ -32,15 +32,26 @@ _MERGED = (
 _SAMPLED_SHARE = 0.001
 
 
-def sample_statistics(samples: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``STATISTICS`` in which each sample counts once: one row per key, or a few if one key is too large for a task.
+def sample_statistics(samples: DataFrame, keys: Sequence[str], ranges_of: Sequence[str] = ()) -> DataFrame:
+    """``STATISTICS`` per key, in which each sample counts once, partitioned into ``ranges_of`` some keys or of all.
 
-    Copies of a sample share their key and their salt, so one shuffle serves both to drop them and to sum.
+    Copies of a sample share their key, so one shuffle serves both to drop them and to sum. Only if a key
+    is too large for a task are the samples salted, and their sums shuffled again.
     """
-    crowd = samples.sample(_SAMPLED_SHARE, seed=0).groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
-    salt = F.pmod(F.hash("seq"), int(crowd / _SAMPLED_SHARE / CHUNK_ROWS) + 1).alias("salt")
-    salted = samples.select(*keys, salt, "seq", "ts", "reading").repartition(*keys, "salt").distinct()
-    return combine_statistics(salted.selectExpr(*keys, "salt", *_OF_ONE_SAMPLE), [*keys, "salt"]).drop("salt")
+    ranges_of = ranges_of or keys
+    samples = samples.select(*keys, "seq", "ts", "reading")
+    estimate = (F.sum(row_bytes(samples)) / _SAMPLED_SHARE).cast("bigint").alias("size")
+    sizes = samples.sample(_SAMPLED_SHARE, seed=0).groupBy(*ranges_of).agg(estimate)
+    total, largest = (size or 0 for size in sizes.agg(F.sum("size"), F.max("size")).first())
+    if largest <= TASK_BYTES:
+        return _summed_once(in_ranges(samples, ranges_of, total), keys)
+    salted = samples.withColumn("salt", F.pmod(F.hash("seq"), largest // TASK_BYTES + 1))
+    sums = _summed_once(in_ranges(salted, [*ranges_of, "salt"], total), [*keys, "salt"])
+    return combine_statistics(in_ranges(sums, ranges_of, total), keys)
+
+
+def _summed_once(samples: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return combine_statistics(samples.distinct().selectExpr(*keys, *_OF_ONE_SAMPLE), keys)
 
 
 def combine_statistics(statistics: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -48,6 +59,11 @@ def combine_statistics(statistics: DataFrame, keys: Sequence[str]) -> DataFrame:
     return statistics.groupBy(*keys).agg(*map(F.expr, _MERGED))
 
 
+def combine_stored_statistics(statistics: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``combine_statistics`` in ranges of the keys, for stored pieces: these shrink too little to be summed as read."""
+    return combine_statistics(in_ranges(statistics, keys, table_bytes(statistics)), keys)
+
+
 def reported_statistics(statistics: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``STATISTICS`` as they are shown, with the mean and the latest reading."""
     derived = ("sum_value / n AS mean_value", "latest_value")

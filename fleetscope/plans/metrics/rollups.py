@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 from fleetscope.functions.times import HOUR, MINUTE, seconds_between, shifted, slot, slot_start, utc_day
 from fleetscope.operators.events import latest_value, once
 from fleetscope.operators.ordered import Ordering, with_previous
-from fleetscope.operators.statistics import STATISTICS, combine_statistics, reported_statistics, sample_statistics
+from fleetscope.operators.statistics import (
+    STATISTICS,
+    combine_statistics,
+    combine_stored_statistics,
+    reported_statistics,
+    sample_statistics,
+)
 from fleetscope.sinks.increments import pending_increments
 from fleetscope.sinks.merged_table import MergedTable
 from fleetscope.sinks.outputs import Outputs
@@ -19,11 +25,12 @@ from fleetscope.sinks.tally import Tally
 from fleetscope.sources.metrics import SCRAPE_SECONDS, USAGE_METRICS, finite_samples, series_points
 from fleetscope.sources.tables import Source, read_table
 
-# Each resolution is a multiple of the first.
+# Each resolution is a multiple of the one before.
 RESOLUTIONS = (SCRAPE_SECONDS, 5 * MINUTE, HOUR)
 STALE_AFTER_MINUTES = 5
 
 _BUCKET = ("step_seconds", "model", "metric", "bucket_start")
+_STORED_ORDER = ("step_seconds", "bucket_start", "model", "metric")
 _ROLLUPS = f"step_seconds int, model string, metric string, bucket_start timestamp, {STATISTICS}"
 # Ranks are off by at most one part in this many.
 _PERCENTILE_ACCURACY = 2_000
@@ -36,9 +43,15 @@ def _at_every_resolution(rows: DataFrame, ts: str) -> DataFrame:
 
 
 def _bucket_statistics(samples: DataFrame) -> DataFrame:
-    """Partial statistics at every resolution. Samples are only summed into the finest buckets."""
-    bucketed = samples.withColumn("finest_start", slot_start("ts", RESOLUTIONS[0]))
-    return _at_every_resolution(sample_statistics(bucketed, ["model", "metric", "finest_start"]), "finest_start")
+    """One row of statistics per bucket of every resolution, in ranges of time.
+
+    Samples are only summed into the finest buckets. Those of one coarsest bucket share a task, so the
+    other resolutions need no shuffle of their own.
+    """
+    starts = {"coarsest_start": slot_start("ts", RESOLUTIONS[-1]), "finest_start": slot_start("ts", RESOLUTIONS[0])}
+    coarsest = ["coarsest_start", "model", "metric"]
+    finest = sample_statistics(samples.withColumns(starts), [*coarsest, "finest_start"], ranges_of=coarsest)
+    return combine_statistics(_at_every_resolution(finest, "finest_start"), ["coarsest_start", *_BUCKET])
 
 
 def metric_rollup(
@@ -54,8 +67,9 @@ def metric_rollup(
         spark,
         Outputs(spark, out_dir, "metric_rollup").path("rollups"),
         _ROLLUPS,
-        partial(combine_statistics, keys=_BUCKET),
+        partial(combine_stored_statistics, keys=_STORED_ORDER),
         layout={"resolution": F.col("step_seconds"), "day": utc_day("bucket_start")},
+        ranged=True,
     )
     tally = Tally(spark, rollups)
     for samples, progress in pending_increments(spark, source, "metric_samples", rollups, increment_count):

@@ -30,6 +30,9 @@ class MergedTable:
     None, rows are only appended, without a shuffle. ``layout`` (folder name to a number or date)
     partitions the table; all rows of a key must share a partition.
 
+    With ``ranged``, the changes and the results of ``combine`` must have one row per key and come in
+    ranges that follow the layout. They are then written as they are, which saves two shuffles.
+
     Once over ``backlog`` merges have added to a partition, its newest pieces are made one. An older
     piece joins in only when the newer ones have grown as large, so small merges never rewrite a large table.
     """
@@ -43,6 +46,7 @@ class MergedTable:
         *,
         layout: Mapping[str, Column] | None = None,
         backlog: int = BACKLOG,
+        ranged: bool = False,
     ):
         self.path = path
         self._spark = spark
@@ -50,7 +54,8 @@ class MergedTable:
         self._nothing = empty_table(spark, schema)
         self._combine = combine
         self._backlog = backlog
-        self._rebalances = bool(layout and combine)
+        self._ranged = ranged
+        self._rebalances = bool(layout and combine) and not ranged
         self._layout = layout or {"part": F.lit(0)}
         versions = (name.removeprefix("commits/").removesuffix(".json") for name in self._folder.glob("commits/*.json"))
         self._commit = self._read_commit(max(map(int, versions), default=0))
@@ -80,13 +85,14 @@ class MergedTable:
     def prepare(self, changes: DataFrame) -> Pieces:
         """The first half of a merge: write its files, which no reader sees yet."""
         changes = self._nothing.unionByName(changes, allowMissingColumns=True)
-        partitions = self._added(self._commit["partitions"], changes)
+        partitions = self._added(self._commit["partitions"], changes if self._ranged else self._combined(changes))
         crowded = {
             name: self._worth_joining(name, held) for name, held in partitions.items() if len(held) > self._backlog + 1
         }
         if crowded:
             left = {name: held[: len(held) - len(crowded.get(name, ()))] for name, held in partitions.items()}
-            partitions = self._added({name: held for name, held in left.items() if held}, self._scan(crowded))
+            joined = self._combined(self._scan(crowded))
+            partitions = self._added({name: held for name, held in left.items() if held}, joined)
         return partitions
 
     def commit(self, partitions: Pieces, **progress) -> None:
@@ -137,9 +143,9 @@ class MergedTable:
         return (self._combine(rows) if self._combine else rows).select(self._nothing.columns)
 
     def _added(self, pieces: Pieces, rows: DataFrame) -> Pieces:
-        """Write the rows, combined, to a new folder, and list that after the other pieces of its partitions."""
+        """Write combined rows to a new folder, and list that after the other pieces of its partitions."""
         folder = f"data/{self.version + 1:010d}-{uuid.uuid4().hex[:8]}"
-        placed = self._combined(rows).withColumns(dict(self._layout))
+        placed = rows.select(self._nothing.columns).withColumns(dict(self._layout))
         placed = placed.hint("rebalance", *self._layout) if self._rebalances else placed
         placed.write.partitionBy(*self._layout).parquet(f"{self.path}/{folder}")
         made = (name.removeprefix(f"{folder}/") for name in self._folder.glob(f"{folder}/{self._partition_glob()}"))
