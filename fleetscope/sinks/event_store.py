@@ -9,6 +9,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from fleetscope.operators.ranges import in_ranges, table_bytes
 from fleetscope.sources.tables import empty_table
 from fleetscope.storage import Folder
 
@@ -69,5 +70,5 @@ class EventStore:
 
     def _writer(self, events: DataFrame) -> DataFrameWriter:
         # One shuffle brings copies together, gives a quiet folder one file, and spreads a flooded one over tasks.
-        placed = events.select(self._nothing.columns).repartitionByRange(*self._layout, "seq").distinct()
+        placed = in_ranges(events.select(self._nothing.columns), [*self._layout, "seq"], table_bytes(events)).distinct()
         return placed.sortWithinPartitions(*self._layout, self._sort_by).write.partitionBy(*self._layout)

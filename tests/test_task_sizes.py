@@ -39,6 +39,13 @@ def add_wide_samples(spark, tables: str, count: int, seconds: str) -> None:
     samples.write.parquet(f"{tables}/metric_samples.parquet", mode="append")
 
 
+def add_long_lines(spark, tables: str, count: int) -> None:
+    """Add log lines of 50 kilobytes each, all of one day and level."""
+    line = "concat('[info] ', id, repeat('.', 50000)) AS line"
+    lines = spark.range(count).selectExpr("id AS seq", "timestamp_seconds(id) AS ts", "'system' AS origin", line)
+    lines.write.parquet(f"{tables}/log_lines.parquet", mode="append")
+
+
 def test_a_day_of_many_samples_is_rolled_up_by_several_tasks(spark, one_core, tables, out_dir):
     add_wide_samples(spark, tables, 86_400, "id")
     result = JOBS["metric_rollup"](spark, tables, out_dir, increment_count=1)
@@ -59,3 +66,10 @@ def test_compacted_rollups_keep_one_row_per_bucket(spark, tables, out_dir):
     result = JOBS["metric_rollup"](spark, tables.add(metric_samples=samples), out_dir, increment_count=10)
     assert rows(result, "n", "sum_value", "latest_value") == [(10, 45.0, 9.0)] * 3
     assert len(result.inputFiles()) == 3
+
+
+def test_a_flooded_day_is_loaded_by_several_tasks(spark, one_core, tables, out_dir):
+    for _ in range(2):
+        add_long_lines(spark, tables, 1200)
+    assert rows(JOBS["log_store_load"](spark, tables, out_dir), "seq") == rows(zip(range(1200)))
+    assert max(rows_by_task(f"{out_dir}/store")) < 600
