@@ -56,19 +56,20 @@ class EventStore:
         unseen = events.join(self.near(events, "seq"), "seq", "left_anti")
         # Appends share one staging folder by default, and would publish what a killed one left there.
         own_staging = {"mapreduce.job.application.attempt.id": uuid.uuid4().int % 2**31}
-        self._writer(unseen).options(**own_staging).parquet(self.path, mode="append")
+        self._writer(unseen, table_bytes(events)).options(**own_staging).parquet(self.path, mode="append")
 
     def reload(self, events: DataFrame) -> None:
         """Rewrite the periods that the events fall in, as what they held plus the events. Also compacts them."""
         if self._period_folders():
             periods = [period for (period,) in events.select(self._period).distinct().collect()]
             events = events.unionByName(self.read(periods))
-        self._writer(events).option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
+        writer = self._writer(events, table_bytes(events))
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
 
     def _period_folders(self) -> list[str]:
         return self._folder.glob(f"{self._period}=*")
 
-    def _writer(self, events: DataFrame) -> DataFrameWriter:
+    def _writer(self, events: DataFrame, total_bytes: int) -> DataFrameWriter:
         # One shuffle brings copies together, gives a quiet folder one file, and spreads a flooded one over tasks.
-        placed = in_ranges(events.select(self._nothing.columns), [*self._layout, "seq"], table_bytes(events)).distinct()
+        placed = in_ranges(events.select(self._nothing.columns), [*self._layout, "seq"], total_bytes).distinct()
         return placed.sortWithinPartitions(*self._layout, self._sort_by).write.partitionBy(*self._layout)

@@ -73,3 +73,10 @@ def test_a_flooded_day_is_loaded_by_several_tasks(spark, one_core, tables, out_d
         add_long_lines(spark, tables, 1200)
     assert rows(JOBS["log_store_load"](spark, tables, out_dir), "seq") == rows(zip(range(1200)))
     assert max(rows_by_task(f"{out_dir}/store")) < 600
+
+
+def test_a_flood_in_the_log_stream_is_appended_by_several_tasks(spark, one_core, tables, out_dir):
+    for count in (10, 2400):
+        add_long_lines(spark, tables, count)
+        assert rows(JOBS["stream_log_fanin"](spark, tables, out_dir), "n_lines") == [(count,)]
+    assert max(rows_by_task(f"{out_dir}/store")) < 1200
