@@ -12,7 +12,12 @@ from fleetscope.operators.events import latest
 from fleetscope.operators.joins import broadcast_if_small, with_presence
 from fleetscope.operators.ordered import Ordering
 from fleetscope.operators.relabel import JobRules, relabel
-from fleetscope.operators.statistics import STATISTICS, combine_statistics, reported_statistics, sample_statistics
+from fleetscope.operators.statistics import (
+    STATISTICS,
+    combine_stored_statistics,
+    reported_statistics,
+    sample_statistics,
+)
 from fleetscope.plans.metrics.targets import CLUSTER_RULES
 from fleetscope.sinks.event_store import EventStore
 from fleetscope.sinks.merged_table import MergedTable
@@ -29,6 +34,7 @@ ALERT_SECONDS = 300
 ALERT_GAP_SECONDS = 120
 
 _WINDOW = ("model", "job", "zone", "metric", "window_start")
+_STORED_ORDER = ("window_start", "model", "job", "zone", "metric")
 _TARGET_HOUR = ["target_id", "hour"]
 _PIECE = """
     high boolean, first_ts timestamp, last_ts timestamp, points bigint, peak double,
@@ -50,13 +56,14 @@ def stream_metric_windows(
     """
     outputs = Outputs(spark, out_dir, "stream_metric_windows")
     stream = Stream(spark, source, outputs, every)
-    combine = partial(combine_statistics, keys=_WINDOW)
+    combine = partial(combine_stored_statistics, keys=_STORED_ORDER)
     windows = MergedTable(
         spark,
         outputs.path("windows"),
         f"model string, job string, zone string, metric string, window_start timestamp, {STATISTICS}",
         combine,
         layout={"day": utc_day("window_start")},
+        ranged=True,
     )
     tally = Tally(spark, windows)
 
@@ -68,7 +75,7 @@ def stream_metric_windows(
         places = broadcast_if_small(
             checkpointed(kept.selectExpr("target_id", "job", "nvl(labels['zone'], '') AS zone"))
         )
-        tally.add(batch, lambda samples: sample_statistics(samples.join(places, "target_id"), _WINDOW))
+        tally.add(batch, lambda samples: sample_statistics(samples.join(places, "target_id"), _STORED_ORDER))
 
     finite = finite_samples(stream.read("metric_samples"))
     stream.run_batches(finite.withColumn("window_start", slot_start("ts", SCRAPE_SECONDS)), on_batch)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from pathlib import Path
 
@@ -12,7 +13,7 @@ from pyspark import SparkContext
 from fleetscope.jobs import JOBS
 from fleetscope.operators.statistics import sample_statistics
 from fleetscope.sources.tables import read_table
-from tests.support import events, rows
+from tests.support import events, plan_of, rows
 
 
 @pytest.fixture
@@ -80,3 +81,18 @@ def test_a_flood_in_the_log_stream_is_appended_by_several_tasks(spark, one_core,
         add_long_lines(spark, tables, count)
         assert rows(JOBS["stream_log_fanin"](spark, tables, out_dir), "n_lines") == [(count,)]
     assert max(rows_by_task(f"{out_dir}/store")) < 1200
+
+
+def test_windows_are_written_after_one_shuffle_into_several_tasks(spark, one_core, tables, out_dir, monkeypatch):
+    add_wide_samples(spark, tables.add(scrape_targets=[{"target_id": 1, "model": "m", "job": "agents"}]), 86_400, "id")
+    frame, plans = type(spark.range(0)), []
+    writer_of = frame.write.fget
+
+    def recording(written):
+        plans.append(plan_of(written))
+        return writer_of(written)
+
+    monkeypatch.setattr(frame, "write", property(recording))
+    assert rows(JOBS["stream_metric_windows"](spark, tables, out_dir), "n") == [(30,)] * 2880
+    assert [len(re.findall(r"\bExchange ", plan)) for plan in plans if "sum_value" in plan] == [1]
+    assert max(rows_by_task(f"{out_dir}/windows")) < 1440
